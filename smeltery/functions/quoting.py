@@ -1,0 +1,31 @@
+"""Safe embedding of names and text in Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def identifier(name: str) -> str:
+    """A column name that may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def identifiers(names: Iterable[str]) -> str:
+    """A comma-separated list of column names."""
+    return ", ".join(map(identifier, names))
+
+
+def literal(text: str) -> str:
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def all_present(names: Iterable[str]) -> str:
+    """The condition that none of the columns is null; true for no columns."""
+    return " AND ".join(f"{identifier(name)} IS NOT NULL" for name in names) or "true"
+
+
+def as_one_value(expressions: Iterable[str]) -> str:
+    """A struct that sorts like the expressions taken in turn."""
+    steps = ", ".join(f"{step} AS step_{place}" for place, step in enumerate(expressions))
+    return f"struct({steps})"

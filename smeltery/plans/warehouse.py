@@ -1,0 +1,105 @@
+"""A stored warehouse and the runs that keep it up to date."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.operators.stacking import stack
+from smeltery.plans.feeds import FEEDS, Feed
+from smeltery.plans.layers import Layers
+from smeltery.session import in_parallel
+from smeltery.sources.bronze import BronzeExports, BronzeSource, BronzeTables, bronze_schema
+from smeltery.streaming.flows import recorded_counts, upsert_stream
+from smeltery.streaming.ingest import ingest_files
+from smeltery.tables import AppendTable, KeyedTable, Location
+
+SILVER_LABELS = {"layer": "silver", "quality": "silver"}
+
+
+class Warehouse(Layers):
+    """Bronze and silver tables under `root`, with the gold views on top.
+
+    Every run can be stopped and started again; each file and row takes effect once. With
+    `bronze`, silver is built from tables that are loaded elsewhere instead of from `root/bronze`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | Location,
+        run_date: date | None = None,
+        bronze: BronzeSource | None = None,
+    ):
+        self.root = Location(spark, root)
+        self._own_bronze = BronzeTables(self.root / "bronze")
+        super().__init__(bronze or self._own_bronze, run_date)
+
+    def update(self, landing: str | Location, files_per_batch: int = 1) -> None:
+        """The scheduled run: load `landing/<feed>`, upsert what is new, publish gold.
+
+        The feeds do not depend on each other and run side by side.
+        """
+        landing = Location(self.spark, landing)
+
+        def advance(feed: Feed) -> None:
+            self.ingest(feed, landing / feed.name, files_per_batch)
+            self.refine(feed)
+
+        in_parallel(self.spark, advance, FEEDS)
+        self.publish()
+
+    def refresh(self) -> None:
+        """Rebuild silver from all of bronze, as after a change of rules, and publish gold.
+
+        Earlier rows and stream progress are disregarded. Each table switches over in one step.
+        """
+        in_parallel(
+            self.spark, lambda feed: self._upsert(feed, self.silver_table(feed).anew()), FEEDS
+        )
+        self.publish()
+
+    def adopt(self, history: BronzeSource) -> None:
+        """Take over bronze tables that were loaded elsewhere, once, and build silver from them."""
+
+        def take_over(feed: Feed) -> None:
+            table = self.bronze_table(feed).create(bronze_schema(feed.schema))
+            table.append(history.read(feed), "adopted")
+            self.refine(feed)
+
+        in_parallel(self.spark, take_over, FEEDS)
+
+    def ingest(self, feed: Feed, folder: Location, files_per_batch: int = 1) -> None:
+        """Append the folder's new CSV files to the feed's bronze table."""
+        ingest_files(folder, self.bronze_table(feed), feed.schema, files_per_batch)
+
+    def refine(self, feed: Feed) -> None:
+        """Cleanse and check the feed's new bronze rows and upsert them into silver."""
+        self._upsert(feed, self.silver_table(feed))
+
+    def bronze_table(self, feed: Feed) -> AppendTable:
+        return self._own_bronze.table(feed.name)
+
+    def silver_table(self, feed: Feed) -> KeyedTable:
+        return KeyedTable(self.root / "silver" / feed.name, self.upsert_rule(feed), SILVER_LABELS)
+
+    def silver(self, feed: Feed) -> DataFrame:
+        return self.silver_table(feed).read()
+
+    def expectation_log(self) -> DataFrame:
+        """The recorded counts of every rule, per feed (`dataset`) and merged batch."""
+        tables = {feed.name: self.silver_table(feed) for feed in FEEDS}
+        logs = {name: recorded_counts(table) for name, table in tables.items() if table.exists()}
+        return stack("dataset", logs)
+
+    def _upsert(self, feed: Feed, table: KeyedTable) -> None:
+        upsert_stream(self.cleansed_stream(feed), table, feed.expectations)
+
+
+def open_layers(spark: SparkSession, path: str, run_date: date | None = None) -> Layers:
+    """The layers at `path`: a stored warehouse, or a folder of `<feed>.parquet` bronze tables."""
+    folder = Location(spark, path)
+    if (folder / "bronze").exists() and (folder / "silver").exists():
+        return Warehouse(spark, folder, run_date)
+    return Layers(BronzeExports(folder), run_date)

@@ -1,0 +1,100 @@
+"""Paths on whatever file system the cluster uses."""
+
+from __future__ import annotations
+
+import copy
+import os
+import re
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through Hadoop. For listings and small documents, never rows."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike | Location):
+        self.spark = spark
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._parse(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._fs.makeQualified(given).toString()
+
+    def __truediv__(self, name: str) -> Location:
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    def __str__(self) -> str:
+        return self.path
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers want it, with wildcard characters escaped."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+
+    @property
+    def stream_path(self) -> str:
+        """The path for streaming rows. With wildcard characters, Spark would read files twice."""
+        if self.pattern != self.path:
+            raise ValueError(f"cannot stream from a path with wildcard characters: {self}")
+        return self.path
+
+    def new_child(self, label: str) -> Location:
+        """A path in this folder that nothing has used before."""
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._parse(self.path))
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._parse(self.path))
+
+    def make_folder(self) -> Location:
+        if not self.exists():
+            self._fs.mkdirs(self._parse(self.path))
+        return self
+
+    def count_entries(self) -> int:
+        return len(self._entries())
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def sizes(self) -> dict[str, int]:
+        """The length in bytes of each entry of this folder, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries()}
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._parse(self.path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create the file; it must not exist yet."""
+        with closing(self._fs.create(self._parse(self.path), False)) as stream:
+            stream.write(text.encode())
+
+    def set_modified(self, seconds: float) -> None:
+        self._fs.setTimes(self._parse(self.path), int(seconds * 1000), -1)
+
+    def publish_as(self, target: Location) -> None:
+        """Rename in one step, so that the target appears whole. Never replaces anything."""
+        destination = self._parse(target.path)
+        if self._fs.exists(destination):
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._parse(self.path), destination):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def discard(self) -> None:
+        """Delete, with all contents. Only for what the caller itself wrote in this run."""
+        self._fs.delete(self._parse(self.path), True)
+
+    def discard_on_exit(self) -> None:
+        """Like `discard`, but when the application ends."""
+        self._fs.deleteOnExit(self._parse(self.path))
+
+    def _entries(self):
+        return self._fs.listStatus(self._parse(self.path)) if self.exists() else []

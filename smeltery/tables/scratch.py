@@ -1,0 +1,38 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.tables.location import Location
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder) / "smeltery"
+
+
+def work_folder(spark: SparkSession, root: str | None) -> Location:
+    """Where a job keeps its tables: `root` to carry on from earlier runs, else a new folder."""
+    return Location(spark, root) if root else shared_folder(spark).new_child("run")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from shared storage until the application ends.
+
+    This cuts the lineage in a way that survives lost executors, and tells the planner the true
+    size, so that it broadcasts the rows only if they really are small.
+    """
+    folder = shared_folder(rows.sparkSession).new_child("step")
+    rows.write.parquet(folder.path)
+    folder.discard_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
