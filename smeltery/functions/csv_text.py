@@ -6,11 +6,11 @@ bad line only as a whole. Rescuing single values under each file's own header ne
 
 from __future__ import annotations
 
-from smeltery.functions.measures import finite
 from smeltery.functions.quoting import literal
 
-# A field and the comma after it. Possessive quantifiers keep matching linear on any length.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A comma and the field after it, quoted (group 1) or not (group 2). Possessive quantifiers keep
+# matching linear on any length.
+_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
 # What the text of each type must look like. A plain cast would also accept padding, "1d", "NaN"
 # and partial dates.
@@ -27,15 +27,14 @@ INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
 
 
 def split_fields(line: str) -> str:
-    """The array of a line's fields, unquoted. Lines without quotes skip the pattern."""
-    return f"""IF(
-        contains({line}, '"'),
-        transform(
-            regexp_extract_all(concat({line}, ','), {literal(_FIELD)}, 1),
-            field -> IF(field LIKE '"%"',
-                        replace(substr(field, 2, length(field) - 2), '""', '"'),
-                        field)),
-        split({line}, ','))"""
+    """The array of a line's fields, unquoted. Lines without quotes skip the pattern.
+
+    Separating commas become line breaks, which no line contains. That needs no lambda function,
+    so the expression stays in generated code.
+    """
+    broken = rf"regexp_replace(concat(',', {line}), {literal(_FIELD)}, '\n$1$2')"
+    unquoted = f"""replace(substr({broken}, 2), '""', '"')"""
+    return rf"""IF(contains({line}, '"'), split({unquoted}, '\n'), split({line}, ','))"""
 
 
 def header_names(line: str) -> str:
@@ -61,21 +60,22 @@ def typed(text: str, sql_type: str) -> str:
     if sql_type == "string":
         return text
     value = f"try_cast({text} AS {sql_type})"
-    if sql_type not in _SHAPES:
-        return value
-    fits = f"{text} RLIKE {literal(_SHAPES[sql_type])}"
+    if sql_type in _SHAPES:
+        value = f"IF({text} RLIKE {literal(_SHAPES[sql_type])}, {value}, NULL)"
     if sql_type == "double":
-        fits += f" AND {finite(value)}"
-    return f"IF({fits}, {value}, NULL)"
+        # A number too large for the type is cast to an infinity.
+        value = f"nullif(nullif({value}, double('Infinity')), double('-Infinity'))"
+    return value
 
 
 def type_rank(text: str) -> str:
     """The place in `INFERRED_TYPES` of the narrowest type that the text fits."""
+    starts_with_letter = f"WHEN {text} >= 'A' THEN {INFERRED_TYPES.index('string')}"
     tests = " ".join(
         f"WHEN {typed(text, sql_type)} IS NOT NULL THEN {rank}"
         for rank, sql_type in enumerate(INFERRED_TYPES)
     )
-    return f"CASE {tests} END"
+    return f"CASE {starts_with_letter} {tests} END"
 
 
 def common_type(lowest_rank: str, highest_rank: str) -> str:

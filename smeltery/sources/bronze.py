@@ -21,6 +21,9 @@ ARRIVAL = (*LOAD, "line_no")
 
 BRONZE_LABELS = {"layer": "bronze", "quality": "bronze", "source_format": "csv"}
 
+# Small enough that a batch of pieces keeps many tasks busy.
+ROWS_PER_PIECE = 250_000
+
 _LINEAGE = [
     StructField("file_name", StringType()),
     StructField("line_no", LongType()),
@@ -67,9 +70,12 @@ class BronzeSource(ABC):
         """The feed's rows as a stream; without a limit, one batch takes all that is waiting."""
 
     def stream_in_batches(self, feed: NamedSchema, batches: int, workspace: Location) -> DataFrame:
-        """A stream paced to deliver the present rows in about `batches` batches."""
+        """A stream paced to deliver the present files in `batches` batches, or one more."""
+        if batches == 1:
+            return self.stream(feed)
         file_count = len(self.read(feed).inputFiles())
-        return self.stream(feed, max(file_count // batches, 1))
+        even_share, largest_share = math.ceil(file_count / batches), (file_count - 1) // (batches - 1)
+        return self.stream(feed, max(min(even_share, largest_share), 1))
 
 
 class BronzeExports(BronzeSource):
@@ -96,7 +102,7 @@ class BronzeExports(BronzeSource):
         pieces = BronzeExports(workspace)
         if not pieces._table(feed).exists():
             rows, draft = self.read(feed), workspace.new_child("draft")
-            rows_per_piece = math.ceil(rows.count() / batches)
+            rows_per_piece = min(math.ceil(rows.count() / batches), ROWS_PER_PIECE)
             rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(draft.path)
             draft.publish_as(pieces._table(feed))
         return pieces.stream_in_batches(feed, batches, workspace)

@@ -25,6 +25,7 @@ from smeltery.tables import Location, materialize
 
 ARCHIVE_SCHEMA = "feed string, file_name string, line_no bigint, line_text string"
 FILE = ("feed", "file_name")
+LINEAGE = ("file_name", "line_no", "ingest_datetime", "source_path")
 LINES_PER_VOLUME = 500_000
 
 _VOLUMES = "_volumes"
@@ -55,16 +56,19 @@ def archived_data_lines(archive: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(archive, headers, FILE).where("line_no > header_line AND line_text != ''")
 
 
-def read_data_lines(folder: Location, names: Sequence[str]) -> DataFrame:
-    """The non-empty lines after the headers of the named files.
+def read_data_lines(spark: SparkSession, folder: Location, names: Sequence[str]) -> DataFrame:
+    """The non-empty lines after the headers of the named files: `line_text`, `header`, `LINEAGE`.
 
-    Returns `file_name`, `source_path`, `line_no`, `line_text` and `header`. Files are read in
-    parallel splits. A first pass counts the lines of each split; the second turns a line's place
-    in its split into its number in the file, so the text itself is never shuffled.
+    Files are read in parallel splits. A first pass counts the lines of each split; the second
+    turns a line's place in its split into its number in the file, so the text is never shuffled.
+
+    Both passes must cut the files alike, but Spark sizes splits by the cores it has at the moment.
+    That number is therefore pinned on `spark`, which should be a stream's private session.
     """
+    spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     continued = [folder / _VOLUMES / name for name in names] if (folder / _VOLUMES).exists() else []
     paths = [folder / name for name in names] + [path for path in continued if path.exists()]
-    lines = folder.spark.read.text([path.pattern for path in paths]).selectExpr(
+    lines = spark.read.text([path.pattern for path in paths]).selectExpr(
         "value AS line_text",
         "_metadata.file_path AS volume",
         "_metadata.file_block_start AS split_start",
@@ -87,13 +91,13 @@ def read_data_lines(folder: Location, names: Sequence[str]) -> DataFrame:
         f"{_original_name('source_path')} AS file_name",
         f"sum(line_count) OVER {in_file_order} - line_count - first_place + 1 AS shift",
         f"first(first_line) OVER {in_file_order} AS header_text",
+        "current_timestamp() AS ingest_datetime",
     )
     splits = splits.withColumn("header", F.expr(header_names("header_text")))
 
     # One row per input split: no more than Spark itself holds in memory to schedule this read.
-    numbered = lines.join(F.broadcast(splits), ["volume", "split_start"]).selectExpr(
-        "file_name", "source_path", "place + shift AS line_no", "line_text", "header"
-    )
+    placed = lines.join(F.broadcast(splits), ["volume", "split_start"])
+    numbered = placed.selectExpr("*", "place + shift AS line_no")
     return numbered.where("line_no > 1 AND line_text != ''")
 
 
@@ -103,12 +107,6 @@ def read_header(file: Location) -> list[str]:
     return lines.selectExpr(header_names("value")).first()[0]
 
 
-def first_file(folder: Location) -> str | None:
-    """The smallest name among the folder's non-empty files, if there are any."""
-    sizes = folder.sizes()
-    return min((name for name in sizes if sizes[name] and name[0] not in "._"), default=None)
-
-
 @dataclass(frozen=True)
 class StagedFile:
     """A CSV file that is fully written but not yet visible in its landing folder."""

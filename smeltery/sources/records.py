@@ -36,25 +36,28 @@ def parse_records(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()
         f"{csv_text.typed(column, field.dataType.simpleString())} AS {column}"
         for field, column in zip(schema, columns.values())
     ]
+    # Rescuing needs lambda functions, which run outside generated code. `_spare` hands them the
+    # fields of only those rows that have more values than filled columns.
+    filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns.values()) or "0"
+    spare = f"IF(size(array_remove(_fields, '')) > {filled}, struct(_fields, _header), NULL)"
+    fields = csv_text.split_fields("line_text")
     return (
-        lines.selectExpr(
-            f"{csv_text.split_fields('line_text')} AS _fields", "header AS _header", *keep
-        )
+        lines.selectExpr(f"{fields} AS _fields", "header AS _header", *keep)
         .selectExpr(*texts, "_fields", "_header", *keep)
         .selectExpr(*values, "_fields", "_header", *keep)
+        .selectExpr("*", f"{spare} AS _spare")
         .selectExpr(*columns.values(), f"{_unused_fields(columns)} AS {RESCUED}", *keep)
     )
 
 
 def _unused_fields(columns: dict[str, str]) -> str:
-    """JSON of the fields that filled no column. It is built only for rows that have any."""
-    filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns.values())
-    left_empty = " ".join(f"WHEN {literal(name)} THEN {columns[name]} IS NULL" for name in columns)
-    entries = f"""filter(
-        transform(_fields, (_text, _place) -> struct(
-            {csv_text.field_name("_header", "_place")} AS key, _text AS value)),
-        _entry -> _entry.value != '' AND CASE _entry.key {left_empty} ELSE true END)"""
-    return f"IF(size(array_remove(_fields, '')) > {filled}, {csv_text.json_object(entries)}, NULL)"
+    """JSON of the fields in `_spare` that filled no column."""
+    name = csv_text.field_name("_spare._header", "_place")
+    entries = f"transform(_spare._fields, (_text, _place) -> struct({name} AS key, _text AS value))"
+    unused = ["_entry.value != ''"] + [
+        f"(_entry.key != {literal(key)} OR {column} IS NULL)" for key, column in columns.items()
+    ]
+    return csv_text.json_object(f"filter({entries}, _entry -> {' AND '.join(unused)})")
 
 
 def promote_rescued(rows: DataFrame, name: str, sql_type: str = "string") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,20 +33,19 @@ def ingest_files(
     progress is not yet recorded.
     """
     folder.make_folder()
-    if not table.exists():
-        schema = schema or _infer_from_first_file(folder)
-        if schema is None:
-            return
+    if schema:
         table.create(bronze_schema(schema))
-    stored_schema = source_schema(table.schema)
 
     def load(files: DataFrame, batch: Batch) -> None:
         # At most `files_per_batch` names. The stream repeats them if one looks like a wildcard.
         names = sorted({row.path.rpartition("/")[2] for row in files.collect()})
         if names:
-            lines = landing.read_data_lines(folder, names)
-            rows = records.parse_records(lines, stored_schema, ["file_name", "line_no", "source_path"])
-            table.append(rows.withColumn("ingest_datetime", F.current_timestamp()), batch.label)
+            spark = files.sparkSession
+            if not table.exists():
+                table.create(bronze_schema(_infer_from_file(spark, folder, names[0])))
+            lines = landing.read_data_lines(spark, folder, names)
+            rows = records.parse_records(lines, source_schema(table.schema), landing.LINEAGE)
+            table.append(rows, batch.label)
         if after_write:
             after_write(batch)
 
@@ -71,11 +70,8 @@ def promote_column(table: AppendTable, name: str, sql_type: str = "string") -> N
         table.rewrite(holds_value, lambda rows: records.promote_rescued(rows, name, sql_type))
 
 
-def _infer_from_first_file(folder: Location) -> StructType | None:
-    name = landing.first_file(folder)
-    if name is None:
-        return None
-    lines = landing.read_data_lines(folder, [name])
+def _infer_from_file(spark: SparkSession, folder: Location, name: str) -> StructType:
+    lines = landing.read_data_lines(spark, folder, [name])
     inferred = records.infer_schema(lines, landing.read_header(folder / name))
     # Fields without a name, or with one that ingestion needs itself, are left to be rescued.
     reserved = {"", *bronze_schema(StructType()).names}

@@ -18,8 +18,11 @@ from smeltery.tables.base import Batch, StoredTable, no_rows
 from smeltery.tables.location import Location
 
 ROWS_PER_FILE = 4_000_000
-BYTES_PER_FILE = 128 * 1024 * 1024
-COMPACT_BYTES = 64 * 1024 * 1024
+COMPACT_BYTES = 16 * 1024 * 1024
+
+# For a batch of at least this share of the table's rows, one pass over everything is cheaper than
+# a search for the files that it touches.
+BULK_SHARE = 0.2
 
 
 class KeyedTable(StoredTable):
@@ -60,7 +63,7 @@ class KeyedTable(StoredTable):
         state = self._state()
         if "schema" not in state:
             rows = self.rule.combine(self.rule.prepare(no_rows(self.spark, incoming)))
-            self._commit_files(state, rows.schema, {}, None, {})
+            self._commit_files(state, rows.schema, files={}, batch=None, notes={})
         return self
 
     def checkpoint(self, stream_name: str) -> Location:
@@ -82,28 +85,18 @@ class KeyedTable(StoredTable):
         if state.get("keys", list(self.rule.keys)) != list(self.rule.keys):
             raise ValueError(f"{self.location} is keyed on {state['keys']}; rebuild it anew")
 
-        incoming, sizes = self.rule.prepare(rows), state["files"]
-        small = self._smallest_files(sizes)
-        if len(small) == len(sizes):
-            # All files are rewritten anyway, so there is nothing to search for.
-            merged = self.rule.combine(
-                _union(incoming, self._scan(state, small)) if small else incoming
-            )
-            return self._commit_files(state, merged.schema, self._write(merged), batch, notes)
+        incoming, files = self.rule.prepare(rows), state["files"]
+        if sum(files.values()) <= self._compact_bytes:
+            return self._store(state, self._combine_all(incoming, state), {}, batch, notes)
 
-        keys = incoming.select(*self.rule.keys).distinct().persist()
+        incoming.persist()
         try:
-            # Counting fills the cache, which gives the planner the true size of the keys.
-            keys.count()
-            replaced = small | self._files_holding(keys, state, sizes.keys() - small)
-            stored = self._scan(state, replaced)
-            changed = self.rule.combine(_union(incoming, self._join(stored, keys, "left_semi")))
-            file_count = 1 + sum(sizes[name] for name in replaced) // BYTES_PER_FILE
-            merged = _union(changed, self._join(stored, keys, "left_anti").coalesce(file_count))
-            files = {name: sizes[name] for name in sizes.keys() - replaced} | self._write(merged)
+            # Counting fills the cache, which also gives the planner the true size of the batch.
+            if incoming.count() >= BULK_SHARE * self._scan(state, files).count():
+                return self._store(state, self._combine_all(incoming, state), {}, batch, notes)
+            return self._store(state, *self._combine_touched(incoming, state), batch, notes)
         finally:
-            keys.unpersist()
-        return self._commit_files(state, merged.schema, files, batch, notes)
+            incoming.unpersist()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
@@ -145,6 +138,23 @@ class KeyedTable(StoredTable):
         blank = {"generation": self._generation, "files": {}, "progress": {}}
         return {"version": latest["version"], "labels": latest.get("labels", {}), **blank}
 
+    def _combine_all(self, incoming: DataFrame, state: Mapping[str, Any]) -> DataFrame:
+        if state["files"]:
+            incoming = _union(incoming, self._scan(state, state["files"]))
+        return self.rule.combine(incoming)
+
+    def _combine_touched(
+        self, incoming: DataFrame, state: Mapping[str, Any]
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """The rows that replace the touched files, and the files that stay."""
+        files, keys = state["files"], incoming.select(*self.rule.keys).distinct()
+        replaced = self._smallest_files(files)
+        replaced |= self._files_holding(keys, state, files.keys() - replaced)
+        stored = self._scan(state, replaced)
+        changed = self.rule.combine(_union(incoming, self._join(stored, keys, "left_semi")))
+        merged = _union(changed, self._join(stored, keys, "left_anti"))
+        return merged, {name: files[name] for name in files.keys() - replaced}
+
     def _smallest_files(self, sizes: Mapping[str, int]) -> set[str]:
         names = sorted(sizes, key=sizes.get)
         running = accumulate(sizes[name] for name in names)
@@ -170,10 +180,18 @@ class KeyedTable(StoredTable):
         paths = [(self._data / name).pattern for name in sorted(files)]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"{self.version + 1:09d}-{uuid.uuid4().hex}"
+    def _store(
+        self,
+        state: Mapping[str, Any],
+        rows: DataFrame,
+        kept: dict[str, int],
+        batch: Batch | None,
+        notes: Mapping[str, Any],
+    ) -> int:
+        """Write rows to new files and commit those, with the `kept` ones, as the next version."""
+        folder = f"{state['version'] + 1:09d}-{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet((self._data / folder).path)
-        return self._files_in(folder)
+        return self._commit_files(state, rows.schema, kept | self._files_in(folder), batch, notes)
 
     def _files_in(self, folder: str) -> dict[str, int]:
         sizes = (self._data / folder).sizes()
