@@ -1,62 +1,60 @@
-"""Cleansing rules. Each takes a column name, accepts any value and never fails a job."""
+"""Cleansing rules. Each accepts any value and never fails a job, with or without ANSI mode."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import identifier, literal
+from smeltery.functions.columns import ColumnOrName, column
 
 
-def _labels(labels: Mapping[str, str]) -> str:
-    return "map({})".format(", ".join(literal(text) for pair in labels.items() for text in pair))
-
-
-def decode(column: str, labels: Mapping[str, str], default: str | None = None) -> Column:
+def decode(code: ColumnOrName, labels: Mapping[str, str], default: str | None = None) -> Column:
     """The label of a code, ignoring its case and surrounding spaces; `default` if it has none."""
-    unreachable = [code for code in labels if code != code.strip(" ").upper()]
+    unreachable = [known for known in labels if known != known.strip(" ").upper()]
     if unreachable:
         raise ValueError(f"codes must be trimmed and in upper case: {unreachable}")
-    label = F.expr(f"try_element_at({_labels(labels)}, upper(trim({identifier(column)})))")
-    return F.coalesce(label, F.lit(default))
+    return F.coalesce(_label(F.upper(F.trim(code)), labels), F.lit(default))
 
 
-def spell_out(column: str, names: Mapping[str, str], if_null: str) -> Column:
+def spell_out(text: ColumnOrName, names: Mapping[str, str], if_null: str) -> Column:
     """The full name of an exactly matching abbreviation; other text stays as it is."""
-    name = F.expr(f"try_element_at({_labels(names)}, {identifier(column)})")
-    return F.coalesce(name, F.expr(identifier(column)), F.lit(if_null))
+    return F.coalesce(_label(text, names), text, F.lit(if_null))
 
 
-def date_from_code(column: str) -> Column:
+def date_from_code(code: ColumnOrName) -> Column:
     """The day that an eight-digit yyyyMMdd integer names, or null if it names none.
 
     Arithmetic instead of a date parser: no text is built and bad codes raise nothing, which
     matters on a column that is read for every sales row.
     """
-    code = identifier(column)
-    year, month, day = f"int({code} div 10000)", f"int({code} div 100 % 100)", f"int({code} % 100)"
-    return F.expr(
-        f"""CASE WHEN {code} >= 10000000 AND {code} <= 99999999
-                  AND {month} >= 1 AND {month} <= 12 AND {day} >= 1
-                  AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
-                 THEN make_date({year}, {month}, {day}) END"""
-    )
+    code = column(code)
+    year, month = (code / 10_000).try_cast("int"), (code / 100).try_cast("int") % 100
+    day = code % 100
+    names_a_month = code.between(10_000_000, 99_999_999) & month.between(1, 12)
+    days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
+    real_day = F.when(day.between(1, days_in_month), F.make_date(year, month, day))
+    return F.when(names_a_month, real_day)
 
 
-def date_within(column: str, earliest: date, latest: date) -> Column:
+def date_within(day: ColumnOrName, earliest: date, latest: date) -> Column:
     """The date if it lies within the bounds, both included, else null. ISO text is accepted."""
-    day = f"try_cast({identifier(column)} AS date)"
-    return F.expr(f"IF({day} >= DATE'{earliest}' AND {day} <= DATE'{latest}', {day}, NULL)")
+    day = column(day).try_cast("date")
+    return F.when(day.between(earliest, latest), day)
 
 
-def without_prefix(column: str, length: int) -> Column:
+def without_prefix(text: ColumnOrName, length: int) -> Column:
     """The text after its first `length` characters; empty if there is no more."""
-    return F.expr(f"substr({identifier(column)}, {length + 1})")
+    return F.substr(text, F.lit(length + 1))
+
+
+def replace_text(text: ColumnOrName, old: str, new: str = "") -> Column:
+    """The text with every occurrence of `old` replaced, by default with nothing."""
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
-def without_characters(column: str, characters: str) -> Column:
-    """The text with every occurrence of the given characters removed."""
-    return F.translate(identifier(column), characters, "")
+def _label(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*labels.items()))), code)

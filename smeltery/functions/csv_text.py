@@ -1,4 +1,4 @@
-"""SQL snippets that take one CSV line apart and type its fields strictly.
+"""Taking one CSV line apart and typing its fields strictly.
 
 Spark's CSV reader maps fields by position, applies one header to all files of a read and keeps a
 bad line only as a whole. Rescuing single values under each file's own header needs the fields.
@@ -6,7 +6,15 @@ bad line only as a whole. Rescuing single values under each file's own header ne
 
 from __future__ import annotations
 
-from smeltery.functions.quoting import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from smeltery.functions.columns import ColumnOrName, column
+
+#: The types that inference chooses from, narrowest first.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
 
 # A comma and the field after it, quoted (group 1) or not (group 2). Possessive quantifiers keep
 # matching linear on any length.
@@ -22,77 +30,70 @@ _SHAPES = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
-# The types that inference chooses from, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
-
 
-def split_fields(line: str) -> str:
+def split_fields(line: ColumnOrName) -> Column:
     """The array of a line's fields, unquoted. Lines without quotes skip the pattern.
 
     Separating commas become line breaks, which no line contains. That needs no lambda function,
     so the expression stays in generated code.
     """
-    broken = rf"regexp_replace(concat(',', {line}), {literal(_FIELD)}, '\n$1$2')"
-    unquoted = f"""replace(substr({broken}, 2), '""', '"')"""
-    return rf"""IF(contains({line}, '"'), split({unquoted}, '\n'), split({line}, ','))"""
+    line = column(line)
+    broken = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(broken, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
-def header_names(line: str) -> str:
+def header_names(line: ColumnOrName) -> Column:
     """The array of a header line's names, unquoted and in lower case."""
-    return f"transform({split_fields(line)}, name -> lower(name))"
+    return split_fields(F.lower(F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))))
 
 
-def holds_first_use(header: str, position: str) -> str:
-    """Whether the header has a name at a zero-based position that it has nowhere before."""
-    return f"array_position({header}, get({header}, {position})) <=> {position} + 1"
+def position_of(header: ColumnOrName, name: Column | str) -> Column:
+    """The zero-based position at which a header first has the name; -1 if it has not."""
+    return F.array_position(header, name).cast("int") - 1
 
 
-def field_name(header: str, position: str) -> str:
+def field_name(header: Column, position: Column) -> Column:
     """What a field is called: its header name, or `_c<position>` if it has none of its own."""
-    return (
-        f"IF({holds_first_use(header, position)}, "
-        f"get({header}, {position}), concat('_c', {position}))"
-    )
+    name = F.get(header, position)
+    by_position = F.concat(F.lit("_c"), position)
+    return F.when(position_of(header, name) == position, name).otherwise(by_position)
 
 
-def typed(text: str, sql_type: str) -> str:
+def typed(text: Column, sql_type: str) -> Column:
     """The text as a value of the type, or null if it does not fit."""
     if sql_type == "string":
         return text
-    value = f"try_cast({text} AS {sql_type})"
+    value = text.try_cast(sql_type)
     if sql_type in _SHAPES:
-        value = f"IF({text} RLIKE {literal(_SHAPES[sql_type])}, {value}, NULL)"
+        value = F.when(text.rlike(_SHAPES[sql_type]), value)
     if sql_type == "double":
         # A number too large for the type is cast to an infinity.
-        value = f"nullif(nullif({value}, double('Infinity')), double('-Infinity'))"
+        value = F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
     return value
 
 
-def type_rank(text: str) -> str:
+def type_rank(text: Column) -> Column:
     """The place in `INFERRED_TYPES` of the narrowest type that the text fits."""
-    starts_with_letter = f"WHEN {text} >= 'A' THEN {INFERRED_TYPES.index('string')}"
-    tests = " ".join(
-        f"WHEN {typed(text, sql_type)} IS NOT NULL THEN {rank}"
-        for rank, sql_type in enumerate(INFERRED_TYPES)
-    )
-    return f"CASE {starts_with_letter} {tests} END"
+    # Most text starts with a letter, and then no pattern needs to be tried.
+    rank = F.when(text >= "A", INFERRED_TYPES.index("string"))
+    for place, sql_type in enumerate(INFERRED_TYPES):
+        rank = rank.when(typed(text, sql_type).isNotNull(), place)
+    return rank
 
 
-def common_type(lowest_rank: str, highest_rank: str) -> str:
+def common_type(lowest_rank: Column, highest_rank: Column) -> Column:
     """The narrowest type for values whose ranks span the given range; only numbers widen."""
-    names = ", ".join(map(literal, INFERRED_TYPES))
-    widest_number = INFERRED_TYPES.index("double")
-    return (
-        f"IF({highest_rank} <= {widest_number} OR {lowest_rank} = {highest_rank}, "
-        f"get(array({names}), {highest_rank}), 'string')"
-    )
+    one_kind = (highest_rank <= INFERRED_TYPES.index("double")) | (lowest_rank == highest_rank)
+    return F.when(one_kind, F.get(F.lit(list(INFERRED_TYPES)), highest_rank)).otherwise("string")
 
 
-def json_object(entries: str) -> str:
+def json_object(entries: Column) -> Column:
     """An array of (key, value) structs as a compact JSON object in that order; null if empty.
 
     Members are joined as text because a map would reject a key that occurs twice.
     """
-    member = "trim(BOTH '{}' FROM to_json(map(entry.key, entry.value)))"
-    members = f"array_join(transform({entries}, entry -> {member}), ',')"
-    return f"concat('{{', nullif({members}, ''), '}}')"
+    members = F.transform(
+        entries, lambda entry: F.btrim(F.to_json(F.map_from_entries(F.array(entry))), F.lit("{}"))
+    )
+    return F.concat(F.lit("{"), F.nullif(F.array_join(members, ","), F.lit("")), F.lit("}"))

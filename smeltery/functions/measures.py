@@ -1,23 +1,21 @@
-"""Aggregation shorthands shared by the reports."""
+"""Aggregates and tests on amounts that the reports share."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import identifier
-
-
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns, each named by its keyword: `agg(*named(n="count(*)"))`."""
-    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
+from smeltery.functions.columns import ColumnOrName, column
 
 
-def total(expression: str) -> str:
-    """SQL for a sum that is 0 instead of null when no value counts."""
-    return f"coalesce(sum({expression}), 0)"
+def total(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """A sum, optionally of only some rows, that is 0 instead of null when no value counts."""
+    counted = amount if where is None else F.when(where, column(amount))
+    return F.coalesce(F.sum(counted), F.lit(0))
 
 
-def finite(expression: str) -> str:
-    """SQL that is true for an ordinary number and false for null, NaN and the infinities."""
-    return f"coalesce(abs(double({expression})) < double('Infinity'), false)"
+def is_finite(amount: ColumnOrName) -> Column:
+    """True for an ordinary number; false for null, NaN and the infinities."""
+    return F.coalesce(F.abs(column(amount).cast("double")) < math.inf, F.lit(False))

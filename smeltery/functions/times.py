@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timezone
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import identifier
+from smeltery.functions.columns import ColumnOrName, column
 
+_SECONDS_PER_DAY = 86_400
 
-def utc_day(column: str) -> Column:
+
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC day of a timestamp."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({identifier(column)}) / 86400)))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY))
 
 
-def utc_month(column: str) -> Column:
+def utc_month(timestamp: ColumnOrName) -> Column:
     """The first day of a timestamp's UTC month."""
-    return F.trunc(utc_day(column), "month")
+    return F.trunc(utc_day(timestamp), "month")
 
 
-def is_before(column: str, moment: date | datetime) -> Column:
+def is_before(timestamp: ColumnOrName, moment: date | datetime) -> Column:
     """Whether a timestamp precedes `moment`. A date means midnight; no zone means UTC."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time.min)
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    return F.expr(f"{identifier(column)} < TIMESTAMP_LTZ'{moment.isoformat()}'")
+    return column(timestamp) < (moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
 def today() -> date:
     """The current UTC day."""
-    return datetime.now(timezone.utc).date()
+    return datetime.now(UTC).date()

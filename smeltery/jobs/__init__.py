@@ -31,7 +31,9 @@ from smeltery.jobs.building.silver import (
 from smeltery.jobs.changes.history import (
     change_feed_customers,
     change_feed_dim_products,
+    change_feed_sales,
     customer_history_type2,
+    orders_with_customer_version,
     product_version_ranges,
     silver_sales_as_of,
 )
@@ -56,6 +58,7 @@ from smeltery.jobs.ingestion.loads import (
     bronze_erp_customers,
     bronze_erp_locations,
     ingest_one_file_per_batch,
+    ingest_undeclared_feed,
 )
 from smeltery.jobs.ingestion.maintenance import (
     bronze_retention_purge,
@@ -119,6 +122,7 @@ __all__ = [
     "category_demand_forecast",
     "change_feed_customers",
     "change_feed_dim_products",
+    "change_feed_sales",
     "crm_erp_key_match",
     "customer_cohort_retention",
     "customer_duplicate_pairs",
@@ -141,11 +145,13 @@ __all__ = [
     "ingest_one_file_per_batch",
     "ingest_promote_rescued_column",
     "ingest_rescue_report",
+    "ingest_undeclared_feed",
     "late_arriving_customers",
     "late_shipment_model",
     "load_reconciliation",
     "monthly_sales_trend",
     "open_order_backlog",
+    "orders_with_customer_version",
     "overwritten_order_lines",
     "product_margin_at_order_date",
     "product_recommendations",

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
 from smeltery.operators.ranking import first_per_key
+from smeltery.operators.stacking import union_all
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_CUSTOMERS
 from smeltery.plans.warehouse import open_layers
@@ -39,19 +39,29 @@ EXPORTED_PRODUCT_COLUMNS = (
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Publish and return the view of current customers with their ERP country and birth date."""
+    """Publish and return the view of current customers with their ERP country and birth date.
+
+    ERP ids must equal the customer number exactly; `dim_customers_conformed` is more forgiving.
+    """
     open_layers(spark, data_dir, run_date).publish(["gold_dim_customers"])
     return spark.table("gold_dim_customers")
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the view of products on sale with their ERP category."""
+    """Publish and return the view of products on sale with their ERP category.
+
+    A product whose last-arrived row has an end date is not on sale, whatever earlier rows said.
+    """
     open_layers(spark, data_dir).publish(["gold_dim_products"])
     return spark.table("gold_dim_products")
 
 
 def gold_facts_sales(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Publish the whole star and return its fact: one row per order, with its customer's key."""
+    """Publish the whole star and return its fact: one row per order, with its customer's key.
+
+    No order is lost to a lookup: an unknown customer gives a null key, and the product key stays
+    as it was sent.
+    """
     open_layers(spark, data_dir, run_date).publish()
     return spark.table("gold_facts_sales")
 
@@ -59,7 +69,10 @@ def gold_facts_sales(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def dim_customers_conformed(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The customer dimension with prefixed ERP ids matched and the ERP's gender as a fallback."""
+    """The customer dimension with prefixed ERP ids matched and the ERP's gender as a fallback.
+
+    `erp_cid` names the ERP profile that was used. A gender that neither system knows is `n/a`.
+    """
     return star.conformed_customers(open_layers(spark, data_dir, run_date).silver)
 
 
@@ -68,49 +81,51 @@ def customer_surrogate_keys(
 ) -> DataFrame:
     """Gapless customer keys in order of first arrival, with the fact rows that each one gets.
 
-    Key 0 is the unknown member, for orders without a known customer. The map is stored under
-    `root`, and later runs only add to it.
+    Key 0 is the unknown member, for orders without a known customer. The map is stored in
+    `root/customer_keys`, and later runs only add to it, so a key once given never changes.
     """
     layers = open_layers(spark, data_dir)
     key_map = AppendTable(work_folder(spark, root) / "customer_keys", star.GOLD_LABELS)
     assign_customer_keys(layers.cleansed(CRM_CUSTOMERS), key_map)
 
-    orders = star.facts_sales(layers.silver, ["customer_key"]).groupBy("customer_key").count()
+    facts = star.facts_sales(layers.silver, ["customer_key"])
+    orders = facts.groupBy("customer_key").agg(F.count("*").alias("fact_rows"))
     counted = lookup(key_map.read(), orders, {"customer_id": "customer_key"}, nulls_match=True)
-    return counted.withColumn("fact_rows", F.expr("coalesce(count, 0)")).drop("count")
+    return counted.fillna({"fact_rows": 0})
 
 
 def assign_customer_keys(customers: DataFrame, key_map: AppendTable) -> None:
     """Give the next free keys to those of the cleansed customer rows that have none yet."""
-    unknown = key_map.spark.range(0, 1, numPartitions=1).select(
-        *named(
-            customer_sk=f"bigint({UNKNOWN_MEMBER})",
-            customer_id="bigint(NULL)",
-            first_loaded_at="timestamp(NULL)",
-        )
-    )
-    newcomers = first_per_key(customers.select("cst_id", *ARRIVAL), ["cst_id"], ARRIVAL)
+    arrivals = customers.select(F.col("cst_id").alias("customer_id"), *ARRIVAL)
     last_key = key_map.read().agg(F.max("customer_sk")).first()[0] if key_map.exists() else None
-    if last_key is not None:
-        known = key_map.read().select("customer_id")
-        newcomers = lookup(newcomers, known, {"cst_id": "customer_id"}, "left_anti")
-
-    keys = number_rows(newcomers, ARRIVAL, "customer_sk", (last_key or UNKNOWN_MEMBER) + 1)
-    keys = keys.selectExpr("customer_sk", "cst_id", "ingest_datetime").toDF(*unknown.columns)
-    key_map.append(keys if last_key is not None else keys.unionByName(unknown))
+    if last_key is None:
+        last_key = UNKNOWN_MEMBER
+        fixed_members = [key_map.spark.range(last_key, last_key + 1, 1, 1).toDF("customer_sk")]
+    else:
+        fixed_members = []
+        arrivals = lookup(arrivals, key_map.read(), ["customer_id"], "left_anti")
+
+    newcomers = first_per_key(arrivals, ["customer_id"], ARRIVAL)
+    keys = number_rows(newcomers, ARRIVAL, "customer_sk", start=last_key + 1).selectExpr(
+        "customer_sk", "customer_id", "ingest_datetime AS first_loaded_at"
+    )
+    key_map.append(union_all([keys, *fixed_members]))
 
 
 def sales_wide_export(
     spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Write the fact with customer and product attributes, one folder per order year."""
-    layers = open_layers(spark, data_dir, run_date)
+    """Write the fact with customer and product attributes, one folder per order year.
+
+    For reporting tools that cannot join. Each run replaces `root/sales_wide` whole, and the rows
+    are returned as read back from there.
+    """
     wide = star.facts_sales(
-        layers.silver,
+        open_layers(spark, data_dir, run_date).silver,
         [*star.FACT_COLUMNS, "order_year"],
-        EXPORTED_CUSTOMER_COLUMNS,
-        EXPORTED_PRODUCT_COLUMNS,
+        customer=EXPORTED_CUSTOMER_COLUMNS,
+        product=EXPORTED_PRODUCT_COLUMNS,
     )
     # Rebalancing gathers small years into few files and splits a large year over many tasks.
     table = SnapshotTable(work_folder(spark, root) / "sales_wide", star.GOLD_LABELS)
-    return table.replace(wide.hint("rebalance", "order_year"), ["order_year"]).read()
+    return table.replace(wide.hint("rebalance", "order_year"), partition_by=["order_year"]).read()

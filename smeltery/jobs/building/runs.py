@@ -6,15 +6,15 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
-from smeltery.functions.quoting import identifier, literal
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH, RUN_DATE
 from smeltery.operators.stacking import stack
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES, FEEDS
 from smeltery.plans.warehouse import Warehouse, open_layers
-from smeltery.sources.landing import land_files, read_archive, staged_files
+from smeltery.sources.archive import land_files, read_archive, staged_files
+from smeltery.sources.landing import LandingFolder
 from smeltery.sources.records import RESCUED
 from smeltery.streaming.ingest import ingest_files
 from smeltery.tables import Batch, work_folder
@@ -31,7 +31,11 @@ def warehouse_first_load(
     run_date: date = RUN_DATE,
     files_per_batch: int = BACKLOG_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Build a warehouse from the six feeds' files, and return its fact with key attributes."""
+    """Build a warehouse from the six feeds' files, and return its fact with key attributes.
+
+    The archived files land under `root/landing`, and `Warehouse.update` takes them through six
+    bronze and six silver tables to the three gold views. Running it again changes nothing.
+    """
     warehouse = Warehouse(spark, work_folder(spark, root), run_date)
     return _land_and_update(warehouse, data_dir, files_per_batch)
 
@@ -46,7 +50,7 @@ def warehouse_incremental_update(
     """Add newly landed files to an existing warehouse, and return its fact with key attributes.
 
     The bronze tables in `data_dir` are stored and refined first, unless `root` has them already.
-    The update then reads and merges only the new rows.
+    The update then reads and merges only the new rows, each of which outranks every older one.
     """
     warehouse = Warehouse(spark, work_folder(spark, root), run_date)
     warehouse.adopt(open_layers(spark, data_dir).source)
@@ -56,13 +60,16 @@ def warehouse_incremental_update(
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Rebuild silver and gold from all of bronze, and report how full each published column is."""
+    """Rebuild silver and gold from all of bronze, and report how full each published column is.
+
+    One row per dataset and column, counted from what was published: the dataset's `row_count` and
+    the column's `filled_count`.
+    """
     bronze = open_layers(spark, data_dir).source
     warehouse = Warehouse(spark, work_folder(spark, root), run_date, bronze)
     warehouse.refresh()
     published = {
-        f"silver_{feed.name}": warehouse.silver(feed).selectExpr(*feed.silver_columns)
-        for feed in FEEDS
+        f"silver_{feed.name}": warehouse.silver(feed).select(*feed.silver_columns) for feed in FEEDS
     } | {view: spark.table(view) for view in star.VIEWS}
     return stack("dataset", {name: _fill_counts(rows) for name, rows in published.items()})
 
@@ -78,11 +85,11 @@ def warehouse_restart_after_stop(
 
     Half the files land, and ingestion is stopped after it has written a batch but before it has
     recorded that. Silver consumes the batch. Then the other files land and both streams restart.
+    Run it on new storage to see that nothing is lost or doubled there.
     """
     warehouse = Warehouse(spark, work_folder(spark, root), run_date)
-    archive = read_archive(spark, data_dir).where(f"feed = {literal(CRM_SALES.name)}")
-    landing = warehouse.root / "landing"
-    folder, bronze = landing / CRM_SALES.name, warehouse.bronze_table(CRM_SALES)
+    archive, landing = read_archive(spark, data_dir, CRM_SALES.name), warehouse.root / "landing"
+    folder, bronze = LandingFolder(landing / CRM_SALES.name), warehouse.bronze_table(CRM_SALES)
 
     def stop(batch: Batch) -> None:
         raise PlannedStop(f"stopping after batch {batch.number} as a drill")
@@ -96,8 +103,8 @@ def warehouse_restart_after_stop(
                 ingest_files(folder, bronze, CRM_SALES.schema, files_per_batch, after_write)
             warehouse.refine(CRM_SALES)
 
-    loaded = named(bronze_rows="count(*)", rescued_rows=f"count({RESCUED})")
-    current = named(silver_rows="count(*)", silver_quantity="sum(sls_quantity)")
+    loaded = F.count("*").alias("bronze_rows"), F.count(RESCUED).alias("rescued_rows")
+    current = F.count("*").alias("silver_rows"), F.sum("sls_quantity").alias("silver_quantity")
     return (
         archive.select("file_name")
         .distinct()
@@ -119,7 +126,9 @@ def _land_and_update(warehouse: Warehouse, data_dir: str, files_per_batch: int)
 
 
 def _fill_counts(rows: DataFrame) -> DataFrame:
-    filled = ", ".join(f"{literal(name)}, count({identifier(name)})" for name in rows.columns)
-    counts = rows.selectExpr("count(*) AS row_count", f"map({filled}) AS filled")
-    counts = counts.selectExpr("explode(filled) AS (column_name, filled_count)", "row_count")
-    return counts.selectExpr("column_name", "row_count", "filled_count")
+    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns)))
+    return (
+        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("row_count", F.explode("filled").alias("column_name", "filled_count"))
+        .select("column_name", "row_count", "filled_count")
+    )

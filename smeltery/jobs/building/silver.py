@@ -23,7 +23,7 @@ def refine_feed(
     bronze = open_layers(spark, data_dir).source
     warehouse = Warehouse(spark, work_folder(spark, root), run_date, bronze)
     warehouse.refine(feed)
-    return warehouse.silver(feed).selectExpr(*feed.silver_columns)
+    return warehouse.silver(feed).select(*feed.silver_columns)
 
 
 def silver_crm_customers(

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import identifiers
 from smeltery.functions.times import is_before
 from smeltery.jobs.changes.upserts import merge_stream
 from smeltery.jobs.defaults import CUTOFF
+from smeltery.operators.as_of import lookup_as_of
 from smeltery.operators.changes import changes_between, changes_by_load
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge_rules import KeepVersions
-from smeltery.operators.ranking import latest_per_key
 from smeltery.plans import star
-from smeltery.plans.feeds import CRM_CUSTOMERS, CRM_PRODUCTS, CRM_SALES
-from smeltery.plans.layers import Layers
-from smeltery.plans.warehouse import SILVER_LABELS, open_layers
+from smeltery.plans.feeds import CRM_CUSTOMERS, CRM_SALES
+from smeltery.plans.layers import SILVER_LABELS, Layers
+from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import LOAD
-from smeltery.tables import KeyedTable, SnapshotTable, work_folder
+from smeltery.tables import KeyedTable, SnapshotTable, materialize, work_folder
+
+CUSTOMER_VERSIONS = KeepVersions(
+    keys=[CRM_CUSTOMERS.key],
+    columns=[name for name in CRM_CUSTOMERS.attributes if name != CRM_CUSTOMERS.key],
+    time="ingest_datetime",
+    tie_breakers=["file_name", "line_no"],
+)
 
 
 def silver_sales_as_of(
@@ -27,31 +34,41 @@ def silver_sales_as_of(
 ) -> DataFrame:
     """Silver sales as they stood at `moment`, read from storage after later loads were merged.
 
-    `changed_since` tells whether the order's values differ today.
+    `changed_since` tells whether the order's values differ today; being sent again is no change.
     """
-    layers = open_layers(spark, data_dir)
-    location = work_folder(spark, root) / "versioned_sales"
-    table = KeyedTable(location, layers.upsert_rule(CRM_SALES), SILVER_LABELS).anew()
-    sales, earlier = layers.cleansed(CRM_SALES), is_before("ingest_datetime", moment)
-    version_then = table.merge(sales.where(earlier))
-    table.merge(sales.where(~earlier))
-
-    values = f"struct({identifiers(CRM_SALES.attributes)})"
-    sent_since = table.read().where(~earlier).selectExpr(CRM_SALES.key, f"{values} AS today")
-    return lookup(table.read(version_then), sent_since, [CRM_SALES.key], nulls_match=True).selectExpr(
+    table, version_then = _store_sales_around(spark, data_dir, root, moment)
+    values = F.struct(*CRM_SALES.attributes)
+    sent_since = table.read().where(~is_before("ingest_datetime", moment))
+    today = sent_since.select(CRM_SALES.key, values.alias("today"))
+    return lookup(table.read(version_then), today, [CRM_SALES.key], nulls_match=True).select(
         *CRM_SALES.attributes,
         "file_name",
         "ingest_datetime",
-        f"coalesce(today != {values}, false) AS changed_since",
+        F.coalesce(F.col("today") != values, F.lit(False)).alias("changed_since"),
     )
 
 
+def change_feed_sales(
+    spark: SparkSession, data_dir: str, root: str | None = None, since: date | datetime = CUTOFF
+) -> DataFrame:
+    """The orders inserted and corrected since a point in time, from two stored silver versions.
+
+    A downstream copy of the earlier version that applies these rows equals the current one.
+    """
+    table, version_then = _store_sales_around(spark, data_dir, root, since)
+    return table.changes(version_then, columns=CRM_SALES.attributes)
+
+
 def change_feed_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store and return the inserts and updates that each load makes to the silver customers."""
+    """Store and return the inserts and updates that each load makes to the silver customers.
+
+    An update gives two rows, `update_preimage` and `update_postimage`, both with the load that
+    made it. A load that changes no cleansed value gives none.
+    """
     customers = open_layers(spark, data_dir).cleansed(CRM_CUSTOMERS)
     columns = CRM_CUSTOMERS.attributes
     changes = changes_by_load(customers, [CRM_CUSTOMERS.key], columns, LOAD, ["line_no"])
-    changes = changes.selectExpr(*columns, "change_type", "file_name", "ingest_datetime")
+    changes = changes.select(*columns, "change_type", "file_name", "ingest_datetime")
     table = SnapshotTable(work_folder(spark, root) / "customer_changes", SILVER_LABELS)
     return table.replace(changes).read()
 
@@ -59,7 +76,10 @@ def change_feed_customers(spark: SparkSession, data_dir: str, root: str | None =
 def change_feed_dim_products(
     spark: SparkSession, data_dir: str, since: date | datetime = CUTOFF
 ) -> DataFrame:
-    """What changed in the product dimension since a point in time, departures included."""
+    """What changed in the product dimension since a point in time, departures included.
+
+    A renamed category updates all its products. What was changed and changed back is not listed.
+    """
     now = open_layers(spark, data_dir)
     then = Layers(now.source, now.run_date, before=since)
     old, new = star.dim_products(then.silver), star.dim_products(now.silver)
@@ -69,19 +89,46 @@ def change_feed_dim_products(
 def customer_history_type2(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep every version of each customer, with the period in which it was current."""
-    key, *details = CRM_CUSTOMERS.attributes
-    rule = KeepVersions([key], details, "ingest_datetime", ["file_name", "line_no"])
+    """Keep every version of each customer, with the period in which it was current.
+
+    A version runs from the load that brought new values (`valid_from`) to the next such load
+    (`valid_to`). A row that is read late takes its place in between.
+    """
     customers = open_layers(spark, data_dir).cleansed_stream(CRM_CUSTOMERS)
-    return merge_stream(customers, rule, root, "customer_history")
+    return merge_stream(customers, CUSTOMER_VERSIONS, root, "customer_history")
 
 
-def product_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each product, ending the day before the next one starts."""
-    next_start = "lead(prd_start_dt) OVER (PARTITION BY prd_sk ORDER BY prd_start_dt)"
-    ranges = product_versions(open_layers(spark, data_dir)).selectExpr(
-        "*", f"coalesce(date_sub({next_start}, 1), prd_end_dt) AS valid_to"
+def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current order with its customer as the warehouse knew them when the order was loaded.
+
+    The fact always shows today's customer, so past figures by marital status or gender shift with
+    every update; these do not. `version_no` is that of `customer_history_type2`, and null, like
+    the other customer columns, if the customer had not arrived yet.
+    """
+    layers = open_layers(spark, data_dir)
+    versions = CUSTOMER_VERSIONS.apply(layers.cleansed(CRM_CUSTOMERS)).selectExpr(
+        "cst_id AS sls_cust_id",
+        "valid_from AS ingest_datetime",
+        "version_no",
+        "cst_key",
+        "cst_marital_status",
+        "cst_gndr",
+    )
+    orders = layers.silver(CRM_SALES).select(
+        "sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales", "ingest_datetime"
     )
+    return lookup_as_of(materialize(orders), versions, ["sls_cust_id"], "ingest_datetime")
+
+
+def product_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product, ending the day before the next one starts.
+
+    The newest version keeps the end that the source stated. `repaired` marks versions whose stated
+    end would have left a gap or an overlap.
+    """
+    next_start = F.lead("prd_start_dt").over(Window.partitionBy("prd_sk").orderBy("prd_start_dt"))
+    valid_to = F.coalesce(F.date_sub(next_start, 1), "prd_end_dt")
+    ranges = open_layers(spark, data_dir).product_versions().withColumn("valid_to", valid_to)
     return ranges.selectExpr(
         "prd_sk",
         "prd_start_dt AS valid_from",
@@ -95,7 +142,13 @@ def product_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_versions(layers: Layers) -> DataFrame:
-    """The current row of each product and start date; so at most one per product and day."""
-    products = layers.cleansed(CRM_PRODUCTS).where("prd_sk != ''")
-    return latest_per_key(products, ["prd_sk", "prd_start_dt"], layers.sequence)
+def _store_sales_around(
+    spark: SparkSession, data_dir: str, root: str | None, moment: date | datetime
+) -> tuple[KeyedTable, int]:
+    """Silver sales in `root/versioned_sales`, and the number of their version at `moment`."""
+    layers = open_layers(spark, data_dir)
+    table = layers.keyed_table(CRM_SALES, work_folder(spark, root) / "versioned_sales").anew()
+    sales, earlier = layers.cleansed(CRM_SALES), is_before("ingest_datetime", moment)
+    version_then = table.merge(sales.where(earlier))
+    table.merge(sales.where(~earlier))
+    return table, version_then

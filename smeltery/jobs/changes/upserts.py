@@ -1,13 +1,17 @@
-"""Upserts that correct what the plain silver rule, last row wins, loses or gets wrong."""
+"""Upserts that correct what the plain silver rule, last row wins, loses or gets wrong.
+
+Each merges a bronze stream into a stored table under `root`, and resumes from there next time.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.operators.merge_rules import KeepKnown, LatestWins, MergeRule, NewestVersionWins
 from smeltery.plans.feeds import CRM_CUSTOMERS, CRM_PRODUCTS, CRM_SALES
-from smeltery.plans.layers import ORDER_LINE
-from smeltery.plans.warehouse import SILVER_LABELS, open_layers
+from smeltery.plans.layers import ORDER_LINE, SILVER_LABELS
+from smeltery.plans.warehouse import open_layers
 from smeltery.streaming.flows import upsert_stream
 from smeltery.tables import KeyedTable, work_folder
 
@@ -20,32 +24,41 @@ def merge_stream(stream: DataFrame, rule: MergeRule, root: str | None, name: str
 
 
 def upsert_order_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Upsert sales on order number and product together, so that orders keep all their lines."""
+    """Upsert sales on order number and product together, so that orders keep all their lines.
+
+    Two lines of one order for the same product are not added up: the later one is a correction.
+    """
     layers = open_layers(spark, data_dir)
     rule = LatestWins(ORDER_LINE, layers.sequence)
     lines = merge_stream(layers.cleansed_stream(CRM_SALES), rule, root, "order_lines")
-    return lines.selectExpr(*CRM_SALES.attributes, "file_name", "ingest_datetime")
+    return lines.select(*CRM_SALES.attributes, "file_name", "ingest_datetime")
 
 
 def upsert_products_by_start_date(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Upsert products by start date, so that an old version sent late replaces nothing."""
+    """Upsert products by start date, so that an old version sent late replaces nothing.
+
+    `late_row_ignored` marks the products for which that made a difference.
+    """
     layers = open_layers(spark, data_dir)
     rule = NewestVersionWins([CRM_PRODUCTS.key], "prd_start_dt", layers.sequence)
     products = merge_stream(layers.cleansed_stream(CRM_PRODUCTS), rule, root, "newest_products")
-    return products.selectExpr(*CRM_PRODUCTS.attributes, "late_row_ignored")
+    return products.select(*CRM_PRODUCTS.attributes, "late_row_ignored")
 
 
 def upsert_products_with_deletes(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep a table of the open product versions: a row with an end date deletes its version."""
+    """Keep a table of the open product versions: a row with an end date deletes its version.
+
+    A later row brings a deleted version back; an earlier one never does, whenever it is read.
+    """
     layers = open_layers(spark, data_dir)
     rule = LatestWins(["prd_id"], layers.sequence, delete_when="prd_end_dt IS NOT NULL")
     versions = merge_stream(layers.cleansed_stream(CRM_PRODUCTS), rule, root, "open_versions")
     columns = [*CRM_PRODUCTS.attributes, "file_name", "ingest_datetime"]
-    return versions.selectExpr(*columns).drop("prd_end_dt")
+    return versions.select(*columns).drop("prd_end_dt")
 
 
 def upsert_customers_keep_known(
@@ -58,6 +71,6 @@ def upsert_customers_keep_known(
     """
     layers = open_layers(spark, data_dir)
     key, *details = CRM_CUSTOMERS.attributes
-    updates = layers.bronze_stream(CRM_CUSTOMERS).where(f"{key} IS NOT NULL")
+    updates = layers.bronze_stream(CRM_CUSTOMERS).where(F.isnotnull(key))
     known = merge_stream(updates, KeepKnown([key], details, layers.sequence), root, "known_values")
-    return CRM_CUSTOMERS.cleanse(known, layers.run_date).selectExpr(key, *details)
+    return CRM_CUSTOMERS.cleanse(known, layers.run_date).select(key, *details)

@@ -1,39 +1,26 @@
-"""One master record per person, from learnt matching of names, birth date, gender and country.
-
-Records with identical comparison values are one *profile*, so copies are never paired with each
-other. Candidates are profiles with the same birth date and names at most one edit apart. Accepted
-pairs are joined up transitively.
-"""
+"""One master record per person, merged from all their CRM accounts and ERP data."""
 
 from __future__ import annotations
 
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.cleansing import decode
-from smeltery.functions.measures import named
-from smeltery.functions.quoting import literal
 from smeltery.jobs.defaults import RUN_DATE
-from smeltery.jobs.identity.match_weights import match_probabilities
-from smeltery.operators.components import connected_components
-from smeltery.operators.joins import lookup
-from smeltery.operators.near_matches import pairs_within_one_edit
-from smeltery.operators.ranking import first_per_key
+from smeltery.jobs.identity.matching import assign_masters
 from smeltery.plans import star
 from smeltery.plans.feeds import COUNTRIES, OTHER
 from smeltery.plans.warehouse import open_layers
 from smeltery.tables import SnapshotTable, materialize, work_folder
 
-FIELDS = ("name", "birth_date", "gender", "country")
-
-# Assumed: two strangers' names are one edit apart this many times as often as they are equal.
-CLOSE_NAMES_PER_EQUAL = 10
+#: Facts that do not change are decided by majority, the others by the newest account.
+BY_MAJORITY = ("first_name", "last_name", "gender", "birth_date")
+BY_RECENCY = ("customer_number", "marital_status", "country")
 
 # Remarks in brackets and any kind of white space.
-_NAME_NOISE = literal(r"(?:\([^()]*+\)|[\s\p{Z}])++")
+_NOISE = r"(?:\([^()]*+\)|[\s\p{Z}])++"
 
 
 def customer_golden_record(
@@ -45,29 +32,26 @@ def customer_golden_record(
 ) -> DataFrame:
     """Merge each person's CRM accounts and ERP data into one master record.
 
-    `master_id` is the person's smallest customer id. Facts that do not change (names, gender,
-    birth date) are decided by majority, the others by the newest account that has a value. The
-    map from `customer_id` to `master_id` is stored in `root/customer_masters`.
+    Which accounts are one person is learnt, without labels, from how their names, birth dates,
+    genders and countries agree. `master_id` is the person's smallest customer id, and the map from
+    `customer_id` to it is stored in `root/customer_masters`.
     """
     people = materialize(describe_people(open_layers(spark, data_dir, run_date).silver))
     table = SnapshotTable(work_folder(spark, root) / "customer_masters", star.GOLD_LABELS)
     masters = table.replace(assign_masters(people, min_probability)).read()
 
-    def newest(column: str) -> str:
-        return f"max_by({column}, IF({column} IS NULL, NULL, struct(created_date, customer_id)))"
+    def newest(name: str) -> Column:
+        opened = F.when(F.isnotnull(name), F.struct("created_date", "customer_id"))
+        return F.max_by(name, opened).alias(name)
 
-    by_majority = ("first_name", "last_name", "gender", "birth_date")
-    by_recency = ("customer_number", "marital_status", "country")
     return (
         people.join(masters, "customer_id")
         .groupBy("master_id")
         .agg(
-            *named(
-                member_count="count(*)",
-                **{column: f"mode({column}, true)" for column in by_majority},
-                **{column: newest(column) for column in by_recency},
-                customer_since="min(created_date)",
-            )
+            F.count("*").alias("member_count"),
+            *(F.mode(name, deterministic=True).alias(name) for name in BY_MAJORITY),
+            *map(newest, BY_RECENCY),
+            F.min("created_date").alias("customer_since"),
         )
     )
 
@@ -75,99 +59,21 @@ def customer_golden_record(
 def describe_people(silver: star.Silver) -> DataFrame:
     """The conformed customers with tidied values, placeholders made null, and a `name` to match."""
 
-    def tidy(column: str) -> str:
-        return f"nullif(trim(regexp_replace({column}, {_NAME_NOISE}, ' ')), '')"
+    def tidy(name: str) -> Column:
+        return F.nullif(F.trim(F.regexp_replace(name, _NOISE, " ")), F.lit(""))
 
-    tidied = star.conformed_customers(silver).select(
-        "customer_id",
-        "customer_number",
-        "birth_date",
-        "created_date",
-        *named(
-            first_name=tidy("first_name"),
-            last_name=tidy("last_name"),
-            gender="nullif(gender, 'n/a')",
-            marital_status=f"nullif(marital_status, '{OTHER}')",
-            country=f"nullif({tidy('country')}, '{OTHER}')",
-        ),
+    tidied = star.conformed_customers(silver).withColumns(
+        {
+            "first_name": tidy("first_name"),
+            "last_name": tidy("last_name"),
+            "gender": F.nullif("gender", F.lit("n/a")),
+            "marital_status": F.nullif("marital_status", F.lit(OTHER)),
+            "country": F.nullif(tidy("country"), F.lit(OTHER)),
+        }
     )
     return tidied.withColumns(
         {
-            "name": F.expr("lower(concat(first_name, ' ', last_name))"),
+            "name": F.lower(F.concat("first_name", F.lit(" "), "last_name")),
             "country": F.coalesce(decode("country", COUNTRIES), "country"),
         }
     )
-
-
-def assign_masters(people: DataFrame, min_probability: float) -> DataFrame:
-    """Each `customer_id` with its `master_id`. `people` has `FIELDS` and is cheap to scan."""
-    profiles = materialize(_profiles(people))
-    compared = materialize(_compare(_candidates(profiles), profiles))
-    accepted = lookup(
-        compared, _likely_patterns(compared, profiles, min_probability), FIELDS, "left_semi", True
-    )
-    masters = connected_components(accepted.select("id_a", "id_b"))
-
-    # A profile's copies are one person only if the profile matches itself convincingly.
-    merged = profiles.join(accepted.where("id_a = id_b").selectExpr("id_a AS id"), "id", "left_semi")
-    members = lookup(people, merged.select("id", *FIELDS), FIELDS, nulls_match=True)
-    members = members.selectExpr("customer_id", "coalesce(id, customer_id) AS node")
-    return lookup(members, masters, ["node"]).selectExpr(
-        "customer_id", "coalesce(root, node) AS master_id"
-    )
-
-
-def _profiles(people: DataFrame) -> DataFrame:
-    """The distinct profiles with the `block` in which to look for their matches.
-
-    One without a birth date joins its namesakes if they agree on theirs. If they do not, it could
-    be any of them and gets no block.
-    """
-    named_people = people.where("name IS NOT NULL")
-    profiles = named_people.groupBy(*FIELDS).agg(*named(id="min(customer_id)", copies="count(*)"))
-    agreed = "IF(min(birth_date) <=> max(birth_date), coalesce(string(min(birth_date)), ''), NULL)"
-    namesakes = named_people.groupBy("name").agg(*named(agreed=agreed))
-    return lookup(profiles, namesakes, ["name"]).selectExpr(
-        *profiles.columns, "coalesce(string(birth_date), agreed) AS block"
-    )
-
-
-def _candidates(profiles: DataFrame) -> DataFrame:
-    blocked = profiles.where("block IS NOT NULL")
-    pairs = pairs_within_one_edit(blocked.withColumnRenamed("name", "text")).select("id_a", "id_b")
-    return pairs.unionByName(blocked.where("copies > 1").selectExpr("id AS id_a", "id AS id_b"))
-
-
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    for side in "ab":
-        values = profiles.selectExpr("id", f"struct({', '.join(FIELDS)}) AS {side}")
-        pairs = lookup(pairs, values, {f"id_{side}": "id"})
-    levels = {
-        field: f"CASE a.{field} = b.{field} WHEN true THEN 'same' WHEN false THEN 'other' END"
-        for field in FIELDS
-    }
-    return pairs.select("id_a", "id_b", *named(**levels))
-
-
-def _likely_patterns(compared: DataFrame, profiles: DataFrame, min_probability: float) -> DataFrame:
-    """The comparison patterns, of 3 ** len(FIELDS) possible, that mean the same person."""
-    patterns = {tuple(row[:-1]): row[-1] for row in compared.groupBy(*FIELDS).count().collect()}
-    size = profiles.count()
-    learnt = match_probabilities(patterns, _chance_levels(profiles), size * (size - 1) / 2)
-    likely = [dict(zip(FIELDS, pattern)) for pattern in learnt if learnt[pattern] >= min_probability]
-    layout = pa.schema(dict.fromkeys(FIELDS, pa.string()))
-    return compared.sparkSession.createDataFrame(pa.Table.from_pylist(likely, layout))
-
-
-def _chance_levels(profiles: DataFrame) -> list[dict[str, float]]:
-    """How often two different people agree in each field, from value frequencies alone."""
-    individuals = first_per_key(profiles, ["name", "block"], ["id"])
-    cells = ", ".join(f"'{field}', string({field})" for field in FIELDS)
-    values = individuals.selectExpr(f"stack({len(FIELDS)}, {cells}) AS (field, value)")
-    frequencies = values.dropna().groupBy("field", "value").agg(*named(n="double(count(*))"))
-    agreement = "(sum(n * (n - 1)) + 1) / (sum(n) * (sum(n) - 1) + 2)"
-    same = dict.fromkeys(FIELDS, 0.5) | dict(frequencies.groupBy("field").agg(F.expr(agreement)).collect())
-    # Candidates' names are never further apart than one edit.
-    other = {field: 1 - same[field] for field in FIELDS}
-    other["name"] = min(other["name"], CLOSE_NAMES_PER_EQUAL * same["name"])
-    return [{"same": same[field], "other": other[field]} for field in FIELDS]

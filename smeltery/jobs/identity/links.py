@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
@@ -17,10 +17,14 @@ from smeltery.plans.warehouse import open_layers
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that ever carried the same customer number, directly or through others."""
+    """Group the ids that ever carried the same customer number, directly or through others.
+
+    Superseded rows link too, since an account that was opened again is often renumbered later.
+    `master_id` is the smallest id of the cluster; an unlinked id is its own master.
+    """
     customers = open_layers(spark, data_dir).bronze(CRM_CUSTOMERS).where("cst_id IS NOT NULL")
     masters = connected_components(shared_number_links(customers))
-    sizes = masters.groupBy("root").agg(*named(others="count(*)"))
+    sizes = masters.groupBy("root").agg(F.count("*").alias("others"))
     ids = lookup(customers.select("cst_id").distinct(), masters, {"cst_id": "node"})
     ids = ids.selectExpr("cst_id", "coalesce(root, cst_id) AS master_id")
     return lookup(ids, sizes, {"master_id": "root"}).selectExpr(
@@ -35,7 +39,9 @@ def shared_number_links(customers: DataFrame) -> DataFrame:
     """
     carried = customers.where("cst_id IS NOT NULL AND trim(cst_key) != ''")
     carried = carried.select("cst_key", "cst_id").distinct()
-    holders = carried.groupBy("cst_key").agg(*named(id_a="min(cst_id)", holders="count(*)"))
+    holders = carried.groupBy("cst_key").agg(
+        F.min("cst_id").alias("id_a"), F.count("*").alias("holders")
+    )
     shared = lookup(carried, holders.where("holders > 1"), ["cst_key"], "inner")
     return shared.where("cst_id != id_a").selectExpr("id_a", "cst_id AS id_b")
 
@@ -43,7 +49,10 @@ def shared_number_links(customers: DataFrame) -> DataFrame:
 def customer_duplicate_pairs(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Likely double sign-ups: the same birth date, and full names at most one edit apart."""
+    """Likely double sign-ups: the same birth date, and full names at most one edit apart.
+
+    Case is ignored. `distance` is 0 for equal names and 1 otherwise; each pair appears once.
+    """
     customers = star.conformed_customers(
         open_layers(spark, data_dir, run_date).silver,
         ["customer_id", "first_name", "last_name", "birth_date"],

@@ -1,50 +1,43 @@
-"""Reports on landed files: their types, their headers and what had to be rescued."""
+"""Reports on archived CSV files: their types, their headers and what has to be rescued."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions import csv_text
-from smeltery.functions.measures import named, total
-from smeltery.functions.quoting import literal
+from smeltery.functions.measures import total
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import first_per_key
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import FEEDS, Feed
 from smeltery.sources import records
-from smeltery.sources.landing import FILE, archived_data_lines, archived_headers, read_archive
+from smeltery.sources.archive import FILE, archived_data_lines, archived_headers, read_archive
 from smeltery.tables import AppendTable, materialize, work_folder
 
 
 def ingest_infer_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each feed's column types as its first file suggests them, and as all its files would.
 
-    A feed's first-file schema is stored under `root` when the feed is first seen. Later runs
+    A feed's first-file schema is stored in `root/schemas` when the feed is first seen. Later runs
     report that stored schema, so a difference from `overall_type` shows what is being rescued.
     """
     archive = read_archive(spark, data_dir)
     headers = archived_headers(archive)
-    columns = headers.selectExpr(*FILE, "header", "posexplode(header) AS (position, column_name)")
-    columns = columns.where(csv_text.holds_first_use("header", "position")).drop("header")
     evidence = records.type_evidence(archived_data_lines(archive, headers), FILE)
-    columns = materialize(columns.join(evidence, [*FILE, "position"], "left"))
-
-    first_files = headers.groupBy("feed").agg(*named(file_name="min(file_name)"))
-    inferred = columns.join(first_files, list(FILE), "left_semi").selectExpr(
-        "feed",
-        "column_name",
-        "position",
-        f"{csv_text.common_type('lowest_rank', 'highest_rank')} AS first_type",
+    columns = materialize(_named_positions(headers).join(evidence, [*FILE, "position"], "left"))
+
+    lowest, highest = F.col("lowest_rank"), F.col("highest_rank")
+    first_files = headers.groupBy("feed").agg(F.min("file_name").alias("file_name"))
+    inferred = columns.join(first_files, list(FILE), "left_semi").select(
+        "feed", "column_name", "position", csv_text.common_type(lowest, highest).alias("first_type")
     )
     schemas = AppendTable(work_folder(spark, root) / "schemas").create(inferred.schema)
     schemas.append(inferred.join(schemas.read(), "feed", "left_anti"))
 
     overall = columns.groupBy("feed", "column_name").agg(
-        *named(
-            overall_type=csv_text.common_type("min(lowest_rank)", "max(highest_rank)"),
-            value_count=total("value_count"),
-        )
+        csv_text.common_type(F.min(lowest), F.max(highest)).alias("overall_type"),
+        total("value_count").alias("value_count"),
     )
     return overall.join(schemas.read(), ["feed", "column_name"], "left").select(
         "feed", "column_name", "position", "first_type", "overall_type", "value_count"
@@ -52,61 +45,82 @@ def ingest_infer_schema(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def ingest_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, how its header departs from the feed's first, and its short and long lines."""
+    """Per file, how its header departs from the feed's first, and its short and long lines.
+
+    Missing and extra names are listed sorted, between commas. `reordered` compares only the names
+    that both headers have. A line is short or long by the header of its own file.
+    """
     archive = read_archive(spark, data_dir)
     headers = archived_headers(archive)
-    expected = first_per_key(headers, ["feed"], ["file_name"]).selectExpr("feed", "header AS expected")
-    surplus = f"size({csv_text.split_fields('line_text')}) - size(header)"
+    surplus = F.col("surplus")
     line_counts = (
         archived_data_lines(archive, headers)
-        .withColumn("surplus", F.expr(surplus))
+        .withColumn("surplus", F.size(csv_text.split_fields("line_text")) - F.size("header"))
         .groupBy(*FILE)
-        .agg(*named(lines="count(*)", short="count_if(surplus < 0)", long="count_if(surplus > 0)"))
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(surplus < 0).alias("short_lines"),
+            F.count_if(surplus > 0).alias("long_lines"),
+        )
     )
-    return lookup(lookup(headers, expected, ["feed"]), line_counts, FILE).select(
+
+    def only_in(one: str, other: str) -> Column:
+        return F.array_join(F.sort_array(F.array_except(one, other)), ",")
+
+    firsts = first_per_key(headers, ["feed"], ["file_name"])
+    reordered = F.array_intersect("header", "expected") != F.array_intersect("expected", "header")
+    drift = lookup(headers, firsts.selectExpr("feed", "header AS expected"), ["feed"]).select(
         *FILE,
-        *named(
-            missing_columns="array_join(sort_array(array_except(expected, header)), ',')",
-            extra_columns="array_join(sort_array(array_except(header, expected)), ',')",
-            reordered="array_intersect(header, expected) != array_intersect(expected, header)",
-            data_lines="coalesce(lines, 0)",
-            short_lines="coalesce(short, 0)",
-            long_lines="coalesce(long, 0)",
-        ),
+        only_in("expected", "header").alias("missing_columns"),
+        only_in("header", "expected").alias("extra_columns"),
+        reordered.alias("reordered"),
     )
+    return drift.join(line_counts, list(FILE), "left").fillna(0)
 
 
 def ingest_rescue_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ingestion rescues, by feed and name: why, how often, since when and typically what."""
+    """What ingestion rescues, by feed and name: why, how often, since when and typically what.
+
+    `reason` is `type_mismatch` for a value that does not fit its column, `surplus_field` for one
+    without a name of its own, and `new_column` for a name that the feed's schema lacks.
+    """
     archive = read_archive(spark, data_dir)
     lines = archived_data_lines(archive, archived_headers(archive))
     rescued = stack("feed", {feed.name: _rescued_values(lines, feed) for feed in FEEDS})
     subject = ["feed", "column_name", "reason"]
     tallies = materialize(rescued.groupBy(*subject, "text", "file_name").count())
 
-    by_text = tallies.groupBy(*subject, "text").agg(*named(uses="sum(count)"))
+    by_text = tallies.groupBy(*subject, "text").agg(F.sum("count").alias("uses"))
     values = by_text.groupBy(*subject).agg(
-        *named(
-            value_count="sum(uses)",
-            distinct_values="count(*)",
-            commonest_value="min_by(text, struct(-uses, text))",
-        )
+        F.sum("uses").alias("value_count"),
+        F.count("*").alias("distinct_values"),
+        F.min_by("text", F.struct(-F.col("uses"), "text")).alias("commonest_value"),
     )
     files = tallies.groupBy(*subject).agg(
-        *named(file_count="count(DISTINCT file_name)", first_file="min(file_name)")
+        F.count_distinct("file_name").alias("file_count"), F.min("file_name").alias("first_file")
     )
     return values.join(files, subject).select(
         *subject, "value_count", "distinct_values", "file_count", "first_file", "commonest_value"
     )
 
 
+def _named_positions(headers: DataFrame) -> DataFrame:
+    """Each file's `column_name`s with the first `position` at which its header has them."""
+    names = headers.select(*FILE, "header", F.posexplode("header").alias("position", "column_name"))
+    is_first = csv_text.position_of("header", F.col("column_name")) == F.col("position")
+    return names.where(is_first).drop("header")
+
+
 def _rescued_values(lines: DataFrame, feed: Feed) -> DataFrame:
-    own_lines = lines.where(f"feed = {literal(feed.name)}")
-    values = records.parse_records(own_lines, feed.schema, ["file_name"]).selectExpr(
-        "file_name", f"explode({records.RESCUED_MAP}) AS (column_name, text)"
+    name = F.col("column_name")
+    reason = (
+        F.when(name.isin(feed.schema.names), "type_mismatch")
+        .when(name.rlike(r"\A_c[0-9]+\z"), "surplus_field")
+        .otherwise("new_column")
+    )
+    return (
+        records.RecordParser(feed.schema, keep=["file_name"])
+        .parse(lines.where(F.col("feed") == feed.name))
+        .select("file_name", F.explode(records.rescued_values()).alias("column_name", "text"))
+        .withColumn("reason", reason)
     )
-    reason = f"""CASE
-        WHEN column_name IN ({", ".join(map(literal, feed.schema.names))}) THEN 'type_mismatch'
-        WHEN column_name RLIKE '^_c[0-9]+$' THEN 'surplus_field'
-        ELSE 'new_column' END"""
-    return values.withColumn("reason", F.expr(reason))

@@ -1,18 +1,23 @@
 """Loading one feed's CSV files into its bronze table.
 
 Each job restores the feed's files from `landing_lines` to `root/landing/<feed>` and streams those
-not loaded before into `root/bronze/<feed>`.
+not loaded before into `root/bronze/<feed>`. Every non-empty line after a header becomes one row,
+repeats included. Fields are matched by their own file's header, and what does not fit the feed's
+schema is kept as JSON in `_rescued_data`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
-from smeltery.functions.quoting import literal
+from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH
 from smeltery.plans import feeds
 from smeltery.plans.warehouse import Warehouse
-from smeltery.sources.landing import land_files, read_archive
+from smeltery.sources.archive import land_files, read_archive
+from smeltery.sources.bronze import BRONZE_LABELS
+from smeltery.sources.landing import LandingFolder
+from smeltery.streaming.ingest import ingest_files
 from smeltery.tables import AppendTable, work_folder
 from smeltery.tables.append import SEGMENT
 
@@ -23,8 +28,8 @@ def load_feed(
     """Land the feed's files, load the new ones and return the bronze table."""
     warehouse = Warehouse(spark, work_folder(spark, root))
     landing = warehouse.root / "landing"
-    land_files(read_archive(spark, data_dir).where(f"feed = {literal(feed.name)}"), landing)
-    warehouse.ingest(feed, landing / feed.name, files_per_batch)
+    land_files(read_archive(spark, data_dir, feed.name), landing)
+    warehouse.ingest(feed, landing, files_per_batch)
     return warehouse.bronze_table(feed)
 
 
@@ -82,11 +87,31 @@ def ingest_one_file_per_batch(
     The log is read back from the stored table: one row per batch that added rows, in commit order.
     """
     table = load_feed(spark, data_dir, feeds.CRM_SALES, root, files_per_batch=1)
-    batches = table.read(with_segment=True).groupBy(SEGMENT, "file_name")
+    batches = table.read(with_segment=True).groupBy(SEGMENT, "file_name").count()
     # The window sees one row per batch, not the loaded rows.
-    return batches.agg(*named(rows_loaded="count(*)")).selectExpr(
-        f"bigint(row_number() OVER (ORDER BY {SEGMENT})) AS batch_no",
+    in_commit_order = Window.orderBy(SEGMENT)
+    return batches.select(
+        F.row_number().over(in_commit_order).cast("bigint").alias("batch_no"),
         "file_name",
-        "rows_loaded",
-        f"sum(rows_loaded) OVER (ORDER BY {SEGMENT}) AS rows_so_far",
+        F.col("count").alias("rows_loaded"),
+        F.sum("count").over(in_commit_order).alias("rows_so_far"),
     )
+
+
+def ingest_undeclared_feed(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    feed_name: str = "crm_products",
+    files_per_batch: int = BACKLOG_FILES_PER_BATCH,
+) -> DataFrame:
+    """Load a feed for which nobody has declared a schema, as when taking on a new source.
+
+    Names and types come from the feed's first file and are stored with the table in
+    `root/inferred/<feed>`. Later files are held to that schema, and the rest is rescued.
+    """
+    folder = work_folder(spark, root)
+    land_files(read_archive(spark, data_dir, feed_name), folder / "landing")
+    table = AppendTable(folder / "inferred" / feed_name, BRONZE_LABELS)
+    ingest_files(LandingFolder(folder / "landing" / feed_name), table, None, files_per_batch)
+    return _rows(table)

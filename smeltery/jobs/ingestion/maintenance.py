@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named, total
+from smeltery.functions.measures import total
 from smeltery.functions.times import is_before, utc_month
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH, CUTOFF, RUN_DATE
 from smeltery.jobs.ingestion.loads import load_feed
-from smeltery.operators.stacking import stack
+from smeltery.operators.stacking import union_all
 from smeltery.plans.feeds import CRM_SALES
 from smeltery.plans.warehouse import Warehouse, open_layers
 from smeltery.sources.bronze import bronze_schema
@@ -26,7 +26,11 @@ def ingest_promote_rescued_column(
     column: str = "sls_channel",
     sql_type: str = "string",
 ) -> DataFrame:
-    """Load the sales files, then give a column that was being rescued a place of its own."""
+    """Load the sales files, then give a column that was being rescued a place of its own.
+
+    The column is filled from the stored `_rescued_data`, which loses those entries. The table ends
+    as if the files had been loaded with the wider schema from the start.
+    """
     table = load_feed(spark, data_dir, CRM_SALES, root, BACKLOG_FILES_PER_BATCH)
     promote_column(table, column, sql_type)
     return table.read().drop("line_no", "ingest_datetime", "source_path")
@@ -50,26 +54,31 @@ def bronze_retention_purge(
     warehouse = Warehouse(spark, work_folder(spark, root), run_date)
     bronze = warehouse.bronze_table(CRM_SALES).create(bronze_schema(CRM_SALES.schema))
     purge_log = AppendTable(warehouse.root / "purge_log")
-    earlier, expired = is_before("ingest_datetime", purge_on), is_before("ingest_datetime", keep_from)
+    earlier = is_before("ingest_datetime", purge_on)
+    expired = is_before("ingest_datetime", keep_from)
 
     # With a segment per month, the purge drops whole folders and rewrites one month at most.
     month = F.concat(F.lit("month-"), utc_month("ingest_datetime"))
     bronze.append_in_segments(sales.where(earlier), month)
     warehouse.refine(CRM_SALES)
 
-    purge_log.append(_rows_by_month(bronze.read().where(expired)), f"before-{keep_from}")
+    purged = _rows_by_month(bronze.read().where(expired), "purged_rows")
+    purge_log.append(purged, f"before-{keep_from}")
     bronze.delete(expired)
     bronze.append(sales.where(~earlier), f"from-{purge_on}")
     warehouse.refine(CRM_SALES)
 
-    counts = {
-        "purged_rows": purge_log.read(),
-        "bronze_rows": _rows_by_month(bronze.read()),
-        "silver_rows": _rows_by_month(warehouse.silver(CRM_SALES)),
-    }
-    sums = {name: total(f"IF(measure = '{name}', count, 0)") for name in counts}
-    return stack("measure", counts).groupBy("load_month").agg(*named(**sums))
+    counts = union_all(
+        [
+            purge_log.read(),
+            _rows_by_month(bronze.read(), "bronze_rows"),
+            _rows_by_month(warehouse.silver(CRM_SALES), "silver_rows"),
+        ]
+    )
+    sums = (total(name).alias(name) for name in counts.drop("load_month").columns)
+    return counts.groupBy("load_month").agg(*sums)
 
 
-def _rows_by_month(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(utc_month("ingest_datetime").alias("load_month")).count()
+def _rows_by_month(rows: DataFrame, name: str) -> DataFrame:
+    month = utc_month("ingest_datetime").alias("load_month")
+    return rows.groupBy(month).agg(F.count("*").alias(name))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
 from smeltery.functions.times import utc_day
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.joins import lookup
@@ -14,21 +14,33 @@ from smeltery.operators.merge_rules import Accumulate
 from smeltery.operators.stacking import stack
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_FEEDS, CRM_SALES, Feed
-from smeltery.plans.warehouse import SILVER_LABELS, open_layers
+from smeltery.plans.warehouse import open_layers
 from smeltery.session import in_parallel
 from smeltery.streaming.flows import append_stream, append_unseen, upsert_stream
 from smeltery.streaming.stored_star import StoredCustomerDimension, StoredSalesFact
 from smeltery.streaming.totals import DailyTotals
 from smeltery.tables import AppendTable, KeyedTable, materialize, work_folder
 
-# A backlog is taken in this many batches, so that no stream holds up the others for long.
+#: A backlog is taken in this many batches, so that no stream holds up the others for long.
 CATCH_UP_BATCHES = 3
 
+_DAILY_HEALTH = Accumulate(
+    keys=["table_name", "load_date"],
+    measures={
+        "row_count": F.sum,
+        "dropped_rows": F.sum,
+        "passed_rows": F.sum,
+        "warned_rows": F.sum,
+        "last_loaded_at": F.max,
+    },
+)
+
 
 def stream_sales_enriched(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append every cleansed sales line, labelled with its customer's and product's attributes.
 
-    The dimensions are computed once at the start and stand still during the run.
+    Nothing is upserted, so repeats and superseded lines stay. The dimensions are computed once at
+    the start and stand still during the run.
     """
     layers = open_layers(spark, data_dir)
     labels = ["product_name", "product_line", "category"]
@@ -43,7 +55,7 @@ def stream_sales_enriched(spark: SparkSession, data_dir: str, root: str | None =
         lines = lookup(lines, customers, {"sls_cust_id": "customer_id"})
         return lookup(lines, products, {"sls_prd_key": "product_key_number"})
 
-    sales = layers.cleansed_stream(CRM_SALES).selectExpr(
+    sales = layers.cleansed_stream(CRM_SALES).select(
         *CRM_SALES.attributes, "file_name", "line_no", "ingest_datetime"
     )
     table = AppendTable(work_folder(spark, root) / "enriched_sales", star.GOLD_LABELS)
@@ -54,12 +66,16 @@ def stream_sales_enriched(spark: SparkSession, data_dir: str, root: str | None =
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Keep orders, units and revenue per order date current, taking back what corrections undo."""
+    """Keep orders, units and revenue per order date current, taking back what corrections undo.
+
+    Each order counts once, with its current row, however late that comes. A day that has lost all
+    its orders to corrections is absent.
+    """
     layers, folder = open_layers(spark, data_dir), work_folder(spark, root) / "daily_revenue"
-    orders = KeyedTable(folder / "orders", layers.upsert_rule(CRM_SALES), SILVER_LABELS)
-    totals = DailyTotals(orders, folder / "totals")
+    totals = DailyTotals(layers.keyed_table(CRM_SALES, folder / "orders"), folder / "totals")
     sales = layers.source.stream_in_batches(CRM_SALES, batches, folder / "input")
-    totals.follow(CRM_SALES.cleanse(sales, layers.run_date))
+    not_totalled = ("sls_prd_key", "sls_cust_id", "sls_ship_dt", "sls_due_dt", "sls_price")
+    totals.follow(CRM_SALES.cleanse(sales, layers.run_date).drop(*not_totalled))
     return totals.read()
 
 
@@ -70,7 +86,11 @@ def stream_dim_customers(
     run_date: date = RUN_DATE,
     batches: int = CATCH_UP_BATCHES,
 ) -> DataFrame:
-    """Keep a stored customer dimension current, whichever of its three feeds changes."""
+    """Keep a stored customer dimension current, whichever of its three feeds changes.
+
+    The rows are those of `gold_dim_customers`, plus `last_loaded_at`: the latest load among the
+    customer's own row and the ERP rows that it matches.
+    """
     layers = open_layers(spark, data_dir, run_date)
     folder = work_folder(spark, root) / "customer_dimension"
     dimension = StoredCustomerDimension(layers, folder)
@@ -81,7 +101,11 @@ def stream_dim_customers(
 def stream_facts_late_customers(
     spark: SparkSession, data_dir: str, root: str | None = None, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Keep a stored sales fact current, filling in customers who arrive after their orders."""
+    """Keep a stored sales fact current, filling in customers who arrive after their orders.
+
+    The rows are those of `gold_facts_sales`, plus `status`: `direct` if the customer was loaded no
+    later than the order, `repaired` if afterwards, and `unresolved` if never.
+    """
     layers, folder = open_layers(spark, data_dir), work_folder(spark, root) / "sales_fact"
     fact = StoredSalesFact(layers, folder)
     fact.follow(lambda feed: layers.source.stream_in_batches(feed, batches, folder / "input"))
@@ -91,31 +115,34 @@ def stream_facts_late_customers(
 def stream_drop_resent_rows(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Pass on each distinct raw sales record once, however often it is sent or loaded."""
+    """Pass on each distinct raw sales record once, however often it is sent or loaded.
+
+    File, line and load time play no part; a correction of any other column is a new record.
+    """
     records = open_layers(spark, data_dir).bronze_stream(CRM_SALES)
     table = AppendTable(work_folder(spark, root) / "distinct_sales")
-    append_unseen(records.selectExpr(*CRM_SALES.attributes), table)
+    append_unseen(records.select(*CRM_SALES.attributes), table)
     return table.read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep a daily count of each CRM feed's rows: dropped, passing its rules, and warned about."""
+    """Keep a daily count of each CRM feed's rows: dropped, passing its rules, and warned about.
+
+    Days are those of loading, in UTC. There is no watermark, so no row is too late to count.
+    """
     layers = open_layers(spark, data_dir)
 
     def signs(feed: Feed) -> DataFrame:
+        usable, passes = F.col("usable"), feed.meets_expectations
         return feed.conform_all(layers.bronze_stream(feed), layers.run_date).select(
             utc_day("ingest_datetime").alias("load_date"),
-            *named(
-                row_count="1L",
-                dropped_rows="bigint(NOT usable)",
-                passed_rows=f"bigint(usable AND {feed.meets_expectations})",
-                warned_rows=f"bigint(usable AND NOT {feed.meets_expectations})",
-                last_loaded_at="ingest_datetime",
-            ),
+            F.lit(1).alias("row_count"),
+            (~usable).cast("int").alias("dropped_rows"),
+            (usable & passes).cast("int").alias("passed_rows"),
+            (usable & ~passes).cast("int").alias("warned_rows"),
+            F.col("ingest_datetime").alias("last_loaded_at"),
         )
 
-    counts = dict.fromkeys(["row_count", "dropped_rows", "passed_rows", "warned_rows"], "sum")
-    rule = Accumulate(["table_name", "load_date"], counts | {"last_loaded_at": "max"})
-    table = KeyedTable(work_folder(spark, root) / "feed_health", rule)
+    table = KeyedTable(work_folder(spark, root) / "feed_health", _DAILY_HEALTH)
     upsert_stream(stack("table_name", {feed.name: signs(feed) for feed in CRM_FEEDS}), table)
     return table.read()

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
+from smeltery.functions.measures import total
 from smeltery.operators.joins import lookup
 from smeltery.plans.feeds import CRM_PRODUCTS, CRM_SALES, EARLIEST_ORDER
 from smeltery.plans.warehouse import open_layers
 
+_MONTHS = range(1, 13)
+
 
 def category_demand_forecast(
     spark: SparkSession,
@@ -18,40 +21,45 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Monthly units per category id for `forecast_year`, from a trend and a seasonal pattern.
 
-    ln(1 + units) is fitted by least squares as a slope times time plus a constant per calendar
-    month. Over whole years that has a closed form: the yearly slope is the regression on the
-    centred year, and each month's constant is its mean. So all categories are fitted by one
-    aggregate, and months without sales, whose logarithm is 0, need no rows.
+    The history is every month from `first_year` to the year before, ended products included.
+    `yearly_growth` is the factor by which the trend multiplies demand each year.
     """
     years = range(first_year, forecast_year)
     if len(years) < 2:
         raise ValueError("a trend needs at least two years of history")
-    centre = sum(years) / len(years)
-    squares = 12 * sum((year - centre) ** 2 for year in years)
-
     layers = open_layers(spark, data_dir)
-    sales = layers.silver(CRM_SALES).where(
-        f"sls_quantity > 0 AND year(sls_order_dt) BETWEEN {years[0]} AND {years[-1]}"
-    )
+    year, month = F.year("sls_order_dt"), F.month("sls_order_dt")
+    sales = layers.silver(CRM_SALES).where("sls_quantity > 0").where(year.isin(*years))
     categories = layers.silver(CRM_PRODUCTS).selectExpr("prd_sk", "prod_cat_sk AS category_id")
     history = (
         lookup(sales, categories, {"sls_prd_key": "prd_sk"}, "inner")
-        .groupBy("category_id", *named(year="year(sls_order_dt)", month="month(sls_order_dt)"))
-        .agg(*named(units="sum(sls_quantity)"))
+        .groupBy("category_id", year.alias("year"), month.alias("month"))
+        .agg(F.sum("sls_quantity").alias("units"))
     )
+    return _extrapolate(history, years)
 
-    means = (f"sum(IF(month = {month}, log1p(units), 0)) / {len(years)}" for month in range(1, 13))
+
+def _extrapolate(history: DataFrame, years: range) -> DataFrame:
+    """Fit ln(1 + units) as a slope times time plus a constant per calendar month.
+
+    Over whole years, least squares has a closed form: the yearly slope is the regression on the
+    centred year, and each month's constant is its mean. So one aggregate fits all categories, and
+    months without sales, whose logarithm is 0, need no rows.
+    """
+    centre = sum(years) / len(years)
+    squares = len(_MONTHS) * sum((year - centre) ** 2 for year in years)
+    logarithm = F.log1p("units")
+    means = (total(logarithm, where=F.col("month") == month) / len(years) for month in _MONTHS)
     fitted = history.groupBy("category_id").agg(
-        *named(
-            yearly_slope=f"sum((year - {centre}D) * log1p(units)) / {squares}D",
-            levels=f"array({', '.join(means)})",
-            history_units="sum(units)",
-        )
+        (F.sum((F.col("year") - centre) * logarithm) / squares).alias("slope"),
+        F.array(*means).alias("levels"),
+        F.sum("units").alias("history_units"),
     )
-    return fitted.selectExpr("*", "posexplode(levels) AS (place, level)").selectExpr(
+    expected = F.expm1(F.col("level") + F.col("slope") * (years.stop - centre))
+    return fitted.select("*", F.posexplode("levels").alias("place", "level")).select(
         "category_id",
-        f"make_date({forecast_year}, place + 1, 1) AS forecast_month",
-        f"greatest(expm1(level + yearly_slope * {forecast_year - centre}D), 0) AS forecast_units",
-        "exp(yearly_slope) AS yearly_growth",
+        F.make_date(F.lit(years.stop), F.col("place") + 1, F.lit(1)).alias("forecast_month"),
+        F.greatest(expected, F.lit(0)).alias("forecast_units"),
+        F.exp("slope").alias("yearly_growth"),
         "history_units",
     )

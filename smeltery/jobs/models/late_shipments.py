@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named, total
+from smeltery.functions.measures import total
 from smeltery.jobs.defaults import CUTOFF
 from smeltery.operators.joins import lookup
 from smeltery.plans import star
 from smeltery.plans.warehouse import open_layers
-from smeltery.session import in_parallel
 from smeltery.tables import AppendTable, Location, SnapshotTable, materialize, work_folder
 
 CATEGORICAL_FEATURES = ("country", "category", "product_line", "season")
 HASHED_FEATURES = 4096
 
-# Effects are shrunk as if drawn with a variance of 1 / EFFECT_PRECISION, so a rare value changes
-# little and the model falls back on the late share of the order's allowed days.
+#: Effects are shrunk as if drawn with a variance of 1 / EFFECT_PRECISION, so a rare value changes
+#: little and the model falls back on the late share of the order's allowed days.
 EFFECT_PRECISION = 6.0
 
 # Stretching that share's log-odds leaves its own coefficient almost unpenalised.
@@ -48,27 +47,24 @@ class LateShipmentModel:
         cases = materialize(
             orders.groupBy("late", "allowed_days", "quantity", *CATEGORICAL_FEATURES).count()
         )
-        counts = {"orders": total("count"), "late_orders": total("IF(late, count, 0)")}
-        size, late = cases.agg(*named(**counts)).first()
-        shares = cases.groupBy("allowed_days").agg(*named(**counts))
-        baseline = cls(shares, late / size if size else 0.0, None)
+        counts = total("count").alias("orders"), total("count", F.col("late")).alias("late_orders")
+        size, late = cases.agg(*counts).first()
+        baseline = cls(cases.groupBy("allowed_days").agg(*counts), late / max(size, 1), None)
         if late in (0, size):
             return baseline
         learner = LogisticRegression(
             weightCol="count", regParam=EFFECT_PRECISION / size, standardization=False, tol=1e-4
         )
-        examples = baseline._with_features(cases).withColumn("label", F.expr("double(late)"))
-        return cls(shares, baseline.overall_share, learner.fit(examples))
+        examples = baseline._with_features(cases).withColumn("label", F.col("late").cast("double"))
+        return replace(baseline, regression=learner.fit(examples))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `late_probability`, and `baseline_probability` to judge it by."""
-        rows = self._with_features(orders)
+        rows, chance = self._with_features(orders), F.col("baseline_probability")
         if self.regression:
-            chance = vector_to_array(F.col("probability"))[1]
-            rows = self.regression.transform(rows).withColumn("late_probability", chance)
-        else:
-            rows = rows.withColumn("late_probability", F.col("baseline_probability"))
-        return rows.selectExpr(*orders.columns, "late_probability", "baseline_probability")
+            rows, chance = self.regression.transform(rows), vector_to_array(F.col("probability"))[1]
+        rows = rows.withColumn("late_probability", chance)
+        return rows.select(*orders.columns, "late_probability", "baseline_probability")
 
     def save(self, folder: Location) -> None:
         """Store the model as the folder's next version."""
@@ -81,19 +77,21 @@ class LateShipmentModel:
 
     @classmethod
     def load(cls, folder: Location) -> LateShipmentModel:
+        """The newest model that `save` stored in the folder."""
         table = SnapshotTable(folder)
-        notes = table.describe()["notes"]
+        notes = table.describe().notes
         regression = notes["regression"] and LogisticRegressionModel.load(notes["regression"])
         return cls(table.read(), notes["overall_share"], regression)
 
     def _with_features(self, orders: DataFrame) -> DataFrame:
-        overall = f"{self.overall_share!r}D"
-        smoothed = f"coalesce((late_orders + {overall}) / (orders + 1), {overall})"
-        rows = lookup(orders, self.shares, ["allowed_days"]).selectExpr(
-            "*",
-            f"coalesce(late_orders / orders, {overall}) AS baseline_probability",
-            f"{_BASELINE_STRETCH} * (ln({smoothed}) - ln(1 - {smoothed})) AS baseline_odds",
-            "log1p(greatest(quantity, 0)) AS size",
+        overall, seen, late = F.lit(self.overall_share), F.col("orders"), F.col("late_orders")
+        smoothed = F.coalesce((late + overall) / (seen + 1), overall)
+        rows = lookup(orders, self.shares, ["allowed_days"]).withColumns(
+            {
+                "baseline_probability": F.coalesce(late / seen, overall),
+                "baseline_odds": (F.ln(smoothed) - F.log1p(-smoothed)) * _BASELINE_STRETCH,
+                "size": F.log1p(F.greatest("quantity", F.lit(0))),
+            }
         )
         inputs = ["baseline_odds", "size", *CATEGORICAL_FEATURES]
         hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=inputs, outputCol="features")
@@ -105,37 +103,41 @@ def late_shipment_model(
 ) -> DataFrame:
     """Train on the orders dated before `train_before`, and score those from then on.
 
-    The model is stored in `root/late_shipments/model`. Its mean squared error and the baseline's
-    are added to `root/late_shipments/errors`.
+    The model sees only what is known when an order is placed. It is stored in
+    `root/late_shipments/model`, and its mean squared error and the baseline's are added to
+    `root/late_shipments/errors`.
     """
-    facts = star.facts_sales(
-        open_layers(spark, data_dir).silver, customer=["country"], product=["category", "product_line"]
-    )
-    orders = materialize(
-        facts.selectExpr(
-            "order_number",
-            f"sales_oder_date < DATE'{train_before}' AS in_training",
-            "sales_ship_date > sales_due_date AS late",
-            "datediff(sales_due_date, sales_oder_date) AS allowed_days",
-            "sales_quantity AS quantity",
-            "string(month(sales_oder_date)) AS season",
-            "country",
-            "category",
-            "product_line",
-        ).where("late IS NOT NULL AND allowed_days IS NOT NULL")
-    )
-    model = LateShipmentModel.fit(orders.where("in_training"))
-    scored = model.score(orders.where("NOT in_training"))
-    errors = scored.agg(
-        *named(
-            recorded_at="current_timestamp()",
-            scored_orders="count(*)",
-            model_error="avg(pow(late_probability - int(late), 2))",
-            baseline_error="avg(pow(baseline_probability - int(late), 2))",
-        )
-    )
+    orders = materialize(_shipped_orders(open_layers(spark, data_dir).silver))
+    in_training = F.col("sales_oder_date") < train_before
+    model = LateShipmentModel.fit(orders.where(in_training))
+    scored = model.score(orders.where(~in_training))
 
     folder = work_folder(spark, root) / "late_shipments"
-    steps = [lambda: model.save(folder / "model"), lambda: AppendTable(folder / "errors").append(errors)]
-    in_parallel(spark, lambda step: step(), steps)
-    return scored.selectExpr("order_number", "allowed_days", "late", "late_probability")
+    model.save(folder / "model")
+    errors = scored.agg(
+        F.current_timestamp().alias("recorded_at"),
+        F.count("*").alias("scored_orders"),
+        _mean_squared_error("late_probability").alias("model_error"),
+        _mean_squared_error("baseline_probability").alias("baseline_error"),
+    )
+    AppendTable(folder / "errors").append(errors)
+    return scored.select("order_number", "allowed_days", "late", "late_probability")
+
+
+def _shipped_orders(silver: star.Silver) -> DataFrame:
+    facts = star.facts_sales(silver, customer=["country"], product=["category", "product_line"])
+    return facts.selectExpr(
+        "order_number",
+        "sales_oder_date",
+        "sales_ship_date > sales_due_date AS late",
+        "datediff(sales_due_date, sales_oder_date) AS allowed_days",
+        "sales_quantity AS quantity",
+        "string(month(sales_oder_date)) AS season",
+        "country",
+        "category",
+        "product_line",
+    ).where("late IS NOT NULL AND allowed_days IS NOT NULL")
+
+
+def _mean_squared_error(probability: str) -> Column:
+    return F.avg((F.col(probability) - F.col("late").cast("double")) ** 2)

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
-from smeltery.jobs.reports.sales import basket_contents
 from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
 from smeltery.operators.ranking import first_per_key, top_per_key
 from smeltery.operators.spreading import spread
+from smeltery.operators.stacking import union_all
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES
 from smeltery.plans.warehouse import open_layers
 from smeltery.session import in_parallel
 from smeltery.tables import materialize
 
-# A rule's confidence is pulled towards the product's plain popularity by this many imagined orders.
+#: A rule's confidence is pulled towards the item's plain popularity by this many imagined orders.
 PRIOR_ORDERS = 50
 
 _PLACES_PER_CHUNK = 4096
@@ -34,11 +33,11 @@ def product_recommendations(
     as for customers without orders, `because_of` is null and the share is among all orders.
     """
     layers = open_layers(spark, data_dir)
-    bought = layers.cleansed(CRM_SALES).selectExpr("sls_cust_id AS customer_id", "sls_prd_key AS item")
+    bought = layers.cleansed(CRM_SALES).select("sls_cust_id", "sls_prd_key")
     inputs = [
-        basket_contents(layers),
+        layers.baskets(),
         star.dim_products(layers.silver, ["product_key_number"]).toDF("item"),
-        bought.dropna().distinct(),
+        bought.toDF("customer_id", "item").dropna().distinct(),
         star.dim_customers(layers.silver, ["customer_id"]),
     ]
     contents, on_sale, purchases, customers = in_parallel(spark, materialize, inputs)
@@ -50,22 +49,24 @@ def product_recommendations(
 
 def learn_rules(contents: DataFrame, on_sale: DataFrame, min_orders: int) -> DataFrame:
     """Rules (`anchor`, `item`, `score`) for items on sale; a null anchor applies to everyone."""
-    baskets = contents.selectExpr("greatest(count(DISTINCT basket), 1)").first()[0]
+    baskets = max(contents.select("basket").distinct().count(), 1)
     popular = on_sale.dropna().join(contents.groupBy("item").count(), "item", "left")
-    popular = popular.selectExpr("item", f"coalesce(count, 0) / {baskets} AS score")
+    popular = popular.select("item", (F.zeroifnull("count") / baskets).alias("score"))
 
-    both_ways = "stack(2, item_a, count_a, item_b, count_b, item_b, count_b, item_a, count_a)"
     directed = frequent_pairs(contents, min_orders).selectExpr(
-        f"{both_ways} AS (anchor, with_anchor, item, with_item)", "together"
+        """stack(2, item_a, count_a, item_b, count_b,
+                    item_b, count_b, item_a, count_a) AS (anchor, with_anchor, item, with_item)""",
+        "together",
     )
-    share = f"with_item / {baskets}"
-    confidence = f"(together + {PRIOR_ORDERS} * {share}) / (with_anchor + {PRIOR_ORDERS})"
-    useful = lookup(directed.where(f"{confidence} > {share}"), on_sale, ["item"], "left_semi")
-    rules = useful.selectExpr("anchor", "item", f"{confidence} AS score")
-    return rules.unionByName(popular, allowMissingColumns=True)
+    share = F.col("with_item") / baskets
+    confidence = (F.col("together") + share * PRIOR_ORDERS) / (F.col("with_anchor") + PRIOR_ORDERS)
+    useful = lookup(directed.where(confidence > share), on_sale, ["item"], "left_semi")
+    return union_all([useful.select("anchor", "item", confidence.alias("score")), popular])
 
 
-def recommend(rules: DataFrame, purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+def recommend(
+    rules: DataFrame, purchases: DataFrame, customers: DataFrame, count: int
+) -> DataFrame:
     """Each customer's `count` best items not in `purchases`, an item scoring by its best rule.
 
     The result is the same as if every rule had been tried. Each anchor's rules form a ranked list,
@@ -73,22 +74,25 @@ def recommend(rules: DataFrame, purchases: DataFrame, customers: DataFrame, coun
     of it, so only that much of each list is read.
     """
     listed = number_rows(rules, ["anchor", F.desc("score"), "item"], "place")
-    lists = listed.groupBy("anchor").agg(*named(first="min(place)", last="max(place)"))
-
-    owned = purchases.groupBy("customer_id").agg(*named(owned="count(*)"))
-    shoppers = customers.join(owned, "customer_id", "left")
-    anchors = lookup(purchases.withColumnRenamed("item", "anchor"), shoppers, ["customer_id"], "inner")
-    anchors = anchors.unionByName(shoppers, allowMissingColumns=True)
-    stretches = lookup(anchors, lists, ["anchor"], "inner", nulls_match=True).selectExpr(
-        "customer_id", "first", f"least(last, first + {count - 1} + coalesce(owned, 0)) AS last"
-    )
-    # A trade account that owns most of the range reads long stretches; chunks spread those out.
-    chunks = stretches.selectExpr("*", f"explode(sequence(first, last, {_PLACES_PER_CHUNK})) AS start")
-    places = spread(chunks, ["customer_id", "start"]).selectExpr(
-        "customer_id", f"explode(sequence(start, least(last, start + {_PLACES_PER_CHUNK - 1}))) AS place"
+    lists = listed.groupBy("anchor").agg(F.min("place").alias("top"), F.max("place").alias("end"))
+
+    owned = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    shoppers = customers.join(owned, "customer_id", "left").fillna({"owned": 0})
+    bought = lookup(purchases, shoppers, ["customer_id"], "inner")
+    anchors = union_all([bought.withColumnRenamed("item", "anchor"), shoppers])
+    stretches = lookup(anchors, lists, ["anchor"], "inner", nulls_match=True).withColumn(
+        "end", F.least("end", F.col("top") + F.col("owned") + (count - 1))
     )
 
-    offers = lookup(places, listed, ["place"], "inner")
-    best = first_per_key(offers, ["customer_id", "item"], ["score DESC", "anchor"])
+    offers = lookup(_places_in(stretches), listed, ["place"], "inner").drop("place")
+    best = first_per_key(offers, ["customer_id", "item"], [F.desc("score"), "anchor"])
     new = best.join(purchases, ["customer_id", "item"], "left_anti")
-    return top_per_key(new, ["customer_id"], ["score DESC", "item"], count, "position").drop("place")
+    return top_per_key(new, ["customer_id"], [F.desc("score"), "item"], count, "position")
+
+
+def _places_in(stretches: DataFrame) -> DataFrame:
+    """Every `place` from `top` to `end`. Chunks spread out a trade account's long stretches."""
+    starts = F.sequence("top", "end", F.lit(_PLACES_PER_CHUNK))
+    chunks = spread(stretches.withColumn("start", F.explode(starts)), ["customer_id", "start"])
+    places = F.sequence("start", F.least("end", F.col("start") + (_PLACES_PER_CHUNK - 1)))
+    return chunks.select("customer_id", F.explode(places).alias("place"))

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import finite, named
+from smeltery.functions.measures import is_finite
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.plans import star
 from smeltery.plans.warehouse import open_layers
@@ -20,9 +20,6 @@ from smeltery.tables import SnapshotTable, materialize, work_folder
 
 MEASURES = ("recency_days", "order_count", "sales")
 
-# The cap keeps a sum that overflowed to infinity from spoiling every other customer's scaling.
-_LOGARITHMS = [f"log1p(least({name}, {sys.float_info.max}D))" for name in MEASURES]
-
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -35,39 +32,52 @@ class SegmentModel:
     @classmethod
     def fit(cls, customers: DataFrame, segments: int, seed: int = 0) -> SegmentModel:
         """Learn from all customers with k-means; they should be cheap to scan."""
-        scales = (f"IF(min({x}) = max({x}), 0, try_divide(1, stddev_pop({x})))" for x in _LOGARITHMS)
-        count, means, scales = customers.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'coalesce(avg({x}), 0)' for x in _LOGARITHMS)})",
-            f"array({', '.join(f'coalesce({scale}, 0)' for scale in scales)})",
+
+        def scale(x: Column) -> Column:
+            deviation = F.when(F.min(x) < F.max(x), F.stddev_pop(x))
+            return F.zeroifnull(F.try_divide(F.lit(1), deviation))
+
+        count, means, scales = customers.agg(
+            F.count("*"),
+            F.array(*(F.zeroifnull(F.avg(x)) for x in _logarithms())),
+            F.array(*map(scale, _logarithms())),
         ).first()
-        scaling = cls(means, scales, centres=[[0.0] * len(MEASURES)])
+        one_segment = cls(means, scales, centres=[[0.0] * len(MEASURES)])
         if count == 0:
-            return scaling
-        point = array_to_vector(F.expr(f"array({', '.join(scaling._coordinates())})"))
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01)
-        fitted = k_means.fit(customers.select(point.alias("features")))
-        return cls(means, scales, sorted(centre.tolist() for centre in fitted.clusterCenters()))
+            return one_segment
+        points = customers.select(array_to_vector(F.array(*one_segment._point())).alias("features"))
+        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+        return replace(one_segment, centres=centres)
 
     @classmethod
     def stored_in(cls, table: SnapshotTable) -> SegmentModel:
         """The model behind a table that `customer_segments` wrote."""
-        return cls(**table.describe()["notes"]["model"])
+        return cls(**table.describe().notes["model"])
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add `segment`, the nearest centre. Segments are numbered from most to least recent."""
-        distances = ", ".join(
-            " + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(self._coordinates(), centre))
-            for centre in self.centres
-        )
-        return customers.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
-            "* EXCEPT (_distances)",
-            "int(array_position(_distances, array_min(_distances))) - 1 AS segment",
+        axes = [f"_axis_{place}" for place in range(len(MEASURES))]
+
+        def distance(centre: Sequence[float]) -> Column:
+            return sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre, strict=True))
+
+        nearest = F.array_position("_distances", F.array_min("_distances")).cast("int") - 1
+        return (
+            customers.withColumns(dict(zip(axes, self._point(), strict=True)))
+            .withColumn("_distances", F.array(*map(distance, self.centres)))
+            .withColumn("segment", nearest)
+            .drop(*axes, "_distances")
         )
 
-    def _coordinates(self) -> list[str]:
-        scaling = zip(_LOGARITHMS, self.means, self.scales)
-        return [f"({x} - {mean!r}D) * {scale!r}D" for x, mean, scale in scaling]
+    def _point(self) -> list[Column]:
+        scaling = zip(_logarithms(), self.means, self.scales, strict=True)
+        return [(x - mean) * scale for x, mean, scale in scaling]
+
+
+def _logarithms() -> list[Column]:
+    # The cap keeps a sum that overflowed to infinity from spoiling every other customer's scaling.
+    return [F.log1p(F.least(name, F.lit(sys.float_info.max))) for name in MEASURES]
 
 
 def customer_segments(
@@ -79,21 +89,19 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster buying customers by recency, orders and revenue.
 
-    The scaling and the centres are stored with the result, for scoring new customers.
+    Only dated, past orders of a positive value count. The scaling and the centres are stored with
+    the result in `root/customer_segments`; `SegmentModel.stored_in` reads them for new customers.
     """
-    columns = ["customer_key", "sales_oder_date", "sales"]
-    facts = star.facts_sales(open_layers(spark, data_dir, run_date).silver, columns)
-    purchases = facts.where(
-        f"customer_key IS NOT NULL AND sales_oder_date <= DATE'{run_date}' "
-        f"AND sales > 0 AND {finite('sales')}"
-    )
+    silver = open_layers(spark, data_dir, run_date).silver
     customers = materialize(
-        purchases.groupBy(*named(customer_id="customer_key")).agg(
-            *named(
-                recency_days=f"datediff(DATE'{run_date}', max(sales_oder_date))",
-                order_count="count(*)",
-                sales="sum(sales)",
-            )
+        star.facts_sales(silver, ["customer_key", "sales_oder_date", "sales"])
+        .where(F.isnotnull("customer_key") & (F.col("sales_oder_date") <= run_date))
+        .where(is_finite("sales") & (F.col("sales") > 0))
+        .groupBy(F.col("customer_key").alias("customer_id"))
+        .agg(
+            F.datediff(F.lit(run_date), F.max("sales_oder_date")).alias("recency_days"),
+            F.count("*").alias("order_count"),
+            F.sum("sales").alias("sales"),
         )
     )
     model = SegmentModel.fit(customers, segments)

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.cleansing import date_from_code
-from smeltery.functions.measures import named
 from smeltery.operators.expectations import Expectation, measure
 from smeltery.operators.joins import lookup
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import CRM_FEEDS, CRM_SALES, EARLIEST_ORDER
-from smeltery.plans.warehouse import SILVER_LABELS, open_layers
+from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import LOAD
 from smeltery.streaming.flows import upsert_stream
-from smeltery.tables import AppendTable, KeyedTable, SnapshotTable, work_folder
+from smeltery.tables import AppendTable, SnapshotTable, work_folder
 
-# `valid_date`, broken down by cause. A held row's reason is the first of these that it breaks.
+#: `valid_date`, broken down by cause. A held row's reason is the first of these that it breaks.
 ORDER_DATE_RULES = (
     Expectation("missing_date", "sls_order_dt IS NOT NULL", "drop"),
     Expectation("bad_date", "order_day IS NOT NULL", "drop"),
@@ -27,7 +26,10 @@ ORDER_DATE_RULES = (
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cleansed rows of each CRM feed pass its rules, before any upsert."""
+    """How many cleansed rows of each CRM feed pass its rules, before any upsert.
+
+    `total` is the sum of `passed`, `failed` and `null_rows`, the rows without a date to judge.
+    """
     layers = open_layers(spark, data_dir)
     counts = {feed.name: measure(layers.cleansed(feed), feed.expectations) for feed in CRM_FEEDS}
     return stack("dataset", counts)
@@ -38,26 +40,27 @@ def expectation_quarantine(
 ) -> DataFrame:
     """Upsert only sales with a valid order date, and return the rest, raw, with the reason.
 
+    Passing rows go to `root/screened_sales` and the others to `root/quarantined_sales`.
     `order_in_silver` tells whether the order got into silver through some other row.
     """
     layers, folder = open_layers(spark, data_dir), work_folder(spark, root)
-    silver = KeyedTable(folder / "screened_sales", layers.upsert_rule(CRM_SALES), SILVER_LABELS)
+    silver = layers.keyed_table(CRM_SALES, folder / "screened_sales")
     quarantine = AppendTable(folder / "quarantined_sales", {"layer": "quarantine"})
     upsert_stream(
         layers.bronze_stream(CRM_SALES).withColumn("order_day", date_from_code("sls_order_dt")),
         silver,
         ORDER_DATE_RULES,
         quarantine,
-        lambda passed: CRM_SALES.cleanse(passed.drop("order_day"), layers.run_date),
+        transform=lambda passed: CRM_SALES.cleanse(passed.drop("order_day"), layers.run_date),
     )
-    orders = silver.read().selectExpr(CRM_SALES.key, "true AS found")
-    return lookup(quarantine.read(), orders, [CRM_SALES.key], nulls_match=True).selectExpr(
+    orders = silver.read().select(CRM_SALES.key, F.lit(True).alias("found"))
+    return lookup(quarantine.read(), orders, [CRM_SALES.key], nulls_match=True).select(
         *CRM_SALES.attributes,
         "file_name",
         "line_no",
         "ingest_datetime",
         "reason",
-        "found IS NOT NULL AS order_in_silver",
+        F.isnotnull("found").alias("order_in_silver"),
     )
 
 
@@ -66,25 +69,26 @@ def expectation_fail_gate(
 ) -> DataFrame:
     """Judge every sales load as a whole, and build silver from the accepted ones only.
 
-    The verdicts are stored before any row is published. They are returned with the number of
-    silver rows that each load contributes.
+    The verdicts are stored in `root/load_verdicts` before any row is published, and a refused load
+    does not block later ones. They are returned with the silver rows that each load contributes.
     """
     layers, folder = open_layers(spark, data_dir), work_folder(spark, root)
-    sales = CRM_SALES.conform_all(layers.bronze(CRM_SALES), layers.run_date)
-    counts = sales.groupBy(*LOAD).agg(
-        *named(
-            checked_rows="count_if(usable)",
-            failing_rows=f"count_if(usable AND NOT {CRM_SALES.meets_expectations})",
+    checked = F.count_if("usable")
+    failing = F.count_if(F.col("usable") & ~CRM_SALES.meets_expectations)
+    # Decimal arithmetic, so that a load exactly at the limit is accepted.
+    accepted = failing * 100 <= checked * Decimal(str(max_failing_percent))
+    judged = (
+        layers.conformed(CRM_SALES)
+        .groupBy(*LOAD)
+        .agg(
+            checked.alias("checked_rows"), failing.alias("failing_rows"), accepted.alias("accepted")
         )
     )
-    # Decimal arithmetic, so that a load exactly at the limit is accepted.
-    allowed = F.col("checked_rows") * Decimal(str(max_failing_percent))
-    verdicts = counts.withColumn("accepted", F.expr("failing_rows * 100") <= allowed)
-    verdicts = SnapshotTable(folder / "load_verdicts").replace(verdicts).read()
+    verdicts = SnapshotTable(folder / "load_verdicts").replace(judged).read()
 
     refused = verdicts.where("NOT accepted").select(*LOAD)
-    silver = KeyedTable(folder / "gated_sales", layers.upsert_rule(CRM_SALES), SILVER_LABELS).anew()
+    silver = layers.keyed_table(CRM_SALES, folder / "gated_sales").anew()
     silver.merge(lookup(layers.cleansed(CRM_SALES), refused, LOAD, "left_anti"))
 
-    published = silver.read().groupBy(*LOAD).agg(*named(silver_rows="count(*)"))
+    published = silver.read().groupBy(*LOAD).agg(F.count("*").alias("silver_rows"))
     return verdicts.join(published, list(LOAD), "left").fillna({"silver_rows": 0})

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.functions.cleansing import without_prefix
-from smeltery.functions.measures import named, total
+from smeltery.functions.measures import total
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import latest_per_key
 from smeltery.operators.stacking import stack
@@ -23,93 +24,102 @@ from smeltery.tables import materialize
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer and product keys of current orders that are in no dimension, with the cause."""
+    """Customer and product keys of current orders that are in no dimension, with the cause.
+
+    `reason` is `null_key`, `ended` (a product with an end date), `dropped` (sent only in rows that
+    cleansing drops) or `unknown` (never sent). Each key comes with its orders and their revenue.
+    """
     layers = open_layers(spark, data_dir)
 
-    def standing(feed: Feed, ended: str) -> DataFrame:
+    def standing(feed: Feed, ended: Column) -> DataFrame:
         """Per key ever sent: its silver row if there is one, else a row that was dropped."""
-        rows = feed.conform_all(layers.bronze(feed), layers.run_date)
-        best = latest_per_key(rows, [feed.key], ["usable", *layers.sequence])
-        return best.selectExpr(f"string({feed.key}) AS key_value", "usable", f"{ended} AS ended")
+        best = latest_per_key(layers.conformed(feed), [feed.key], ["usable", *layers.sequence])
+        key_value = F.col(feed.key).cast("string").alias("key_value")
+        return best.select(key_value, "usable", ended.alias("ended"))
 
     known = {
-        "customer": standing(CRM_CUSTOMERS, "false"),
-        "product": standing(CRM_PRODUCTS, "prd_end_dt IS NOT NULL"),
+        "customer": standing(CRM_CUSTOMERS, F.lit(False)),
+        "product": standing(CRM_PRODUCTS, F.isnotnull("prd_end_dt")),
     }
-    key = ["dimension", "key_value"]
-    both_keys = "stack(2, 'customer', string(sls_cust_id), 'product', sls_prd_key)"
     used = (
         layers.silver(CRM_SALES)
-        .selectExpr(f"{both_keys} AS (dimension, key_value)", "sls_sales")
-        .groupBy(*key)
-        .agg(*named(order_count="count(*)", sales=total("sls_sales")))
+        .selectExpr("string(sls_cust_id) AS customer", "sls_prd_key AS product", "sls_sales")
+        .unpivot("sls_sales", list(known), "dimension", "key_value")
+        .groupBy("dimension", "key_value")
+        .agg(F.count("*").alias("order_count"), total("sls_sales").alias("sales"))
     )
-    reason = """CASE WHEN key_value IS NULL THEN 'null_key'
-                     WHEN usable IS NULL THEN 'unknown'
-                     WHEN NOT usable THEN 'dropped'
-                     WHEN ended THEN 'ended' END"""
-    explained = lookup(used, stack("dimension", known), key).selectExpr(
-        *key, f"{reason} AS reason", "order_count", "sales"
+    reason = (
+        F.when(F.isnull("key_value"), "null_key")
+        .when(F.isnull("usable"), "unknown")
+        .when(~F.col("usable"), "dropped")
+        .when(F.col("ended"), "ended")
+    )
+    return (
+        lookup(used, stack("dimension", known), ["key_value", "dimension"])
+        .select("dimension", "key_value", reason.alias("reason"), "order_count", "sales")
+        .where("reason IS NOT NULL")
     )
-    return explained.where("reason IS NOT NULL")
 
 
 def crm_erp_key_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer numbers that only the CRM or only an ERP feed knows.
 
-    `prefix_explains` marks those that would meet if the ERP id lost its prefix.
+    `prefix_explains` marks those that would meet if the ERP id lost its prefix. All mentions of a
+    number are counted in one aggregate, instead of joining each pair of tables both ways.
     """
     layers = open_layers(spark, data_dir)
-    profiles = layers.silver(ERP_CUSTOMERS)
+    profiles = layers.cleansed(ERP_CUSTOMERS)
     mentions = {
         "crm": layers.silver(CRM_CUSTOMERS).selectExpr("cst_key AS key_value"),
         "profile": profiles.selectExpr("cid AS key_value"),
         "unprefixed": profiles.selectExpr("cid_no AS key_value"),
-        "location": layers.silver(ERP_LOCATIONS).selectExpr("cid AS key_value"),
+        "location": layers.cleansed(ERP_LOCATIONS).selectExpr("cid AS key_value"),
     }
-    counts = named(**{role: f"count_if(role = '{role}')" for role in mentions})
+    counts = (F.count_if(F.col("role") == role).alias(role) for role in mentions)
     keys = stack("role", mentions).where("key_value IS NOT NULL").groupBy("key_value").agg(*counts)
-    keys = materialize(keys)
+    keys, in_crm = materialize(keys), F.col("crm") > 0
 
     def one_sided(role: str) -> DataFrame:
-        return keys.where(f"(crm > 0) != ({role} > 0)")
+        return keys.where(in_crm != (F.col(role) > 0))
 
-    crm_keys = keys.where("crm > 0").selectExpr("key_value AS cid_no", "true AS rest_in_crm")
+    crm_keys = keys.where(in_crm).selectExpr("key_value AS cid_no", "true AS rest_in_crm")
     rest = without_prefix("key_value", ERP_PREFIX_LENGTH)
     in_profiles = lookup(one_sided("profile").withColumn("cid_no", rest), crm_keys, ["cid_no"])
-    explained = "IF(crm > 0, unprefixed > 0, rest_in_crm IS NOT NULL) AS explained"
+    explained = F.when(in_crm, F.col("unprefixed") > 0).otherwise(F.isnotnull("rest_in_crm"))
     gaps = {
-        ERP_CUSTOMERS.name: in_profiles.selectExpr("key_value", "crm", explained),
-        ERP_LOCATIONS.name: one_sided("location").selectExpr("key_value", "crm", "false AS explained"),
+        ERP_CUSTOMERS.name: in_profiles.withColumn("prefix_explains", explained),
+        ERP_LOCATIONS.name: one_sided("location").withColumn("prefix_explains", F.lit(False)),
     }
-    return stack("erp_table", gaps).selectExpr(
+    return stack("erp_table", gaps).select(
         "erp_table",
         "key_value",
-        "IF(crm > 0, 'crm_only', 'erp_only') AS side",
-        "explained AS prefix_explains",
-        "crm AS crm_customer_count",
+        F.when(in_crm, "crm_only").otherwise("erp_only").alias("side"),
+        "prefix_explains",
+        F.col("crm").alias("crm_customer_count"),
     )
 
 
 def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose orders were loaded before they were, and how long the first one waited."""
+    """Customers whose orders were loaded before they were, and how long the first one waited.
+
+    `known_at` and `wait_seconds` are null for a customer who has still not arrived.
+    """
     layers = open_layers(spark, data_dir)
-    arrivals = layers.cleansed(CRM_CUSTOMERS).groupBy("cst_id")
-    arrivals = arrivals.agg(*named(known_at="min(ingest_datetime)"))
+    customers = layers.cleansed(CRM_CUSTOMERS)
+    arrivals = customers.groupBy("cst_id").agg(F.min("ingest_datetime").alias("known_at"))
     sales = layers.cleansed(CRM_SALES).where("sls_cust_id IS NOT NULL")
-    early = lookup(sales, arrivals, {"sls_cust_id": "cst_id"}).where(
-        "known_at IS NULL OR ingest_datetime < known_at"
-    )
-    orders = early.groupBy("sls_cust_id", "known_at", "sls_ord_num").agg(
-        *named(loaded_at="min(ingest_datetime)")
-    )
-    customers = orders.groupBy("sls_cust_id", "known_at").agg(
-        *named(first_sale_at="min(loaded_at)", early_orders="count(*)")
-    )
-    return customers.selectExpr(
-        "sls_cust_id AS customer_id",
-        "first_sale_at",
-        "known_at",
-        "early_orders",
-        "(unix_micros(known_at) - unix_micros(first_sale_at)) div 1000000 AS wait_seconds",
+    return (
+        lookup(sales, arrivals, {"sls_cust_id": "cst_id"})
+        .where("known_at IS NULL OR ingest_datetime < known_at")
+        .groupBy("sls_cust_id", "known_at", "sls_ord_num")
+        .agg(F.min("ingest_datetime").alias("loaded_at"))
+        .groupBy("sls_cust_id", "known_at")
+        .agg(F.min("loaded_at").alias("first_sale_at"), F.count("*").alias("early_orders"))
+        .selectExpr(
+            "sls_cust_id AS customer_id",
+            "first_sale_at",
+            "known_at",
+            "early_orders",
+            "(unix_micros(known_at) - unix_micros(first_sale_at)) div 1000000 AS wait_seconds",
+        )
     )

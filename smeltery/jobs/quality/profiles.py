@@ -2,94 +2,100 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField
 
 from smeltery.functions import cleansing
-from smeltery.functions.measures import finite, named, total
-from smeltery.functions.quoting import identifier, literal
-from smeltery.operators.stacking import stack
+from smeltery.functions.columns import all_of, any_of
+from smeltery.functions.measures import is_finite, total
+from smeltery.operators.stacking import stack, union_all
 from smeltery.plans import feeds
 from smeltery.plans.warehouse import open_layers
 
 AMOUNT_TOLERANCE = 0.005
 
-_AMOUNTS = ("sls_sales", "sls_quantity", "sls_price")
-_AMOUNTS_KNOWN = " AND ".join(map(finite, _AMOUNTS))
-
-# When a sales row breaks each rule.
-CONSISTENCY_RULES = {
-    "missing_amount": f"NOT ({_AMOUNTS_KNOWN})",
-    "not_positive": " OR ".join(f"{name} <= 0" for name in _AMOUNTS),
-    "amount_mismatch": (
-        f"{_AMOUNTS_KNOWN} AND abs(sls_sales - sls_quantity * sls_price) > {AMOUNT_TOLERANCE}"
-    ),
-    "missing_date": " OR ".join(f"{name} IS NULL" for name in feeds.SALES_DATES),
-    "shipped_before_order": "sls_ship_dt < sls_order_dt",
-    "due_before_order": "sls_due_dt < sls_order_dt",
-}
+#: Every source column. Cells carry their column's place in this list instead of two names.
+_PROFILED = [(feed, field) for feed in feeds.FEEDS for field in feed.schema]
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, exact distinct values, blanks, padding and length of every bronze source column.
 
-    Each table is scanned once. Its cells are counted by value, which combines before the shuffle,
-    and the measures are then taken over the distinct values.
+    Each column is read once. Its cells are counted by value, which combines before the shuffle,
+    and the measures are then taken over the distinct values. The last three are null for columns
+    that hold no text.
     """
     layers = open_layers(spark, data_dir)
-    cells = stack("table_name", {f.name: _cells(layers.bronze(f), f) for f in feeds.FEEDS})
-    column = ["table_name", "column_name", "is_text"]
-    values = cells.groupBy(*column, "text", "whole", "real").agg(*named(uses="sum(uses)"))
-
-    is_null = "text IS NULL AND whole IS NULL AND real IS NULL"
-    is_padded = "trim(text) NOT IN ('', text)"
-    profile = values.groupBy(*column).agg(
-        *named(
-            row_count="sum(uses)",
-            null_count=total(f"IF({is_null}, uses, 0)"),
-            distinct_count=f"count_if(NOT ({is_null}))",
-            blank_count="IF(is_text, sum(IF(trim(text) = '', uses, 0)), NULL)",
-            padded_count=f"IF(is_text, sum(IF({is_padded}, uses, 0)), NULL)",
-            max_length="max(length(text))",
-        )
+    tables = {feed: layers.bronze(feed) for feed in feeds.FEEDS}
+    profiles = union_all(_profile(tables, kind) for kind in ("string", "bigint", "double"))
+
+    names = [
+        F.lit([feed.name, field.name, _kind(field)]).alias("names") for feed, field in _PROFILED
+    ]
+    columns = spark.tvf.posexplode(F.array(*names)).toDF("slot", "names")
+    is_text = F.col("names")[2] == "string"
+    # An empty table has no cells, but its columns are profiled all the same.
+    return columns.join(profiles, "slot", "left").select(
+        F.col("names")[0].alias("table_name"),
+        F.col("names")[1].alias("column_name"),
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
+        F.when(is_text, F.zeroifnull("blank_count")).alias("blank_count"),
+        F.when(is_text, F.zeroifnull("padded_count")).alias("padded_count"),
+        "max_length",
     )
-    return profile.drop("is_text")
 
 
-def _cells(rows: DataFrame, feed: feeds.Feed) -> DataFrame:
-    """One row per cell. A row of weight 0 is added so that an empty table is profiled too."""
-    rows = rows.selectExpr(*feed.schema.names, "1L AS uses")
-    rows = rows.unionByName(rows.sparkSession.sql("SELECT 0L AS uses"), allowMissingColumns=True)
-    layout = "column_name, is_text, text, whole, real"
-    cells = ", ".join(map(_cell, feed.schema))
-    return rows.selectExpr(f"stack({len(feed.schema)}, {cells}) AS ({layout})", "uses")
+def _kind(field: StructField) -> str:
+    """The type in which a column's values are compared, so that numbers are compared as such."""
+    return {StringType(): "string", DoubleType(): "double"}.get(field.dataType, "bigint")
+
 
+def _profile(tables: dict[feeds.Feed, DataFrame], kind: str) -> DataFrame:
+    """The measures of all columns of one kind, by `slot`."""
+    cells_of: dict[feeds.Feed, list[Column]] = {}
+    for slot, (feed, field) in enumerate(_PROFILED):
+        if _kind(field) == kind:
+            raw = F.unix_date(field.name) if field.dataType == DateType() else F.col(field.name)
+            cells_of.setdefault(feed, []).extend([F.lit(slot), raw.cast(kind)])
+    cells = union_all(
+        tables[feed].select(F.explode(F.create_map(*entries)).alias("slot", "value"))
+        for feed, entries in cells_of.items()
+    )
 
-def _cell(field: StructField) -> str:
-    """A value in the slot for its kind, so that numbers are compared as numbers."""
-    kind, name = field.dataType.simpleString(), identifier(field.name)
-    text = name if kind == "string" else "string(NULL)"
-    real = name if kind == "double" else "double(NULL)"
-    whole = {"int": name, "bigint": name, "date": f"unix_date({name})"}.get(kind, "NULL")
-    return f"{literal(field.name)}, {kind == 'string'}, {text}, bigint({whole}), {real}"
+    value = F.col("value")
+    measures = [
+        F.sum("count").alias("row_count"),
+        total("count", where=value.isNull()).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+    ]
+    if kind == "string":
+        blank = F.trim(value) == ""
+        measures += [
+            total("count", where=blank).alias("blank_count"),
+            total("count", where=~blank & (F.trim(value) != value)).alias("padded_count"),
+            F.max(F.length(value)).alias("max_length"),
+        ]
+    return cells.groupBy("slot", value).count().groupBy("slot").agg(*measures)
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw codes that no cleansing map knows: what becomes of them, how often, since when."""
-    layers = open_layers(spark, data_dir)
+    """The raw codes that no cleansing map knows: what becomes of them, how often, since when.
+
+    Every bronze row counts, and `share` is of all rows of the code's table. A code that is both
+    new and frequent usually means that a map needs another entry.
+    """
+    layers, raw = open_layers(spark, data_dir), F.col("raw_value")
 
-    def unmapped(feed: feeds.Feed, column: str, is_mapped, silver_value) -> DataFrame:
+    def unmapped(feed: feeds.Feed, name: str, is_mapped: Column, becomes: Column) -> DataFrame:
         rows = layers.bronze(feed)
-        seen = rows.groupBy(F.expr(f"{column} AS raw_value")).agg(
-            *named(
-                row_count="count(*)",
-                first_seen="min(ingest_datetime)",
-                last_seen="max(ingest_datetime)",
-            )
+        seen = rows.groupBy(F.col(name).alias("raw_value")).agg(
+            F.count("*").alias("row_count"),
+            F.min("ingest_datetime").alias("first_seen"),
+            F.max("ingest_datetime").alias("last_seen"),
         )
-        share = F.try_divide("row_count", rows.selectExpr("count(*)").scalar())
-        return seen.where(~is_mapped).withColumns({"silver_value": silver_value, "share": share})
+        share = F.try_divide("row_count", rows.agg(F.count("*")).scalar())
+        return seen.where(~is_mapped).withColumns({"silver_value": becomes, "share": share})
 
     coded = {
         "cst_marital_status": (feeds.CRM_CUSTOMERS, feeds.MARITAL_STATUSES),
@@ -97,25 +103,40 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         "prd_line": (feeds.CRM_PRODUCTS, feeds.PRODUCT_LINES),
     }
     parts = {
-        column: unmapped(
-            feed, column, F.isnotnull(cleansing.decode("raw_value", labels)), F.lit(feeds.OTHER)
-        )
-        for column, (feed, labels) in coded.items()
+        name: unmapped(feed, name, cleansing.decode(raw, labels).isNotNull(), F.lit(feeds.OTHER))
+        for name, (feed, labels) in coded.items()
     }
     parts["cntry"] = unmapped(
         feeds.ERP_LOCATIONS,
         "cntry",
-        F.expr(f"(raw_value IN ({', '.join(map(literal, feeds.COUNTRIES))})) IS TRUE"),
-        cleansing.spell_out("raw_value", feeds.COUNTRIES, if_null=feeds.OTHER),
+        raw.isNotNull() & raw.isin(list(feeds.COUNTRIES)),
+        cleansing.spell_out(raw, feeds.COUNTRIES, if_null=feeds.OTHER),
     )
-    return stack("column_name", parts).selectExpr(
+    return stack("column_name", parts).select(
         "column_name", "raw_value", "silver_value", "row_count", "share", "first_seen", "last_seen"
     )
 
 
 def sales_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders whose amounts or dates contradict each other, once per broken `rule`."""
-    verdicts = ", ".join(f"IF({broken}, '{rule}', NULL)" for rule, broken in CONSISTENCY_RULES.items())
-    orders = open_layers(spark, data_dir).silver(feeds.CRM_SALES)
-    checked = orders.selectExpr(*feeds.CRM_SALES.attributes, f"explode(array({verdicts})) AS rule")
-    return checked.where("rule IS NOT NULL")
+    """Current orders whose amounts or dates contradict each other, once per broken `rule`.
+
+    Cleansing passes these on unchecked, and they are returned unrepaired.
+    """
+    amounts = sales, quantity, price = [F.col(name) for name in feeds.SALES_AMOUNTS]
+    dates = ordered, shipped, due = [F.col(name) for name in feeds.SALES_DATES]
+    amounts_known = all_of(map(is_finite, amounts))
+    broken_when = {
+        "missing_amount": ~amounts_known,
+        "not_positive": any_of(amount <= 0 for amount in amounts),
+        "amount_mismatch": amounts_known & (F.abs(sales - quantity * price) > AMOUNT_TOLERANCE),
+        "missing_date": any_of(map(F.isnull, dates)),
+        "shipped_before_order": shipped < ordered,
+        "due_before_order": due < ordered,
+    }
+    verdicts = F.array(*(F.when(broken, rule) for rule, broken in broken_when.items()))
+    return (
+        open_layers(spark, data_dir)
+        .silver(feeds.CRM_SALES)
+        .select(*feeds.CRM_SALES.attributes, F.explode(verdicts).alias("rule"))
+        .where("rule IS NOT NULL")
+    )

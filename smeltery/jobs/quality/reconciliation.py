@@ -4,41 +4,49 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named, total
-from smeltery.functions.quoting import as_one_value, identifiers
+from smeltery.functions.columns import as_one_value
+from smeltery.functions.measures import total
 from smeltery.jobs.defaults import RUN_DATE
-from smeltery.operators.joins import lookup
+from smeltery.operators.ranking import KEY_HASH, group_by_key, with_key_hash
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import CRM_SALES, FEEDS, Feed
-from smeltery.plans.layers import ORDER_LINE, Layers
 from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import LOAD
 
-_LOAD = f"struct({identifiers(LOAD)})"
+_KEY = ("table_name", "key_value")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and load: rows dropped, superseded and current in silver, and keys first seen."""
+    """Per table and load: rows dropped, superseded and current in silver, and keys first seen.
+
+    The first three add up to the load's `bronze_rows`. Per table, `current_rows` and `new_keys`
+    each add up to the rows of silver.
+    """
     layers = open_layers(spark, data_dir)
-    rows = stack("table_name", {feed.name: _keyed_rows(layers, feed) for feed in FEEDS})
-    loaded = rows.groupBy("table_name", *LOAD).agg(
-        *named(bronze_rows="count(*)", dropped_rows="count_if(NOT usable)")
-    )
+    load, rank = F.struct(*LOAD).alias("load"), as_one_value(layers.sequence).alias("rank")
+
+    def keyed_rows(feed: Feed) -> DataFrame:
+        key_value = F.col(feed.key).cast("string").alias("key_value")
+        return layers.conformed(feed).select(key_value, "usable", *LOAD, load, rank)
 
-    keys = rows.where("usable").groupBy("table_name", "key_value")
-    winner = f"max_by({_LOAD}, {as_one_value(layers.sequence)})"
-    credits = keys.agg(*named(first_load=f"min({_LOAD})", winning_load=winner)).selectExpr(
-        "table_name", "stack(2, first_load, 1, 0, winning_load, 0, 1) AS (load, opens, wins)"
+    rows = stack("table_name", {feed.name: keyed_rows(feed) for feed in FEEDS})
+    loaded = rows.groupBy("table_name", *LOAD).agg(
+        F.count("*").alias("bronze_rows"), F.count_if(~F.col("usable")).alias("dropped_rows")
     )
     credited = (
-        credits.selectExpr("table_name", "load.*", "opens", "wins")
+        group_by_key(rows.where("usable"), _KEY)
+        .agg(F.min("load").alias("first"), F.max_by("load", "rank").alias("winning"))
+        .unpivot("table_name", ["first", "winning"], "role", "load")
+        .select("table_name", "load.*", "role")
         .groupBy("table_name", *LOAD)
-        .agg(*named(current_rows="sum(wins)", new_keys="sum(opens)"))
+        .agg(
+            F.count_if(F.col("role") == "winning").alias("current_rows"),
+            F.count_if(F.col("role") == "first").alias("new_keys"),
+        )
     )
-
     return (
         loaded.join(credited, ["table_name", *LOAD], "left")
         .fillna(0)
@@ -51,46 +59,58 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _keyed_rows(layers: Layers, feed: Feed) -> DataFrame:
-    rows = feed.conform_all(layers.bronze(feed), layers.run_date)
-    return rows.selectExpr(f"string({feed.key}) AS key_value", "usable", *layers.source.lineage)
-
-
 def upsert_tie_conflicts(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Master-data keys that one load sent with different values, so only line order decides.
 
-    `decides_silver` marks conflicts in a key's last load.
+    Rows that differ only in what cleansing removes do not conflict. `decides_silver` marks
+    conflicts in a key's last load.
     """
     layers = open_layers(spark, data_dir, run_date)
-    master_data = [feed for feed in FEEDS if feed is not CRM_SALES]
-    key = ["table_name", "key_value"]
 
     def variants(feed: Feed) -> DataFrame:
         counted = layers.cleansed(feed).groupBy(*feed.attributes, *LOAD).count()
-        return counted.selectExpr(f"string({feed.key}) AS key_value", *LOAD, "count")
+        return counted.select(F.col(feed.key).cast("string").alias("key_value"), *LOAD, "count")
 
+    master_data = {feed.name: variants(feed) for feed in FEEDS if feed is not CRM_SALES}
     per_load = (
-        stack("table_name", {feed.name: variants(feed) for feed in master_data})
-        .groupBy(*key, *LOAD)
-        .agg(*named(row_count="sum(count)", variants="count(*)"))
+        stack("table_name", master_data)
+        .groupBy(*_KEY, *LOAD)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
     )
     # By now a key has at most one row per load.
-    is_last = f"{_LOAD} = max({_LOAD}) OVER (PARTITION BY {identifiers(key)})"
-    return per_load.withColumn("decides_silver", F.expr(is_last)).where("variants > 1")
+    last_load_first = Window.partitionBy(KEY_HASH, *_KEY).orderBy(*map(F.desc, LOAD))
+    return (
+        with_key_hash(per_load, _KEY)
+        .select(*per_load.columns, (F.rank().over(last_load_first) == 1).alias("decides_silver"))
+        .where("variants > 1")
+    )
 
 
 def overwritten_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month, the lines, units and revenue that one row per order keeps and loses."""
+    """By month, the lines, units and revenue that one row per order keeps and loses.
+
+    Every silver row is also an order line, so the lost lines are the difference between the two
+    and no join is needed. Lines are subtracted amount by amount, before any amounts are added up,
+    so that neither rounding nor a NaN among the kept lines can reach the lost ones.
+    """
     layers = open_layers(spark, data_dir)
-    survivors = layers.silver(CRM_SALES).selectExpr(*ORDER_LINE, "true AS survives")
-    lines = lookup(layers.order_lines(), survivors, ORDER_LINE, nulls_match=True)
-    measures = {"lines": "1L", "quantity": "sls_quantity", "sales": "sls_sales"}
-    fates = {"kept": "survives", "lost": "survives IS NULL"}
-    sums = {
-        f"{fate}_{measure}": total(f"IF({fates[fate]}, {measures[measure]}, NULL)")
-        for measure in measures
-        for fate in fates
-    }
-    return lines.groupBy(*named(order_month="trunc(sls_order_dt, 'month')")).agg(*named(**sums))
+    kept, amount, quantity = F.col("grain") == "order", F.col("sls_sales"), F.col("sls_quantity")
+    per_amount = (
+        stack("grain", {"order": layers.silver(CRM_SALES), "line": layers.order_lines()})
+        .groupBy(F.trunc("sls_order_dt", "month").alias("order_month"), amount)
+        .agg(
+            F.count_if(kept).alias("kept_lines"),
+            (F.count_if(~kept) - F.count_if(kept)).alias("lost_lines"),
+            total(quantity, where=kept).alias("kept_quantity"),
+            (total(quantity, where=~kept) - total(quantity, where=kept)).alias("lost_quantity"),
+        )
+    )
+    counts = ("kept_lines", "lost_lines", "kept_quantity", "lost_quantity")
+    kept_lines, lost_lines = F.col("kept_lines"), F.col("lost_lines")
+    return per_amount.groupBy("order_month").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        total(amount * kept_lines, where=kept_lines > 0).alias("kept_sales"),
+        total(amount * lost_lines, where=lost_lines > 0).alias("lost_sales"),
+    )

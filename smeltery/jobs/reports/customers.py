@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
+from smeltery.functions.measures import total
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES
@@ -20,7 +21,10 @@ from smeltery.plans.warehouse import open_layers
 def customer_order_summary(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Per customer, with or without orders: volume, revenue, recency and the longest pause."""
+    """Per customer, with or without orders: volume, revenue, recency and the longest pause.
+
+    Orders without a date count towards volume and revenue, but towards none of the dates.
+    """
     layers = open_layers(spark, data_dir, run_date)
     orders = layers.silver(CRM_SALES).selectExpr(
         "sls_cust_id AS customer_id", "sls_order_dt AS day", "sls_prd_key AS product", "sls_sales"
@@ -31,49 +35,48 @@ def customer_order_summary(
     facets = (
         orders.where("customer_id IS NOT NULL")
         .groupingSets([by_day, by_product], "customer_id", "day", "product")
-        .agg(*named(is_day="grouping(day) = 0", orders="count(*)", revenue="sum(sls_sales)"))
+        .agg(
+            (F.grouping("day") == 0).alias("is_day"),
+            F.count("*").alias("orders"),
+            F.sum("sls_sales").alias("revenue"),
+        )
     )
-    previous_day = "lag(day) OVER (PARTITION BY customer_id, product ORDER BY day)"
+    previous_day = F.lag("day").over(Window.partitionBy(*by_product).orderBy("day"))
     summary = (
-        facets.selectExpr("*", f"datediff(day, {previous_day}) AS gap")
+        facets.withColumn("gap", F.datediff("day", previous_day))
         .groupBy("customer_id")
         .agg(
-            *named(
-                orders="sum(IF(is_day, orders, 0))",
-                products="count(product)",
-                revenue="sum(IF(is_day, revenue, NULL))",
-                first_order_date="min(day)",
-                last_order_date="max(day)",
-                longest_gap_days="max(gap)",
-            )
+            total("orders", where=F.col("is_day")).alias("order_count"),
+            F.count("product").alias("product_count"),
+            total("revenue", where=F.col("is_day")).alias("sales"),
+            F.min("day").alias("first_order_date"),
+            F.max("day").alias("last_order_date"),
+            F.datediff(F.lit(run_date), F.max("day")).alias("recency_days"),
+            F.max("gap").alias("longest_gap_days"),
         )
     )
+    zeros = {name: F.zeroifnull(name) for name in ("order_count", "product_count", "sales")}
     customers = star.dim_customers(layers.silver, ["customer_id", "country"])
-    return customers.join(summary, "customer_id", "left").selectExpr(
-        "customer_id",
-        "country",
-        "coalesce(orders, 0) AS order_count",
-        "coalesce(products, 0) AS product_count",
-        "coalesce(revenue, 0) AS sales",
-        "first_order_date",
-        "last_order_date",
-        f"datediff(DATE'{run_date}', last_order_date) AS recency_days",
-        "longest_gap_days",
-    )
+    return customers.join(summary, "customer_id", "left").withColumns(zeros)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the customers who first ordered in a month, how many order in each later month."""
+    """For the customers who first ordered in a month, how many order in each later month.
+
+    `retention` is their share of the cohort. Months in which none of them ordered have no row.
+    """
     facts = star.facts_sales(open_layers(spark, data_dir).silver, ["customer_key", "order_month"])
-    active = facts.dropna().groupBy("customer_key", "order_month").count()
-    cohort = "min(order_month) OVER (PARTITION BY customer_key)"
-    months = (
-        active.selectExpr("*", f"{cohort} AS cohort_month")
-        .groupBy("cohort_month", *named(months_since="int(months_between(order_month, cohort_month))"))
-        .agg(*named(active_customers="count(*)", order_count="sum(count)"))
-    )
+    first_month = F.min("order_month").over(Window.partitionBy("customer_key"))
+    months_since = F.months_between("order_month", "cohort_month").cast("int")
     # Everyone in a cohort is active in its first month.
-    sized = months.selectExpr(
-        "*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size"
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        facts.dropna()
+        .groupBy("customer_key", "order_month")
+        .count()
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("count").alias("order_count"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
-    return sized.selectExpr("*", "active_customers / cohort_size AS retention")

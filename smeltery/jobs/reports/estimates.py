@@ -7,21 +7,22 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import finite, named
+from smeltery.functions.measures import is_finite
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES
 from smeltery.plans.warehouse import open_layers
 from smeltery.tables import SnapshotTable, work_folder
 
-# 2**14 hashes per sketch: exact up to that many buyers, a standard error of 0.8% beyond.
+#: 2**14 hashes per sketch: exact up to that many buyers, a standard error of 0.8% beyond.
 BUYER_SKETCH_BITS = 14
 
-# Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
+#: Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 2000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 SKEW_PRONE_KEYS = ("sls_cust_id", "sls_prd_key", "sls_ord_num")
 
-# Sketches are merged in two steps so that no task receives one from every input split.
+#: Sketches are merged in two steps so that no task receives one from every input split.
 SPLITS_PER_MERGE = 512
 
 
@@ -30,43 +31,50 @@ def approx_distinct_buyers(
 ) -> DataFrame:
     """Distinct buyers per month, per year and overall, from stored monthly theta sketches.
 
-    A theta sketch depends only on the set of ids, not on their order or on repeats.
+    The sketches are kept in `root/buyer_sketches`, and any set of months can be counted from them
+    without the sales. A sketch depends only on the set of ids, not on their order or on repeats.
     """
     sales = open_layers(spark, data_dir).cleansed(CRM_SALES)
+    merged = (
+        F.sum("row_count").alias("row_count"),
+        F.theta_union_agg("sketch", BUYER_SKETCH_BITS).alias("sketch"),
+    )
     monthly = (
-        sales.where("sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL")
-        .groupBy(*named(month="trunc(sls_order_dt, 'month')"))
+        _with_merge_group(sales.where("sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL"))
+        .groupBy(F.trunc("sls_order_dt", "month").alias("month"), "merge_group")
         .agg(
-            *named(
-                row_count="count(*)", sketch=f"theta_sketch_agg(sls_cust_id, {BUYER_SKETCH_BITS})"
-            )
+            F.count("*").alias("row_count"),
+            F.theta_sketch_agg("sls_cust_id", BUYER_SKETCH_BITS).alias("sketch"),
         )
+        .groupBy("month")
+        .agg(*merged)
     )
     stored = SnapshotTable(work_folder(spark, root) / "buyer_sketches").replace(monthly).read()
 
-    periods = """stack(3, 'month', left(string(month), 7),
-                          'year', left(string(month), 4),
-                          'all', 'all') AS (grain, period)"""
-    buyers = f"theta_sketch_estimate(theta_union_agg(sketch, {BUYER_SKETCH_BITS}))"
+    first_day = F.col("month").cast("string")
+    periods = {"month": first_day.substr(1, 7), "year": first_day.substr(1, 4), "all": F.lit("all")}
     return (
-        stored.selectExpr(periods, "row_count", "sketch")
+        stored.withColumns(periods)
+        .unpivot(["row_count", "sketch"], list(periods), "grain", "period")
         .groupBy("grain", "period")
-        .agg(*named(row_count="sum(row_count)", buyers=buyers))
+        .agg(*merged)
+        .select("grain", "period", "row_count", F.theta_sketch_estimate("sketch").alias("buyers"))
     )
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of order value, by category and order year."""
+    """The median, 90th and 99th percentile of order value, by category and order year.
+
+    Each is a value that occurs in the group. Orders without a date or a finite value are left out.
+    """
     silver = open_layers(spark, data_dir).silver
-    facts = star.facts_sales(silver, ["order_year", "sales"], product=["category"])
-    quantiles = f"percentile_approx(sales, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    groups = (
-        facts.where(f"order_year IS NOT NULL AND {finite('sales')}")
+    found = F.percentile_approx("sales", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = (found[place].alias(name) for place, name in enumerate(QUANTILES))
+    return (
+        star.facts_sales(silver, ["order_year", "sales"], product=["category"])
+        .where(F.isnotnull("order_year") & is_finite("sales"))
         .groupBy("category", "order_year")
-        .agg(*named(order_count="count(*)", found=quantiles))
-    )
-    return groups.selectExpr(
-        "* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99"
+        .agg(F.count("*").alias("order_count"), *quantiles)
     )
 
 
@@ -76,21 +84,22 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002
     One scan feeds a frequent-items sketch per column. Its counts are off by less than a quarter of
     `min_share`, so cutting at three quarters of it misses no hot key and admits none below half.
     """
-    sales = open_layers(spark, data_dir).bronze(CRM_SALES)
-    reported, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    keys = ", ".join(f"'{name}', string({name})" for name in SKEW_PRONE_KEYS)
-    cells = sales.selectExpr(f"stack({len(SKEW_PRONE_KEYS)}, {keys}) AS (column_name, key_value)")
-    partial = (
-        cells.withColumn("splits", F.expr(f"spark_partition_id() div {SPLITS_PER_MERGE}"))
-        .groupBy("column_name", "splits")
-        .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(key_value, {tracked})"))
-    )
-    merged = partial.groupBy("column_name").agg(
-        *named(total_rows="sum(rows)", sketch=f"approx_top_k_combine(sketch, {tracked})")
-    )
-    counted = merged.selectExpr(
-        "column_name",
-        f"inline(approx_top_k_estimate(sketch, {reported})) AS (key_value, estimated_rows)",
-        "total_rows",
+    reported, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
+    sketched = F.call_function("approx_top_k_accumulate", "key_value", tracked)
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    most_frequent = F.inline(F.call_function("approx_top_k_estimate", "sketch", reported))
+    keys_as_text = [F.col(name).cast("string").alias(name) for name in SKEW_PRONE_KEYS]
+    return (
+        _with_merge_group(open_layers(spark, data_dir).bronze(CRM_SALES).select(*keys_as_text))
+        .unpivot("merge_group", list(SKEW_PRONE_KEYS), "column_name", "key_value")
+        .groupBy("column_name", "merge_group")
+        .agg(F.count("*").alias("rows"), sketched.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), combined.alias("sketch"))
+        .select("column_name", most_frequent.alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * min_share))
     )
-    return counted.where(f"estimated_rows >= {0.75 * min_share} * total_rows")
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.floor(F.spark_partition_id() / SPLITS_PER_MERGE))

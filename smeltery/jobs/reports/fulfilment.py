@@ -2,75 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
 from smeltery.plans import star
-from smeltery.plans.feeds import CRM_SALES
+from smeltery.plans.feeds import CRM_SALES, SALES_DATES
 from smeltery.plans.warehouse import open_layers
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days to ship and the share of late orders, by customer country and order year.
 
-    The percentiles are exact. They are read off a histogram of days, so no group's orders are
-    ever gathered or sorted.
+    Orders count if they have all three dates and did not ship before they were placed. The
+    percentiles are exact. They are read off a histogram of days, so no group's orders are ever
+    gathered or sorted.
     """
     dates = ["sales_oder_date", "sales_ship_date", "sales_due_date"]
-    facts = star.facts_sales(open_layers(spark, data_dir).silver, ["order_year", *dates], ["country"])
+    ordered, shipped, due = map(F.col, dates)
+    silver = open_layers(spark, data_dir).silver
     histogram = (
-        facts.where("sales_ship_date >= sales_oder_date AND sales_due_date IS NOT NULL")
-        .groupBy("country", "order_year", *named(days="datediff(sales_ship_date, sales_oder_date)"))
-        .agg(*named(orders="count(*)", late="count_if(sales_ship_date > sales_due_date)"))
+        star.facts_sales(silver, ["order_year", *dates], customer=["country"])
+        .where((shipped >= ordered) & due.isNotNull())
+        .groupBy("country", "order_year", F.datediff(shipped, ordered).alias("days"))
+        .agg(F.count("*").alias("orders"), F.count_if(shipped > due).alias("late"))
     )
-    group = "PARTITION BY country, order_year"
-    cumulative = histogram.selectExpr(
-        "*",
-        f"sum(orders) OVER ({group} ORDER BY days) AS so_far",
-        f"sum(orders) OVER ({group}) AS in_group",
+    orders, group = F.sum("orders"), Window.partitionBy("country", "order_year")
+    cumulative = histogram.withColumns(
+        {"so_far": orders.over(group.orderBy("days")), "in_group": orders.over(group)}
     )
 
-    def percentile(percent: int) -> str:
-        return f"min(IF(100 * so_far >= {percent} * in_group, days, NULL))"
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("in_group") * percent, F.col("days")))
 
     return cumulative.groupBy("country", "order_year").agg(
-        *named(
-            order_count="sum(orders)",
-            late_orders="sum(late)",
-            late_share="sum(late) / sum(orders)",
-            mean_days="sum(days * orders) / sum(orders)",
-            median_days=percentile(50),
-            p95_days=percentile(95),
-        )
+        orders.alias("order_count"),
+        F.sum("late").alias("late_orders"),
+        (F.sum("late") / orders).alias("late_share"),
+        (F.sum(F.col("days") * F.col("orders")) / orders).alias("mean_days"),
+        percentile(50).alias("median_days"),
+        percentile(95).alias("p95_days"),
     )
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every calendar day: orders placed, shipped, still open and overdue.
+    """For every calendar day, quiet ones too: orders placed, shipped, still open and overdue.
 
-    An order is three events (placed, shipped, fallen overdue) rather than a row for every day it
-    is open. The running sums see one row per day with events, whatever the number of orders.
+    An order is a few events (placed, shipped, fallen overdue, no longer overdue) rather than a row
+    for every day it is open. The running sums see one row per day with events, whatever the number
+    of orders. Orders that have not shipped, or shipped before they were placed, are left out.
     """
-    shipped = open_layers(spark, data_dir).silver(CRM_SALES).where("sls_ship_dt >= sls_order_dt")
-    overdue_from = "IF(sls_due_dt < sls_order_dt, sls_order_dt, date_add(sls_due_dt, 1))"
-    orders = shipped.selectExpr(
-        "sls_order_dt", "sls_ship_dt", f"IF({overdue_from} < sls_ship_dt, {overdue_from}, NULL) AS due"
-    )
-    events = orders.selectExpr(
-        """stack(3, sls_order_dt, 1, 0, 0,
-                    sls_ship_dt, 0, 1, IF(due IS NULL, 0, -1),
-                    due, 0, 0, 1) AS (day, placed, shipped, overdue)"""
-    )
+    ordered, shipped, due = map(F.col, SALES_DATES)
+    overdue_from = F.when(due < ordered, ordered).otherwise(F.date_add(due, 1))
+    events = {
+        "placed": ordered,
+        "shipped": shipped,
+        "fell_overdue": F.when(overdue_from < shipped, overdue_from),
+        "shipped_overdue": F.when(overdue_from < shipped, shipped),
+    }
     days = (
-        events.where("day IS NOT NULL")
+        open_layers(spark, data_dir)
+        .silver(CRM_SALES)
+        .where(shipped >= ordered)
+        .unpivot([], [day.alias(event) for event, day in events.items()], "event", "day")
+        .where("day IS NOT NULL")
         .groupBy("day")
-        .agg(*named(placed="sum(placed)", shipped="sum(shipped)", overdue="sum(overdue)"))
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
     )
-    running = days.selectExpr(
-        "*",
-        "sum(placed - shipped) OVER (ORDER BY day) AS open_orders",
-        "sum(overdue) OVER (ORDER BY day) AS overdue_orders",
-        "coalesce(datediff(lead(day) OVER (ORDER BY day), day) - 1, 0) AS quiet_days",
+
+    so_far = Window.orderBy("day")
+    running = days.withColumns(
+        {
+            "open_orders": F.sum(F.col("placed") - F.col("shipped")).over(so_far),
+            "overdue_orders": F.sum(F.col("fell_overdue") - F.col("shipped_overdue")).over(so_far),
+            "quiet_days": F.zeroifnull(F.datediff(F.lead("day").over(so_far), "day") - 1),
+        }
     )
     return running.selectExpr("*", "explode(sequence(0, quiet_days)) AS later").selectExpr(
         "date_add(day, later) AS snapshot_date",

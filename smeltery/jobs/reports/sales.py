@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named, total
-from smeltery.jobs.changes.history import product_versions
+from smeltery.functions.columns import all_present
+from smeltery.functions.measures import total
+from smeltery.operators.as_of import carry_forward
 from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
 from smeltery.plans import star
-from smeltery.plans.feeds import CRM_SALES
-from smeltery.plans.layers import Layers
 from smeltery.plans.warehouse import open_layers
 from smeltery.tables import materialize
 
-_VOLUME = {"order_count": "count(*)", "units": total("sales_quantity"), "sales": total("sales")}
+_VOLUME = ("order_count", "units", "sales")
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, exact buyers, units and revenue by year, country and category, with all subtotals.
 
-    `level` adds 4 if the year is left out, 2 for the country and 1 for the category.
+    `level` adds 4 if the year is left out, 2 for the country and 1 for the category, which tells a
+    subtotal from a null that means unknown.
     """
     facts = star.facts_sales(
         open_layers(spark, data_dir).silver,
@@ -31,106 +32,106 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A customer has one country, so buyers add up across countries. Only the four subsets of year
     # and category need counting per customer; the country is rolled up from their small result.
-    buyer, subsets = ["country", "customer_key"], [["order_year", "category"], ["order_year"], ["category"], []]
+    buyer = ["country", "customer_key"]
+    subsets = [["order_year", "category"], ["order_year"], ["category"], []]
+    level = F.grouping("order_year") * 4 + F.grouping("category")
     per_buyer = facts.groupingSets(
         [[*subset, *buyer] for subset in subsets], "order_year", "category", *buyer
-    ).agg(*named(level="4 * grouping(order_year) + grouping(category)", **_VOLUME))
+    ).agg(level.alias("level"), *_volume())
 
-    cell = ["level", "order_year", "category"]
-    sums = {name: f"sum({name})" for name in _VOLUME}
+    cell, sums = ["level", "order_year", "category"], [F.sum(name).alias(name) for name in _VOLUME]
     per_country = per_buyer.groupBy(*cell, "country").agg(
-        *named(buyers="count(customer_key)", **sums)
+        F.count("customer_key").alias("buyers"), *sums
     )
     cube = per_country.groupingSets([[*cell, "country"], cell], *cell, "country").agg(
-        *named(all_countries="grouping(country)", buyers="sum(buyers)", **sums)
+        F.grouping("country").alias("all_countries"), F.sum("buyers").alias("buyers"), *sums
     )
-    return cube.selectExpr(
-        "level + 2 * all_countries AS level",
-        "order_year",
-        "country",
-        "category",
-        "order_count",
-        "buyers",
-        "units",
-        "sales",
+    return cube.withColumn("level", F.col("level") + F.col("all_countries") * 2).select(
+        "level", "order_year", "country", "category", "order_count", "buyers", "units", "sales"
     )
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's revenue by month: year to date, trailing quarter and a year earlier."""
+    """Each category's revenue by month: year to date, trailing quarter and a year earlier.
+
+    The windows follow the calendar, so a month without orders adds nothing and is not skipped.
+    """
     silver = open_layers(spark, data_dir).silver
-    facts = star.facts_sales(silver, ["order_month", "sales"], product=["category"])
     months = (
-        facts.where("order_month IS NOT NULL")
+        star.facts_sales(silver, ["order_month", "sales"], product=["category"])
+        .where("order_month IS NOT NULL")
         .groupBy("category", "order_month")
-        .agg(*named(order_count="count(*)", sales=total("sales")))
+        .agg(F.count("*").alias("order_count"), total("sales").alias("sales"))
     )
-
-    def sales_over(first: int, last: int) -> str:
-        return f"""sum(sales) OVER (
-            PARTITION BY category ORDER BY 12 * year(order_month) + month(order_month)
-            RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING)"""
-
-    this_year = "PARTITION BY category, year(order_month) ORDER BY order_month"
-    return months.selectExpr(
-        "*",
-        f"sum(sales) OVER ({this_year}) AS year_to_date",
-        f"{sales_over(2, 0)} AS trailing_3_months",
-        f"{sales_over(12, 12)} AS prior_year_sales",
+    year, sales = F.year("order_month"), F.sum("sales")
+    calendar = Window.partitionBy("category").orderBy(year * 12 + F.month("order_month"))
+    return months.withColumns(
+        {
+            "year_to_date": sales.over(Window.partitionBy("category", year).orderBy("order_month")),
+            "trailing_3_months": sales.over(calendar.rangeBetween(-2, 0)),
+            "prior_year_sales": sales.over(calendar.rangeBetween(-12, -12)),
+        }
     )
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The current products that sold the most units in each customer country."""
+    """The current products that sold the most units in each customer country.
+
+    Ties go to the smaller product key. Orders of unknown customers form the null country.
+    """
     silver = open_layers(spark, data_dir).silver
     facts = star.facts_sales(silver, ["product_key", "sales", "sales_quantity"], ["country"])
-    sold = facts.groupBy("country", "product_key").agg(*named(**_VOLUME))
+    sold = facts.groupBy("country", "product_key").agg(*_volume())
     products = star.dim_products(silver, ["product_key_number", "product_name"])
     current = lookup(sold, products, {"product_key": "product_key_number"}, "inner")
-    ranked = top_per_key(current, ["country"], ["units DESC", "product_key"], top, "position")
-    return ranked.selectExpr("country", "position", "product_key", "product_name", *_VOLUME)
+    ranked = top_per_key(current, ["country"], [F.desc("units"), "product_key"], top, "position")
+    return ranked.select("country", "position", "product_key", "product_name", *_VOLUME)
 
 
 def product_margin_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly margin, at the cost of the version in force on the order date.
 
-    Lines are first totalled per product and day. Those totals and the versions then share one
-    timeline per product, on which each day inherits the last cost before it. That replaces a range
-    join, and a best seller's timeline is no longer than the calendar.
+    Lines older than their product's first version are counted as uncosted and left out of the
+    amounts. Lines are totalled per product and day before they look up a cost, so a best seller's
+    timeline is no longer than the calendar.
     """
     layers = open_layers(spark, data_dir)
-    complete = layers.order_lines().dropna(
-        subset=["sls_prd_key", "sls_order_dt", "sls_quantity"]
-    )
     days = (
-        complete.where("sls_sales IS NOT NULL")
-        .groupBy(*named(product_key="sls_prd_key", day="sls_order_dt"))
-        .agg(*named(lines="count(*)", revenue="sum(sls_sales)", units="sum(sls_quantity)"))
+        layers.order_lines()
+        .where(all_present(["sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"]))
+        .groupBy(F.col("sls_prd_key").alias("product_key"), F.col("sls_order_dt").alias("day"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("sls_sales").alias("revenue"),
+            F.sum("sls_quantity").cast("double").alias("units"),
+        )
     )
-    versions = product_versions(layers).selectExpr(
-        "prd_sk AS product_key", "prd_start_dt AS day", "prd_cost"
+    costs = layers.product_versions().selectExpr(
+        "prd_sk AS product_key", "prd_start_dt AS day", "prd_cost AS unit_cost"
     )
-    in_force = "last(prd_cost, true) OVER (PARTITION BY product_key ORDER BY day)"
-    timeline = days.unionByName(versions, allowMissingColumns=True)
-    costed = timeline.selectExpr("*", f"{in_force} AS unit_cost").where("lines IS NOT NULL")
-    years = costed.groupBy("product_key", *named(order_year="year(day)")).agg(
-        *named(
-            costed_lines="sum(IF(unit_cost IS NULL, 0, lines))",
-            uncosted_lines="sum(IF(unit_cost IS NULL, lines, 0))",
-            sales="sum(IF(unit_cost IS NULL, NULL, revenue))",
-            cost="sum(double(units) * unit_cost)",
+    costed = F.isnotnull("unit_cost")
+    return (
+        carry_forward(days, costs, ["product_key"], "day")
+        .groupBy("product_key", F.year("day").alias("order_year"))
+        .agg(
+            total("lines", where=costed).alias("costed_lines"),
+            total("lines", where=~costed).alias("uncosted_lines"),
+            F.sum(F.when(costed, F.col("revenue"))).alias("sales"),
+            F.sum(F.col("units") * F.col("unit_cost")).alias("cost"),
         )
+        .withColumn("margin", F.col("sales") - F.col("cost"))
     )
-    return years.selectExpr("*", "sales - cost AS margin")
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """Pairs of products that share at least `min_orders` orders, with their lift."""
-    contents = materialize(basket_contents(open_layers(spark, data_dir)))
-    baskets = contents.selectExpr("count(DISTINCT basket)").scalar()
+    """Pairs of products that share at least `min_orders` orders, with their lift.
+
+    A lift above 1 means that the two meet more often than their popularity alone would explain.
+    """
+    contents = materialize(open_layers(spark, data_dir).baskets())
     return (
         frequent_pairs(contents, min_orders)
-        .withColumn("baskets", baskets)
+        .withColumn("baskets", contents.agg(F.count_distinct("basket")).scalar())
         .selectExpr(
             "item_a AS product_a",
             "item_b AS product_b",
@@ -142,7 +143,6 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     )
 
 
-def basket_contents(layers: Layers) -> DataFrame:
-    """Each order (`basket`) with each product (`item`) that any of its usable rows named."""
-    lines = layers.cleansed(CRM_SALES).selectExpr("sls_ord_num AS basket", "sls_prd_key AS item")
-    return lines.where("basket IS NOT NULL AND item IS NOT NULL").distinct()
+def _volume() -> list[Column]:
+    measures = F.count("*"), total("sales_quantity"), total("sales")
+    return [measure.alias(name) for measure, name in zip(measures, _VOLUME, strict=True)]

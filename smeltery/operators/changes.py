@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import identifier, identifiers
-from smeltery.operators.ranking import latest_per_key
-
-_IMAGES = """CASE
-    WHEN _before IS NULL THEN array(struct('insert' AS change_type, _after AS _image))
-    WHEN _after IS NULL THEN array(struct('delete' AS change_type, _before AS _image))
-    ELSE array(struct('update_preimage' AS change_type, _before AS _image),
-               struct('update_postimage' AS change_type, _after AS _image))
-END"""
+from smeltery.functions.columns import column
+from smeltery.operators.ranking import KEY_HASH, latest_per_key, with_key_hash
 
 
 def changes_between(
@@ -24,12 +17,14 @@ def changes_between(
     """The changes that turn one snapshot into another: `columns` plus `change_type`.
 
     Both snapshots hold one row per key; null pairs with null. Only `columns` (by default all)
-    are compared and returned.
+    are compared and returned. An update gives two rows, `update_preimage` and `update_postimage`;
+    an `insert` or a `delete` gives one.
     """
-    key, image = f"struct({identifiers(keys)})", f"struct({identifiers(columns or new.columns)})"
-    before = old.selectExpr(f"{key} AS _old_key", f"{image} AS _before")
-    after = new.selectExpr(f"{key} AS _new_key", f"{image} AS _after")
-    return _change_rows(before.join(after, F.expr("_old_key = _new_key"), "full"))
+    key = F.struct(*map(column, keys)).alias("_key")
+    image = F.struct(*map(column, columns or new.columns))
+    before = with_key_hash(old, keys).select(KEY_HASH, key, image.alias("_before"))
+    after = with_key_hash(new, keys).select(KEY_HASH, key, image.alias("_after"))
+    return _change_rows(before.join(after, [KEY_HASH, "_key"], "full"))
 
 
 def changes_by_load(
@@ -45,17 +40,29 @@ def changes_by_load(
     `change_type`. A key is cut to one row per load ahead of the shuffle, so its window holds at
     most as many rows as there were loads.
     """
-    image = f"struct({identifiers(columns)})"
-    in_load_order = f"(PARTITION BY {identifiers(keys)} ORDER BY {identifiers(load)})"
-    steps = latest_per_key(rows, [*keys, *load], tie_breakers).selectExpr(
-        *map(identifier, load),
-        f"lag({image}) OVER {in_load_order} AS _before",
-        f"{image} AS _after",
+    image = F.struct(*map(column, columns))
+    in_load_order = Window.partitionBy(*keys).orderBy(*load)
+    steps = latest_per_key(rows, [*keys, *load], tie_breakers).select(
+        *load, F.lag(image).over(in_load_order).alias("_before"), image.alias("_after")
     )
     return _change_rows(steps, load)
 
 
 def _change_rows(steps: DataFrame, passed_on: Sequence[str] = ()) -> DataFrame:
-    changed = steps.where("NOT (_before <=> _after)")
-    images = changed.selectExpr(f"inline({_IMAGES})", *map(identifier, passed_on))
+    before, after = F.col("_before"), F.col("_after")
+    changes = (
+        F.when(before.isNull(), _images(insert=after))
+        .when(after.isNull(), _images(delete=before))
+        .otherwise(_images(update_preimage=before, update_postimage=after))
+    )
+    images = steps.where(~before.eqNullSafe(after)).select(F.inline(changes), *passed_on)
     return images.select("_image.*", "change_type", *passed_on)
+
+
+def _images(**by_change_type: Column) -> Column:
+    return F.array(
+        *(
+            F.struct(F.lit(change_type).alias("change_type"), image.alias("_image"))
+            for change_type, image in by_change_type.items()
+        )
+    )

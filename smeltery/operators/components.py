@@ -8,13 +8,11 @@ with `min` and looked up, never gathered, so a node with most of the edges is no
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
 from smeltery.operators.joins import lookup
 from smeltery.tables.scratch import materialize
 
-_BOTH_ENDS = "inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))"
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two columns, each `node` with the smallest node it can reach, `root`.
@@ -43,11 +41,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(*named(smallest="min(low)"))
+    return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    nodes = links.selectExpr(_BOTH_ENDS).groupBy("node")
-    tangled = nodes.agg(*named(smallest="min(other)", degree="count(*)"))
-    return tangled.where("smallest < node AND degree > 1").isEmpty()
+    ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    nodes = ends.groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("degree"))
+    return nodes.where("smallest < node AND degree > 1").isEmpty()

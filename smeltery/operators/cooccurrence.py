@@ -13,9 +13,9 @@ Three things keep huge baskets affordable without changing the result:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
 from smeltery.operators.spreading import spread
@@ -32,18 +32,18 @@ def frequent_pairs(
     Returns `item_a` < `item_b`, the baskets they share (`together`) and those that hold each
     (`count_a`, `count_b`). `contents` is read several times and should be cheap to scan.
     """
-    support = contents.groupBy("item").count().where(f"count >= {min_support}")
+    support = contents.groupBy("item").count().where(F.col("count") >= min_support)
     frequent = lookup(contents, support.select("item"), ["item"], "left_semi")
-    sizes = contents.groupBy("basket").agg(*named(size="count(*)"))
-    large = materialize(sizes.where(f"size > {items_per_tile}"))
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > items_per_tile))
 
     if large.isEmpty():
-        pairs = _count(_pairs_inside_tiles(_tiles(frequent, "1")))
+        pairs = _count(_pairs_inside_tiles(_tiles(frequent, F.lit(1))))
     else:
         frequent = materialize(lookup(frequent, large, ["basket"]))
         pairs = _count_with_large_baskets(frequent, min_support, items_per_tile)
 
-    pairs = pairs.where(f"together >= {min_support}")
+    pairs = pairs.where(F.col("together") >= min_support)
     for side in "ab":
         counts = support.withColumnRenamed("count", f"count_{side}")
         pairs = lookup(pairs, counts, {f"item_{side}": "item"})
@@ -53,45 +53,40 @@ def frequent_pairs(
 def _count_with_large_baskets(
     contents: DataFrame, min_support: int, items_per_tile: int
 ) -> DataFrame:
+    """Pair counts for contents whose `size` is that of a large basket, or null in a small one."""
     in_large = contents.where("size IS NOT NULL")
-    largest_first = ["size DESC", "basket DESC"]
+    largest_first = [F.desc("size"), F.desc("basket")]
     aside = top_per_key(in_large, ["item"], largest_first, min_support - 1, "place")
     aside = aside.select("basket", "item")
 
     remaining = lookup(in_large, aside, ["basket", "item"], "left_anti")
-    small_tiles = _tiles(contents.where("size IS NULL"), "1")
-    large_tiles = _tiles(remaining, f"int(ceil(size / {items_per_tile}))")
-    candidates = materialize(
-        _count(
-            _pairs_inside_tiles(small_tiles.unionByName(large_tiles)).unionByName(
-                _pairs_across_tiles(large_tiles)
-            )
-        )
-    )
+    small_tiles = _tiles(contents.where("size IS NULL"), F.lit(1))
+    large_tiles = _tiles(remaining, F.ceil(F.col("size") / items_per_tile).cast("int"))
+    inside = _pairs_inside_tiles(small_tiles.unionByName(large_tiles))
+    candidates = materialize(_count(inside.unionByName(_pairs_across_tiles(large_tiles))))
+
+    everywhere = candidates.unionByName(_meetings_set_aside(candidates, aside, in_large))
+    return everywhere.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+
 
+def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
+    """One row for each basket that holds both items of a pair and was set aside by either."""
     # At most `min_support - 1` baskets per item.
-    set_aside = aside.groupBy("item").agg(*named(baskets="collect_list(basket)"))
-    probes = candidates
+    lists = aside.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
     for side in "ab":
-        lists = set_aside.withColumnRenamed("baskets", f"aside_{side}")
-        probes = lookup(probes, lists, {f"item_{side}": "item"}, "inner")
-    probes = probes.selectExpr(
-        "item_a", "item_b", "explode(array_union(aside_a, aside_b)) AS basket", "1L AS together"
-    )
+        own = lists.withColumnRenamed("baskets", f"aside_{side}")
+        pairs = lookup(pairs, own, {f"item_{side}": "item"}, "inner")
+    probes = pairs.withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
     for side in "ab":
         member = {"basket": "basket", f"item_{side}": "item"}
-        probes = lookup(probes, in_large.select("basket", "item"), member, "left_semi")
-
-    everywhere = candidates.unionByName(probes.drop("basket"))
-    return everywhere.groupBy("item_a", "item_b").agg(*named(together="sum(together)"))
+        probes = lookup(probes, contents.select("basket", "item"), member, "left_semi")
+    return probes.selectExpr("item_a", "item_b", "1L AS together")
 
 
-def _tiles(contents: DataFrame, tile_count: str) -> DataFrame:
+def _tiles(contents: DataFrame, tile_count: Column) -> DataFrame:
     """Each basket as `tile_count` lists of items, which hashing keeps near the tile size."""
-    tiled = contents.selectExpr(
-        "basket", "item", f"{tile_count} AS tiles", f"pmod(hash(item), {tile_count}) AS tile"
-    )
-    return tiled.groupBy("basket", "tiles", "tile").agg(*named(items="collect_list(item)"))
+    tiled = contents.withColumns({"tiles": tile_count, "tile": F.pmod(F.hash("item"), tile_count)})
+    return tiled.groupBy("basket", "tiles", "tile").agg(F.collect_list("item").alias("items"))
 
 
 def _pairs_inside_tiles(tiles: DataFrame) -> DataFrame:
@@ -111,4 +106,4 @@ def _pairs_across_tiles(tiles: DataFrame) -> DataFrame:
 
 def _count(pairs: DataFrame) -> DataFrame:
     ordered = pairs.selectExpr("least(one, two) AS item_a", "greatest(one, two) AS item_b")
-    return ordered.groupBy("item_a", "item_b").agg(*named(together="count(*)"))
+    return ordered.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
-from smeltery.functions.quoting import literal
+from smeltery.functions.columns import all_of, place_in_task
 
 ACTIONS = ("warn", "drop", "fail")
 COUNTS_TYPE = "struct<rule:string,total:bigint,passed:bigint,failed:bigint,null_rows:bigint>"
@@ -24,7 +24,7 @@ class Expectation:
     """A named SQL condition. A row passes only if it is true; null does not pass.
 
     `on_violation` is `warn` (count the row and keep it), `drop` (count it and hold it back) or
-    `fail` (stop before anything is written).
+    `fail` (stop before anything is published).
     """
 
     name: str
@@ -36,54 +36,83 @@ class Expectation:
             raise ValueError(f"on_violation must be one of {ACTIONS}, not {self.on_violation!r}")
 
     @property
-    def passes(self) -> str:
-        """The condition as SQL that is never null."""
-        return f"(({self.condition}) IS TRUE)"
+    def passes(self) -> Column:
+        """Whether a row passes; never null."""
+        return F.expr(self.condition).eqNullSafe(True)
 
     @property
-    def counts(self) -> str:
-        """SQL that aggregates rows to one value of `COUNTS_TYPE`."""
-        return f"""struct(
-            {literal(self.name)} AS rule,
-            count(*) AS total,
-            count_if({self.condition}) AS passed,
-            count_if(NOT ({self.condition})) AS failed,
-            count_if(({self.condition}) IS NULL) AS null_rows)"""
+    def counts(self) -> Column:
+        """The aggregate of rows to one value of `COUNTS_TYPE`."""
+        verdict = F.expr(self.condition)
+        return F.struct(
+            F.lit(self.name).alias("rule"),
+            F.count("*").alias("total"),
+            F.count_if(verdict).alias("passed"),
+            F.count_if(~verdict).alias("failed"),
+            F.count_if(verdict.isNull()).alias("null_rows"),
+        )
 
 
 def measure(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     """One row per rule with `total`, `passed`, `failed` and `null_rows`, from a single scan."""
-    counts = ", ".join(rule.counts for rule in rules)
-    return rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+    return rows.agg(_all_counts(rules)).select(F.inline("counts"))
 
 
-def observe(rows: DataFrame, rules: Sequence[Expectation], into: Observation | str) -> DataFrame:
-    """The same rows, reporting each rule's counts as observed metrics while they are processed.
+def passing(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
+    """The rows that no `drop` rule holds back."""
+    return rows.where(all_of(rule.passes for rule in _dropping(rules)))
 
-    This costs no scan and suits live monitoring of a batch or a stream. Tasks that are run again
-    after an executor is lost may report twice; use `check` for counts that go on record.
+
+def held_back(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
+    """The rows that break a `drop` rule, with the name of the first such rule as `reason`."""
+    broken = [F.when(~rule.passes, rule.name) for rule in _dropping(rules)]
+    reason = F.coalesce(*broken, F.lit(None).cast("string"))
+    return rows.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
+class Tally:
+    """Counts rules on the way to a write, so that checking costs no scan of its own.
+
+    Run one action on `rows`, then call `check`. Observed metrics count twice what a task reports
+    twice, as after the loss of an executor. Every task therefore also signs its report, and if a
+    signature is repeated the rows are counted again in a pass of their own.
     """
-    return rows.observe(into, *named(**{rule.name: rule.counts for rule in rules}))
-
-
-def check(rows: DataFrame, rules: Sequence[Expectation]) -> list[dict]:
-    """Count every rule exactly, raising `ExpectationFailed` if a `fail` rule is broken."""
-    if not rules:
-        return []
-    results = [row.asDict() for row in measure(rows, rules).collect()]
-    for rule, counts in zip(rules, results):
-        broken = counts["total"] - counts["passed"]
-        if rule.on_violation == "fail" and broken:
-            raise ExpectationFailed(
-                f"{broken} of {counts['total']} rows break {rule.name}: {rule.condition}"
-            )
-    return results
-
-
-def split(rows: DataFrame, rules: Sequence[Expectation]) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass all `drop` rules, and the rest with the first broken as `reason`."""
-    reason = "string(NULL)"
-    for rule in reversed([rule for rule in rules if rule.on_violation == "drop"]):
-        reason = f"IF({rule.passes}, {reason}, {literal(rule.name)})"
-    held = rows.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
-    return rows.where(f"{reason} IS NULL"), held
+
+    def __init__(self, rows: DataFrame, rules: Sequence[Expectation]):
+        self.rows = self._unobserved = rows
+        self._rules = rules
+        self._observation = Observation()
+        if rules:
+            signed = rows.withColumn("_task", F.when(place_in_task() == 0, F.spark_partition_id()))
+            metrics = _all_counts(rules), F.collect_list("_task").alias("tasks")
+            self.rows = signed.observe(self._observation, *metrics).drop("_task")
+
+    def check(self) -> list[dict]:
+        """Each rule's counts. Raises `ExpectationFailed` if a `fail` rule was broken."""
+        if not self._rules:
+            return []
+        results = self._observed() or measure(self._unobserved, self._rules).collect()
+        for rule, counts in zip(self._rules, results, strict=True):
+            broken = counts.total - counts.passed
+            if rule.on_violation == "fail" and broken:
+                raise ExpectationFailed(
+                    f"{broken} of {counts.total} rows break {rule.name}: {rule.condition}"
+                )
+        return [counts.asDict() for counts in results]
+
+    def _observed(self) -> list[Row] | None:
+        try:
+            metrics = self._observation.get
+        except Py4JJavaError:
+            # When no row comes out, Spark may cut the observed step from the plan, metrics and all.
+            return None
+        each_task_once = metrics and len(set(metrics["tasks"])) == len(metrics["tasks"])
+        return metrics["counts"] if each_task_once else None
+
+
+def _all_counts(rules: Sequence[Expectation]) -> Column:
+    return F.array(*(rule.counts for rule in rules)).alias("counts")
+
+
+def _dropping(rules: Sequence[Expectation]) -> list[Expectation]:
+    return [rule for rule in rules if rule.on_violation == "drop"]

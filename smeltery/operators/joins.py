@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import all_present, identifier
+from smeltery.functions.columns import all_present, column
 
 
 def lookup(
@@ -15,6 +14,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str] | Mapping[str, str],
     how: str = "left",
+    *,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key, adding the table's other columns.
@@ -24,15 +24,13 @@ def lookup(
     Nothing is hinted: Spark broadcasts the table only if its size is under the session's
     threshold. Beyond that, adaptive execution splits the partitions of hot keys over many tasks,
     but it declines to do so if either input arrives already partitioned by the key (as after an
-    upsert) or if a later aggregate reuses the join's partitioning. Joining with `<=>` shuffles on
-    an expression of the key, which rules out both cases.
+    aggregate) or if a later aggregate reuses the join's partitioning. Joining with `<=>` shuffles
+    on an expression of the key, which rules out both cases.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
     aliases = {theirs: f"_lookup_{place}" for place, theirs in enumerate(pairs.values())}
     table = table.withColumnsRenamed(aliases)
     if not nulls_match:
         table = table.where(all_present(aliases.values()))
-    matches = " AND ".join(
-        f"{identifier(ours)} <=> {aliases[theirs]}" for ours, theirs in pairs.items()
-    )
-    return rows.join(table, F.expr(matches), how).drop(*aliases.values())
+    matches = [column(ours).eqNullSafe(column(aliases[theirs])) for ours, theirs in pairs.items()]
+    return rows.join(table, matches, how).drop(*aliases.values())

@@ -2,31 +2,31 @@
 
 A rule works in three steps. `prepare` gives incoming rows the shape of the stored state, `combine`
 reduces stored and incoming state together, and `present` shows state to readers. State keeps
-whatever is needed to place a late row, so the outcome does not depend on batching. The same rule
-serves a batch query (`apply`) and a stored table (`KeyedTable.merge`).
+whatever is needed to place a late row, so rows can be combined in any order and grouping with the
+same outcome. The same rule serves a batch query (`apply`) and a stored table (`KeyedTable`).
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
-from smeltery.functions.quoting import as_one_value, identifier, identifiers
-from smeltery.operators.ranking import latest_per_key
+from smeltery.functions.columns import ColumnOrName, as_one_value, column
+from smeltery.operators.ranking import KEY_HASH, group_by_key, latest_per_key
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MergeRule(ABC):
     """Base of all rules. Keys are compared exactly, null being a key of its own."""
 
     keys: Sequence[str]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
+        """Incoming rows in the shape of the stored state."""
         return rows
 
     @abstractmethod
@@ -34,6 +34,7 @@ class MergeRule(ABC):
         """Reduce stored and prepared rows to the new state of their keys."""
 
     def present(self, state: DataFrame) -> DataFrame:
+        """What readers see of combined state."""
         return state
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -41,15 +42,16 @@ class MergeRule(ABC):
         return self.present(self.combine(self.prepare(rows)))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LatestWins(MergeRule):
     """Type 1 upsert: the row with the greatest `sequence` replaces its key whole.
 
-    A row for which `delete_when` holds removes its key. It stays in the state, hidden, so that an
-    older row read afterwards cannot bring the key back. `except_columns` are hidden from readers.
+    A row for which the SQL condition `delete_when` holds removes its key. It stays in the state,
+    hidden, so that an older row read afterwards cannot bring the key back. `except_columns` are
+    hidden from readers.
     """
 
-    sequence: Sequence[str]
+    sequence: Sequence[ColumnOrName]
     delete_when: str | None = None
     except_columns: Sequence[str] = ()
 
@@ -58,11 +60,11 @@ class LatestWins(MergeRule):
 
     def present(self, state: DataFrame) -> DataFrame:
         if self.delete_when:
-            state = state.where(f"({self.delete_when}) IS NOT TRUE")
-        return state.drop(*self.except_columns) if self.except_columns else state
+            state = state.where(~F.expr(self.delete_when).eqNullSafe(True))
+        return state.drop(*self.except_columns)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NewestVersionWins(MergeRule):
     """Type 1 upsert in business order: the greatest `version` wins, then the last to arrive.
 
@@ -70,57 +72,56 @@ class NewestVersionWins(MergeRule):
     """
 
     version: str
-    arrival: Sequence[str]
+    arrival: Sequence[ColumnOrName]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_last_arrival", F.expr(as_one_value(self.arrival)))
+        return rows.withColumn("_last_arrival", as_one_value(self.arrival))
 
     def combine(self, state: DataFrame) -> DataFrame:
-        values = [name for name in state.columns if name not in (*self.keys, "_last_arrival")]
-        order = as_one_value([self.version, *self.arrival])
-        reduced = state.groupBy(*self.keys).agg(
-            *named(
-                _winner=f"max_by(struct({identifiers(values)}), {order})",
-                _last_arrival="max(_last_arrival)",
-            )
+        values = F.struct(*map(column, state.drop(*self.keys, "_last_arrival").columns))
+        reduced = group_by_key(state, self.keys).agg(
+            F.max_by(values, as_one_value([self.version, *self.arrival])).alias("_winner"),
+            F.max("_last_arrival").alias("_last_arrival"),
         )
         return reduced.select(*self.keys, "_winner.*", "_last_arrival")
 
     def present(self, state: DataFrame) -> DataFrame:
-        ignored = F.expr(f"_last_arrival > {as_one_value(self.arrival)}")
+        ignored = F.col("_last_arrival") > as_one_value(self.arrival)
         return state.withColumn("late_row_ignored", ignored).drop("_last_arrival")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeepKnown(MergeRule):
     """Partial updates: each of `columns` keeps its latest value that is not null."""
 
     columns: Sequence[str]
-    sequence: Sequence[str]
+    sequence: Sequence[ColumnOrName]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        sent_at = as_one_value(self.sequence)
-        dated = [
-            f"IF({name} IS NULL, NULL, struct({sent_at} AS sent_at, {name} AS value)) AS {name}"
-            for name in map(identifier, self.columns)
-        ]
-        return rows.selectExpr(*map(identifier, self.keys), *dated)
+        sent_at = as_one_value(self.sequence).alias("sent_at")
+
+        def dated(name: str) -> Column:
+            value = column(name)
+            return F.when(value.isNotNull(), F.struct(sent_at, value.alias("value"))).alias(name)
+
+        return rows.select(*self.keys, *map(dated, self.columns))
 
     def combine(self, state: DataFrame) -> DataFrame:
-        latest = {name: f"max({identifier(name)})" for name in self.columns}
-        return state.groupBy(*self.keys).agg(*named(**latest))
+        latest = (F.max(column(name)).alias(name) for name in self.columns)
+        return group_by_key(state, self.keys).agg(*latest).drop(KEY_HASH)
 
     def present(self, state: DataFrame) -> DataFrame:
-        values = {name: f"{identifier(name)}.value" for name in self.columns}
-        return state.select(*self.keys, *named(**values))
+        values = (column(name)["value"].alias(name) for name in self.columns)
+        return state.select(*self.keys, *values)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeepVersions(MergeRule):
     """Type 2 history: a new version whenever one of `columns` changes over `time`.
 
-    Rows that repeat the values before them stay in the state, hidden: should a different row turn
-    up late between the two, the repeat becomes the start of a version.
+    Readers get `version_no`, `valid_from`, `valid_to` and `is_current`. Rows that repeat the
+    values before them stay in the state, hidden: should a different row turn up late between the
+    two, the repeat becomes the start of a version.
 
     A key is first cut to one row per `time`, ahead of the shuffle, so its window holds at most as
     many rows as there were loads, however often the key was sent.
@@ -134,50 +135,36 @@ class KeepVersions(MergeRule):
         return rows.select(*self.keys, *self.columns, self.time, *self.tie_breakers)
 
     def combine(self, state: DataFrame) -> DataFrame:
-        time, values = identifier(self.time), f"struct({identifiers(self.columns)})"
-        keys = identifiers(self.keys)
-        in_time_order = f"(PARTITION BY {keys} ORDER BY {time})"
-        among_versions = f"(PARTITION BY {keys}, _opens ORDER BY {time})"
+        values, opens = F.struct(*self.columns), F.col("_opens")
+        in_time_order = Window.partitionBy(*self.keys).orderBy(self.time)
+        among_versions = Window.partitionBy(*self.keys, opens).orderBy(self.time)
         sightings = latest_per_key(self.prepare(state), [*self.keys, self.time], self.tie_breakers)
-        return sightings.selectExpr(
-            "*", f"NOT ({values} <=> lag({values}) OVER {in_time_order}) AS _opens"
-        ).selectExpr(
-            "*",
-            f"IF(_opens, row_number() OVER {among_versions}, NULL) AS version_no",
-            f"IF(_opens, lead({time}) OVER {among_versions}, NULL) AS valid_to",
+        return sightings.withColumn(
+            "_opens", ~values.eqNullSafe(F.lag(values).over(in_time_order))
+        ).withColumns(
+            {
+                "version_no": F.when(opens, F.row_number().over(among_versions)),
+                "valid_to": F.when(opens, F.lead(self.time).over(among_versions)),
+            }
         )
 
     def present(self, state: DataFrame) -> DataFrame:
-        return state.where("_opens").selectExpr(
-            *map(identifier, [*self.keys, *self.columns]),
+        return state.where("_opens").select(
+            *self.keys,
+            *self.columns,
             "version_no",
-            f"{identifier(self.time)} AS valid_from",
+            F.col(self.time).alias("valid_from"),
             "valid_to",
-            "valid_to IS NULL AS is_current",
+            F.isnull("valid_to").alias("is_current"),
         )
 
 
-@dataclass(frozen=True)
-class Overwrite(MergeRule):
-    """The incoming row replaces the stored one. For derived rows, one per key and batch."""
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_incoming", F.lit(True))
-
-    def combine(self, state: DataFrame) -> DataFrame:
-        return latest_per_key(state, self.keys, ["_incoming"]).drop("_incoming")
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Accumulate(MergeRule):
-    """Running aggregates: `measures` maps each column to `sum`, `min` or `max`.
-
-    A key whose merged measures fail `keep_when` is removed.
-    """
+    """Running aggregates: `measures` maps each column to `F.sum`, `F.min` or `F.max`."""
 
-    measures: Mapping[str, str]
-    keep_when: str = "true"
+    measures: Mapping[str, Callable[[str], Column]]
 
     def combine(self, state: DataFrame) -> DataFrame:
-        merged = {name: f"{how}({identifier(name)})" for name, how in self.measures.items()}
-        return state.groupBy(*self.keys).agg(*named(**merged)).where(self.keep_when)
+        merged = (aggregate(name).alias(name) for name, aggregate in self.measures.items())
+        return state.groupBy(*self.keys).agg(*merged)

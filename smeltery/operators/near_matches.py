@@ -9,9 +9,9 @@ block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named
 from smeltery.operators.joins import lookup
 from smeltery.operators.spreading import spread
 from smeltery.tables.scratch import materialize
@@ -26,9 +26,8 @@ def pairs_within_one_edit(rows: DataFrame, copies_per_tile: int = COPIES_PER_TIL
     replacing one code point turns one into the other.
     """
     rows = materialize(rows.select("id", "block", "text"))
-    spellings = materialize(
-        rows.groupBy("block", "text").agg(*named(spelling="min(id)", copies="count(*)"))
-    )
+    alike = rows.groupBy("block", "text")
+    spellings = materialize(alike.agg(F.min("id").alias("spelling"), F.count("*").alias("copies")))
     repeated = spellings.where("copies > 1").selectExpr(
         "spelling AS one", "spelling AS two", "copies", "0 AS distance"
     )
@@ -36,13 +35,12 @@ def pairs_within_one_edit(rows: DataFrame, copies_per_tile: int = COPIES_PER_TIL
 
     # Every copy of one spelling pairs with every copy of the other. The second side is cut into
     # tiles so that a spelling with many copies is paired by many tasks.
-    tiles = f"int(ceil(copies / {copies_per_tile}))"
+    tiles = F.ceil(F.col("copies") / copies_per_tile).cast("int")
     members = lookup(rows, spellings, ["block", "text"], "inner")
     firsts = members.selectExpr("id AS first", "spelling AS one").join(links, "one")
-    firsts = firsts.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
-    seconds = members.selectExpr(
-        "id AS second", "block", "spelling AS two", f"pmod(hash(id), {tiles}) AS tile"
-    )
+    firsts = firsts.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    seconds = members.withColumn("tile", F.pmod(F.hash("id"), tiles))
+    seconds = seconds.selectExpr("id AS second", "block", "spelling AS two", "tile")
     pairs = spread(firsts, ["two", "tile"]).join(spread(seconds, ["two", "tile"]), ["two", "tile"])
     return pairs.where("distance = 1 OR first < second").selectExpr(
         "least(first, second) AS id_a", "greatest(first, second) AS id_b", "block", "distance"
@@ -59,12 +57,12 @@ def _neighbouring_spellings(spellings: DataFrame) -> DataFrame:
         "explode(array(length(text), length(text) + 1)) AS width",
     ).where("width > 0")
     # The cube root balances the cost of the two passes for very long texts.
-    coarse = _mask_each_part(framed, "least(width, greatest(2, int(cbrt(width))))")
+    coarse = _mask_each_part(framed, F.expr("least(width, greatest(2, int(cbrt(width))))"))
     shared = coarse.groupBy("signature").count().where("count > 1").select("signature")
-    fine = _mask_each_part(lookup(coarse, shared, ["signature"], "left_semi"), "width")
+    fine = _mask_each_part(lookup(coarse, shared, ["signature"], "left_semi"), F.col("width"))
 
     # One entry per character that can fill the gap, or none: bounded by the alphabet.
-    alike = fine.groupBy("signature").agg(*named(ids="sort_array(collect_set(spelling))"))
+    alike = fine.groupBy("signature").agg(F.sort_array(F.collect_set("spelling")).alias("ids"))
     candidates = (
         alike.where("size(ids) > 1")
         .selectExpr("ids", "posexplode(ids) AS (place, two)")
@@ -79,13 +77,13 @@ def _neighbouring_spellings(spellings: DataFrame) -> DataFrame:
     return confirmed.selectExpr("one", "two", "copies", "1 AS distance")
 
 
-def _mask_each_part(framed: DataFrame, part_count: str) -> DataFrame:
+def _mask_each_part(framed: DataFrame, part_count: Column) -> DataFrame:
     """One row per part of the width: its text and width, with the rest folded into the signature.
 
     The tail is counted from the end, so that a text one shorter than the width lines up with the
     full one on both sides of the part.
     """
-    parts = framed.selectExpr("*", f"{part_count} AS parts").selectExpr(
+    parts = framed.withColumn("parts", part_count).selectExpr(
         "*", "explode(sequence(0L, parts - 1)) AS part"
     )
     bounded = parts.selectExpr(

@@ -5,30 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import ColumnOrName, place_in_task
 from smeltery.tables.scratch import materialize
 
-# `monotonically_increasing_id` is the partition number times this, plus the row's place in it.
-_IDS_PER_PARTITION = 1 << 33
-
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1
+    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1
 ) -> DataFrame:
     """Add consecutive numbers from `start`, in the given order.
 
-    Rows are range-sorted and stored with their place in their partition. Range boundaries come
-    from a sample, so storing is what keeps a recomputation from numbering differently. Only one
-    count per partition is collected.
+    Rows are range-sorted and stored with their place in their range. The boundaries come from a
+    sample, so storing is what keeps a recomputation from numbering differently. Only one count
+    per shuffle partition is collected.
     """
     placed = materialize(
-        rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id())
+        rows.orderBy(*order_by).withColumns(
+            {"_range": F.spark_partition_id(), "_place": place_in_task()}
+        )
     )
-    partition = f"int(_place div {_IDS_PER_PARTITION})"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    ordered_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = ", ".join(f"{first}L" for first in accumulate(ordered_sizes, initial=start))
-    number = f"get(array({firsts}), {partition}) + _place % {_IDS_PER_PARTITION}"
-    return placed.withColumn(name, F.expr(number)).drop("_place")
+    sizes = dict(placed.groupBy("_range").count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    firsts = F.lit(np.fromiter(accumulate(in_order, initial=start), np.int64))
+    number = F.get(firsts, "_range") + F.col("_place")
+    return placed.withColumn(name, number).drop("_range", "_place")

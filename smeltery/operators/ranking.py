@@ -4,34 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import identifiers
+from smeltery.functions.columns import ColumnOrName, column
+
+KEY_HASH = "_key_hash"
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `KEY_HASH`, to be put in front of the keys wherever Spark sorts only to group.
+
+    Spark sorts by the first eight bytes of the first column and compares whole rows where those
+    tie. Business keys such as `CU0000500123` nearly all tie there; their hashes do not, which
+    about halves the time spent sorting.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*map(column, keys)))
+
+
+def group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """`groupBy` for aggregates over text or structs, which sort. The result has `KEY_HASH`."""
+    return with_key_hash(rows, keys).groupBy(KEY_HASH, *map(column, keys))
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], limit: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
-    """The first `limit` rows of each key by SQL sort expressions, numbered from 1 in `rank`.
+    """The first `limit` rows of each key, numbered from 1 in `rank`.
 
     Null is a key like any other. A hot key does not end up in one task: Spark plans a filter on
     `row_number` as a partial `WindowGroupLimit` ahead of the shuffle, so every map task sends on
     at most `limit` rows per key. Unlike `max_by` over a struct, this form also lets unused
     columns be pruned all the way down to the scan.
     """
-    window = f"PARTITION BY {identifiers(keys)} ORDER BY {', '.join(order_by)}"
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
-    return ranked.where(f"{rank} <= {limit}")
+    window = Window.partitionBy(KEY_HASH, *map(column, keys)).orderBy(*order_by)
+    ranked = with_key_hash(rows, keys).withColumn(rank, F.row_number().over(window))
+    return ranked.where(F.col(rank) <= limit).drop(KEY_HASH)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The first row of each key by SQL sort expressions."""
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The first row of each key."""
     return top_per_key(rows, keys, order_by, 1, "_rank").drop("_rank")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
-    """The row of each key with the greatest `sequence` expressions; null sorts lowest.
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], sequence: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The row of each key that is greatest in `sequence`, taken in turn; null sorts lowest.
 
     The result is repeatable as long as rows that tie on the whole sequence are copies.
     """
-    return first_per_key(rows, keys, [f"{step} DESC NULLS LAST" for step in sequence])
+    return first_per_key(rows, keys, [column(step).desc_nulls_last() for step in sequence])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import literal
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all parts, behind a column `label` that tells which part each came from."""
-    labelled = (rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in parts.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower), labelled)
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from smeltery.functions import cleansing
-from smeltery.functions.quoting import all_present
+from smeltery.functions.columns import all_of, all_present
 from smeltery.operators.expectations import Expectation
 
 # The source systems' codes and the labels that the warehouse publishes for them.
@@ -41,6 +41,8 @@ CATEGORY_LENGTH = 5
 ERP_PREFIX_LENGTH = 3
 
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+SALES_AMOUNTS = ("sls_sales", "sls_quantity", "sls_price")
+PROCESSED_AT = "silver_processed_timestamp"
 
 _TEXT, _INT, _LONG = StringType(), IntegerType(), LongType()
 _DOUBLE, _DATE = DoubleType(), DateType()
@@ -64,30 +66,25 @@ class Feed:
     stamps_run_date: bool = False
 
     @property
-    def usable(self) -> str:
-        """SQL over bronze columns: whether cleansing keeps the row."""
-        return f"({all_present(self.required)})"
-
-    @property
-    def meets_expectations(self) -> str:
-        """SQL over cleansed columns: whether the row passes every rule. Never null."""
-        return f"({' AND '.join(rule.passes for rule in self.expectations) or 'true'})"
+    def meets_expectations(self) -> Column:
+        """Whether a cleansed row passes every rule; never null."""
+        return all_of(rule.passes for rule in self.expectations)
 
     @property
     def silver_columns(self) -> list[str]:
         """What readers of the silver table see."""
-        stamps = ["dwd_date"] * self.stamps_run_date + ["silver_processed_timestamp"]
+        stamps = ["dwd_date", PROCESSED_AT] if self.stamps_run_date else [PROCESSED_AT]
         return [*self.attributes, "file_name", "ingest_datetime", *stamps]
 
     def cleanse(self, bronze: DataFrame, run_date: date) -> DataFrame:
         """Usable rows, conformed and stamped. Other columns pass through; streams work too."""
-        stamps = {"dwd_date": F.expr(f"DATE'{run_date}'")} if self.stamps_run_date else {}
-        stamps["silver_processed_timestamp"] = F.current_timestamp()
-        return self.conform(bronze.where(self.usable), run_date).withColumns(stamps)
+        stamps = {"dwd_date": F.lit(run_date)} if self.stamps_run_date else {}
+        stamps[PROCESSED_AT] = F.current_timestamp()
+        return self.conform(bronze.where(all_present(self.required)), run_date).withColumns(stamps)
 
     def conform_all(self, bronze: DataFrame, run_date: date) -> DataFrame:
         """Every row conformed, with `usable` telling whether cleansing would keep it."""
-        return self.conform(bronze.withColumn("usable", F.expr(self.usable)), run_date)
+        return self.conform(bronze.withColumn("usable", all_present(self.required)), run_date)
 
 
 def _schema(**types: DataType) -> StructType:
@@ -106,12 +103,13 @@ def _conform_customers(rows: DataFrame, _run_date: date) -> DataFrame:
 
 
 def _conform_products(rows: DataFrame, _run_date: date) -> DataFrame:
+    category = F.left("prd_key", F.lit(CATEGORY_LENGTH))
     return rows.withColumns(
         {
-            "prd_cost": F.expr("coalesce(prd_cost, 0)"),
+            "prd_cost": F.zeroifnull("prd_cost"),
             "prd_line": cleansing.decode("prd_line", PRODUCT_LINES, OTHER),
             "prd_sk": cleansing.without_prefix("prd_key", CATEGORY_LENGTH + 1),
-            "prod_cat_sk": F.expr(f"replace(left(prd_key, {CATEGORY_LENGTH}), '-', '_')"),
+            "prod_cat_sk": cleansing.replace_text(category, "-", "_"),
         }
     )
 
@@ -132,7 +130,7 @@ def _conform_profiles(rows: DataFrame, run_date: date) -> DataFrame:
 def _conform_locations(rows: DataFrame, _run_date: date) -> DataFrame:
     return rows.withColumnRenamed("cntry", "country").withColumns(
         {
-            "cid": cleansing.without_characters("cid", "-"),
+            "cid": cleansing.replace_text("cid", "-"),
             "country": cleansing.spell_out("country", COUNTRIES, if_null=OTHER),
         }
     )

@@ -8,13 +8,16 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from smeltery.functions.columns import ColumnOrName
 from smeltery.functions.times import is_before, today
 from smeltery.operators.merge_rules import LatestWins
 from smeltery.operators.ranking import latest_per_key
 from smeltery.plans import star
-from smeltery.plans.feeds import CRM_SALES, Feed
+from smeltery.plans.feeds import CRM_PRODUCTS, CRM_SALES, PROCESSED_AT, Feed
 from smeltery.sources.bronze import BronzeSource
+from smeltery.tables import KeyedTable, Location
 
+SILVER_LABELS = {"layer": "silver", "quality": "silver"}
 ORDER_LINE = ("sls_ord_num", "sls_prd_key")
 
 
@@ -37,25 +40,28 @@ class Layers:
         self._before = before
 
     @property
-    def sequence(self) -> Sequence[str]:
-        """SQL expressions that order bronze rows from earliest to latest."""
+    def sequence(self) -> Sequence[ColumnOrName]:
+        """What orders bronze rows from earliest to latest."""
         return self.source.sequence
 
-    def upsert_rule(self, feed: Feed) -> LatestWins:
-        """The silver rule. If a row is sent through again, as after a rewrite, that copy wins."""
-        return LatestWins([feed.key], [*self.sequence, "silver_processed_timestamp"])
-
     def bronze(self, feed: Feed) -> DataFrame:
+        """The feed's rows as they were loaded."""
         return self._loaded_so_far(self.source.read(feed))
 
     def bronze_stream(self, feed: Feed) -> DataFrame:
+        """`bronze` as a stream."""
         return self._loaded_so_far(self.source.stream(feed))
 
+    def conformed(self, feed: Feed) -> DataFrame:
+        """All rows with their values repaired, and `usable` false where cleansing drops one."""
+        return feed.conform_all(self.bronze(feed), self.run_date)
+
     def cleansed(self, feed: Feed) -> DataFrame:
         """All usable rows, cleansed but not yet reduced to one per key."""
         return feed.cleanse(self.bronze(feed), self.run_date)
 
     def cleansed_stream(self, feed: Feed) -> DataFrame:
+        """`cleansed` as a stream."""
         return feed.cleanse(self.bronze_stream(feed), self.run_date)
 
     def silver(self, feed: Feed) -> DataFrame:
@@ -66,6 +72,24 @@ class Layers:
         """The current row of each order and product; silver keeps only one line per order."""
         return latest_per_key(self.cleansed(CRM_SALES), ORDER_LINE, self.sequence)
 
+    def baskets(self) -> DataFrame:
+        """Each order (`basket`) with each product (`item`) that any of its usable rows named."""
+        lines = self.cleansed(CRM_SALES).select(*ORDER_LINE).toDF("basket", "item")
+        return lines.where("basket IS NOT NULL AND item IS NOT NULL").distinct()
+
+    def product_versions(self) -> DataFrame:
+        """The current row of each product and start date; so at most one per product and day."""
+        products = self.cleansed(CRM_PRODUCTS).where("prd_sk != ''")
+        return latest_per_key(products, ["prd_sk", "prd_start_dt"], self.sequence)
+
+    def keyed_table(self, feed: Feed, location: Location) -> KeyedTable:
+        """A table that stores `silver` for the cleansed rows merged into it.
+
+        If a row is sent through again, as after a rewrite of bronze, the later copy wins.
+        """
+        rule = LatestWins([feed.key], [*self.sequence, PROCESSED_AT])
+        return KeyedTable(location, rule, SILVER_LABELS)
+
     def publish(self, views: Sequence[str] = tuple(star.VIEWS)) -> None:
         """Register gold views in the session, for SQL to query by name."""
         silver = cache(self.silver)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.functions.cleansing import decode
 from smeltery.operators.joins import lookup
@@ -87,7 +88,7 @@ def dim_customers(silver: Silver, columns: Sequence[str] = tuple(CUSTOMER_COLUMN
         )
         rows = lookup(rows, profiles, {"cst_key": "cid"})
     rows = _with_location(rows, silver, columns)
-    return _project(rows, CUSTOMER_COLUMNS | _CUSTOMER_EXTRAS, columns)
+    return project(rows, CUSTOMER_COLUMNS | _CUSTOMER_EXTRAS, columns)
 
 
 def conformed_customers(
@@ -98,17 +99,16 @@ def conformed_customers(
     A profile also matches by its id without the prefix, though an exact id is preferred, and its
     gender fills in where the CRM has none.
     """
-    aliases = silver(ERP_CUSTOMERS).withColumn("erp_gender", decode("gender", ERP_GENDERS))
-    aliases = aliases.selectExpr(
-        "posexplode(array(cid, cid_no)) AS (preference, cst_key)",
-        "cid AS erp_cid",
+    aliases = silver(ERP_CUSTOMERS).select(
+        F.posexplode(F.array("cid", "cid_no")).alias("preference", "cst_key"),
+        F.col("cid").alias("erp_cid"),
         "birthday",
-        "erp_gender",
+        decode("gender", ERP_GENDERS).alias("erp_gender"),
     )
     profiles = first_per_key(aliases, ["cst_key"], ["preference", "erp_cid"])
-    rows = _with_location(lookup(silver(CRM_CUSTOMERS), profiles, ["cst_key"]), silver, columns)
-    gender = f"coalesce(nullif(cst_gndr, '{OTHER}'), erp_gender, 'n/a')"
-    return _project(rows, CUSTOMER_COLUMNS | {"gender": gender, "erp_cid": "erp_cid"}, columns)
+    customers = silver(CRM_CUSTOMERS).withColumn("cst_gndr", F.nullif("cst_gndr", F.lit(OTHER)))
+    rows = _with_location(lookup(customers, profiles, ["cst_key"]), silver, columns)
+    return project(rows, CUSTOMER_COLUMNS, columns)
 
 
 def dim_products(silver: Silver, columns: Sequence[str] = tuple(PRODUCT_COLUMNS)) -> DataFrame:
@@ -117,7 +117,7 @@ def dim_products(silver: Silver, columns: Sequence[str] = tuple(PRODUCT_COLUMNS)
     if _FROM_CATEGORY.intersection(columns):
         categories = silver(ERP_CATEGORIES).selectExpr(*ERP_CATEGORIES.attributes)
         rows = lookup(rows, categories, {"prod_cat_sk": "id"})
-    return _project(rows, PRODUCT_COLUMNS, columns)
+    return project(rows, PRODUCT_COLUMNS, columns)
 
 
 def facts_sales(
@@ -138,8 +138,7 @@ def facts_sales(
     if product:
         products = dim_products(silver, ["product_key_number", *product])
         rows = lookup(rows, products, {"sls_prd_key": "product_key_number"})
-    attributes = {name: name for name in (*customer, *product)}
-    return _project(rows, FACT_COLUMNS | _FACT_EXTRAS | attributes, [*columns, *attributes])
+    return project(rows, FACT_COLUMNS | _FACT_EXTRAS, [*columns, *customer, *product])
 
 
 VIEWS = {
@@ -149,12 +148,13 @@ VIEWS = {
 }
 
 
+def project(rows: DataFrame, sources: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+    """The named columns, each taken from its SQL in `sources` or else as it is."""
+    return rows.selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in columns))
+
+
 def _with_location(customers: DataFrame, silver: Silver, columns: Sequence[str]) -> DataFrame:
     if not _FROM_LOCATION.intersection(columns):
         return customers
     places = silver(ERP_LOCATIONS).selectExpr("cid", "country", "ingest_datetime AS located_at")
     return lookup(customers, places, {"cst_key": "cid"})
-
-
-def _project(rows: DataFrame, sources: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*(f"{sources[name]} AS {name}" for name in columns))

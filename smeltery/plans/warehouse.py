@@ -11,12 +11,11 @@ from smeltery.plans.feeds import FEEDS, Feed
 from smeltery.plans.layers import Layers
 from smeltery.session import in_parallel
 from smeltery.sources.bronze import BronzeExports, BronzeSource, BronzeTables, bronze_schema
+from smeltery.sources.landing import LandingFolder
 from smeltery.streaming.flows import recorded_counts, upsert_stream
 from smeltery.streaming.ingest import ingest_files
 from smeltery.tables import AppendTable, KeyedTable, Location
 
-SILVER_LABELS = {"layer": "silver", "quality": "silver"}
-
 
 class Warehouse(Layers):
     """Bronze and silver tables under `root`, with the gold views on top.
@@ -41,10 +40,9 @@ class Warehouse(Layers):
 
         The feeds do not depend on each other and run side by side.
         """
-        landing = Location(self.spark, landing)
 
         def advance(feed: Feed) -> None:
-            self.ingest(feed, landing / feed.name, files_per_batch)
+            self.ingest(feed, landing, files_per_batch)
             self.refine(feed)
 
         in_parallel(self.spark, advance, FEEDS)
@@ -55,9 +53,11 @@ class Warehouse(Layers):
 
         Earlier rows and stream progress are disregarded. Each table switches over in one step.
         """
-        in_parallel(
-            self.spark, lambda feed: self._upsert(feed, self.silver_table(feed).anew()), FEEDS
-        )
+
+        def rebuild(feed: Feed) -> None:
+            self._upsert(feed, self.silver_table(feed).anew())
+
+        in_parallel(self.spark, rebuild, FEEDS)
         self.publish()
 
     def adopt(self, history: BronzeSource) -> None:
@@ -70,8 +70,13 @@ class Warehouse(Layers):
 
         in_parallel(self.spark, take_over, FEEDS)
 
-    def ingest(self, feed: Feed, folder: Location, files_per_batch: int = 1) -> None:
-        """Append the folder's new CSV files to the feed's bronze table."""
+    def compact(self) -> None:
+        """Fold each silver table into one part, so that the gold views read it by a plain scan."""
+        in_parallel(self.spark, lambda feed: self.silver_table(feed).compact(), FEEDS)
+
+    def ingest(self, feed: Feed, landing: str | Location, files_per_batch: int = 1) -> None:
+        """Append the new CSV files of `landing/<feed>` to the feed's bronze table."""
+        folder = LandingFolder(Location(self.spark, landing) / feed.name)
         ingest_files(folder, self.bronze_table(feed), feed.schema, files_per_batch)
 
     def refine(self, feed: Feed) -> None:
@@ -79,10 +84,12 @@ class Warehouse(Layers):
         self._upsert(feed, self.silver_table(feed))
 
     def bronze_table(self, feed: Feed) -> AppendTable:
-        return self._own_bronze.table(feed.name)
+        """The table `root/bronze/<feed>`."""
+        return self._own_bronze.table(feed)
 
     def silver_table(self, feed: Feed) -> KeyedTable:
-        return KeyedTable(self.root / "silver" / feed.name, self.upsert_rule(feed), SILVER_LABELS)
+        """The table `root/silver/<feed>`, with its earlier versions and its change feed."""
+        return self.keyed_table(feed, self.root / "silver" / feed.name)
 
     def silver(self, feed: Feed) -> DataFrame:
         return self.silver_table(feed).read()
@@ -91,8 +98,16 @@ class Warehouse(Layers):
         """The recorded counts of every rule, per feed (`dataset`) and merged batch."""
         tables = {feed.name: self.silver_table(feed) for feed in FEEDS}
         logs = {name: recorded_counts(table) for name, table in tables.items() if table.exists()}
+        if not logs:
+            raise FileNotFoundError(f"no silver table under {self.root}")
         return stack("dataset", logs)
 
+    def unused_paths(self, keep_versions: int = 2) -> list[str]:
+        """The folders that only older versions of the tables need. None is removed here."""
+        tables = [*map(self.bronze_table, FEEDS), *map(self.silver_table, FEEDS)]
+        stored = [table for table in tables if table.exists()]
+        return [path for table in stored for path in table.unused_paths(keep_versions)]
+
     def _upsert(self, feed: Feed, table: KeyedTable) -> None:
         upsert_stream(self.cleansed_stream(feed), table, feed.expectations)
 

@@ -12,27 +12,44 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only make the jobs faster and easier to read.
+# No result depends on these settings, and every job also runs in a session made elsewhere.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default type has no statistics, so a filter on load time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every stream runs in a session of its own; these let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site costs milliseconds for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On a local disk, the default way to write stream progress starts a dozen processes per file.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the library's defaults; without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("smeltery")
+    builder = SparkSession.builder.appName("smeltery").config(map=SESSION_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def in_parallel(

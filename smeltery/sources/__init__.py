@@ -1 +1 @@
-"""Where rows come from: landed CSV files and bronze tables."""
+"""Where rows come from: landed CSV files, an archive of such files, and bronze tables."""

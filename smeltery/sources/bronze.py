@@ -6,22 +6,25 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Protocol
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from smeltery.functions.columns import ColumnOrName
 from smeltery.sources.records import RESCUED
 from smeltery.tables import AppendTable, Location
 from smeltery.tables.append import ANY_FILE_AGE
 
-# A load is one file taken in at one time. Rows that agree in all of ARRIVAL are copies.
+#: A load is one file taken in at one time.
 LOAD = ("ingest_datetime", "file_name")
+
+#: The order in which rows arrived. Rows that agree in all of these are copies.
 ARRIVAL = (*LOAD, "line_no")
 
 BRONZE_LABELS = {"layer": "bronze", "quality": "bronze", "source_format": "csv"}
 
-# Small enough that a batch of pieces keeps many tasks busy.
+#: Small enough that a batch of pieces keeps many tasks busy.
 ROWS_PER_PIECE = 250_000
 
 _LINEAGE = [
@@ -40,8 +43,8 @@ class NamedSchema(Protocol):
 
 def bronze_schema(source: StructType) -> StructType:
     """A feed's own columns followed by those that ingestion adds."""
-    added = [StructField(RESCUED, StringType()), *_LINEAGE, StructField("source_path", StringType())]
-    return StructType([*source, *added])
+    rescued, path = StructField(RESCUED, StringType()), StructField("source_path", StringType())
+    return StructType([*source, rescued, *_LINEAGE, path])
 
 
 def source_schema(bronze: StructType) -> StructType:
@@ -52,15 +55,15 @@ def source_schema(bronze: StructType) -> StructType:
 class BronzeSource(ABC):
     """One bronze table per feed, under one folder."""
 
-    #: SQL expressions that order rows from earliest to latest.
-    sequence: Sequence[str]
-    #: The columns that say where a row came from; `sequence` needs no others.
-    lineage: Sequence[str]
-
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
 
+    @property
+    @abstractmethod
+    def sequence(self) -> Sequence[ColumnOrName]:
+        """What orders rows from earliest to latest."""
+
     @abstractmethod
     def read(self, feed: NamedSchema) -> DataFrame:
         """All rows of the feed."""
@@ -73,15 +76,22 @@ class BronzeSource(ABC):
         """A stream paced to deliver the present files in `batches` batches, or one more."""
         if batches == 1:
             return self.stream(feed)
-        file_count = len(self.read(feed).inputFiles())
-        even_share, largest_share = math.ceil(file_count / batches), (file_count - 1) // (batches - 1)
-        return self.stream(feed, max(min(even_share, largest_share), 1))
+        source = self._in_several_files(feed, batches, workspace)
+        files = len(source.read(feed).inputFiles())
+        even_share, largest_share = math.ceil(files / batches), (files - 1) // (batches - 1)
+        return source.stream(feed, max(min(even_share, largest_share), 1))
+
+    def _in_several_files(self, feed: NamedSchema, count: int, workspace: Location) -> BronzeSource:
+        """A source with the same rows for the feed, in `count` files or more where it can be."""
+        return self
 
 
 class BronzeExports(BronzeSource):
     """Tables loaded elsewhere, as `<feed>.parquet` files or folders. They are only ever read."""
 
-    sequence = lineage = ARRIVAL
+    @property
+    def sequence(self) -> Sequence[ColumnOrName]:
+        return ARRIVAL
 
     def read(self, feed: NamedSchema) -> DataFrame:
         return self.spark.read.schema(self._schema(feed)).parquet(self._table(feed).pattern)
@@ -95,17 +105,17 @@ class BronzeExports(BronzeSource):
         # A stream cannot be opened on a single file, but on a pattern that matches one.
         return reader.parquet(f"{self.folder.stream_path}/{{{feed.name}.parquet}}")
 
-    def stream_in_batches(self, feed: NamedSchema, batches: int, workspace: Location) -> DataFrame:
-        """As in the base class. Streams take whole files, so a lone file is first cut up."""
-        if batches == 1 or not self._table(feed).is_file():
-            return super().stream_in_batches(feed, batches, workspace)
+    def _in_several_files(self, feed: NamedSchema, count: int, workspace: Location) -> BronzeSource:
+        """Streams take whole files, so an export that is one file is cut up, once."""
+        if not self._table(feed).is_file():
+            return self
         pieces = BronzeExports(workspace)
         if not pieces._table(feed).exists():
             rows, draft = self.read(feed), workspace.new_child("draft")
-            rows_per_piece = min(math.ceil(rows.count() / batches), ROWS_PER_PIECE)
+            rows_per_piece = min(math.ceil(rows.count() / count), ROWS_PER_PIECE)
             rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(draft.path)
             draft.publish_as(pieces._table(feed))
-        return pieces.stream_in_batches(feed, batches, workspace)
+        return pieces
 
     def _table(self, feed: NamedSchema) -> Location:
         return self.folder / f"{feed.name}.parquet"
@@ -118,21 +128,21 @@ class BronzeExports(BronzeSource):
 class BronzeTables(BronzeSource):
     """The append-only tables that a warehouse loads itself."""
 
-    # Rows from landed files rank by file name and line, so neither the clock nor the order of
-    # loading can change a winner. Adopted history, which has no source path, ranks before them.
-    sequence = (
-        "source_path IS NOT NULL",
-        "IF(source_path IS NULL, ingest_datetime, NULL)",
-        "file_name",
-        "line_no",
-    )
-    lineage = (*ARRIVAL, "source_path")
+    @property
+    def sequence(self) -> Sequence[ColumnOrName]:
+        """Rows from landed files rank by file name and line, and adopted history before them all.
+
+        So neither the clock nor the order in which files were loaded can change a winner.
+        """
+        landed = F.isnotnull("source_path")
+        return landed, F.when(~landed, F.col("ingest_datetime")), "file_name", "line_no"
 
-    def table(self, feed_name: str) -> AppendTable:
-        return AppendTable(self.folder / quote(feed_name, safe=""), BRONZE_LABELS)
+    def table(self, feed: NamedSchema) -> AppendTable:
+        """The feed's stored table, which need not exist yet."""
+        return AppendTable(self.folder / feed.name, BRONZE_LABELS)
 
     def read(self, feed: NamedSchema) -> DataFrame:
-        return self.table(feed.name).read()
+        return self.table(feed).read()
 
     def stream(self, feed: NamedSchema, files_per_batch: int | None = None) -> DataFrame:
-        return self.table(feed.name).stream(files_per_batch)
+        return self.table(feed).stream(files_per_batch)

@@ -1,186 +1,145 @@
-"""Landing folders: one per feed, holding the CSV files that the source systems export.
+"""Landing folders: one per feed, holding the CSV files that a source system exports.
 
 A file too long for one task to write may come in volumes: `NAME` holds the header and the first
-lines, and `_volumes/NAME/<number>` the rest. The volumes land before `NAME` does, and readers
-treat them all as one file.
+lines, and the files under `_volumes/NAME/`, in the order of their paths, hold the rest. The volumes
+land before `NAME` does, and readers treat them all as one file.
 """
 
 from __future__ import annotations
 
 import re
-import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from collections.abc import Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.cleansing import replace_text, without_prefix
+from smeltery.functions.columns import place_in_task
 from smeltery.functions.csv_text import header_names
-from smeltery.functions.measures import named
-from smeltery.operators.joins import lookup
-from smeltery.operators.ranking import first_per_key
-from smeltery.tables import Location, materialize
+from smeltery.tables import Location
+from smeltery.tables.append import ANY_FILE_AGE
 
-ARCHIVE_SCHEMA = "feed string, file_name string, line_no bigint, line_text string"
-FILE = ("feed", "file_name")
-LINEAGE = ("file_name", "line_no", "ingest_datetime", "source_path")
-LINES_PER_VOLUME = 500_000
+#: The columns that say where a line stands.
+ORIGIN = ("file_name", "line_no", "source_path")
+
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+MAX_SPLIT_BYTES = 128 * 1024 * 1024
 
 _VOLUMES = "_volumes"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Spark skips or cannot open files with such names, so they land percent-encoded behind a mark.
 _UNREADABLE_NAME = re.compile(r"^[._]|^escaped~|:|\._COPYING_$")
 _ESCAPE_MARK = "escaped~"
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `landing_lines` table: CSV files kept as one row per line."""
-    table = Location(spark, data_dir) / "landing_lines.parquet"
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table.pattern)
+class LandingFolder:
+    """One feed's CSV files: UTF-8, one record per line, the first line of each file its header."""
 
+    def __init__(self, location: Location, min_split_bytes: int = MIN_SPLIT_BYTES):
+        self.location = location
+        self._min_split_bytes = min_split_bytes
 
-def archived_headers(archive: DataFrame) -> DataFrame:
-    """One row per archived file: its `header` names and the `header_line` they stand on."""
-    first_lines = first_per_key(archive, FILE, ["line_no"])
-    return materialize(
-        first_lines.selectExpr(
-            *FILE, "line_no AS header_line", f"{header_names('line_text')} AS header"
+    def receive(self, name: str, head: Location, rest: Location | None, arrived_at: float) -> None:
+        """Move a file in, with any folder of further volumes, unless it has landed before."""
+        if _UNREADABLE_NAME.search(name):
+            name = _ESCAPE_MARK + quote(name, safe="")
+        if (self.location / name).exists():
+            return
+        if rest and not self._volumes_of(name).exists():
+            rest.publish_as(self._volumes_of(name))
+        # File streams take files in the order of their modification times.
+        head.set_modified(arrived_at)
+        head.publish_as(self.location / name)
+
+    def new_files(self, files_per_batch: int) -> DataFrame:
+        """A stream of the `name` of each file that lands, oldest first. No file is opened."""
+        return (
+            self.location.spark.readStream.format("binaryFile")
+            .schema(_FILE_LISTING)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+            .load(self.location.make_folder().pattern)
+            .select(F.substring_index("path", "/", -1).alias("name"))
         )
-    )
-
 
-def archived_data_lines(archive: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty lines after each header, with that `header`."""
-    return lookup(archive, headers, FILE).where("line_no > header_line AND line_text != ''")
-
-
-def read_data_lines(spark: SparkSession, folder: Location, names: Sequence[str]) -> DataFrame:
-    """The non-empty lines after the headers of the named files: `line_text`, `header`, `LINEAGE`.
-
-    Files are read in parallel splits. A first pass counts the lines of each split; the second
-    turns a line's place in its split into its number in the file, so the text is never shuffled.
-
-    Both passes must cut the files alike, but Spark sizes splits by the cores it has at the moment.
-    That number is therefore pinned on `spark`, which should be a stream's private session.
-    """
-    spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    continued = [folder / _VOLUMES / name for name in names] if (folder / _VOLUMES).exists() else []
-    paths = [folder / name for name in names] + [path for path in continued if path.exists()]
-    lines = spark.read.text([path.pattern for path in paths]).selectExpr(
-        "value AS line_text",
-        "_metadata.file_path AS volume",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
+    def header(self, name: str) -> list[str]:
+        """The names on a file's first line."""
+        lines = self.location.spark.read.text((self.location / name).pattern)
+        opening = lines.where("_metadata.file_block_start = 0")
+        return opening.select(header_names("value")).first()[0]
+
+    def data_lines(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The non-empty lines after the files' headers: `line_text`, `header` and `ORIGIN`.
+
+        Files are read in parallel splits and the text is never shuffled. A line learns its number
+        and its file's header from a first pass that only counts; a lone small file needs none.
+
+        This changes how `spark` splits files, so that should be a stream's private session.
+        """
+        paths = [self.location / name for name in names]
+        paths += [folder for folder in map(self._volumes_of, names) if folder.exists()]
+        size, cores = sum(path.size() for path in paths), spark.sparkContext.defaultParallelism
+        split_bytes = min(max(size // cores + 1, self._min_split_bytes), MAX_SPLIT_BYTES)
+        lines = _read_splits(spark, paths, split_bytes)
+
+        if len(paths) == 1 and size <= split_bytes and names[0].lower().endswith(".csv"):
+            facts = _file_facts(F.lit(paths[0].uri), F.lit(paths[0].read_first_line()))
+            lines = lines.select("*", *facts, F.lit(0).alias("lines_before"))
+        else:
+            # One row per task: no more than Spark itself holds in memory to schedule this read.
+            lines = lines.join(F.broadcast(_describe_splits(lines)), ["volume", "split_start"])
+
+        numbered = lines.withColumn("line_no", F.expr("lines_before + place + 1"))
+        data = numbered.where("line_no > 1 AND line_text != ''")
+        # Many small files must not become as many small files of the table.
+        writers = max(cores, size // split_bytes)
+        return data.coalesce(writers) if len(names) > writers else data
+
+    def _volumes_of(self, name: str) -> Location:
+        return self.location / _VOLUMES / name
+
+
+def _read_splits(spark: SparkSession, paths: Sequence[Location], split_bytes: int) -> DataFrame:
+    """Every line, with its `volume`, the `split_start` there and its `place` in that split."""
+    # If opening a file counts as a full partition, each task gets exactly one split, and two
+    # scans cut the files alike however many executors there are at the time.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    spark.conf.unset("spark.sql.files.maxPartitionNum")
+    return spark.read.text([path.pattern for path in paths], recursiveFileLookup=True).select(
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias("volume"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        place_in_task().alias("place"),
     )
 
-    splits = lines.groupBy("volume", "split_start").agg(
-        *named(
-            source_path=f"regexp_replace(volume, '/{_VOLUMES}/([^/]+)/[0-9]+$', '/$1')",
-            line_count="count(*)",
-            first_place="min(place)",
-            first_line="min_by(line_text, place)",
-        )
-    )
-    in_file_order = "(PARTITION BY source_path ORDER BY volume != source_path, volume, split_start)"
-    splits = splits.coalesce(1).selectExpr(
-        "volume",
-        "split_start",
-        "source_path",
-        f"{_original_name('source_path')} AS file_name",
-        f"sum(line_count) OVER {in_file_order} - line_count - first_place + 1 AS shift",
-        f"first(first_line) OVER {in_file_order} AS header_text",
-        "current_timestamp() AS ingest_datetime",
-    )
-    splits = splits.withColumn("header", F.expr(header_names("header_text")))
-
-    # One row per input split: no more than Spark itself holds in memory to schedule this read.
-    placed = lines.join(F.broadcast(splits), ["volume", "split_start"])
-    numbered = placed.selectExpr("*", "place + shift AS line_no")
-    return numbered.where("line_no > 1 AND line_text != ''")
-
-
-def read_header(file: Location) -> list[str]:
-    """The names on a file's first line."""
-    lines = file.spark.read.text(file.pattern).where("_metadata.file_block_start = 0")
-    return lines.selectExpr(header_names("value")).first()[0]
-
-
-@dataclass(frozen=True)
-class StagedFile:
-    """A CSV file that is fully written but not yet visible in its landing folder."""
 
-    name: str
-    volumes: Sequence[Location]
-    folder: Location
-    arrived_at: float
-
-    def land(self) -> None:
-        """Make the file appear, whole. One that has landed before is left alone."""
-        name = self.name
-        if _UNREADABLE_NAME.search(name):
-            name = _ESCAPE_MARK + quote(name, safe="")
-        if (self.folder / name).exists():
-            return
-        head, *rest = self.volumes
-        for number, volume in enumerate(rest, 1):
-            target = self.folder / _VOLUMES / name / f"{number:09d}"
-            if not target.exists():
-                volume.publish_as(target)
-        # File streams take files in the order of their modification times.
-        head.set_modified(self.arrived_at)
-        head.publish_as(self.folder / name)
-
-
-@contextmanager
-def staged_files(
-    archive: DataFrame, landing: Location, lines_per_volume: int = LINES_PER_VOLUME
-) -> Iterator[list[StagedFile]]:
-    """Write archived lines out as CSV files and hand them over, in name order, for landing."""
-    staging = (landing / "_staging").new_child("files")
-    volume = ("feed", "file_name", "volume")
-    (
-        archive.selectExpr("*", f"line_no div {lines_per_volume} AS volume")
-        .repartition(*volume)
-        .sortWithinPartitions(*volume, "line_no")
-        .select(*volume, "line_text")
-        .write.partitionBy(*volume)
-        .text(staging.path, compression="none")
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """For each split, the facts of its file and how many of the file's lines come before it."""
+    volume, source_path, line_count = F.col("volume"), F.col("source_path"), F.col("line_count")
+    first_line = F.get(F.collect_list(F.when(F.col("place") == 0, F.col("line_text"))), 0)
+    splits = lines.groupBy(volume, "split_start").agg(
+        F.regexp_replace(volume, f"/{_VOLUMES}/([^/]+)/.+", "/$1").alias("source_path"),
+        F.count("*").alias("line_count"),
+        first_line.alias("first_line"),
+    )
+    in_file = Window.partitionBy(source_path).orderBy(volume != source_path, volume, "split_start")
+    splits = splits.withColumns(
+        {
+            "lines_before": F.sum(line_count).over(in_file) - line_count,
+            "header_text": F.first("first_line").over(in_file),
+        }
     )
-    try:
-        found = [
-            (name, _volumes_in(file_folder), landing / feed)
-            for feed, feed_folder in _partitions(staging)
-            for name, file_folder in _partitions(feed_folder)
-        ]
-        start = time.time() - len(found)
-        yield [StagedFile(*file, arrived_at=start + place) for place, file in enumerate(found)]
-    finally:
-        staging.discard()
-
-
-def land_files(
-    archive: DataFrame, landing: Location, lines_per_volume: int = LINES_PER_VOLUME
-) -> None:
-    """Restore archived lines to `landing/<feed>/<file_name>`, arriving in name order."""
-    with staged_files(archive, landing, lines_per_volume) as files:
-        for file in files:
-            file.land()
-
-
-def _partitions(folder: Location) -> list[tuple[str, Location]]:
-    """The values and folders of a partitioned write, sorted by value."""
-    values = {unquote(name.partition("=")[2]): name for name in folder.names() if "=" in name}
-    return [(value, folder / values[value]) for value in sorted(values)]
-
-
-def _volumes_in(file_folder: Location) -> list[Location]:
-    folders = sorted(_partitions(file_folder), key=lambda partition: int(partition[0]))
-    return [folder / name for _, folder in folders for name in folder.names()]
-
-
-def _original_name(uri: str) -> str:
-    name = f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
-    unescaped = f"try_url_decode(substr({name}, {len(_ESCAPE_MARK) + 1}))"
-    return f"coalesce(IF(startswith({name}, '{_ESCAPE_MARK}'), {unescaped}, NULL), {name})"
+    facts = _file_facts(source_path, F.col("header_text"))
+    return splits.select(volume, "split_start", "lines_before", *facts)
+
+
+def _file_facts(uri: Column, header_text: Column) -> list[Column]:
+    name = F.url_decode(replace_text(F.substring_index(uri, "/", -1), "+", "%2B"))
+    unescaped = F.try_url_decode(without_prefix(name, len(_ESCAPE_MARK)))
+    return [
+        uri.alias("source_path"),
+        F.coalesce(F.when(name.startswith(_ESCAPE_MARK), unescaped), name).alias("file_name"),
+        header_names(header_text).alias("header"),
+    ]

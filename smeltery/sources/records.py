@@ -7,57 +7,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.functions import csv_text
-from smeltery.functions.measures import named
-from smeltery.functions.quoting import identifier, literal
+from smeltery.functions.columns import column, quoted
 
 RESCUED = "_rescued_data"
-RESCUED_MAP = f"from_json({RESCUED}, 'map<string,string>')"
 
 
-def parse_records(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The schema's columns, `_rescued_data` and the `keep` columns, one row per line.
+class RecordParser:
+    """Turns each data line into the schema's columns, `_rescued_data` and the `keep` columns.
 
     Fields are matched to columns by header name, in any order and case; empty and missing ones
     are null. Nothing fails and nothing is lost: a field that does not fit its type or has no
     column goes to `_rescued_data`, a JSON object from name to text.
+
+    The expressions are built once, so that a stream can apply them to batch after batch.
     """
-    keep = [identifier(name) for name in keep]
-    columns = {field.name.lower(): identifier(field.name) for field in schema}
-    texts = [
-        f"nullif(get(_fields, int(array_position(_header, {literal(name)})) - 1), '') AS {column}"
-        for name, column in columns.items()
-    ]
-    values = [
-        f"{csv_text.typed(column, field.dataType.simpleString())} AS {column}"
-        for field, column in zip(schema, columns.values())
-    ]
-    # Rescuing needs lambda functions, which run outside generated code. `_spare` hands them the
-    # fields of only those rows that have more values than filled columns.
-    filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns.values()) or "0"
-    spare = f"IF(size(array_remove(_fields, '')) > {filled}, struct(_fields, _header), NULL)"
-    fields = csv_text.split_fields("line_text")
-    return (
-        lines.selectExpr(f"{fields} AS _fields", "header AS _header", *keep)
-        .selectExpr(*texts, "_fields", "_header", *keep)
-        .selectExpr(*values, "_fields", "_header", *keep)
-        .selectExpr("*", f"{spare} AS _spare")
-        .selectExpr(*columns.values(), f"{_unused_fields(columns)} AS {RESCUED}", *keep)
-    )
 
+    def __init__(self, schema: StructType, keep: Sequence[str] = ()):
+        self._names = [quoted(name) for name in schema.names]
+        self._keep = [quoted(name) for name in keep]
+        self._layout = [
+            csv_text.split_fields("line_text").alias("_fields"),
+            F.col("header").alias("_header"),
+        ]
+        self._values, used = [], []
+        for number, target in enumerate(schema):
+            position = f"_position_{number}"
+            self._layout.append(csv_text.position_of("header", target.name.lower()).alias(position))
+            text = F.nullif(F.get("_fields", position), F.lit(""))
+            value = csv_text.typed(text, target.dataType.simpleString())
+            self._values.append(value.alias(target.name))
+            used.append(F.when(F.isnotnull(quoted(target.name)), F.col(position)))
+        self._spare = _spare_fields(used).alias("_spare")
+        self._rescued = _as_json(F.col("_spare")).alias(RESCUED)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """One record per line."""
+        return (
+            lines.select(*self._layout, *self._keep)
+            .select("*", *self._values)
+            .select("*", self._spare)
+            .select(*self._names, self._rescued, *self._keep)
+        )
+
+
+def _spare_fields(used: Sequence[Column]) -> Column:
+    """A line's fields, header and the positions that filled no column; null if all text did.
+
+    Building JSON needs lambda functions, which run outside generated code. This hands them only
+    the rows, and only the positions, that have something to rescue.
+    """
+    fields = F.col("_fields")
+    filled = sum(position.isNotNull().cast("int") for position in used)
+    unused = F.array_except(F.sequence(F.lit(0), F.size(fields) - 1), F.array(*used))
+    has_more_text = F.size(F.array_remove(fields, "")) > filled
+    return F.when(has_more_text, F.struct(fields, "_header", unused.alias("_unused")))
+
+
+def _as_json(spare: Column) -> Column:
+    def entry(position: Column) -> Column:
+        name = csv_text.field_name(spare["_header"], position)
+        return F.struct(name.alias("key"), F.get(spare["_fields"], position).alias("value"))
+
+    entries = F.transform(spare["_unused"], entry)
+    return csv_text.json_object(F.filter(entries, lambda found: found["value"] != ""))
 
-def _unused_fields(columns: dict[str, str]) -> str:
-    """JSON of the fields in `_spare` that filled no column."""
-    name = csv_text.field_name("_spare._header", "_place")
-    entries = f"transform(_spare._fields, (_text, _place) -> struct({name} AS key, _text AS value))"
-    unused = ["_entry.value != ''"] + [
-        f"(_entry.key != {literal(key)} OR {column} IS NULL)" for key, column in columns.items()
-    ]
-    return csv_text.json_object(f"filter({entries}, _entry -> {' AND '.join(unused)})")
+
+def rescued_values() -> Column:
+    """A row's `_rescued_data` as a map from name to text."""
+    return F.from_json(RESCUED, "map<string,string>")
 
 
 def promote_rescued(rows: DataFrame, name: str, sql_type: str = "string") -> DataFrame:
@@ -65,14 +87,14 @@ def promote_rescued(rows: DataFrame, name: str, sql_type: str = "string") -> Dat
 
     Values that do not fit the type stay rescued.
     """
-    column, key = identifier(name), literal(name.lower())
-    remaining = f"filter(map_entries(_found), _entry -> _entry.key != {key} OR {column} IS NULL)"
-    place = rows.columns.index(RESCUED)
+    key, place = F.lit(name.lower()), rows.columns.index(RESCUED)
+    remaining = F.filter(F.map_entries("_found"), lambda entry: entry["key"] != key)
+    moved = F.when(column(name).isNotNull(), csv_text.json_object(remaining))
     return (
-        rows.withColumn("_found", F.expr(RESCUED_MAP))
-        .withColumn(name, F.expr(csv_text.typed(f"try_element_at(_found, {key})", sql_type)))
-        .withColumn(RESCUED, F.expr(csv_text.json_object(remaining)))
-        .select(*map(identifier, [*rows.columns[:place], name, *rows.columns[place:]]))
+        rows.withColumn("_found", rescued_values())
+        .withColumn(name, csv_text.typed(F.try_element_at("_found", key), sql_type))
+        .withColumn(RESCUED, moved.otherwise(F.col(RESCUED)))
+        .select(*map(quoted, [*rows.columns[:place], name, *rows.columns[place:]]))
     )
 
 
@@ -81,25 +103,24 @@ def type_evidence(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The ranges of several groups merge with `min` and `max`; `csv_text.common_type` names the type.
     """
-    fields = lines.selectExpr(
-        *by, f"posexplode({csv_text.split_fields('line_text')}) AS (position, text)"
-    )
-    ranked = fields.where("text != ''").selectExpr(
-        *by, "position", f"{csv_text.type_rank('text')} AS rank"
-    )
-    return ranked.groupBy(*by, "position").agg(
-        *named(value_count="count(*)", lowest_rank="min(rank)", highest_rank="max(rank)")
+    fields = F.posexplode(csv_text.split_fields("line_text")).alias("position", "text")
+    return (
+        lines.select(*by, fields)
+        .where("text != ''")
+        .withColumn("rank", csv_text.type_rank(F.col("text")))
+        .groupBy(*by, "position")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("rank").alias("lowest_rank"),
+            F.max("rank").alias("highest_rank"),
+        )
     )
 
 
 def infer_schema(lines: DataFrame, header: Sequence[str]) -> StructType:
     """The narrowest types that fit all values of one file; text for a column without values."""
-    evidence = type_evidence(lines).where(f"position < {len(header)}")
-    sql_type = csv_text.common_type("lowest_rank", "highest_rank")
-    types = dict(evidence.selectExpr("position", sql_type).collect())
-    return schema_of({name: types.get(header.index(name), "string") for name in header})
-
-
-def schema_of(types: dict[str, str]) -> StructType:
-    """A schema from column names and SQL type names."""
-    return StructType.fromDDL(", ".join(f"{identifier(name)} {types[name]}" for name in types))
+    evidence = type_evidence(lines).where(F.col("position") < len(header))
+    sql_type = csv_text.common_type(F.col("lowest_rank"), F.col("highest_rank"))
+    found = dict(evidence.select("position", sql_type).collect())
+    types = {name: found.get(header.index(name), "string") for name in header}
+    return StructType.fromDDL(", ".join(f"{quoted(name)} {types[name]}" for name in types))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.operators import expectations
-from smeltery.operators.expectations import Expectation
+from smeltery.operators.expectations import COUNTS_TYPE, Expectation, Tally, held_back, passing
 from smeltery.operators.joins import lookup
 from smeltery.streaming.runner import run_available
 from smeltery.tables import AppendTable, Batch, KeyedTable
@@ -26,35 +26,32 @@ def upsert_stream(
     quarantine: AppendTable | None = None,
     transform: Transform = _unchanged,
 ) -> None:
-    """Check each batch against `rules`, then merge it into `table`.
+    """Check each batch against `rules` and merge it into `table`.
 
-    The rules' counts are committed with the merge; `recorded_counts` reads them back. Rows that a
-    `drop` rule holds back go to `quarantine`, if given. `transform` sees the rows that passed.
+    The rules' counts are committed with the merge; `recorded_counts` reads them back. A broken
+    `fail` rule stops the stream with nothing of the batch published. Rows that a `drop` rule holds
+    back go to `quarantine`, if given. `transform` sees the rows that passed.
     """
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        if table.has_merged(batch):
-            return
-        counts = expectations.check(rows, rules)
-        if any(rule.on_violation == "drop" for rule in rules):
-            rows, held = expectations.split(rows, rules)
-            if quarantine:
-                quarantine.append(held, batch.label)
-        table.merge(transform(rows), batch, expectations=counts)
+        tally = Tally(rows, rules)
+        passed = transform(passing(tally.rows, rules))
+        table.merge(passed, batch, notes=lambda: {"expectations": tally.check()})
+        if quarantine:
+            quarantine.append(held_back(rows, rules), batch.label)
 
     if quarantine:
-        quarantine.create(expectations.split(source, rules)[1].schema)
+        quarantine.create(held_back(source, rules).schema)
     run_available(source, table.checkpoint("upsert"), merge)
     table.create(transform(source).schema)
 
 
 def recorded_counts(table: KeyedTable) -> DataFrame:
     """The rule counts of every batch merged since the table was last rebuilt."""
-    notes = f"struct<expectations:array<{expectations.COUNTS_TYPE}>>"
     return (
-        table.history(generation="int", notes=notes)
-        .where(f"generation = {table.describe()['generation']}")
-        .selectExpr("version", "committed_at", "inline(notes.expectations)")
+        table.history(notes_type=f"struct<expectations:array<{COUNTS_TYPE}>>")
+        .where(F.col("generation") == table.describe().generation)
+        .select("version", "committed_at", F.inline("notes.expectations"))
     )
 
 

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.functions.quoting import literal
-from smeltery.sources import landing, records
+from smeltery.sources import records
 from smeltery.sources.bronze import bronze_schema, source_schema
+from smeltery.sources.landing import ORIGIN, LandingFolder
 from smeltery.streaming.runner import run_available
-from smeltery.tables import AppendTable, Batch, Location
-from smeltery.tables.append import ANY_FILE_AGE
-
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+from smeltery.tables import AppendTable, Batch
 
 
 def ingest_files(
-    folder: Location,
+    folder: LandingFolder,
     table: AppendTable,
     schema: StructType | None = None,
     files_per_batch: int = 1,
@@ -32,32 +30,26 @@ def ingest_files(
     its line number and the load time. `after_write` is called when a batch is in the table but its
     progress is not yet recorded.
     """
-    folder.make_folder()
     if schema:
         table.create(bronze_schema(schema))
 
+    @cache
+    def parser() -> records.RecordParser:
+        return records.RecordParser(source_schema(table.schema), keep=ORIGIN)
+
     def load(files: DataFrame, batch: Batch) -> None:
         # At most `files_per_batch` names. The stream repeats them if one looks like a wildcard.
-        names = sorted({row.path.rpartition("/")[2] for row in files.collect()})
+        names = sorted({row.name for row in files.collect()})
         if names:
-            spark = files.sparkSession
             if not table.exists():
-                table.create(bronze_schema(_infer_from_file(spark, folder, names[0])))
-            lines = landing.read_data_lines(spark, folder, names)
-            rows = records.parse_records(lines, source_schema(table.schema), landing.LINEAGE)
-            table.append(rows, batch.label)
+                first_file = folder.data_lines(files.sparkSession, names[:1])
+                table.create(_inferred_bronze_schema(first_file, folder.header(names[0])))
+            rows = parser().parse(folder.data_lines(files.sparkSession, names))
+            table.append(rows.withColumn("ingest_datetime", F.current_timestamp()), batch.label)
         if after_write:
             after_write(batch)
 
-    # The stream only discovers files; with `content` left out it does not open them.
-    new_files = (
-        folder.spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(folder.pattern)
-        .select("path")
-    )
-    run_available(new_files, table.checkpoint("landing"), load)
+    run_available(folder.new_files(files_per_batch), table.checkpoint("landing"), load)
 
 
 def promote_column(table: AppendTable, name: str, sql_type: str = "string") -> None:
@@ -66,13 +58,13 @@ def promote_column(table: AppendTable, name: str, sql_type: str = "string") -> N
     Later files load straight into the new column. If the table has it already, nothing happens.
     """
     if name.lower() not in map(str.lower, table.schema.names):
-        holds_value = F.expr(f"map_contains_key({records.RESCUED_MAP}, {literal(name.lower())})")
+        holds_value = F.map_contains_key(records.rescued_values(), name.lower())
         table.rewrite(holds_value, lambda rows: records.promote_rescued(rows, name, sql_type))
 
 
-def _infer_from_file(spark: SparkSession, folder: Location, name: str) -> StructType:
-    lines = landing.read_data_lines(spark, folder, [name])
-    inferred = records.infer_schema(lines, landing.read_header(folder / name))
+def _inferred_bronze_schema(lines: DataFrame, header: list[str]) -> StructType:
     # Fields without a name, or with one that ingestion needs itself, are left to be rescued.
     reserved = {"", *bronze_schema(StructType()).names}
-    return StructType([field for field in inferred if field.name not in reserved])
+    inferred = records.infer_schema(lines, header)
+    own = [field for field in inferred if field.name not in reserved and field.name[0] != "_"]
+    return bronze_schema(StructType(own))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.merge_rules import Accumulate, LatestWins, Overwrite
+from smeltery.operators.merge_rules import Accumulate, LatestWins
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_CUSTOMERS, CRM_SALES, ERP_CUSTOMERS, ERP_LOCATIONS, Feed
 from smeltery.plans.layers import Layers
@@ -31,10 +33,9 @@ class StoredCustomerDimension:
 
     def __init__(self, layers: Layers, folder: Location):
         self.layers = layers
-        self.table = KeyedTable(folder / "dimension", Overwrite(["customer_id"]), star.GOLD_LABELS)
-        self._inputs = {
-            feed: KeyedTable(folder / feed.name, layers.upsert_rule(feed)) for feed in self.FEEDS
-        }
+        last_written = LatestWins(["customer_id"], ["revision"], except_columns=["revision"])
+        self.table = KeyedTable(folder / "dimension", last_written, star.GOLD_LABELS)
+        self._inputs = {feed: layers.keyed_table(feed, folder / feed.name) for feed in self.FEEDS}
         self._turn = threading.Lock()
 
     def follow(self, open_stream: OpenStream) -> None:
@@ -47,14 +48,16 @@ class StoredCustomerDimension:
 
         def run(feed: Feed) -> None:
             checkpoint = self.table.checkpoint(feed.name)
-            run_available(streams[feed], checkpoint, lambda *batch: self._apply(feed, *batch))
+            run_available(streams[feed], checkpoint, partial(self._apply, feed))
 
-        streams = dict(zip(self.FEEDS, in_parallel(self.layers.spark, prepare, self.FEEDS)))
-        in_parallel(self.layers.spark, run, self.FEEDS)
+        spark = self.layers.spark
+        streams = dict(zip(self.FEEDS, in_parallel(spark, prepare, self.FEEDS), strict=True))
+        in_parallel(spark, run, self.FEEDS)
         if not self.table.exists():
             self.table.create(self._describe(self._inputs[CRM_CUSTOMERS].read()).schema)
 
     def read(self) -> DataFrame:
+        """One row per customer."""
         return self.table.read()
 
     def _apply(self, feed: Feed, rows: DataFrame, batch: Batch) -> None:
@@ -69,7 +72,8 @@ class StoredCustomerDimension:
         def silver(feed: Feed) -> DataFrame:
             return customers if feed is CRM_CUSTOMERS else self._inputs[feed].read()
 
-        return star.dim_customers(silver, [*star.CUSTOMER_COLUMNS, "last_loaded_at"])
+        described = star.dim_customers(silver, [*star.CUSTOMER_COLUMNS, "last_loaded_at"])
+        return described.withColumn("revision", F.lit(self.table.version))
 
 
 class StoredSalesFact:
@@ -78,9 +82,9 @@ class StoredSalesFact:
     def __init__(self, layers: Layers, folder: Location):
         self.layers = layers
         # Between two states of the same sales row, the one that knows the customer earlier wins.
-        newest = LatestWins([CRM_SALES.key], [*layers.sequence, "-unix_micros(known_at)"])
+        newest = LatestWins([CRM_SALES.key], [*layers.sequence, -F.unix_micros("known_at")])
         self.table = KeyedTable(folder / "fact", newest, star.GOLD_LABELS)
-        first_seen = Accumulate(["cst_id"], {"known_at": "min"})
+        first_seen = Accumulate(["cst_id"], {"known_at": F.min})
         self._customers = KeyedTable(folder / "known_customers", first_seen)
         self._turn = threading.Lock()
 
@@ -103,15 +107,15 @@ class StoredSalesFact:
 
     def read(self) -> DataFrame:
         """The fact's columns and `status`: `direct`, `repaired` or still `unresolved`."""
-        orders = self.table.read().selectExpr(
-            "*", "IF(known_at IS NULL, NULL, sls_cust_id) AS customer_id"
-        )
-        return orders.selectExpr(
-            *(f"{source} AS {name}" for name, source in star.FACT_COLUMNS.items()),
-            """CASE WHEN known_at IS NULL THEN 'unresolved'
-                    WHEN known_at > ingest_datetime THEN 'repaired'
-                    ELSE 'direct' END AS status""",
+        known_at = F.col("known_at")
+        status = (
+            F.when(known_at.isNull(), "unresolved")
+            .when(known_at > F.col("ingest_datetime"), "repaired")
+            .otherwise("direct")
         )
+        customer_id = F.when(known_at.isNotNull(), F.col("sls_cust_id"))
+        orders = self.table.read().withColumns({"customer_id": customer_id, "status": status})
+        return star.project(orders, star.FACT_COLUMNS, [*star.FACT_COLUMNS, "status"])
 
     def _resolve(self, sales: DataFrame) -> DataFrame:
         return lookup(sales, self._customers.read(), {"sls_cust_id": "cst_id"})
@@ -124,6 +128,12 @@ class StoredSalesFact:
         self._customers.merge(rows, batch)
         arrived = self._customers.rule.apply(rows).withColumnRenamed("known_at", "arrived_at")
         with self._turn:
-            orders = lookup(self.table.read(), arrived, {"sls_cust_id": "cst_id"}, "inner")
-            waiting = orders.where("known_at IS NULL OR arrived_at < known_at").drop("known_at")
-            self.table.merge(waiting.withColumnRenamed("arrived_at", "known_at"), batch)
+            # A superseded row may be repaired too. It still loses, and the scan needs no shuffle.
+            stored = self.table.read_uncombined()
+            orders = lookup(stored, arrived, {"sls_cust_id": "cst_id"}, "inner")
+            # An order that is `direct` stays so, however much earlier its customer was known.
+            waiting = orders.where(
+                "known_at IS NULL OR (known_at > ingest_datetime AND arrived_at < known_at)"
+            )
+            repaired = waiting.drop("known_at").withColumnRenamed("arrived_at", "known_at")
+            self.table.merge(repaired, batch)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.functions.measures import named, total
+from smeltery.functions.measures import total
 from smeltery.operators.merge_rules import Accumulate
 from smeltery.plans.star import GOLD_LABELS
 from smeltery.streaming.runner import run_available
@@ -12,12 +13,9 @@ from smeltery.tables import Batch, KeyedTable, Location
 
 # Amounts are added as decimals, so taking one back leaves no floating-point residue. Those that
 # fit no decimal (NaN, infinite, absurdly large) are counted by value in `odd_amount` instead.
-_EXACT_AMOUNT = "try_cast(sls_sales AS decimal(25, 12))"
-
 _RUNNING_TOTALS = Accumulate(
     keys=["order_date", "odd_amount"],
-    measures={"order_count": "sum", "units": "sum", "sales": "sum"},
-    keep_when="order_count != 0",
+    measures={"order_count": F.sum, "units": F.sum, "sales": F.sum},
 )
 
 
@@ -29,31 +27,50 @@ class DailyTotals:
         self.table = KeyedTable(location, _RUNNING_TOTALS, GOLD_LABELS)
 
     def follow(self, sales: DataFrame) -> None:
-        """Upsert a cleansed sales stream into `orders`, moving the totals by what that changed."""
+        """Upsert a cleansed sales stream into `orders`, catching up after every batch."""
 
         def apply(rows: DataFrame, batch: Batch) -> None:
-            # On a replay the merge is skipped but names the same version, so the step below can
-            # still be caught up.
-            version = self.orders.merge(rows, batch)
-            replaced, current = self.orders.turnover(version - 1, version)
-            movement = _contributions(current, 1).unionByName(_contributions(replaced, -1))
-            self.table.merge(movement, batch)
+            self.orders.merge(rows, batch)
+            self.catch_up()
 
         run_available(sales, self.table.checkpoint("sales"), apply)
         if not self.table.exists():
             self.table.create(_contributions(sales, 1).schema)
 
+    def catch_up(self) -> None:
+        """Move the totals by what changed in `orders` since the version that they last counted.
+
+        That version is committed with the totals, so no change is missed or counted twice.
+        """
+        counted = self.table.describe().notes.get("counted", 0) if self.table.exists() else 0
+        newest = self.orders.version
+        if newest > counted:
+            replaced, current = self.orders.turnover(counted, newest)
+            movement = _contributions(current, 1).unionByName(_contributions(replaced, -1))
+            self.table.merge(movement, notes=lambda: {"counted": newest})
+
     def read(self) -> DataFrame:
-        sales = f"double({total('sales')}) + {total('odd_amount * order_count')}"
-        measures = named(order_count="sum(order_count)", units=total("units"), sales=sales)
-        return self.table.read().groupBy("order_date").agg(*measures)
+        """One row per day that has orders."""
+        odd_sales = F.col("odd_amount") * F.col("order_count")
+        return (
+            self.table.read()
+            .where("order_count > 0")
+            .groupBy("order_date")
+            .agg(
+                F.sum("order_count").alias("order_count"),
+                total("units").alias("units"),
+                (total("sales").cast("double") + total(odd_sales)).alias("sales"),
+            )
+        )
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-    return orders.selectExpr(
-        "sls_order_dt AS order_date",
-        f"IF({_EXACT_AMOUNT} IS NULL, sls_sales, NULL) AS odd_amount",
-        f"bigint({sign}) AS order_count",
-        f"bigint({sign}) * sls_quantity AS units",
-        f"CAST({sign} * {_EXACT_AMOUNT} AS decimal(38, 12)) AS sales",
+    weight, exact = F.lit(sign).cast("bigint"), F.col("exact_amount")
+    signed_amount = (F.col("sls_sales") * sign).try_cast("decimal(25, 12)")
+    return orders.withColumn("exact_amount", signed_amount).select(
+        F.col("sls_order_dt").alias("order_date"),
+        F.when(exact.isNull(), F.col("sls_sales")).alias("odd_amount"),
+        weight.alias("order_count"),
+        (weight * F.col("sls_quantity")).alias("units"),
+        exact.cast("decimal(38, 12)").alias("sales"),
     )

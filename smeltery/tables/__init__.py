@@ -5,7 +5,7 @@ checkpoints of Structured Streaming do.
 """
 
 from smeltery.tables.append import AppendTable
-from smeltery.tables.base import Batch
+from smeltery.tables.base import Batch, Version
 from smeltery.tables.keyed import KeyedTable
 from smeltery.tables.location import Location
 from smeltery.tables.scratch import materialize, work_folder
@@ -17,6 +17,7 @@ __all__ = [
     "KeyedTable",
     "Location",
     "SnapshotTable",
+    "Version",
     "materialize",
     "work_folder",
 ]

@@ -4,28 +4,29 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from smeltery.functions.quoting import literal
-from smeltery.tables.base import StoredTable
+from smeltery.tables.base import StoredTable, Version
 from smeltery.tables.location import Location
 
 SEGMENT = "_segment"
 
-# A file stream forgets files a week older than its newest one, unless told otherwise.
+#: A file stream forgets files a week older than its newest one, unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
+_REWRITE = "rewrite-"
+
 
 class AppendTable(StoredTable):
     """Each append is a named *segment*: a folder that appears whole, by one rename.
 
     Appending under a name that was used before does nothing, which makes a replayed batch
-    harmless. The schema is the one given at creation until `rewrite` widens it.
+    harmless. Appends need no new version; only `delete` and `rewrite` commit one. The schema is
+    the one given at creation until `rewrite` widens it.
     """
 
     def __init__(self, location: Location, labels: Mapping[str, str] | None = None):
@@ -36,7 +37,7 @@ class AppendTable(StoredTable):
         """Store the schema, unless the table already has one."""
         if not self.exists():
             self._data.make_folder()
-            self._commit({"version": 0}, schema, retired=[], rewrites=[])
+            self._commit(Version(), schema=schema)
         return self
 
     def checkpoint(self, stream_name: str) -> Location:
@@ -46,23 +47,23 @@ class AppendTable(StoredTable):
     def append(self, rows: DataFrame, segment: str | None = None) -> None:
         """Add rows as one segment, by default under a new name. Columns they lack are null."""
         segment = segment or uuid.uuid4().hex
-        state = self.create(rows.schema).describe()
-        if not self._holds(state, segment):
-            self._write(rows.to(StructType.fromJson(state["schema"])), segment)
+        current = self.create(rows.schema).describe()
+        if not self._holds(current, segment):
+            self._write(rows.to(current.schema), segment)
 
     def append_in_segments(self, rows: DataFrame, segment: Column) -> None:
         """Add rows in one pass, as one segment per value (letters, digits and dashes)."""
-        state = self.create(rows.schema).describe()
+        current = self.create(rows.schema).describe()
         draft = self._draft()
-        rows = rows.to(StructType.fromJson(state["schema"])).withColumn(SEGMENT, segment)
+        rows = rows.to(current.schema).withColumn(SEGMENT, segment)
         rows.write.partitionBy(SEGMENT).parquet(draft.path)
-        for folder in draft.names():
-            column, _, name = folder.partition("=")
-            if column == SEGMENT and not self._holds(state, name):
-                self._publish(draft / folder, name)
+        for name, folder in draft.partitions().items():
+            if not self._holds(current, name):
+                self._publish(folder, name)
         draft.discard()
 
     def read(self, with_segment: bool = False) -> DataFrame:
+        """The current rows, optionally with the name of their segment in `SEGMENT`."""
         rows = self._open(self.spark.read, self._data.pattern)
         return rows if with_segment else rows.drop(SEGMENT)
 
@@ -75,7 +76,7 @@ class AppendTable(StoredTable):
 
     def delete(self, condition: Column) -> None:
         """Remove matching rows. Only segments that also hold other rows are written again."""
-        matches = F.coalesce(condition, F.lit(False))
+        matches = condition.eqNullSafe(True)
         affected = self._segments_matching(matches)
         mixed = [name for name, wholly in affected.items() if not wholly]
         if affected:
@@ -87,23 +88,22 @@ class AppendTable(StoredTable):
 
         Rows and schema change in one step. Other segments read added columns as null.
         """
-        affected = list(self._segments_matching(F.coalesce(where, F.lit(False))))
+        affected = list(self._segments_matching(where.eqNullSafe(True)))
         rows = transform(self._rows_of(affected))
         self._replace(affected, rows if affected else None, rows.schema)
 
-    def unused_paths(self) -> list[str]:
-        """Folders that hold only deleted or rewritten rows and are safe to remove."""
-        folders = map(self._folder, self.describe()["retired"])
+    def unused_paths(self, keep_versions: int = 1) -> list[str]:
+        """The folders that hold only rows deleted or rewritten before the last `keep_versions`."""
+        oldest_kept = max(self.version - max(keep_versions, 1), 0) + 1
+        folders = map(self._folder, self.describe(oldest_kept).retired)
         return [folder.path for folder in folders if folder.exists()]
 
     def _open(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        state = self.describe()
-        schema = StructType.fromJson(state["schema"]).add(SEGMENT, "string")
+        current, segment = self.describe(), F.col(SEGMENT)
+        rows = reader.schema(StructType([*current.schema]).add(SEGMENT, "string")).parquet(path)
         # A rewrite counts from the version that names it, and what it replaces until then.
-        return reader.schema(schema).parquet(path).where(
-            f"NOT {_among(state['retired'])} "
-            f"AND (NOT startswith({SEGMENT}, 'rewrite-') OR {_among(state['rewrites'])})"
-        )
+        committed = ~segment.startswith(_REWRITE) | segment.isin(list(current.parts))
+        return rows.where(committed & ~segment.isin(list(current.retired)))
 
     def _segments_matching(self, matches: Column) -> dict[str, bool]:
         """For each segment with a matching row, whether all its rows match."""
@@ -115,15 +115,16 @@ class AppendTable(StoredTable):
         return {row[SEGMENT]: row.wholly for row in verdicts.where("partly").collect()}
 
     def _rows_of(self, segments: Sequence[str]) -> DataFrame:
-        return self.read(with_segment=True).where(_among(segments)).drop(SEGMENT)
+        return self.read(with_segment=True).where(F.col(SEGMENT).isin(segments)).drop(SEGMENT)
 
     def _replace(self, segments: list[str], rows: DataFrame | None, schema: StructType) -> None:
-        state = self.describe()
-        rewrites = list(state["rewrites"])
+        current = self.describe()
+        parts = dict(current.parts)
         if rows is not None:
-            rewrites.append(f"rewrite-{uuid.uuid4().hex}")
-            self._write(rows, rewrites[-1])
-        self._commit(state, schema, retired=state["retired"] + segments, rewrites=rewrites)
+            name = _REWRITE + uuid.uuid4().hex
+            self._write(rows, name)
+            parts[name] = self._folder(name).size()
+        self._commit(current, schema=schema, parts=parts, retired=[*current.retired, *segments])
         # Segments from earlier runs are only hidden; `unused_paths` reports them.
         for name in self._written_here.keys() & segments:
             self._written_here.pop(name).discard()
@@ -137,12 +138,8 @@ class AppendTable(StoredTable):
         draft.publish_as(self._folder(segment))
         self._written_here[segment] = self._folder(segment)
 
-    def _holds(self, state: Mapping[str, Any], segment: str) -> bool:
-        return segment in state["retired"] or self._folder(segment).exists()
+    def _holds(self, version: Version, segment: str) -> bool:
+        return segment in version.retired or self._folder(segment).exists()
 
     def _folder(self, segment: str) -> Location:
         return self._data / f"{SEGMENT}={segment}"
-
-
-def _among(segments: Sequence[str]) -> str:
-    return f"({SEGMENT} IN ({', '.join(map(literal, segments))}))" if segments else "false"

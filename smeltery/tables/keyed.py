@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import copy
-import uuid
-from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,27 +12,28 @@ from pyspark.sql.types import StructType
 from smeltery.operators.changes import changes_between
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge_rules import MergeRule
-from smeltery.tables.base import Batch, StoredTable, no_rows
+from smeltery.operators.stacking import union_all
+from smeltery.tables.base import Batch, StoredTable, Version, no_rows
 from smeltery.tables.location import Location
 
-ROWS_PER_FILE = 4_000_000
-COMPACT_BYTES = 16 * 1024 * 1024
+#: Rewriting this much costs less than keeping it as a part of its own.
+SMALL_BYTES = 16 * 1024 * 1024
 
-# For a batch of at least this share of the table's rows, one pass over everything is cheaper than
-# a search for the files that it touches.
-BULK_SHARE = 0.2
+#: A part is rewritten once the parts after it have grown to this share of its size.
+FOLD_SHARE = 0.25
 
 
 class KeyedTable(StoredTable):
-    """A version is a list of immutable Parquet files; a merge replaces only those it must.
+    """A merge costs what its batch costs, not what the table does.
 
-    Finding them reads nothing but the key columns, and a batch of new keys replaces none. Rows
-    that share a file with a changed key are copied to files of their own, so keys that have
-    settled drift apart from those that still change. Each merge also folds in the smallest files,
-    up to `compact_bytes`, so that small batches do not pile up.
+    The batch is reduced by the table's rule and stored as a new *part*, and readers combine the
+    parts by the same rule. A merge also folds in the small parts, and any part that later ones
+    have grown to `FOLD_SHARE` of. So a table has few parts, and over its life a row is rewritten
+    a number of times that grows only with the logarithm of the table's size.
 
-    Files are never deleted here: earlier versions stay readable until someone removes what
-    `unused_paths` lists.
+    A single part is read by a plain scan, and so is a large one with small changes after it.
+    Otherwise reading takes a shuffle; `compact` ahead of heavy reading avoids that. Nothing is
+    ever deleted here: earlier versions stay readable until someone removes `unused_paths`.
     """
 
     def __init__(
@@ -42,11 +41,11 @@ class KeyedTable(StoredTable):
         location: Location,
         rule: MergeRule,
         labels: Mapping[str, str] | None = None,
-        compact_bytes: int = COMPACT_BYTES,
+        small_bytes: int = SMALL_BYTES,
     ):
-        super().__init__(location, labels)
+        super().__init__(location, {**(labels or {}), "keys": ", ".join(rule.keys)})
         self.rule = rule
-        self._compact_bytes = compact_bytes
+        self._small_bytes = small_bytes
         self._generation = 0
 
     def anew(self) -> KeyedTable:
@@ -55,170 +54,116 @@ class KeyedTable(StoredTable):
         Readers keep seeing the old rows until the first version is committed through the result.
         """
         successor = copy.copy(self)
-        successor._generation = self._state()["generation"] + 1
+        successor._generation = self._base().generation + 1
         return successor
 
     def create(self, incoming: StructType) -> KeyedTable:
         """Make the table readable, empty, if nothing was merged yet."""
-        state = self._state()
-        if "schema" not in state:
-            rows = self.rule.combine(self.rule.prepare(no_rows(self.spark, incoming)))
-            self._commit_files(state, rows.schema, files={}, batch=None, notes={})
+        base = self._base()
+        if not base.schema:
+            state = self.rule.combine(self.rule.prepare(no_rows(self.spark, incoming)))
+            self._commit(base, schema=state.schema)
         return self
 
     def checkpoint(self, stream_name: str) -> Location:
         """Where a stream that writes this table keeps its progress."""
-        return self.location / "_checkpoints" / f"{stream_name}-{self._state()['generation']}"
+        return self.location / "_checkpoints" / f"{stream_name}-{self._base().generation}"
 
-    def has_merged(self, batch: Batch) -> bool:
-        return _includes(self._state(), batch)
-
-    def merge(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> int:
-        """Apply rows by the table's rule and return the resulting version.
+    def merge(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        notes: Callable[[], Mapping[str, Any]] = dict,
+    ) -> int:
+        """Apply rows by the table's rule, reading them once, and return the resulting version.
 
-        The rows, the batch number and the `notes` are committed together, so a replayed batch is
-        recognised and skipped.
+        Rows, batch number and notes are committed together, so a replayed batch is recognised and
+        skipped. `notes` is called once the rows are written; if it raises, nothing is committed.
         """
-        state = self._state()
-        if batch and _includes(state, batch):
-            return state["version"]
-        if state.get("keys", list(self.rule.keys)) != list(self.rule.keys):
-            raise ValueError(f"{self.location} is keyed on {state['keys']}; rebuild it anew")
-
-        incoming, files = self.rule.prepare(rows), state["files"]
-        if sum(files.values()) <= self._compact_bytes:
-            return self._store(state, self._combine_all(incoming, state), {}, batch, notes)
-
-        incoming.persist()
-        try:
-            # Counting fills the cache, which also gives the planner the true size of the batch.
-            if incoming.count() >= BULK_SHARE * self._scan(state, files).count():
-                return self._store(state, self._combine_all(incoming, state), {}, batch, notes)
-            return self._store(state, *self._combine_touched(incoming, state), batch, notes)
-        finally:
-            incoming.unpersist()
+        base = self._base()
+        if batch and batch.number <= base.progress.get(batch.stream, -1):
+            return base.number
+        if base.schema and base.labels["keys"] != self._labels["keys"]:
+            raise ValueError(f"{self.location} is keyed on {base.labels['keys']}; rebuild it anew")
+
+        folded = self._parts_to_fold(base.parts)
+        state = self.rule.combine(union_all([self.rule.prepare(rows), self._scan(base, folded)]))
+        kept = {name: size for name, size in base.parts.items() if name not in folded}
+        parts = kept | self._write_part(base, state)
+        progress = {**base.progress, batch.stream: batch.number} if batch else base.progress
+        return self._commit(
+            base, schema=state.schema, parts=parts, progress=progress, notes=notes()
+        )
+
+    def compact(self) -> int:
+        """Fold all parts into one, so that reading is a plain scan. The rows stay the same."""
+        base = self._latest()
+        if len(base.parts) <= 1:
+            return base.number
+        return self._commit(base, parts=self._write_part(base, self._combined(base)))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        state = self.describe(version)
-        return self.rule.present(self._scan(state, state["files"]))
+        return self.rule.present(self._combined(self.describe(version)))
 
-    def turnover(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that left and that joined between two versions.
+    def read_uncombined(self) -> DataFrame:
+        """A plain scan of the stored state, with superseded rows that were not yet folded away."""
+        current = self.describe()
+        return self._scan(current, current.parts)
 
-        Unchanged rows may be in both; files that both versions share are not read.
+    def turnover(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of two versions, narrowed to the keys that were written in between.
+
+        Version 0 is the empty table. Keys that were written without a change are in both results.
         """
         new = self.describe(until)
-        old_files = self.describe(since)["files"].keys() if since else set()
-        left, joined = old_files - new["files"].keys(), new["files"].keys() - old_files
-        return self.rule.present(self._scan(new, left)), self.rule.present(self._scan(new, joined))
+        old_parts = self.describe(since).parts if since else {}
+        added = [name for name in new.parts if name not in old_parts]
+
+        def rows_in(parts: Collection[str]) -> DataFrame:
+            state = self._scan(new, parts)
+            if len(added) < len(new.parts):
+                state = self._matching(state, self._scan(new, added), "left_semi")
+            return self.rule.present(self.rule.combine(state) if len(parts) > 1 else state)
+
+        return rows_in(old_parts), rows_in(new.parts)
 
     def changes(
         self, since: int, until: int | None = None, columns: Sequence[str] | None = None
     ) -> DataFrame:
         """The change feed between two versions of a table with one row per key."""
-        before, after = self.turnover(since, until or self.version)
-        return changes_between(before, after, self.rule.keys, columns)
-
-    def unused_paths(self, keep_versions: int = 2) -> list[str]:
-        """Files that only versions before the last `keep_versions` need."""
-        current = self.version
-        kept = range(max(current - max(keep_versions, 1), 0) + 1, current + 1)
-        needed = {name for version in kept for name in self.describe(version)["files"]}
-        # A folder named for a later version belongs to a merge that is still running.
-        folders = [name for name in self._data.names() if int(name.split("-")[0]) <= current]
-        files = (name for folder in folders for name in self._files_in(folder))
-        return [(self._data / name).path for name in files if name not in needed]
-
-    def _state(self) -> dict[str, Any]:
+        return changes_between(*self.turnover(since, until), self.rule.keys, columns)
+
+    def _base(self) -> Version:
         """The version that the next merge builds on."""
         latest = self._latest()
-        if latest.get("generation", -1) >= self._generation:
+        if latest.generation >= self._generation:
             return latest
-        blank = {"generation": self._generation, "files": {}, "progress": {}}
-        return {"version": latest["version"], "labels": latest.get("labels", {}), **blank}
-
-    def _combine_all(self, incoming: DataFrame, state: Mapping[str, Any]) -> DataFrame:
-        if state["files"]:
-            incoming = _union(incoming, self._scan(state, state["files"]))
-        return self.rule.combine(incoming)
-
-    def _combine_touched(
-        self, incoming: DataFrame, state: Mapping[str, Any]
-    ) -> tuple[DataFrame, dict[str, int]]:
-        """The rows that replace the touched files, and the files that stay."""
-        files, keys = state["files"], incoming.select(*self.rule.keys).distinct()
-        replaced = self._smallest_files(files)
-        replaced |= self._files_holding(keys, state, files.keys() - replaced)
-        stored = self._scan(state, replaced)
-        changed = self.rule.combine(_union(incoming, self._join(stored, keys, "left_semi")))
-        merged = _union(changed, self._join(stored, keys, "left_anti"))
-        return merged, {name: files[name] for name in files.keys() - replaced}
-
-    def _smallest_files(self, sizes: Mapping[str, int]) -> set[str]:
-        names = sorted(sizes, key=sizes.get)
-        running = accumulate(sizes[name] for name in names)
-        return {name for name, so_far in zip(names, running) if so_far <= self._compact_bytes}
-
-    def _files_holding(
-        self, keys: DataFrame, state: Mapping[str, Any], files: Collection[str]
-    ) -> set[str]:
-        """Which of the files hold one of the keys; never more names than the version lists."""
-        located = self._scan(state, files).selectExpr(
-            "*", "substring_index(_metadata.file_path, '/', -2) AS _file"
-        )
-        holders = self._join(located, keys, "left_semi").select("_file").distinct()
-        return {row["_file"] for row in holders.collect()}
-
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, keys, self.rule.keys, how, nulls_match=True)
-
-    def _scan(self, state: Mapping[str, Any], files: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        if not files:
-            return no_rows(self.spark, schema)
-        paths = [(self._data / name).pattern for name in sorted(files)]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _store(
-        self,
-        state: Mapping[str, Any],
-        rows: DataFrame,
-        kept: dict[str, int],
-        batch: Batch | None,
-        notes: Mapping[str, Any],
-    ) -> int:
-        """Write rows to new files and commit those, with the `kept` ones, as the next version."""
-        folder = f"{state['version'] + 1:09d}-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet((self._data / folder).path)
-        return self._commit_files(state, rows.schema, kept | self._files_in(folder), batch, notes)
-
-    def _files_in(self, folder: str) -> dict[str, int]:
-        sizes = (self._data / folder).sizes()
-        return {f"{folder}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
-
-    def _commit_files(
-        self,
-        state: Mapping[str, Any],
-        schema: StructType,
-        files: Mapping[str, int],
-        batch: Batch | None,
-        notes: Mapping[str, Any],
-    ) -> int:
-        return self._commit(
-            state,
-            schema,
-            keys=list(self.rule.keys),
-            generation=state["generation"],
-            progress=state["progress"] | ({batch.stream: batch.number} if batch else {}),
-            notes=notes,
-            files=files,
-        )
-
-
-def _includes(state: Mapping[str, Any], batch: Batch) -> bool:
-    return batch.number <= state["progress"].get(batch.stream, -1)
-
-
-def _union(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second, allowMissingColumns=True)
+        return Version(latest.number, labels=latest.labels, generation=self._generation)
+
+    def _parts_to_fold(self, parts: Mapping[str, int]) -> list[str]:
+        names, sizes = list(parts), list(parts.values())
+        for place, size in enumerate(sizes):
+            if size <= self._small_bytes or sum(sizes[place + 1 :]) >= FOLD_SHARE * size:
+                return names[place:]
+        return []
+
+    def _combined(self, version: Version) -> DataFrame:
+        if len(version.parts) <= 1:
+            return self._scan(version, version.parts)
+        oldest, *later = version.parts
+        if sum(version.parts[name] for name in later) > self._small_bytes:
+            return self.rule.combine(self._scan(version, version.parts))
+        # Few enough keys for Spark to broadcast, so the rows of all other keys skip the shuffle.
+        bulk, recent = self._scan(version, [oldest]), self._scan(version, later)
+        changed = self.rule.combine(union_all([self._matching(bulk, recent, "left_semi"), recent]))
+        return union_all([self._matching(bulk, recent, "left_anti"), changed])
+
+    def _matching(self, state: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return lookup(state, others.select(*self.rule.keys), self.rule.keys, how, nulls_match=True)
+
+    def _scan(self, version: Version, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, version.schema)
+        folders = [(self._data / name).pattern for name in parts]
+        return self.spark.read.schema(version.schema).parquet(*folders)

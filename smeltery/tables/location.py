@@ -7,6 +7,7 @@ import os
 import re
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def uri(self) -> str:
+        """The path as Spark reports it in `_metadata.file_path`."""
+        return self._parse(self.path).toUri().toString()
+
     @property
     def pattern(self) -> str:
         """The path as Spark's readers want it, with wildcard characters escaped."""
@@ -63,14 +69,24 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def sizes(self) -> dict[str, int]:
-        """The length in bytes of each entry of this folder, by name."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._entries()}
+    def partitions(self) -> dict[str, Location]:
+        """The folders that a partitioned write made in this one, by value and in that order."""
+        names = {unquote(name.partition("=")[2]): name for name in self.names() if "=" in name}
+        return {value: self / names[value] for value in sorted(names)}
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._parse(self.path)).getLength()
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._parse(self.path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_first_line(self) -> str:
+        io = self.spark._jvm.java.io
+        with closing(self._fs.open(self._parse(self.path))) as stream:
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+
     def write_text(self, text: str) -> None:
         """Create the file; it must not exist yet."""
         with closing(self._fs.create(self._parse(self.path), False)) as stream:

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.session import is_local
 from smeltery.tables.location import Location
 
 
@@ -14,7 +15,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
         folder = context.getCheckpointDir()

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from smeltery.tables.base import StoredTable
 from smeltery.tables.location import Location
@@ -19,26 +17,20 @@ class SnapshotTable(StoredTable):
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
     ) -> SnapshotTable:
+        """Store `rows` as the next version, with `notes` that must be fit for JSON."""
         previous = self._latest()
-        folder = f"{previous['version'] + 1:09d}-{uuid.uuid4().hex}"
-        rows.write.parquet((self._data / folder).path, partitionBy=list(partition_by) or None)
-        self._commit(previous, rows.schema, folder=folder, notes=notes)
+        parts = self._write_part(previous, rows, partition_by)
+        self._commit(previous, schema=rows.schema, parts=parts, notes=notes)
         return self
 
-    @property
-    def folder(self) -> Location:
-        """The current version's data, for tools that read Parquet directly."""
-        return self._data / self.describe()["folder"]
+    def folder(self, version: int | None = None) -> Location:
+        """A version's data, for tools that read Parquet directly."""
+        (name,) = self.describe(version).parts
+        return self._data / name
 
     def read(self, version: int | None = None) -> DataFrame:
-        state = self.describe(version)
-        schema = StructType.fromJson(state["schema"])
-        rows = self.spark.read.schema(schema).parquet((self._data / state["folder"]).pattern)
+        """The rows of a version, by default the current one."""
+        described = self.describe(version)
+        reader = self.spark.read.schema(described.schema)
         # Partition columns come back last.
-        return rows.to(schema)
-
-    def unused_paths(self, keep_versions: int = 2) -> list[str]:
-        """The folders of versions before the last `keep_versions`."""
-        last_unused = self.version - max(keep_versions, 1)
-        names = [name for name in self._data.names() if int(name.split("-")[0]) <= last_unused]
-        return [(self._data / name).path for name in names]
+        return reader.parquet(self.folder(described.number).pattern).to(described.schema)

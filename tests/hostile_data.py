@@ -29,8 +29,10 @@ CUSTOMER_IDS = [None, -1, 0, LONG_MAX, *range(1, 60)]
 NUMBERS = [None, "", "  ", "cu1", " CU1", *(f"CU{n}" for n in range(45))]
 FIRST_NAMES = [None, "", " ", "Ann", " ann ", "Anne", "Ánn", "\tAnn", "An", "A😀n", "Ann "]
 LAST_NAMES = [None, "", "Lee", "LEE ", "Le", "Lee", "李", "x" * 700, "x" * 350 + "y" + "x" * 349]
+PLAUSIBLE_BIRTHDAYS = [date(1924, 1, 1), date(2026, 2, 1)]
 CODES = [None, "", "M", " m ", "S", "s", "F", "f ", "\tM", "R", "T", "n/a"]
 PRODUCTS = ["", "p1", "P1 ", "Ü-9", *(f"P{n}" for n in range(12))]
+CATEGORIES = ["AA-BB", "CC-DD", "A-B-C"]
 CATEGORY_IDS = [None, "", "AA_BB", "CC_DD", "A_B_C", "aa_bb"]
 DAY_CODES = [
     *(None, 0, -1, -2013010, 2013011, 201301011, INT_MAX, -INT_MAX - 1),
@@ -53,7 +55,7 @@ POOLS = {
     },
     "crm_products": {
         "prd_id": [None, *range(25)],
-        "prd_key": [None, "AA", *(f"{c}-{p}" for c in ("AA-BB", "CC-DD", "A-B-C") for p in PRODUCTS)],
+        "prd_key": [None, "AA", *(f"{group}-{key}" for group in CATEGORIES for key in PRODUCTS)],
         "prd_nm": [None, "", 'Bell, "brass"', "back\\slash", " Tyre "],
         "prd_cost": [None, 0, -3, 7, 12, INT_MAX],
         "prd_line": CODES,
@@ -73,7 +75,7 @@ POOLS = {
     },
     "erp_customers": {
         "cid": [*NUMBERS, "AB", *(f"{p}CU{n}" for p in ("ERX", "ABC") for n in range(0, 45, 2))],
-        "bdate": [None, date(1923, 12, 31), date(2026, 2, 2), *[date(1924, 1, 1), date(2026, 2, 1)] * 4],
+        "bdate": [None, date(1923, 12, 31), date(2026, 2, 2), *PLAUSIBLE_BIRTHDAYS * 4],
         "gen": [None, "", " male ", "F", "Female", "M\t", "Diverse"],
     },
     "erp_locations": {

@@ -73,7 +73,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in LAYOUTS:
         table = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
