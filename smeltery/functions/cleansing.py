@@ -32,12 +32,12 @@ def date_from_code(code: ColumnOrName) -> Column:
     matters on a column that is read for every sales row.
     """
     code = column(code)
-    year, month = (code / 10_000).try_cast("int"), (code / 100).try_cast("int") % 100
-    day = code % 100
+    year, month, day = _div(code, 10_000), _div(code, 100) % 100, code % 100
     names_a_month = code.between(10_000_000, 99_999_999) & month.between(1, 12)
     days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
-    real_day = F.when(day.between(1, days_in_month), F.make_date(year, month, day))
-    return F.when(names_a_month, real_day)
+    # Every month has 28 days, so for most codes the calendar is not consulted.
+    names_a_day = (day >= 1) & ((day <= 28) | (day <= days_in_month))
+    return F.when(names_a_month, F.when(names_a_day, F.make_date(year, month, day)))
 
 
 def date_within(day: ColumnOrName, earliest: date, latest: date) -> Column:
@@ -56,5 +56,9 @@ def replace_text(text: ColumnOrName, old: str, new: str = "") -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
 def _label(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*labels.items()))), code)

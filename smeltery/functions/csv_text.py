@@ -61,9 +61,9 @@ def field_name(header: Column, position: Column) -> Column:
 
 
 def typed(text: Column, sql_type: str) -> Column:
-    """The text as a value of the type, or null if it does not fit."""
+    """The text as a value of the type, or null if it is empty or does not fit."""
     if sql_type == "string":
-        return text
+        return F.nullif(text, F.lit(""))
     value = text.try_cast(sql_type)
     if sql_type in _SHAPES:
         value = F.when(text.rlike(_SHAPES[sql_type]), value)

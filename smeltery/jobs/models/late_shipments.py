@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -42,47 +42,48 @@ class LateShipmentModel:
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, orders: DataFrame) -> LateShipmentModel:
-        """Learn from all orders, which are first reduced to weighted distinct cases."""
+    def train(cls, orders: DataFrame, folder: Location) -> LateShipmentModel:
+        """Learn from all orders and store the result as the folder's next version.
+
+        Orders are first reduced to weighted distinct cases, so the optimiser's passes stay short.
+        """
         cases = materialize(
             orders.groupBy("late", "allowed_days", "quantity", *CATEGORICAL_FEATURES).count()
         )
         counts = total("count").alias("orders"), total("count", F.col("late")).alias("late_orders")
         size, late = cases.agg(*counts).first()
         baseline = cls(cases.groupBy("allowed_days").agg(*counts), late / max(size, 1), None)
-        if late in (0, size):
-            return baseline
-        learner = LogisticRegression(
-            weightCol="count", regParam=EFFECT_PRECISION / size, standardization=False, tol=1e-4
-        )
-        examples = baseline._with_features(cases).withColumn("label", F.col("late").cast("double"))
-        return replace(baseline, regression=learner.fit(examples))
 
-    def score(self, orders: DataFrame) -> DataFrame:
-        """Add `late_probability`, and `baseline_probability` to judge it by."""
-        rows, chance = self._with_features(orders), F.col("baseline_probability")
-        if self.regression:
-            rows, chance = self.regression.transform(rows), vector_to_array(F.col("probability"))[1]
-        rows = rows.withColumn("late_probability", chance)
-        return rows.select(*orders.columns, "late_probability", "baseline_probability")
-
-    def save(self, folder: Location) -> None:
-        """Store the model as the folder's next version."""
-        regression = folder.new_child("regression").path if self.regression else None
-        if regression:
-            self.regression.save(regression)
+        regression = None
+        if 0 < late < size:
+            learner = LogisticRegression(
+                weightCol="count", regParam=EFFECT_PRECISION / size, standardization=False, tol=1e-4
+            )
+            examples = baseline._with_features(cases).withColumn("label", F.col("late").cast("int"))
+            regression = folder.new_child("regression").path
+            learner.fit(examples).save(regression)
         SnapshotTable(folder).replace(
-            self.shares, overall_share=self.overall_share, regression=regression
+            baseline.shares, overall_share=baseline.overall_share, regression=regression
         )
+        # A freshly fitted regression holds on to its session, which cannot always be sent to tasks.
+        return cls.load(folder)
 
     @classmethod
     def load(cls, folder: Location) -> LateShipmentModel:
-        """The newest model that `save` stored in the folder."""
+        """The newest model that was trained into the folder."""
         table = SnapshotTable(folder)
         notes = table.describe().notes
         regression = notes["regression"] and LogisticRegressionModel.load(notes["regression"])
         return cls(table.read(), notes["overall_share"], regression)
 
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add `late_probability`, and `baseline_probability` to judge it by."""
+        rows, chance = self._with_features(orders), F.col("baseline_probability")
+        if self.regression:
+            rows, chance = self.regression.transform(rows), vector_to_array(F.col("probability"))[1]
+        rows = rows.withColumn("late_probability", chance)
+        return rows.select(*orders.columns, "late_probability", "baseline_probability")
+
     def _with_features(self, orders: DataFrame) -> DataFrame:
         overall, seen, late = F.lit(self.overall_share), F.col("orders"), F.col("late_orders")
         smoothed = F.coalesce((late + overall) / (seen + 1), overall)
@@ -109,11 +110,10 @@ def late_shipment_model(
     """
     orders = materialize(_shipped_orders(open_layers(spark, data_dir).silver))
     in_training = F.col("sales_oder_date") < train_before
-    model = LateShipmentModel.fit(orders.where(in_training))
-    scored = model.score(orders.where(~in_training))
-
     folder = work_folder(spark, root) / "late_shipments"
-    model.save(folder / "model")
+    model = LateShipmentModel.train(orders.where(in_training), folder / "model")
+
+    scored = model.score(orders.where(~in_training))
     errors = scored.agg(
         F.current_timestamp().alias("recorded_at"),
         F.count("*").alias("scored_orders"),

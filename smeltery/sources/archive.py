@@ -53,14 +53,16 @@ class StagedFile:
     name: str
     volumes: Location
     destination: LandingFolder
+    staging: Location
     arrived_at: float
 
     def land(self) -> None:
         """Make the file appear, whole. One that has landed before is left alone."""
         first, *others = self.volumes.partitions().values()
-        (head,) = first.names()
-        rest = self.volumes if others else None
-        self.destination.receive(self.name, first / head, rest, self.arrived_at)
+        (part,) = first.names()
+        head = self.staging.new_child("head")
+        (first / part).publish_as(head)
+        self.destination.receive(self.name, head, self.volumes if others else None, self.arrived_at)
 
 
 @contextmanager
@@ -87,7 +89,7 @@ def staged_files(
             for name, volumes in feed_folder.partitions().items()
         ]
         start = time.time() - len(found)
-        yield [StagedFile(*file, arrived_at=start + place) for place, file in enumerate(found)]
+        yield [StagedFile(*file, staging, start + place) for place, file in enumerate(found)]
     finally:
         staging.discard()
 

@@ -30,51 +30,51 @@ class RecordParser:
     def __init__(self, schema: StructType, keep: Sequence[str] = ()):
         self._names = [quoted(name) for name in schema.names]
         self._keep = [quoted(name) for name in keep]
-        self._layout = [
-            csv_text.split_fields("line_text").alias("_fields"),
-            F.col("header").alias("_header"),
-        ]
-        self._values, used = [], []
-        for number, target in enumerate(schema):
-            position = f"_position_{number}"
-            self._layout.append(csv_text.position_of("header", target.name.lower()).alias(position))
-            text = F.nullif(F.get("_fields", position), F.lit(""))
-            value = csv_text.typed(text, target.dataType.simpleString())
-            self._values.append(value.alias(target.name))
-            used.append(F.when(F.isnotnull(quoted(target.name)), F.col(position)))
-        self._spare = _spare_fields(used).alias("_spare")
-        self._rescued = _as_json(F.col("_spare")).alias(RESCUED)
+        self._fields = _computed_once(csv_text.split_fields("line_text")).alias("_fields")
+        self._positions, self._values, used = {}, {}, []
+        for number, field in enumerate(schema):
+            position, sql_type = f"_position_{number}", field.dataType.simpleString()
+            self._positions[position] = csv_text.position_of("_header", field.name.lower())
+            self._values[field.name] = csv_text.typed(F.get("_fields", position), sql_type)
+            used.append(F.when(column(field.name).isNotNull(), F.col(position)).otherwise(-1))
+        self._leftovers = _computed_once(_leftovers(F.array_remove(F.array(*used), -1)))
+        self._rescued = _as_json(F.col("_leftovers")).alias(RESCUED)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """One record per line."""
         return (
-            lines.select(*self._layout, *self._keep)
-            .select("*", *self._values)
-            .select("*", self._spare)
+            lines.withColumnRenamed("header", "_header")
+            .select(self._fields, "_header", *self._keep)
+            .withColumns(self._positions)
+            .withColumns(self._values)
+            .withColumn("_leftovers", self._leftovers)
             .select(*self._names, self._rescued, *self._keep)
         )
 
 
-def _spare_fields(used: Sequence[Column]) -> Column:
-    """A line's fields, header and the positions that filled no column; null if all text did.
+def _computed_once(value: Column) -> Column:
+    """The value as a one-row generator, which Spark never copies into the filters that use it."""
+    return F.explode(F.array(value))
+
+
+def _leftovers(used: Column) -> Column:
+    """A line's fields, header and `unused` positions; null if all its text filled columns."""
+    unused = F.array_except(F.sequence(F.lit(0), F.size("_fields") - 1), used).alias("unused")
+    text_is_left = F.size(F.array_remove("_fields", "")) > F.size(used)
+    return F.when(text_is_left, F.struct("_fields", "_header", unused))
 
-    Building JSON needs lambda functions, which run outside generated code. This hands them only
-    the rows, and only the positions, that have something to rescue.
-    """
-    fields = F.col("_fields")
-    filled = sum(position.isNotNull().cast("int") for position in used)
-    unused = F.array_except(F.sequence(F.lit(0), F.size(fields) - 1), F.array(*used))
-    has_more_text = F.size(F.array_remove(fields, "")) > filled
-    return F.when(has_more_text, F.struct(fields, "_header", unused.alias("_unused")))
 
+def _as_json(leftovers: Column) -> Column:
+    fields, header, unused = leftovers["_fields"], leftovers["_header"], leftovers["unused"]
 
-def _as_json(spare: Column) -> Column:
     def entry(position: Column) -> Column:
-        name = csv_text.field_name(spare["_header"], position)
-        return F.struct(name.alias("key"), F.get(spare["_fields"], position).alias("value"))
+        name = csv_text.field_name(header, position)
+        return F.struct(name.alias("key"), F.get(fields, position).alias("value"))
 
-    entries = F.transform(spare["_unused"], entry)
-    return csv_text.json_object(F.filter(entries, lambda found: found["value"] != ""))
+    # Lambda functions run outside generated code. One new column or one bad value needs none.
+    one = F.to_json(F.map_from_entries(F.array(entry(unused[0]))))
+    several = F.filter(F.transform(unused, entry), lambda found: found["value"] != "")
+    return F.when(F.size(unused) == 1, one).when(F.size(unused) > 1, csv_text.json_object(several))
 
 
 def rescued_values() -> Column:

@@ -15,6 +15,10 @@ from smeltery.sources.landing import ORIGIN, LandingFolder
 from smeltery.streaming.runner import run_available
 from smeltery.tables import AppendTable, Batch
 
+# The JVM only interprets longer methods. The parser of a wide feed would be one, several times
+# slower, unless the stream's session is told to generate it in pieces.
+_LONGEST_COMPILED_METHOD = 8000
+
 
 def ingest_files(
     folder: LandingFolder,
@@ -41,10 +45,12 @@ def ingest_files(
         # At most `files_per_batch` names. The stream repeats them if one looks like a wildcard.
         names = sorted({row.name for row in files.collect()})
         if names:
+            spark = files.sparkSession
+            spark.conf.set("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
             if not table.exists():
-                first_file = folder.data_lines(files.sparkSession, names[:1])
+                first_file = folder.data_lines(spark, names[:1])
                 table.create(_inferred_bronze_schema(first_file, folder.header(names[0])))
-            rows = parser().parse(folder.data_lines(files.sparkSession, names))
+            rows = parser().parse(folder.data_lines(spark, names))
             table.append(rows.withColumn("ingest_datetime", F.current_timestamp()), batch.label)
         if after_write:
             after_write(batch)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -32,7 +33,7 @@ LAYOUTS["landing_lines"] = pa.schema(
 
 def at(month: int, day: int = 1, hour: int = 0, microsecond: int = 0) -> datetime:
     """A load time in 2025."""
-    return datetime(2025, month, day, hour, microsecond=microsecond, tzinfo=timezone.utc)
+    return datetime(2025, month, day, hour, microsecond=microsecond, tzinfo=UTC)
 
 
 def load(rows: Iterable[Mapping], loaded_at: datetime, file_name: str = "export.csv") -> list[dict]:
@@ -61,6 +62,19 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_csv(folder: Path, name: str, *lines: str) -> None:
+    """Land a file, a second later than the one before it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    arrived_at = at(1).timestamp() + len(list(folder.iterdir()))
+    os.utime(folder / name, (arrived_at, arrived_at))
+
+
+def files_under(folder: Path) -> set[Path]:
+    """The Parquet files anywhere under a folder."""
+    return {file for file in folder.rglob("*.parquet") if file.is_file()}
+
+
 def frame(spark: SparkSession, layout: str, rows: Iterable[Sequence]) -> DataFrame:
     schema = StructType.fromDDL(layout)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -83,6 +97,12 @@ def stated(data_dir: str, relation: str) -> pa.Table:
     return connect(data_dir).sql(statement(relation)).to_arrow_table()
 
 
+def select(data_dir: str, query: str, **relations: str) -> list[tuple]:
+    """The rows of a DuckDB query, in which each keyword names the relation given for it."""
+    tables = ", ".join(f"{alias} AS ({statement(name)})" for alias, name in relations.items())
+    return connect(data_dir).sql(f"WITH {tables} {query}" if tables else query).fetchall()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -2,50 +2,77 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pytest
+from pyspark.sql import SparkSession
 
 from smeltery import FEEDS, jobs
 from smeltery.jobs.plain_sql import definitions, statement
 from smeltery.plans.star import FACT_COLUMNS
+from smeltery.session import in_parallel
 from tests.support import assert_table, connect, stated
 
 STATED_JOBS = [name for name in jobs.__all__ if name in definitions()]
 
 
-@pytest.fixture(params=["sample_data", "hostile", "empty"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_all_data(spark, sample_data, hostile, empty):
+    """Runs a check on the sample, the awkward and the empty tables at once, each in a session."""
+
+    def run(check: Callable[[SparkSession, str], None]) -> None:
+        def check_one(data_dir: str) -> None:
+            try:
+                check(spark.newSession(), data_dir)
+            except Exception as failure:
+                failure.add_note(f"with the tables in {data_dir}")
+                raise
+
+        in_parallel(spark, check_one, [sample_data, hostile, empty])
+
+    return run
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_gives_the_stated_rows(spark, data_dir, name):
-    rows = getattr(jobs, name)(spark, data_dir)
-    assert_table(rows.drop("silver_processed_timestamp"), stated(data_dir, name))
+def test_job_gives_the_stated_rows(on_all_data, name):
+    def check(spark: SparkSession, data_dir: str) -> None:
+        rows = getattr(jobs, name)(spark, data_dir)
+        assert_table(rows.drop("silver_processed_timestamp"), stated(data_dir, name))
 
+    on_all_data(check)
 
+
+@pytest.mark.parametrize("files_per_batch", [1, 4])
 @pytest.mark.parametrize("feed", [feed.name for feed in FEEDS])
-def test_bronze_load_gives_the_stated_rows(spark, data_dir, feed):
-    rows = getattr(jobs, f"bronze_{feed}")(spark, data_dir, files_per_batch=4)
-    assert rows.where("ingest_datetime IS NULL").isEmpty()
-    expected = stated(data_dir, f"landed_{feed}").drop_columns("line_no")
-    assert_table(rows.drop("ingest_datetime"), expected)
+def test_bronze_load_gives_the_stated_rows(on_all_data, feed, files_per_batch):
+    def check(spark: SparkSession, data_dir: str) -> None:
+        rows = getattr(jobs, f"bronze_{feed}")(spark, data_dir, files_per_batch=files_per_batch)
+        assert rows.where("ingest_datetime IS NULL").isEmpty()
+        expected = stated(data_dir, f"landed_{feed}").drop_columns("line_no")
+        assert_table(rows.drop("ingest_datetime"), expected)
+
+    on_all_data(check)
 
 
 @pytest.mark.parametrize(
     ("job", "with_history"),
     [(jobs.warehouse_first_load, False), (jobs.warehouse_incremental_update, True)],
 )
-def test_warehouse_run_equals_one_load_of_everything(spark, data_dir, job, with_history):
-    database = connect(data_dir)
-    for feed in FEEDS:
-        database.execute(
-            f"""CREATE TABLE all_{feed.name} AS
-                SELECT * FROM {feed.name} WHERE {with_history}
-                UNION ALL BY NAME
-                SELECT * EXCLUDE (_rescued_data), TIMESTAMPTZ '9000-01-01' AS ingest_datetime
-                FROM ({statement(f"landed_{feed.name}")});
-                CREATE OR REPLACE VIEW {feed.name} AS FROM all_{feed.name}"""
-        )
+def test_warehouse_run_equals_one_load_of_everything(on_all_data, job, with_history):
     columns = [*FACT_COLUMNS, "last_name", "country", "birth_date", "product_name", "category"]
-    expected = database.sql(statement("sales_wide_export")).to_arrow_table().select(columns)
-    assert_table(job(spark, data_dir), expected)
+
+    def check(spark: SparkSession, data_dir: str) -> None:
+        database = connect(data_dir)
+        for feed in FEEDS:
+            database.execute(
+                f"""CREATE TABLE all_{feed.name} AS
+                    SELECT * FROM {feed.name} WHERE {with_history}
+                    UNION ALL BY NAME
+                    SELECT * EXCLUDE (_rescued_data), TIMESTAMPTZ '9000-01-01' AS ingest_datetime
+                    FROM ({statement(f"landed_{feed.name}")});
+                    CREATE OR REPLACE VIEW {feed.name} AS FROM all_{feed.name}"""
+            )
+        expected = database.sql(statement("sales_wide_export")).to_arrow_table().select(columns)
+        assert_table(job(spark, data_dir), expected)
+
+    on_all_data(check)
