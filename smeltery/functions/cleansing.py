@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import ColumnOrName, column
+from smeltery.functions.columns import ColumnOrName, column, quoted
 
 
 def decode(code: ColumnOrName, labels: Mapping[str, str], default: str | None = None) -> Column:
@@ -25,19 +25,20 @@ def spell_out(text: ColumnOrName, names: Mapping[str, str], if_null: str) -> Col
     return F.coalesce(_label(text, names), text, F.lit(if_null))
 
 
-def date_from_code(code: ColumnOrName) -> Column:
+def date_from_code(name: str) -> Column:
     """The day that an eight-digit yyyyMMdd integer names, or null if it names none.
 
     Arithmetic instead of a date parser: no text is built and bad codes raise nothing, which
     matters on a column that is read for every sales row.
     """
-    code = column(code)
-    year, month, day = _div(code, 10_000), _div(code, 100) % 100, code % 100
-    names_a_month = code.between(10_000_000, 99_999_999) & month.between(1, 12)
-    days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
-    # Every month has 28 days, so for most codes the calendar is not consulted.
-    names_a_day = (day >= 1) & ((day <= 28) | (day <= days_in_month))
-    return F.when(names_a_month, F.when(names_a_day, F.make_date(year, month, day)))
+    code = quoted(name)
+    year, month, day = f"({code} div 10000)", f"({code} div 100 % 100)", f"({code} % 100)"
+    return F.expr(
+        f"""CASE WHEN {code} < 10000000 OR {code} > 99999999 THEN NULL
+                 WHEN {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
+                 WHEN {day} > 28 AND {day} > day(last_day(make_date({year}, {month}, 1))) THEN NULL
+                 ELSE make_date({year}, {month}, {day}) END"""
+    )
 
 
 def date_within(day: ColumnOrName, earliest: date, latest: date) -> Column:
@@ -56,9 +57,5 @@ def replace_text(text: ColumnOrName, old: str, new: str = "") -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _div(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number, F.lit(divisor))
-
-
 def _label(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*labels.items()))), code)

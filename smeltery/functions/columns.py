@@ -22,7 +22,8 @@ def quoted(name: str) -> str:
 
 def column(source: ColumnOrName) -> Column:
     """The column with exactly this name; a `Column` is passed through."""
-    return F.col(quoted(source)) if isinstance(source, str) else source
+    # `F.col` takes four times as many calls into the JVM, and every operator comes through here.
+    return F.expr(quoted(source)) if isinstance(source, str) else source
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

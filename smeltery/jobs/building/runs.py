@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import quoted
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH, RUN_DATE
 from smeltery.operators.stacking import stack
 from smeltery.plans import star
@@ -126,9 +127,9 @@ def _land_and_update(warehouse: Warehouse, data_dir: str, files_per_batch: int)
 
 
 def _fill_counts(rows: DataFrame) -> DataFrame:
-    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns)))
+    filled = (f"count({name}) AS {name}" for name in map(quoted, rows.columns))
     return (
-        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-        .select("row_count", F.explode("filled").alias("column_name", "filled_count"))
+        rows.selectExpr("count(*) AS row_count", *filled)
+        .unpivot("row_count", None, "column_name", "filled_count")
         .select("column_name", "row_count", "filled_count")
     )

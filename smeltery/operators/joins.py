@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.functions.columns import all_present, column
 
@@ -32,5 +33,5 @@ def lookup(
     table = table.withColumnsRenamed(aliases)
     if not nulls_match:
         table = table.where(all_present(aliases.values()))
-    matches = [column(ours).eqNullSafe(column(aliases[theirs])) for ours, theirs in pairs.items()]
+    matches = [F.equal_null(column(ours), aliases[theirs]) for ours, theirs in pairs.items()]
     return rows.join(table, matches, how).drop(*aliases.values())

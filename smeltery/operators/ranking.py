@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import ColumnOrName, column
+from smeltery.functions.columns import ColumnOrName, column, quoted
 
 KEY_HASH = "_key_hash"
 
@@ -39,7 +39,7 @@ def top_per_key(
     """
     window = Window.partitionBy(KEY_HASH, *map(column, keys)).orderBy(*order_by)
     ranked = with_key_hash(rows, keys).withColumn(rank, F.row_number().over(window))
-    return ranked.where(F.col(rank) <= limit).drop(KEY_HASH)
+    return ranked.where(f"{quoted(rank)} <= {limit:d}").drop(KEY_HASH)
 
 
 def first_per_key(
@@ -56,4 +56,4 @@ def latest_per_key(
 
     The result is repeatable as long as rows that tie on the whole sequence are copies.
     """
-    return first_per_key(rows, keys, [column(step).desc_nulls_last() for step in sequence])
+    return first_per_key(rows, keys, [F.desc_nulls_last(step) for step in sequence])

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.cleansing import replace_text, without_prefix
@@ -84,11 +85,16 @@ class LandingFolder:
         lines = _read_splits(spark, paths, split_bytes)
 
         if len(paths) == 1 and size <= split_bytes and names[0].lower().endswith(".csv"):
-            facts = _file_facts(F.lit(paths[0].uri), F.lit(paths[0].read_first_line()))
-            lines = lines.select("*", *facts, F.lit(0).alias("lines_before"))
+            lines = (
+                lines.withColumn("lines_before", F.lit(0))
+                .withColumn("source_path", F.lit(paths[0].uri))
+                .withColumn("header", F.lit(paths[0].read_first_line()))
+                .withColumns(self._name_and_header)
+            )
         else:
             # One row per task: no more than Spark itself holds in memory to schedule this read.
-            lines = lines.join(F.broadcast(_describe_splits(lines)), ["volume", "split_start"])
+            splits = _describe_splits(lines).withColumns(self._name_and_header)
+            lines = lines.join(F.broadcast(splits), ["volume", "split_start"])
 
         numbered = lines.withColumn("line_no", F.expr("lines_before + place + 1"))
         data = numbered.where("line_no > 1 AND line_text != ''")
@@ -96,6 +102,16 @@ class LandingFolder:
         writers = max(cores, size // split_bytes)
         return data.coalesce(writers) if len(names) > writers else data
 
+    @cached_property
+    def _name_and_header(self) -> dict[str, Column]:
+        """A file's name from its `source_path`, and its `header` from a line into names."""
+        name = F.url_decode(replace_text(F.substring_index("source_path", "/", -1), "+", "%2B"))
+        unescaped = F.try_url_decode(without_prefix(name, len(_ESCAPE_MARK)))
+        return {
+            "file_name": F.coalesce(F.when(name.startswith(_ESCAPE_MARK), unescaped), name),
+            "header": header_names("header"),
+        }
+
     def _volumes_of(self, name: str) -> Location:
         return self.location / _VOLUMES / name
 
@@ -107,39 +123,26 @@ def _read_splits(spark: SparkSession, paths: Sequence[Location], split_bytes: in
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     spark.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     spark.conf.unset("spark.sql.files.maxPartitionNum")
-    return spark.read.text([path.pattern for path in paths], recursiveFileLookup=True).select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("volume"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        place_in_task().alias("place"),
-    )
+    text = spark.read.text([path.pattern for path in paths], recursiveFileLookup=True)
+    return text.selectExpr(
+        "value AS line_text",
+        "_metadata.file_path AS volume",
+        "_metadata.file_block_start AS split_start",
+    ).withColumn("place", place_in_task())
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """For each split, the facts of its file and how many of the file's lines come before it."""
-    volume, source_path, line_count = F.col("volume"), F.col("source_path"), F.col("line_count")
-    first_line = F.get(F.collect_list(F.when(F.col("place") == 0, F.col("line_text"))), 0)
-    splits = lines.groupBy(volume, "split_start").agg(
-        F.regexp_replace(volume, f"/{_VOLUMES}/([^/]+)/.+", "/$1").alias("source_path"),
-        F.count("*").alias("line_count"),
-        first_line.alias("first_line"),
+    """For each split: its file's path and header line, and how many lines come before it."""
+    splits = lines.groupBy("volume", "split_start").agg(
+        F.regexp_replace("volume", f"/{_VOLUMES}/([^/]+)/.+", "/$1").alias("source_path"),
+        F.expr("count(*) AS line_count"),
+        F.expr("get(collect_list(line_text) FILTER (WHERE place = 0), 0) AS first_line"),
     )
-    in_file = Window.partitionBy(source_path).orderBy(volume != source_path, volume, "split_start")
-    splits = splits.withColumns(
-        {
-            "lines_before": F.sum(line_count).over(in_file) - line_count,
-            "header_text": F.first("first_line").over(in_file),
-        }
+    in_file = "(PARTITION BY source_path ORDER BY volume != source_path, volume, split_start)"
+    return splits.selectExpr(
+        "volume",
+        "split_start",
+        "source_path",
+        f"first(first_line) OVER {in_file} AS header",
+        f"sum(line_count) OVER {in_file} - line_count AS lines_before",
     )
-    facts = _file_facts(source_path, F.col("header_text"))
-    return splits.select(volume, "split_start", "lines_before", *facts)
-
-
-def _file_facts(uri: Column, header_text: Column) -> list[Column]:
-    name = F.url_decode(replace_text(F.substring_index(uri, "/", -1), "+", "%2B"))
-    unescaped = F.try_url_decode(without_prefix(name, len(_ESCAPE_MARK)))
-    return [
-        uri.alias("source_path"),
-        F.coalesce(F.when(name.startswith(_ESCAPE_MARK), unescaped), name).alias("file_name"),
-        header_names(header_text).alias("header"),
-    ]

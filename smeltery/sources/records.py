@@ -28,15 +28,15 @@ class RecordParser:
     """
 
     def __init__(self, schema: StructType, keep: Sequence[str] = ()):
-        self._names = [quoted(name) for name in schema.names]
-        self._keep = [quoted(name) for name in keep]
+        self._names = [column(name) for name in schema.names]
+        self._keep = [column(name) for name in keep]
         self._fields = _computed_once(csv_text.split_fields("line_text")).alias("_fields")
         self._positions, self._values, used = {}, {}, []
         for number, field in enumerate(schema):
             position, sql_type = f"_position_{number}", field.dataType.simpleString()
             self._positions[position] = csv_text.position_of("_header", field.name.lower())
             self._values[field.name] = csv_text.typed(F.get("_fields", position), sql_type)
-            used.append(F.when(column(field.name).isNotNull(), F.col(position)).otherwise(-1))
+            used.append(F.nvl2(column(field.name), position, F.lit(-1)))
         self._leftovers = _computed_once(_leftovers(F.array_remove(F.array(*used), -1)))
         self._rescued = _as_json(F.col("_leftovers")).alias(RESCUED)
 
