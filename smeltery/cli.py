@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from smeltery import jobs
 from smeltery.functions.times import today
+from smeltery.plans.feeds import FEEDS_BY_NAME
 from smeltery.plans.warehouse import Warehouse, open_layers
 from smeltery.session import build_session
 
@@ -44,6 +45,20 @@ def _compact(options: Namespace) -> None:
         print(path)
 
 
+def _promote(options: Namespace) -> None:
+    """Turn a feed's rescued values of one name into a column of bronze and silver."""
+    warehouse, feed = _warehouse(options), FEEDS_BY_NAME[options.feed]
+    warehouse.promote(feed, options.column, options.type)
+    warehouse.refine(feed)
+
+
+def _purge(options: Namespace) -> None:
+    """Delete a feed's bronze rows loaded before a day, once silver has taken them in."""
+    warehouse, feed = _warehouse(options), FEEDS_BY_NAME[options.feed]
+    warehouse.refine(feed)
+    warehouse.purge(feed, options.before)
+
+
 def _expectations(options: Namespace) -> None:
     """Report the rule counts that the runs have recorded, newest first."""
     log = _warehouse(options).expectation_log()
@@ -108,6 +123,8 @@ def _parser() -> ArgumentParser:
     stored.add_argument("--root", required=True, help="the warehouse's folder")
     source = ArgumentParser(add_help=False, parents=[session])
     source.add_argument("--data", required=True, help="a warehouse, or a folder of bronze exports")
+    one_feed = ArgumentParser(add_help=False)
+    one_feed.add_argument("feed", choices=list(FEEDS_BY_NAME))
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write all rows to this new Parquet folder")
 
@@ -124,6 +141,11 @@ def _parser() -> ArgumentParser:
     update.add_argument("--files-per-batch", type=int, default=1)
     add("refresh", _refresh, stored)
     add("compact", _compact, stored).add_argument("--keep-versions", type=int, default=2)
+    promote = add("promote", _promote, stored, one_feed)
+    promote.add_argument("column")
+    promote.add_argument("--type", default="string", help="the column's SQL type")
+    purge = add("purge", _purge, stored, one_feed)
+    purge.add_argument("--before", type=date.fromisoformat, required=True)
     add("expectations", _expectations, stored, result)
     add("sql", _sql, source, result).add_argument("query")
     add("jobs", _jobs)

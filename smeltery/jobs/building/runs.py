@@ -84,25 +84,32 @@ def warehouse_restart_after_stop(
 ) -> DataFrame:
     """A recovery drill for the sales streams, ending in a count of every file's stored rows.
 
-    Half the files land, and ingestion is stopped after it has written a batch but before it has
-    recorded that. Silver consumes the batch. Then the other files land and both streams restart.
-    Run it on new storage to see that nothing is lost or doubled there.
+    Half the files land. Ingestion finishes one batch and is stopped after it has written the next
+    but before it has recorded that, and silver consumes both. Then the other files land and the
+    streams restart. Run it on new storage to see that nothing is lost or doubled there.
     """
     warehouse = Warehouse(spark, work_folder(spark, root), run_date)
     archive, landing = read_archive(spark, data_dir, CRM_SALES.name), warehouse.root / "landing"
     folder, bronze = LandingFolder(landing / CRM_SALES.name), warehouse.bronze_table(CRM_SALES)
 
-    def stop(batch: Batch) -> None:
-        raise PlannedStop(f"stopping after batch {batch.number} as a drill")
-
     with staged_files(archive, landing) as files:
         half = (len(files) + 1) // 2
-        for arriving, after_write in ((files[:half], stop), (files[half:], None)):
-            for file in arriving:
-                file.land()
-            with suppress(PlannedStop):
-                ingest_files(folder, bronze, CRM_SALES.schema, files_per_batch, after_write)
-            warehouse.refine(CRM_SALES)
+
+        def stop(batch: Batch) -> None:
+            if batch.number == min(1, half - 1):
+                raise PlannedStop(f"stopping after batch {batch.number} as a drill")
+
+        for file in files[:half]:
+            file.land()
+        with suppress(PlannedStop):
+            in_two_batches = min(files_per_batch, max(half // 2, 1))
+            ingest_files(folder, bronze, CRM_SALES.schema, in_two_batches, after_write=stop)
+        warehouse.refine(CRM_SALES)
+
+        for file in files[half:]:
+            file.land()
+        warehouse.ingest(CRM_SALES, landing, files_per_batch)
+        warehouse.refine(CRM_SALES)
 
     loaded = F.count("*").alias("bronze_rows"), F.count(RESCUED).alias("rescued_rows")
     current = F.count("*").alias("silver_rows"), F.sum("sls_quantity").alias("silver_quantity")

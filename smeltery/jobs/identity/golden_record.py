@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.cleansing import decode
 from smeltery.jobs.defaults import RUN_DATE
+from smeltery.jobs.identity.links import shared_number_links
 from smeltery.jobs.identity.matching import assign_masters
 from smeltery.plans import star
-from smeltery.plans.feeds import COUNTRIES, OTHER
+from smeltery.plans.feeds import COUNTRIES, CRM_CUSTOMERS, OTHER
 from smeltery.plans.warehouse import open_layers
 from smeltery.tables import SnapshotTable, materialize, work_folder
 
@@ -36,9 +37,11 @@ def customer_golden_record(
     genders and countries agree. `master_id` is the person's smallest customer id, and the map from
     `customer_id` to it is stored in `root/customer_masters`.
     """
-    people = materialize(describe_people(open_layers(spark, data_dir, run_date).silver))
+    layers = open_layers(spark, data_dir, run_date)
+    people = materialize(describe_people(layers.silver))
+    number_links = shared_number_links(layers.bronze(CRM_CUSTOMERS))
     table = SnapshotTable(work_folder(spark, root) / "customer_masters", star.GOLD_LABELS)
-    masters = table.replace(assign_masters(people, min_probability)).read()
+    masters = table.replace(assign_masters(people, number_links, min_probability)).read()
 
     def newest(name: str) -> Column:
         opened = F.when(F.isnotnull(name), F.struct("created_date", "customer_id"))
@@ -57,7 +60,7 @@ def customer_golden_record(
 
 
 def describe_people(silver: star.Silver) -> DataFrame:
-    """The conformed customers with tidied values, placeholders made null, and a `name` to match."""
+    """The conformed customers with tidied values, and placeholders made null."""
 
     def tidy(name: str) -> Column:
         return F.nullif(F.trim(F.regexp_replace(name, _NOISE, " ")), F.lit(""))
@@ -71,9 +74,4 @@ def describe_people(silver: star.Silver) -> DataFrame:
             "country": F.nullif(tidy("country"), F.lit(OTHER)),
         }
     )
-    return tidied.withColumns(
-        {
-            "name": F.lower(F.concat("first_name", F.lit(" "), "last_name")),
-            "country": F.coalesce(decode("country", COUNTRIES), "country"),
-        }
-    )
+    return tidied.withColumn("country", F.coalesce(decode("country", COUNTRIES), "country"))

@@ -9,8 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-#: How each field of a pair compares: a level such as "same", or None if a value is missing.
-Pattern = tuple[str | None, ...]
+#: How each field of a pair compares: a level such as "same".
+Pattern = tuple[str, ...]
+
+#: The level of a field that either record lacks. It is evidence of nothing.
+MISSING = "missing"
 
 
 def match_probabilities(
@@ -31,7 +34,7 @@ def match_probabilities(
         prior_odds = (sum(matches.values()) + 1) / (all_pairs + 1)
         evidence = [_evidence(matches, field, levels) for field, levels in enumerate(by_chance)]
         for pattern in patterns:
-            factors = (evidence[field][level] for field, level in enumerate(pattern) if level)
+            factors = (evidence[field][level] for field, level in enumerate(pattern))
             odds = prior_odds * math.prod(factors)
             probabilities[pattern] = odds / (1 + odds)
     return probabilities
@@ -45,4 +48,5 @@ def _evidence(
         level: 0.5 + sum(count for pattern, count in matches.items() if pattern[field] == level)
         for level in by_chance
     }
-    return {level: seen[level] / sum(seen.values()) / by_chance[level] for level in by_chance}
+    factors = {level: seen[level] / sum(seen.values()) / by_chance[level] for level in by_chance}
+    return factors | {MISSING: 1.0}

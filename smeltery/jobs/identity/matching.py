@@ -1,55 +1,71 @@
 """Learnt matching of customers on name, birth date, gender and country.
 
 Records with identical comparison values are one *profile*, so copies are never paired with each
-other. Candidates are profiles with the same birth date and names at most one edit apart. Accepted
-pairs are joined up transitively.
+other. Two profiles are candidates if they have the same birth date and names at most one edit
+apart, or if they carried the same customer number and agree in a part of the name. Accepted pairs
+are joined up transitively.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.jobs.identity.match_weights import match_probabilities
+from smeltery.jobs.identity.match_weights import MISSING, match_probabilities
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.near_matches import pairs_within_one_edit
 from smeltery.operators.ranking import first_per_key
+from smeltery.operators.stacking import union_all
 from smeltery.tables import materialize
 
+#: What a profile consists of.
+VALUES = ("first_name", "last_name", "birth_date", "gender", "country")
+
+#: What a comparison pattern has a level for. All but the name are `same` or `other`.
 FIELDS = ("name", "birth_date", "gender", "country")
 
 #: Assumed: two strangers' names are one edit apart this many times as often as they are equal.
 CLOSE_NAMES_PER_EQUAL = 10
 
 
-def assign_masters(people: DataFrame, min_probability: float) -> DataFrame:
-    """Each `customer_id` with its `master_id`. `people` has `FIELDS` and is cheap to scan."""
+def assign_masters(people: DataFrame, number_links: DataFrame, min_probability: float) -> DataFrame:
+    """Each `customer_id` with its `master_id`, the smallest id of the same person.
+
+    `people` has `VALUES` and is cheap to scan. `number_links` pairs the ids (`id_a`, `id_b`) that
+    carried the same customer number. Whoever lacks a full name matches nobody.
+    """
+    texts = ("first_name", "last_name", "country")
+    people = people.withColumns({name: F.lower(name) for name in texts})
     profiles = materialize(_profiles(people))
-    compared = materialize(_compare(_candidates(profiles), profiles))
-    likely = _likely_patterns(compared, profiles, min_probability)
-    accepted = lookup(compared, likely, FIELDS, "left_semi", nulls_match=True)
-    masters = connected_components(accepted.select("id_a", "id_b"))
+    members = lookup(people, profiles.select("id", *VALUES), VALUES, nulls_match=True)
+    members = materialize(members.select("customer_id", "id"))
+
+    compared = materialize(_compare(_candidates(profiles, members, number_links), profiles))
+    likely = F.col("pattern").isin(_likely_patterns(compared, profiles, min_probability))
+    accepted = compared.where(likely).select("id_a", "id_b")
 
     # A profile's copies are one person only if the profile matches itself convincingly.
-    convincing = accepted.where("id_a = id_b").select("id_a")
-    merged = lookup(profiles.select("id", *FIELDS), convincing, {"id": "id_a"}, "left_semi")
-    members = lookup(people, merged, FIELDS, nulls_match=True)
-    members = members.selectExpr("customer_id", "coalesce(id, customer_id) AS node")
-    return lookup(members, masters, ["node"]).selectExpr(
+    convincing = accepted.where("id_a = id_b").toDF("id", "node")
+    nodes = lookup(members, convincing, ["id"]).selectExpr(
+        "customer_id", "coalesce(node, customer_id) AS node"
+    )
+    return lookup(nodes, connected_components(accepted), ["node"]).selectExpr(
         "customer_id", "coalesce(root, node) AS master_id"
     )
 
 
 def _profiles(people: DataFrame) -> DataFrame:
-    """The distinct profiles with the `block` in which to look for their matches.
+    """The distinct profiles, with their full `name` and the `block` in which to look for matches.
 
     One without a birth date joins its namesakes if they agree on theirs. If they do not, it could
     be any of them and gets no block.
     """
-    named = people.where("name IS NOT NULL")
-    profiles = named.groupBy(*FIELDS).agg(
+    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    named = people.withColumn("name", full_name).where("name IS NOT NULL")
+    profiles = named.groupBy("name", *VALUES).agg(
         F.min("customer_id").alias("id"), F.count("*").alias("copies")
     )
     namesakes = named.groupBy("name").agg(
@@ -62,55 +78,70 @@ def _profiles(people: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    blocked = profiles.where("block IS NOT NULL")
-    pairs = pairs_within_one_edit(blocked.withColumnRenamed("name", "text")).select("id_a", "id_b")
-    return pairs.unionByName(blocked.where("copies > 1").selectExpr("id AS id_a", "id AS id_b"))
+def _candidates(profiles: DataFrame, members: DataFrame, number_links: DataFrame) -> DataFrame:
+    """Pairs of profiles worth comparing, `id_a` <= `id_b`; one with copies pairs with itself."""
+    blocked = profiles.where("block IS NOT NULL").withColumnRenamed("name", "text")
+    for side in "ab":
+        own = members.withColumnRenamed("id", side)
+        number_links = lookup(number_links, own.dropna(), {f"id_{side}": "customer_id"}, "inner")
+    return union_all(
+        [
+            pairs_within_one_edit(blocked).select("id_a", "id_b"),
+            blocked.where("copies > 1").selectExpr("id AS id_a", "id AS id_b"),
+            number_links.where("a != b").selectExpr("least(a, b) id_a", "greatest(a, b) id_b"),
+        ]
+    ).distinct()
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each pair with its pattern: per field `same`, `other`, or null if a value is missing."""
+    """The pairs whose names have anything in common, with the levels of `FIELDS` as `pattern`."""
+    one, two = F.col("a"), F.col("b")
+
+    def agree(field: str) -> Column:
+        return one[field] == two[field]
 
     def level(field: str) -> Column:
-        agree = F.col("a")[field] == F.col("b")[field]
-        return F.when(agree, "same").when(~agree, "other").alias(field)
+        return F.when(agree(field), "same").when(~agree(field), "other").otherwise(MISSING)
 
+    name_level = (
+        F.when(agree("name"), "same")
+        .when(F.levenshtein(one["name"], two["name"], threshold=1) == 1, "close")
+        .when(agree("first_name") | agree("last_name"), "partly")
+    )
     for side in "ab":
-        values = profiles.select("id", F.struct(*FIELDS).alias(side))
+        values = profiles.select("id", F.struct("name", *VALUES).alias(side))
         pairs = lookup(pairs, values, {f"id_{side}": "id"})
-    return pairs.select("id_a", "id_b", *map(level, FIELDS))
+    pattern = F.concat_ws(" ", name_level, *map(level, FIELDS[1:]))
+    return pairs.where(name_level.isNotNull()).select("id_a", "id_b", pattern.alias("pattern"))
 
 
-def _likely_patterns(compared: DataFrame, profiles: DataFrame, min_probability: float) -> DataFrame:
+def _likely_patterns(compared: DataFrame, profiles: DataFrame, min_probability: float) -> list[str]:
     """The comparison patterns, of 3 ** len(FIELDS) possible, that mean the same person."""
-    counts = {tuple(row[:-1]): row[-1] for row in compared.groupBy(*FIELDS).count().collect()}
+    counts = {tuple(text.split()): n for text, n in compared.groupBy("pattern").count().collect()}
     size = profiles.count()
     learnt = match_probabilities(counts, _chance_levels(profiles), size * (size - 1) / 2)
-    likely = [
-        dict(zip(FIELDS, pattern, strict=True))
-        for pattern, probability in learnt.items()
-        if probability >= min_probability
-    ]
-    layout = pa.schema(dict.fromkeys(FIELDS, pa.string()))
-    return compared.sparkSession.createDataFrame(pa.Table.from_pylist(likely, layout))
+    return [" ".join(pattern) for pattern in learnt if learnt[pattern] >= min_probability]
 
 
 def _chance_levels(profiles: DataFrame) -> list[dict[str, float]]:
-    """How often two different people agree in each field, from value frequencies alone."""
+    """How often two different people reach each level of `FIELDS`, from value frequencies."""
     holders = F.col("count").cast("double")
     agreeing_pairs = F.sum(holders * (holders - 1))
     all_pairs = F.sum(holders) * (F.sum(holders) - 1)
+    as_text = [F.col(name).cast("string").alias(name) for name in ("name", *VALUES)]
     measured = (
         first_per_key(profiles, ["name", "block"], ["id"])
-        .unpivot([], [F.col(name).cast("string").alias(name) for name in FIELDS], "field", "value")
+        .unpivot([], as_text, "field", "value")
         .dropna()
         .groupBy("field", "value")
         .count()
         .groupBy("field")
         .agg((agreeing_pairs + 1) / (all_pairs + 2))
     )
-    same = dict.fromkeys(FIELDS, 0.5) | dict(measured.collect())
-    other = {field: 1 - same[field] for field in FIELDS}
-    # Candidates' names are never further apart than one edit.
-    other["name"] = min(other["name"], CLOSE_NAMES_PER_EQUAL * same["name"])
-    return [{"same": same[field], "other": other[field]} for field in FIELDS]
+    same = defaultdict(lambda: 0.5, measured.collect())
+    names = {
+        "same": same["name"],
+        "close": min(CLOSE_NAMES_PER_EQUAL * same["name"], 1),
+        "partly": min(same["first_name"] + same["last_name"], 1),
+    }
+    return [names, *({"same": same[field], "other": 1 - same[field]} for field in FIELDS[1:])]

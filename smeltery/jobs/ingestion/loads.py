@@ -25,7 +25,7 @@ from smeltery.tables.append import SEGMENT
 def load_feed(
     spark: SparkSession, data_dir: str, feed: feeds.Feed, root: str | None, files_per_batch: int
 ) -> AppendTable:
-    """Land the feed's files, load the new ones and return the bronze table."""
+    """Land the feed's archived files, load the new ones and return the bronze table."""
     warehouse = Warehouse(spark, work_folder(spark, root))
     landing = warehouse.root / "landing"
     land_files(read_archive(spark, data_dir, feed.name), landing)

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends.selectExpr("greatest(one, two) AS high", "least(one, two) AS low").distinct()
     )
     while not _forms_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     return links.selectExpr("high AS node", "low AS root")
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import all_present, column
+from smeltery.functions.columns import quoted
 
 
 def lookup(
@@ -24,14 +24,21 @@ def lookup(
 
     Nothing is hinted: Spark broadcasts the table only if its size is under the session's
     threshold. Beyond that, adaptive execution splits the partitions of hot keys over many tasks,
-    but it declines to do so if either input arrives already partitioned by the key (as after an
-    aggregate) or if a later aggregate reuses the join's partitioning. Joining with `<=>` shuffles
-    on an expression of the key, which rules out both cases.
+    but only in a join that has its shuffles to itself. It declines if the join shares its
+    partitioning with an aggregate, a window or another join on the same key. Joining on private
+    copies of the keys rules that out.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
-    aliases = {theirs: f"_lookup_{place}" for place, theirs in enumerate(pairs.values())}
-    table = table.withColumnsRenamed(aliases)
-    if not nulls_match:
-        table = table.where(all_present(aliases.values()))
-    matches = [F.equal_null(column(ours), aliases[theirs]) for ours, theirs in pairs.items()]
-    return rows.join(table, matches, how).drop(*aliases.values())
+    equals, matches, copies = "<=>" if nulls_match else "=", [], []
+    for place, (ours, theirs) in enumerate(pairs.items()):
+        our_copy, their_copy = f"_our_key_{place}", f"_their_key_{place}"
+        rows = rows.withColumn(our_copy, _private_copy(ours))
+        table = table.withColumn(their_copy, _private_copy(theirs))
+        matches.append(f"{our_copy} {equals} {their_copy}")
+        copies += [our_copy, their_copy]
+    return rows.join(table.drop(*pairs.values()), F.expr(" AND ".join(matches)), how).drop(*copies)
+
+
+def _private_copy(name: str) -> Column:
+    """A column's own value, in a form that the planner does not trace back to the column."""
+    return F.expr(f"greatest({quoted(name)}, {quoted(name)})")

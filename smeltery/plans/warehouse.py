@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.functions.times import is_before
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import FEEDS, Feed
 from smeltery.plans.layers import Layers
@@ -13,7 +14,7 @@ from smeltery.session import in_parallel
 from smeltery.sources.bronze import BronzeExports, BronzeSource, BronzeTables, bronze_schema
 from smeltery.sources.landing import LandingFolder
 from smeltery.streaming.flows import recorded_counts, upsert_stream
-from smeltery.streaming.ingest import ingest_files
+from smeltery.streaming.ingest import ingest_files, promote_column
 from smeltery.tables import AppendTable, KeyedTable, Location
 
 
@@ -83,6 +84,17 @@ class Warehouse(Layers):
         """Cleanse and check the feed's new bronze rows and upsert them into silver."""
         self._upsert(feed, self.silver_table(feed))
 
+    def promote(self, feed: Feed, name: str, sql_type: str = "string") -> None:
+        """Give a rescued column a place in bronze. It reaches silver with the next `refine`."""
+        promote_column(self.bronze_table(feed), name, sql_type)
+
+    def purge(self, feed: Feed, before: date | datetime) -> None:
+        """Delete the feed's bronze rows loaded before a time. Silver keeps what it has of them.
+
+        Rows that were never refined are lost, and a later `refresh` sees only what is left.
+        """
+        self.bronze_table(feed).delete(is_before("ingest_datetime", before))
+
     def bronze_table(self, feed: Feed) -> AppendTable:
         """The table `root/bronze/<feed>`."""
         return self._own_bronze.table(feed)

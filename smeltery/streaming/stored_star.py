@@ -65,7 +65,7 @@ class StoredCustomerDimension:
         link = {"cst_id" if feed is CRM_CUSTOMERS else "cst_key": feed.key}
         changed_keys = rows.select(feed.key).distinct()
         with self._turn:
-            affected = lookup(self._inputs[CRM_CUSTOMERS].read(), changed_keys, link, "left_semi")
+            affected = lookup(self._inputs[CRM_CUSTOMERS].read(), changed_keys, link, "inner")
             self.table.merge(self._describe(affected), batch)
 
     def _describe(self, customers: DataFrame) -> DataFrame:

@@ -193,14 +193,17 @@ class TestGoldenRecord:
                 2: [(person, first, last, born, gender, "Spain")],
                 3: [(-person, first, last, born + timedelta(4000), gender, country)],
                 4: [(-person, word(), last, born, gender, country)],
+                5: [(person, first, word(), born, gender, country)],
             }.get(person % 20, [])
 
         tables: dict[str, list] = {"crm_customers": [], "erp_customers": [], "erp_locations": []}
-        for number, (_, first, last, born, gender, country) in enumerate(accounts):
+        for number, (person, first, last, born, gender, country) in enumerate(accounts):
+            # Those who changed their surname opened the new account under the old number.
+            key = f"R{person}" if person % 20 == 5 else str(number)
             names = {"cst_firstname": first, "cst_lastname": last, "cst_gndr": gender, **CREATED}
-            tables["crm_customers"].append({"cst_id": number, "cst_key": f"CU{number}", **names})
-            tables["erp_customers"].append({"cid": f"ERXCU{number}", "bdate": born})
-            tables["erp_locations"].append({"cid": f"CU-{number}", "cntry": country})
+            tables["crm_customers"].append({"cst_id": number, "cst_key": f"CU{key}", **names})
+            tables["erp_customers"].append({"cid": f"ERXCU{key}", "bdate": born})
+            tables["erp_locations"].append({"cid": f"CU-{key}", "cntry": country})
         data_dir = write_tables(tmp_path / "data", **{t: load(tables[t], at(1)) for t in tables})
 
         records = jobs.customer_golden_record(spark, data_dir, folder.path)

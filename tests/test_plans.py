@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,13 +18,14 @@ from smeltery.sources.archive import archived_data_lines, archived_headers, read
 from smeltery.sources.records import RecordParser
 from smeltery.streaming.runner import run_available
 from smeltery.tables import AppendTable, KeyedTable
-from tests.support import settings
+from tests.support import at, load, settings, write_tables
 
 # Makes a few thousand rows look like a table that is too large to broadcast and badly skewed.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
 }
 
@@ -51,6 +54,21 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
     assert "skew=true" in plan
 
 
+@pytest.mark.parametrize("name", ["gold_dim_customers", "dim_customers_conformed"])
+def test_a_hot_customer_number_is_split_in_both_erp_lookups(spark, tmp_path, name):
+    numbers = [f"CU{n}" if n % 3 else "CU0" for n in range(30_000)]
+    customers = [
+        {"cst_id": n, "cst_key": number, "cst_lastname": uuid4().hex, "cst_create_date": date.min}
+        for n, number in enumerate(numbers)
+    ]
+    erp = load([{"cid": number} for number in numbers], at(1))
+    data_dir = write_tables(
+        tmp_path, crm_customers=load(customers, at(1)), erp_customers=erp, erp_locations=erp
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert final_plan(getattr(jobs, name)(spark, data_dir)).count("skew=true") == 2
+
+
 def test_batches_of_a_stream_split_hot_keys_too(spark, folder):
     source, plans = AppendTable(folder / "source"), []
     source.append(with_hot_key(spark))
@@ -88,7 +106,8 @@ def test_small_changes_are_read_without_shuffling_the_rest_of_a_table(spark, fol
     table.merge(with_hot_key(spark))
     assert "Exchange" not in final_plan(table.read())
     table.merge(with_hot_key(spark).where("key < 5"))
-    assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti", final_plan(table.read()))
+    plan = final_plan(table.read())
+    assert re.search(r"Union\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftAnti", plan)
 
 
 def test_every_parser_is_short_enough_for_the_jvm_to_compile(spark, tiny_data, capsys):

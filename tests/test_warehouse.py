@@ -106,6 +106,20 @@ def test_a_refresh_applies_new_rules_to_old_rows_and_leaves_bronze_alone(
     assert files_under(tmp_path / "root" / "bronze") == bronze_files
 
 
+def test_a_promoted_column_reaches_silver_and_a_purge_does_not(warehouse, tmp_path):
+    wider = {"crm_sales": [f"{SALES_HEADER},sls_till", "O2,P1,2,20260106,25,7"]}
+    warehouse.update(deliver(tmp_path / "landing", "2.csv", wider))
+    root = ["--root", warehouse.root.path]
+    main(["promote", "crm_sales", "sls_till", "--type", "int", *root])
+    main(["purge", "crm_sales", "--before", "9999-01-01", *root])
+
+    assert warehouse.bronze(CRM_SALES).isEmpty()
+    assert_rows(
+        warehouse.silver(CRM_SALES).select("sls_ord_num", "sls_till", "_rescued_data"),
+        [("O1", None, None), ("O2", 7, None), ("O3", None, None)],
+    )
+
+
 def test_jobs_run_on_a_stored_warehouse_too(spark, warehouse):
     root = warehouse.root.path
     assert_rows(
