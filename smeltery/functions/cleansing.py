@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import ColumnOrName, column, quoted
+from smeltery.functions.columns import ColumnOrName, column, mapped, quoted
 
 
 def decode(code: ColumnOrName, labels: Mapping[str, str], default: str | None = None) -> Column:
@@ -17,12 +16,12 @@ def decode(code: ColumnOrName, labels: Mapping[str, str], default: str | None =
     unreachable = [known for known in labels if known != known.strip(" ").upper()]
     if unreachable:
         raise ValueError(f"codes must be trimmed and in upper case: {unreachable}")
-    return F.coalesce(_label(F.upper(F.trim(code)), labels), F.lit(default))
+    return F.coalesce(mapped(F.upper(F.trim(code)), labels), F.lit(default))
 
 
 def spell_out(text: ColumnOrName, names: Mapping[str, str], if_null: str) -> Column:
     """The full name of an exactly matching abbreviation; other text stays as it is."""
-    return F.coalesce(_label(text, names), text, F.lit(if_null))
+    return F.coalesce(mapped(text, names), text, F.lit(if_null))
 
 
 def date_from_code(name: str) -> Column:
@@ -55,7 +54,3 @@ def without_prefix(text: ColumnOrName, length: int) -> Column:
 def replace_text(text: ColumnOrName, old: str, new: str = "") -> Column:
     """The text with every occurrence of `old` replaced, by default with nothing."""
     return F.replace(text, F.lit(old), F.lit(new))
-
-
-def _label(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.create_map(*map(F.lit, chain(*labels.items()))), code)

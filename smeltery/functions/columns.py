@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 from operator import and_, or_
 
 from pyspark.sql import Column
@@ -46,6 +47,11 @@ def as_one_value(steps: Iterable[ColumnOrName]) -> Column:
     return F.struct(*(column(step).alias(f"step_{place}") for place, step in enumerate(steps)))
 
 
+def mapped(key: ColumnOrName, values: Mapping[str, str]) -> Column:
+    """What a small, fixed mapping has for the key; null if nothing."""
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*values.items()))), key)
+
+
 def place_in_task() -> Column:
     """The row's zero-based place among the rows of its task."""
     return F.monotonically_increasing_id() % IDS_PER_TASK

@@ -76,17 +76,15 @@ from smeltery.jobs.models.forecast import category_demand_forecast
 from smeltery.jobs.models.late_shipments import late_shipment_model
 from smeltery.jobs.models.recommendations import product_recommendations
 from smeltery.jobs.models.segments import customer_segments
+from smeltery.jobs.quality.amounts import order_lines_repaired, sales_consistency_audit
+from smeltery.jobs.quality.deliveries import load_volume_anomalies, repeated_loads
 from smeltery.jobs.quality.gates import (
     expectation_fail_gate,
     expectation_metrics,
     expectation_quarantine,
 )
 from smeltery.jobs.quality.keys import crm_erp_key_match, fact_orphan_keys, late_arriving_customers
-from smeltery.jobs.quality.profiles import (
-    bronze_column_profile,
-    sales_consistency_audit,
-    unmapped_codes,
-)
+from smeltery.jobs.quality.profiles import bronze_column_profile, unmapped_codes
 from smeltery.jobs.quality.reconciliation import (
     load_reconciliation,
     overwritten_order_lines,
@@ -149,14 +147,17 @@ __all__ = [
     "late_arriving_customers",
     "late_shipment_model",
     "load_reconciliation",
+    "load_volume_anomalies",
     "monthly_sales_trend",
     "open_order_backlog",
+    "order_lines_repaired",
     "orders_with_customer_version",
     "overwritten_order_lines",
     "product_margin_at_order_date",
     "product_recommendations",
     "product_version_ranges",
     "products_bought_together",
+    "repeated_loads",
     "sales_consistency_audit",
     "sales_cube",
     "sales_wide_export",

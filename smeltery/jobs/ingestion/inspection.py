@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions import csv_text
+from smeltery.functions.columns import mapped
 from smeltery.functions.measures import total
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import first_per_key
-from smeltery.operators.stacking import stack
-from smeltery.plans.feeds import FEEDS, Feed
+from smeltery.plans.feeds import FEEDS, FEEDS_BY_NAME
 from smeltery.sources import records
 from smeltery.sources.archive import FILE, archived_data_lines, archived_headers, read_archive
 from smeltery.tables import AppendTable, materialize, work_folder
@@ -84,9 +84,7 @@ def ingest_rescue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     `reason` is `type_mismatch` for a value that does not fit its column, `surplus_field` for one
     without a name of its own, and `new_column` for a name that the feed's schema lacks.
     """
-    archive = read_archive(spark, data_dir)
-    lines = archived_data_lines(archive, archived_headers(archive))
-    rescued = stack("feed", {feed.name: _rescued_values(lines, feed) for feed in FEEDS})
+    rescued = _rescued_fields(read_archive(spark, data_dir))
     subject = ["feed", "column_name", "reason"]
     tallies = materialize(rescued.groupBy(*subject, "text", "file_name").count())
 
@@ -111,16 +109,36 @@ def _named_positions(headers: DataFrame) -> DataFrame:
     return names.where(is_first).drop("header")
 
 
-def _rescued_values(lines: DataFrame, feed: Feed) -> DataFrame:
-    name = F.col("column_name")
+def _rescued_fields(archive: DataFrame) -> DataFrame:
+    """The `text`, `column_name` and `reason` of every field that loading would rescue.
+
+    Each header is resolved once into the names and types of its positions. All feeds are then
+    checked in one scan, without building their records.
+    """
+    archive = archive.where(F.col("feed").isin(list(FEEDS_BY_NAME)))
+    declared = {
+        f"{feed.name}/{field.name}": field.dataType.simpleString()
+        for feed in FEEDS
+        for field in feed.schema
+    }
+    names = F.transform("header", lambda _, place: csv_text.field_name(F.col("header"), place))
+    types = F.transform(names, lambda name: mapped(F.concat_ws("/", "feed", name), declared))
+    headers = archived_headers(archive).withColumn("types", types)
+
+    text, position, name = F.col("text"), F.col("position"), F.col("column_name")
+    sql_type = F.get("types", position)
+    unfit = F.when(sql_type.isNull(), True)
+    for known in sorted(set(declared.values())):
+        unfit = unfit.when(sql_type == known, csv_text.typed(text, known).isNull())
     reason = (
-        F.when(name.isin(feed.schema.names), "type_mismatch")
+        F.when(sql_type.isNotNull(), "type_mismatch")
         .when(name.rlike(r"\A_c[0-9]+\z"), "surplus_field")
         .otherwise("new_column")
     )
     return (
-        records.RecordParser(feed.schema, keep=["file_name"])
-        .parse(lines.where(F.col("feed") == feed.name))
-        .select("file_name", F.explode(records.rescued_values()).alias("column_name", "text"))
+        archived_data_lines(archive, headers)
+        .select("*", F.posexplode(csv_text.split_fields("line_text")).alias("position", "text"))
+        .where((text != "") & unfit)
+        .withColumn("column_name", csv_text.field_name(F.col("header"), position))
         .withColumn("reason", reason)
     )

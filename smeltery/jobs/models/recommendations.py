@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
-from smeltery.operators.ranking import first_per_key, top_per_key
+from smeltery.operators.ranking import top_per_key
 from smeltery.operators.spreading import spread
 from smeltery.operators.stacking import union_all
 from smeltery.plans import star
@@ -73,7 +73,8 @@ def recommend(
     and an item below place `count` plus the number of items owned has `count` better ones ahead
     of it, so only that much of each list is read.
     """
-    listed = number_rows(rules, ["anchor", F.desc("score"), "item"], "place")
+    ranked = number_rows(materialize(rules), [F.desc("score"), "item", "anchor"], "rank")
+    listed = number_rows(ranked.drop("score"), ["anchor", "rank"], "place")
     lists = listed.groupBy("anchor").agg(F.min("place").alias("top"), F.max("place").alias("end"))
 
     owned = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
@@ -84,10 +85,17 @@ def recommend(
         "end", F.least("end", F.col("top") + F.col("owned") + (count - 1))
     )
 
-    offers = lookup(_places_in(stretches), listed, ["place"], "inner").drop("place")
-    best = first_per_key(offers, ["customer_id", "item"], [F.desc("score"), "anchor"])
-    new = best.join(purchases, ["customer_id", "item"], "left_anti")
-    return top_per_key(new, ["customer_id"], [F.desc("score"), "item"], count, "position")
+    offers = lookup(_places_in(stretches), listed, ["place"], "inner")
+    # A purchase outranks every rule, so one aggregate both picks the best rule and spots what the
+    # customer owns.
+    new = (
+        union_all([offers, purchases.withColumn("rank", F.lit(0))])
+        .groupBy("customer_id", "item")
+        .agg(F.min("rank").alias("rank"))
+        .where("rank > 0")
+    )
+    best = top_per_key(new.drop("item"), ["customer_id"], ["rank"], count, "position")
+    return lookup(best, ranked, ["rank"], "inner").drop("rank")
 
 
 def _places_in(stretches: DataFrame) -> DataFrame:

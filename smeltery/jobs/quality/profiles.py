@@ -1,4 +1,4 @@
-"""What the raw values look like, and which of them cleansing lets through unchecked."""
+"""What the raw values look like, and which of them the cleansing maps do not know."""
 
 from __future__ import annotations
 
@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField
 
 from smeltery.functions import cleansing
-from smeltery.functions.columns import all_of, any_of
-from smeltery.functions.measures import is_finite, total
+from smeltery.functions.measures import total
 from smeltery.operators.stacking import stack, union_all
 from smeltery.plans import feeds
 from smeltery.plans.warehouse import open_layers
 
-AMOUNT_TOLERANCE = 0.005
-
 #: Every source column. Cells carry their column's place in this list instead of two names.
 _PROFILED = [(feed, field) for feed in feeds.FEEDS for field in feed.schema]
 
@@ -30,9 +27,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {feed: layers.bronze(feed) for feed in feeds.FEEDS}
     profiles = union_all(_profile(tables, kind) for kind in ("string", "bigint", "double"))
 
-    names = [
-        F.lit([feed.name, field.name, _kind(field)]).alias("names") for feed, field in _PROFILED
-    ]
+    names = (F.lit([feed.name, field.name, _kind(field)]) for feed, field in _PROFILED)
     columns = spark.tvf.posexplode(F.array(*names)).toDF("slot", "names")
     is_text = F.col("names")[2] == "string"
     # An empty table has no cells, but its columns are profiled all the same.
@@ -115,28 +110,3 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("column_name", parts).select(
         "column_name", "raw_value", "silver_value", "row_count", "share", "first_seen", "last_seen"
     )
-
-
-def sales_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders whose amounts or dates contradict each other, once per broken `rule`.
-
-    Cleansing passes these on unchecked, and they are returned unrepaired.
-    """
-    amounts = sales, quantity, price = [F.col(name) for name in feeds.SALES_AMOUNTS]
-    dates = ordered, shipped, due = [F.col(name) for name in feeds.SALES_DATES]
-    amounts_known = all_of(map(is_finite, amounts))
-    broken_when = {
-        "missing_amount": ~amounts_known,
-        "not_positive": any_of(amount <= 0 for amount in amounts),
-        "amount_mismatch": amounts_known & (F.abs(sales - quantity * price) > AMOUNT_TOLERANCE),
-        "missing_date": any_of(map(F.isnull, dates)),
-        "shipped_before_order": shipped < ordered,
-        "due_before_order": due < ordered,
-    }
-    verdicts = F.array(*(F.when(broken, rule) for rule, broken in broken_when.items()))
-    return (
-        open_layers(spark, data_dir)
-        .silver(feeds.CRM_SALES)
-        .select(*feeds.CRM_SALES.attributes, F.explode(verdicts).alias("rule"))
-        .where("rule IS NOT NULL")
-    )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.ranking import top_per_key
+from smeltery.operators.ranking import group_by_key, top_per_key
 from smeltery.operators.spreading import spread
 from smeltery.tables.scratch import materialize
 
@@ -86,7 +86,8 @@ def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame)
 def _tiles(contents: DataFrame, tile_count: Column) -> DataFrame:
     """Each basket as `tile_count` lists of items, which hashing keeps near the tile size."""
     tiled = contents.withColumns({"tiles": tile_count, "tile": F.pmod(F.hash("item"), tile_count)})
-    return tiled.groupBy("basket", "tiles", "tile").agg(F.collect_list("item").alias("items"))
+    items = F.collect_list("item").alias("items")
+    return group_by_key(tiled, ["basket", "tiles", "tile"]).agg(items)
 
 
 def _pairs_inside_tiles(tiles: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.csv_text import header_names
 from smeltery.operators.joins import lookup
+from smeltery.operators.ranking import first_per_key
 from smeltery.sources.landing import LandingFolder
 from smeltery.tables import Location, materialize
 
@@ -31,8 +32,10 @@ def read_archive(spark: SparkSession, data_dir: str, feed_name: str | None = Non
 
 def archived_headers(archive: DataFrame) -> DataFrame:
     """One row per archived file: its `header` names and the `header_line` they stand on."""
-    starts = archive.groupBy(*FILE).agg(F.min("line_no").alias("line_no"))
-    first_lines = lookup(archive, starts, ["line_no", *FILE], "left_semi")
+    # No header stands later than this line, usually the first, so only a few texts are sorted.
+    latest_start = archive.groupBy(*FILE).agg(F.min("line_no").alias("start")).agg(F.max("start"))
+    early_lines = archive.where(F.col("line_no") <= latest_start.scalar())
+    first_lines = first_per_key(early_lines, FILE, ["line_no"])
     return materialize(
         first_lines.select(
             *FILE, F.col("line_no").alias("header_line"), header_names("line_text").alias("header")

@@ -135,8 +135,7 @@ class AppendTable(StoredTable):
         self._publish(draft, segment)
 
     def _publish(self, draft: Location, segment: str) -> None:
-        draft.publish_as(self._folder(segment))
-        self._written_here[segment] = self._folder(segment)
+        self._written_here[segment] = draft.publish_as(self._folder(segment))
 
     def _holds(self, version: Version, segment: str) -> bool:
         return segment in version.retired or self._folder(segment).exists()

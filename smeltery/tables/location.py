@@ -21,6 +21,7 @@ class Location:
         given = self._parse(str(path))
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(given).toString()
+        self._made_here = False
 
     def __truediv__(self, name: str) -> Location:
         child = copy.copy(self)
@@ -48,8 +49,10 @@ class Location:
         return self.path
 
     def new_child(self, label: str) -> Location:
-        """A path in this folder that nothing has used before."""
-        return self / f"{label}-{uuid.uuid4().hex}"
+        """A path in this folder that nothing has used before. Only such paths can be discarded."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        child._made_here = True
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._parse(self.path))
@@ -95,7 +98,7 @@ class Location:
     def set_modified(self, seconds: float) -> None:
         self._fs.setTimes(self._parse(self.path), int(seconds * 1000), -1)
 
-    def publish_as(self, target: Location) -> None:
+    def publish_as(self, target: Location) -> Location:
         """Rename in one step, so that the target appears whole. Never replaces anything."""
         destination = self._parse(target.path)
         if self._fs.exists(destination):
@@ -103,14 +106,22 @@ class Location:
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._parse(self.path), destination):
             raise OSError(f"could not rename {self} to {target}")
+        moved = copy.copy(self)
+        moved.path = target.path
+        return moved
 
     def discard(self) -> None:
-        """Delete, with all contents. Only for what the caller itself wrote in this run."""
-        self._fs.delete(self._parse(self.path), True)
+        """Delete what this run made under a `new_child`, with all contents."""
+        self._fs.delete(self._own_path(), True)
 
     def discard_on_exit(self) -> None:
         """Like `discard`, but when the application ends."""
-        self._fs.deleteOnExit(self._parse(self.path))
+        self._fs.deleteOnExit(self._own_path())
+
+    def _own_path(self):
+        if not self._made_here:
+            raise PermissionError(f"{self} was not made by this run")
+        return self._parse(self.path)
 
     def _entries(self):
         return self._fs.listStatus(self._parse(self.path)) if self.exists() else []

@@ -190,6 +190,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(named.removeprefix("file:") in file for file in files)
 
 
+def test_a_path_that_was_passed_in_cannot_be_discarded(folder):
+    (folder / "theirs").write_text("keep")
+    for given in (folder, folder / "theirs"):
+        with pytest.raises(PermissionError):
+            given.discard()
+    folder.new_child("ours").make_folder().publish_as(folder / "renamed").discard()
+    assert folder.names() == ["theirs"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
