@@ -66,10 +66,11 @@ def _expectations(options: Namespace) -> None:
 
 
 def _sql(options: Namespace) -> None:
-    """Run a query on the gold views."""
-    spark = build_session(options.master)
-    open_layers(spark, options.data, options.run_date).publish()
-    _deliver(spark.sql(options.query), options)
+    """Run a query on the gold views, bronze_<feed> and silver_<feed>."""
+    layers = open_layers(build_session(options.master), options.data, options.run_date)
+    layers.publish()
+    layers.publish_tables()
+    _deliver(layers.spark.sql(options.query), options)
 
 
 def _jobs(_options: Namespace) -> None:

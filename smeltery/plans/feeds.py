@@ -57,6 +57,7 @@ class Feed:
     """
 
     name: str
+    description: str
     schema: StructType
     key: str
     attributes: Sequence[str]
@@ -153,6 +154,7 @@ _CUSTOMER_SCHEMA = _schema(
 )
 CRM_CUSTOMERS = Feed(
     name="crm_customers",
+    description="Customer accounts from the CRM",
     schema=_CUSTOMER_SCHEMA,
     key="cst_id",
     attributes=_CUSTOMER_SCHEMA.fieldNames(),
@@ -173,6 +175,7 @@ _PRODUCT_SCHEMA = _schema(
 )
 CRM_PRODUCTS = Feed(
     name="crm_products",
+    description="Product versions from the CRM",
     schema=_PRODUCT_SCHEMA,
     key="prd_sk",
     attributes=[*_PRODUCT_SCHEMA.fieldNames(), "prd_sk", "prod_cat_sk"],
@@ -195,6 +198,7 @@ _SALES_SCHEMA = _schema(
 )
 CRM_SALES = Feed(
     name="crm_sales",
+    description="Order lines from the CRM",
     schema=_SALES_SCHEMA,
     key="sls_ord_num",
     attributes=_SALES_SCHEMA.fieldNames(),
@@ -206,6 +210,7 @@ CRM_SALES = Feed(
 
 ERP_CUSTOMERS = Feed(
     name="erp_customers",
+    description="Birth dates and genders from the ERP",
     schema=_schema(cid=_TEXT, bdate=_DATE, gen=_TEXT),
     key="cid",
     attributes=["cid", "gender", "birthday", "cid_no"],
@@ -214,6 +219,7 @@ ERP_CUSTOMERS = Feed(
 
 ERP_LOCATIONS = Feed(
     name="erp_locations",
+    description="Customer countries from the ERP",
     schema=_schema(cid=_TEXT, cntry=_TEXT),
     key="cid",
     attributes=["cid", "country"],
@@ -222,6 +228,7 @@ ERP_LOCATIONS = Feed(
 
 ERP_CATEGORIES = Feed(
     name="erp_categories",
+    description="Product categories from the ERP",
     schema=_schema(id=_TEXT, cat=_TEXT, subcat=_TEXT, maintenance=_TEXT),
     key="id",
     attributes=["id", "category", "sub_category", "Maintenance"],

@@ -13,7 +13,7 @@ from smeltery.functions.times import is_before, today
 from smeltery.operators.merge_rules import LatestWins
 from smeltery.operators.ranking import latest_per_key
 from smeltery.plans import star
-from smeltery.plans.feeds import CRM_PRODUCTS, CRM_SALES, PROCESSED_AT, Feed
+from smeltery.plans.feeds import CRM_PRODUCTS, CRM_SALES, FEEDS, PROCESSED_AT, Feed
 from smeltery.sources.bronze import BronzeSource
 from smeltery.tables import KeyedTable, Location
 
@@ -88,7 +88,7 @@ class Layers:
         If a row is sent through again, as after a rewrite of bronze, the later copy wins.
         """
         rule = LatestWins([feed.key], [*self.sequence, PROCESSED_AT])
-        return KeyedTable(location, rule, SILVER_LABELS)
+        return KeyedTable(location, rule, {**SILVER_LABELS, "comment": feed.description})
 
     def publish(self, views: Sequence[str] = tuple(star.VIEWS)) -> None:
         """Register gold views in the session, for SQL to query by name."""
@@ -96,5 +96,11 @@ class Layers:
         for name in views:
             star.VIEWS[name](silver).createOrReplaceTempView(name)
 
+    def publish_tables(self) -> None:
+        """Register the layers under gold as well, as `bronze_<feed>` and `silver_<feed>`."""
+        for feed in FEEDS:
+            self.bronze(feed).createOrReplaceTempView(f"bronze_{feed.name}")
+            self.silver(feed).createOrReplaceTempView(f"silver_{feed.name}")
+
     def _loaded_so_far(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_before("ingest_datetime", self._before)) if self._before else rows

@@ -34,10 +34,11 @@ _LINEAGE = [
 ]
 
 
-class NamedSchema(Protocol):
+class FeedLike(Protocol):
     """What this module needs to know of a feed."""
 
     name: str
+    description: str
     schema: StructType
 
 
@@ -65,14 +66,14 @@ class BronzeSource(ABC):
         """What orders rows from earliest to latest."""
 
     @abstractmethod
-    def read(self, feed: NamedSchema) -> DataFrame:
+    def read(self, feed: FeedLike) -> DataFrame:
         """All rows of the feed."""
 
     @abstractmethod
-    def stream(self, feed: NamedSchema, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, feed: FeedLike, files_per_batch: int | None = None) -> DataFrame:
         """The feed's rows as a stream; without a limit, one batch takes all that is waiting."""
 
-    def stream_in_batches(self, feed: NamedSchema, batches: int, workspace: Location) -> DataFrame:
+    def stream_in_batches(self, feed: FeedLike, batches: int, workspace: Location) -> DataFrame:
         """A stream paced to deliver the present files in `batches` batches, or one more."""
         if batches == 1:
             return self.stream(feed)
@@ -81,7 +82,7 @@ class BronzeSource(ABC):
         even_share, largest_share = math.ceil(files / batches), (files - 1) // (batches - 1)
         return source.stream(feed, max(min(even_share, largest_share), 1))
 
-    def _in_several_files(self, feed: NamedSchema, count: int, workspace: Location) -> BronzeSource:
+    def _in_several_files(self, feed: FeedLike, count: int, workspace: Location) -> BronzeSource:
         """A source with the same rows for the feed, in `count` files or more where it can be."""
         return self
 
@@ -93,10 +94,10 @@ class BronzeExports(BronzeSource):
     def sequence(self) -> Sequence[ColumnOrName]:
         return ARRIVAL
 
-    def read(self, feed: NamedSchema) -> DataFrame:
+    def read(self, feed: FeedLike) -> DataFrame:
         return self.spark.read.schema(self._schema(feed)).parquet(self._table(feed).pattern)
 
-    def stream(self, feed: NamedSchema, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, feed: FeedLike, files_per_batch: int | None = None) -> DataFrame:
         if not self._table(feed).exists():
             raise FileNotFoundError(self._table(feed).path)
         reader = self.spark.readStream.schema(self._schema(feed)).option("maxFileAge", ANY_FILE_AGE)
@@ -105,7 +106,7 @@ class BronzeExports(BronzeSource):
         # A stream cannot be opened on a single file, but on a pattern that matches one.
         return reader.parquet(f"{self.folder.stream_path}/{{{feed.name}.parquet}}")
 
-    def _in_several_files(self, feed: NamedSchema, count: int, workspace: Location) -> BronzeSource:
+    def _in_several_files(self, feed: FeedLike, count: int, workspace: Location) -> BronzeSource:
         """Streams take whole files, so an export that is one file is cut up, once."""
         if not self._table(feed).is_file():
             return self
@@ -117,11 +118,11 @@ class BronzeExports(BronzeSource):
             draft.publish_as(pieces._table(feed))
         return pieces
 
-    def _table(self, feed: NamedSchema) -> Location:
+    def _table(self, feed: FeedLike) -> Location:
         return self.folder / f"{feed.name}.parquet"
 
     @staticmethod
-    def _schema(feed: NamedSchema) -> StructType:
+    def _schema(feed: FeedLike) -> StructType:
         return StructType([*feed.schema, *_LINEAGE])
 
 
@@ -137,12 +138,12 @@ class BronzeTables(BronzeSource):
         landed = F.isnotnull("source_path")
         return landed, F.when(~landed, F.col("ingest_datetime")), "file_name", "line_no"
 
-    def table(self, feed: NamedSchema) -> AppendTable:
+    def table(self, feed: FeedLike) -> AppendTable:
         """The feed's stored table, which need not exist yet."""
-        return AppendTable(self.folder / feed.name, BRONZE_LABELS)
+        return AppendTable(self.folder / feed.name, {**BRONZE_LABELS, "comment": feed.description})
 
-    def read(self, feed: NamedSchema) -> DataFrame:
+    def read(self, feed: FeedLike) -> DataFrame:
         return self.table(feed).read()
 
-    def stream(self, feed: NamedSchema, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, feed: FeedLike, files_per_batch: int | None = None) -> DataFrame:
         return self.table(feed).stream(files_per_batch)

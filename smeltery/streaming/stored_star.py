@@ -25,6 +25,10 @@ from smeltery.tables import Batch, KeyedTable, Location
 
 OpenStream = Callable[[Feed], DataFrame]
 
+#: For a batch under this share of its table, picking out the rows that it needs from the other
+#: tables is cheaper than joining with all of them.
+SMALL_BATCH_SHARE = 0.05
+
 
 class StoredCustomerDimension:
     """The customer dimension plus `last_loaded_at`, updated only for the customers affected."""
@@ -62,15 +66,27 @@ class StoredCustomerDimension:
 
     def _apply(self, feed: Feed, rows: DataFrame, batch: Batch) -> None:
         self._inputs[feed].merge(rows, batch)
-        link = {"cst_id" if feed is CRM_CUSTOMERS else "cst_key": feed.key}
-        changed_keys = rows.select(feed.key).distinct()
+        *earlier_bytes, new_bytes = self._inputs[feed].describe().parts.values()
+        is_small = new_bytes < SMALL_BATCH_SHARE * sum(earlier_bytes)
+
+        # A customer's own row affects them even without a number; an ERP row without one, nobody.
+        own_rows = feed is CRM_CUSTOMERS
+        link = ["cst_id", "cst_key"] if own_rows else ["cid AS cst_key"]
+        sent = rows.selectExpr(*link).distinct()
         with self._turn:
-            affected = lookup(self._inputs[CRM_CUSTOMERS].read(), changed_keys, link, "inner")
-            self.table.merge(self._describe(affected), batch)
+            customers = self._inputs[CRM_CUSTOMERS].read()
+            affected = lookup(customers, sent, sent.columns, "inner", nulls_match=own_rows)
+            numbers = sent.selectExpr("cst_key AS cid") if is_small else None
+            self.table.merge(self._describe(affected, numbers), batch)
+
+    def _describe(self, customers: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+        """Dimension rows for the customers. Given their `numbers`, only those ERP rows are read."""
 
-    def _describe(self, customers: DataFrame) -> DataFrame:
         def silver(feed: Feed) -> DataFrame:
-            return customers if feed is CRM_CUSTOMERS else self._inputs[feed].read()
+            if feed is CRM_CUSTOMERS:
+                return customers
+            stored = self._inputs[feed]
+            return stored.read() if numbers is None else stored.read_keys(numbers)
 
         described = star.dim_customers(silver, [*star.CUSTOMER_COLUMNS, "last_loaded_at"])
         return described.withColumn("revision", F.lit(self.table.version))

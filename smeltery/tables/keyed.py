@@ -41,11 +41,11 @@ class KeyedTable(StoredTable):
         location: Location,
         rule: MergeRule,
         labels: Mapping[str, str] | None = None,
-        small_bytes: int = SMALL_BYTES,
+        small_bytes: int | None = None,
     ):
         super().__init__(location, {**(labels or {}), "keys": ", ".join(rule.keys)})
         self.rule = rule
-        self._small_bytes = small_bytes
+        self._small_bytes = SMALL_BYTES if small_bytes is None else small_bytes
         self._generation = 0
 
     def anew(self) -> KeyedTable:
@@ -106,6 +106,11 @@ class KeyedTable(StoredTable):
         """The rows of a version, by default the current one."""
         return self.rule.present(self._combined(self.describe(version)))
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys. If Spark knows those to be few, this only scans."""
+        current = self.describe()
+        return self._rows(current, current.parts, keys)
+
     def read_uncombined(self) -> DataFrame:
         """A plain scan of the stored state, with superseded rows that were not yet folded away."""
         current = self.describe()
@@ -119,14 +124,8 @@ class KeyedTable(StoredTable):
         new = self.describe(until)
         old_parts = self.describe(since).parts if since else {}
         added = [name for name in new.parts if name not in old_parts]
-
-        def rows_in(parts: Collection[str]) -> DataFrame:
-            state = self._scan(new, parts)
-            if len(added) < len(new.parts):
-                state = self._matching(state, self._scan(new, added), "left_semi")
-            return self.rule.present(self.rule.combine(state) if len(parts) > 1 else state)
-
-        return rows_in(old_parts), rows_in(new.parts)
+        written = self._scan(new, added) if len(added) < len(new.parts) else None
+        return self._rows(new, old_parts, written), self._rows(new, new.parts, written)
 
     def changes(
         self, since: int, until: int | None = None, columns: Sequence[str] | None = None
@@ -159,6 +158,12 @@ class KeyedTable(StoredTable):
         changed = self.rule.combine(union_all([self._matching(bulk, recent, "left_semi"), recent]))
         return union_all([self._matching(bulk, recent, "left_anti"), changed])
 
+    def _rows(self, version: Version, parts: Collection[str], keys: DataFrame | None) -> DataFrame:
+        state = self._scan(version, parts)
+        if keys is not None:
+            state = self._matching(state, keys, "left_semi")
+        return self.rule.present(self.rule.combine(state) if len(parts) > 1 else state)
+
     def _matching(self, state: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return lookup(state, others.select(*self.rule.keys), self.rule.keys, how, nulls_match=True)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery import FEEDS, jobs
-from smeltery.tables import KeyedTable
+from smeltery.tables import KeyedTable, keyed
 from tests import hostile_data
 from tests.support import (
     archived,
@@ -119,6 +120,29 @@ def test_an_order_is_published_at_once_and_repaired_when_its_customer_arrives(sp
     assert_rows(run(crm_customers=load([customer(7)], at(3))), [(7, "direct")])
 
 
+def test_small_batches_rewrite_only_the_customers_they_affect(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_BYTES", 0)
+    numbers = [uuid4().hex for _ in range(5000)]
+    located = [{"cid": number, "cntry": "DE"} for number in numbers]
+    known = [customer(n, number) for n, number in enumerate(numbers)] + [customer(-1, numbers[1])]
+    changed = [customer(2, numbers[3]), customer(4, None)]
+
+    def run(month: int, customers: list[dict], locations: list[dict]):
+        data_dir = write_tables(
+            tmp_path / "data",
+            crm_customers=load(customers, at(month)),
+            erp_locations=load(locations, at(month)),
+        )
+        rows = jobs.stream_dim_customers(spark, data_dir, str(tmp_path / "root"), batches=1)
+        assert_table(rows, stated(data_dir, "stream_dim_customers"))
+        return files_under(tmp_path / "root" / "customer_dimension" / "dimension")
+
+    bulk = run(1, known, located)
+    added = run(2, changed, [{"cid": numbers[1], "cntry": "US"}, {"cid": None}]) - bulk
+    rewritten = spark.read.parquet(*map(str, added)).select("customer_id")
+    assert_rows(rewritten, [(-1,), (1,), (2,), (4,)])
+
+
 def test_a_single_export_file_is_taken_in_several_batches(spark, tiny_data, tmp_path):
     jobs.stream_facts_late_customers(spark, tiny_data, str(tmp_path))
     streams = list((tmp_path / "sales_fact" / "fact" / "_checkpoints").iterdir())

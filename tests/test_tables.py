@@ -53,6 +53,8 @@ class TestKeyedTable:
             ("new", "z", "insert"),
         ]
         now = [("same", 2, "x"), (None, 2, None), ("late", 5, "x"), ("new", 2, "z")]
+        wanted = frame(spark, "key string", zip([None, "old", "late", "late", "never"]))
+        assert_rows(table.read_keys(wanted), now[1:3])
 
         for version in (table.version, table.compact()):
             assert_rows(table.read(version).where("step > 0"), now)

@@ -141,6 +141,9 @@ def test_the_command_line_builds_maintains_and_queries_a_warehouse(spark, tmp_pa
 
     main(["sql", STAR, "--data", root, "--output", output])
     assert_rows(spark.read.parquet(output), STAR_AT_FIRST)
+    raw_and_cleansed = "SELECT cntry || '>' || country FROM bronze_erp_locations"
+    main(["sql", f"{raw_and_cleansed} JOIN silver_erp_locations USING (line_no)", "--data", root])
+    assert "DE>Germany" in capsys.readouterr().out
     main(["expectations", "--root", root])
     assert capsys.readouterr().out.count("valid_date") == 3
 
