@@ -53,10 +53,12 @@ def _promote(options: Namespace) -> None:
 
 
 def _purge(options: Namespace) -> None:
-    """Delete a feed's bronze rows loaded before a day, once silver has taken them in."""
+    """Delete a feed's bronze rows loaded before a day, and list the folders that frees."""
     warehouse, feed = _warehouse(options), FEEDS_BY_NAME[options.feed]
     warehouse.refine(feed)
     warehouse.purge(feed, options.before)
+    for path in warehouse.bronze_table(feed).unused_paths():
+        print(path)
 
 
 def _expectations(options: Namespace) -> None:

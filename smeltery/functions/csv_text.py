@@ -45,7 +45,7 @@ def split_fields(line: ColumnOrName) -> Column:
 
 def header_names(line: ColumnOrName) -> Column:
     """The array of a header line's names, unquoted and in lower case."""
-    return split_fields(F.lower(F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))))
+    return split_fields(F.lower(F.regexp_replace(line, "^\N{BYTE ORDER MARK}", "")))
 
 
 def position_of(header: ColumnOrName, name: Column | str) -> Column:

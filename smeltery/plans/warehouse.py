@@ -41,6 +41,8 @@ class Warehouse(Layers):
 
         The feeds do not depend on each other and run side by side.
         """
+        if not Location(self.spark, landing).exists():
+            raise FileNotFoundError(f"no landing folder at {landing}")
 
         def advance(feed: Feed) -> None:
             self.ingest(feed, landing, files_per_batch)

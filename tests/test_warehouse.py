@@ -106,7 +106,7 @@ def test_a_refresh_applies_new_rules_to_old_rows_and_leaves_bronze_alone(
     assert files_under(tmp_path / "root" / "bronze") == bronze_files
 
 
-def test_a_promoted_column_reaches_silver_and_a_purge_does_not(warehouse, tmp_path):
+def test_a_promoted_column_reaches_silver_and_a_purge_does_not(warehouse, tmp_path, capsys):
     wider = {"crm_sales": [f"{SALES_HEADER},sls_till", "O2,P1,2,20260106,25,7"]}
     warehouse.update(deliver(tmp_path / "landing", "2.csv", wider))
     root = ["--root", warehouse.root.path]
@@ -114,12 +114,18 @@ def test_a_promoted_column_reaches_silver_and_a_purge_does_not(warehouse, tmp_pa
     main(["purge", "crm_sales", "--before", "9999-01-01", *root])
 
     assert warehouse.bronze(CRM_SALES).isEmpty()
+    assert len(capsys.readouterr().out.splitlines()) == 3
     assert_rows(
         warehouse.silver(CRM_SALES).select("sls_ord_num", "sls_till", "_rescued_data"),
         [("O1", None, None), ("O2", 7, None), ("O3", None, None)],
     )
 
 
+def test_a_mistyped_landing_folder_is_an_error_and_not_an_empty_run(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        Warehouse(spark, str(tmp_path / "root")).update(str(tmp_path / "lading"))
+
+
 def test_jobs_run_on_a_stored_warehouse_too(spark, warehouse):
     root = warehouse.root.path
     assert_rows(
