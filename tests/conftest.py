@@ -12,8 +12,6 @@ from smeltery.tables import Location
 from tests import hostile_data
 from tests.support import write_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +19,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Thousands of tiny queries finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
