@@ -133,10 +133,12 @@ class BronzeTables(BronzeSource):
     def sequence(self) -> Sequence[ColumnOrName]:
         """Rows from landed files rank by file name and line, and adopted history before them all.
 
-        So neither the clock nor the order in which files were loaded can change a winner.
+        So neither the clock nor the order in which files were loaded can change a winner. Files of
+        one name in several subfolders rank by their paths.
         """
         landed = F.isnotnull("source_path")
-        return landed, F.when(~landed, F.col("ingest_datetime")), "file_name", "line_no"
+        adopted_at = F.when(~landed, F.col("ingest_datetime"))
+        return landed, adopted_at, "file_name", "source_path", "line_no"
 
     def table(self, feed: FeedLike) -> AppendTable:
         """The feed's stored table, which need not exist yet."""

@@ -27,6 +27,9 @@ ORIGIN = ("file_name", "line_no", "source_path")
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 MAX_SPLIT_BYTES = 128 * 1024 * 1024
 
+#: A split is described in under a kilobyte. Only a batch of terabytes has too many to broadcast.
+MAX_BROADCAST_SPLITS = 50_000
+
 _VOLUMES = "_volumes"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -55,13 +58,17 @@ class LandingFolder:
         head.publish_as(self.location / name)
 
     def new_files(self, files_per_batch: int) -> DataFrame:
-        """A stream of the `name` of each file that lands, oldest first. No file is opened."""
+        """A stream of the `name` of each file that lands, oldest first. No file is opened.
+
+        A file in a subfolder is named by its path from this folder.
+        """
+        depth = self.location.path.count("/") + 1
         return (
             self.location.spark.readStream.format("binaryFile")
             .schema(_FILE_LISTING)
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-            .load(self.location.make_folder().pattern)
-            .select(F.substring_index("path", "/", -1).alias("name"))
+            .load(self.location.make_folder().pattern, recursiveFileLookup=True)
+            .select(F.split("path", "/", limit=depth + 1)[depth].alias("name"))
         )
 
     def header(self, name: str) -> list[str]:
@@ -73,7 +80,7 @@ class LandingFolder:
     def data_lines(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """The non-empty lines after the files' headers: `line_text`, `header` and `ORIGIN`.
 
-        Files are read in parallel splits and the text is never shuffled. A line learns its number
+        Files are read in parallel splits and their text is not sorted. A line learns its number
         and its file's header from a first pass that only counts; a lone small file needs none.
 
         This changes how `spark` splits files, so that should be a stream's private session.
@@ -92,9 +99,10 @@ class LandingFolder:
                 .withColumns(self._name_and_header)
             )
         else:
-            # One row per task: no more than Spark itself holds in memory to schedule this read.
             splits = _describe_splits(lines).withColumns(self._name_and_header)
-            lines = lines.join(F.broadcast(splits), ["volume", "split_start"])
+            if size // split_bytes + len(paths) <= MAX_BROADCAST_SPLITS:
+                splits = F.broadcast(splits)
+            lines = lines.join(splits, ["volume", "split_start"])
 
         numbered = lines.withColumn("line_no", F.expr("lines_before + place + 1"))
         data = numbered.where("line_no > 1 AND line_text != ''")

@@ -121,6 +121,19 @@ def test_a_promoted_column_reaches_silver_and_a_purge_does_not(warehouse, tmp_pa
     )
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_files_in_dated_subfolders_rank_by_their_paths(spark, tmp_path, files_per_batch):
+    inbox = tmp_path / "landing" / "crm_sales"
+    write_csv(inbox / "day=2026-01-02", "sales.csv", SALES_HEADER, "O1,P1,1,20260101,2")
+    write_csv(inbox / "day=2026-01-01", "sales.csv", SALES_HEADER, "", "O1,P1,1,20260101,1")
+    write_csv(inbox / "old" / "2025", "sales.csv", SALES_HEADER, "O2,P1,1,20250101,3")
+    warehouse = Warehouse(spark, str(tmp_path / "root"), RUN_DATE)
+    warehouse.ingest(CRM_SALES, str(inbox.parent), files_per_batch)
+    warehouse.refine(CRM_SALES)
+    orders = warehouse.silver(CRM_SALES).select("sls_ord_num", "sls_sales", "file_name")
+    assert_rows(orders, [("O1", 2.0, "sales.csv"), ("O2", 3.0, "sales.csv")])
+
+
 def test_a_mistyped_landing_folder_is_an_error_and_not_an_empty_run(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no landing folder"):
         Warehouse(spark, str(tmp_path / "root")).update(str(tmp_path / "lading"))
