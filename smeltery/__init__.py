@@ -2,7 +2,7 @@
 
 from smeltery.plans.feeds import FEEDS, Feed
 from smeltery.plans.layers import Layers
-from smeltery.plans.warehouse import Warehouse, open_layers
 from smeltery.session import build_session
+from smeltery.warehouse import Warehouse, open_layers
 
 __all__ = ["FEEDS", "Feed", "Layers", "Warehouse", "build_session", "open_layers"]

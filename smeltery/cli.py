@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from smeltery import jobs
 from smeltery.functions.times import today
 from smeltery.plans.feeds import FEEDS_BY_NAME
-from smeltery.plans.warehouse import Warehouse, open_layers
 from smeltery.session import build_session
+from smeltery.warehouse import Warehouse, open_layers
 
 ROWS_SHOWN = 20
 

@@ -6,8 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.files.location import Location
 from smeltery.session import is_local
-from smeltery.tables.location import Location
 
 
 def shared_folder(spark: SparkSession) -> Location:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import work_folder
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
@@ -14,9 +15,9 @@ from smeltery.operators.ranking import first_per_key
 from smeltery.operators.stacking import union_all
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_CUSTOMERS
-from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import ARRIVAL
-from smeltery.tables import AppendTable, SnapshotTable, work_folder
+from smeltery.tables import AppendTable, SnapshotTable
+from smeltery.warehouse import open_layers
 
 UNKNOWN_MEMBER = 0
 

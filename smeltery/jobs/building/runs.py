@@ -8,17 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import work_folder
 from smeltery.functions.columns import quoted
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH, RUN_DATE
 from smeltery.operators.stacking import stack
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES, FEEDS
-from smeltery.plans.warehouse import Warehouse, open_layers
 from smeltery.sources.archive import land_files, read_archive, staged_files
 from smeltery.sources.landing import LandingFolder
 from smeltery.sources.records import RESCUED
 from smeltery.streaming.ingest import ingest_files
-from smeltery.tables import Batch, work_folder
+from smeltery.tables import Batch
+from smeltery.warehouse import Warehouse, open_layers
 
 
 class PlannedStop(Exception):

@@ -1,5 +1,8 @@
 """Refining one feed: stream its bronze table, cleanse and check it, upsert it into silver.
 
+The row that arrived last replaces its key whole, nulls included; keys are compared exactly. The CRM
+feeds' `valid_date` rules only warn, and their counts are stored with each merge.
+
 The table and the stream's progress are kept in `root/silver/<feed>`, so a later run with the same
 `root` takes only the bronze files that are new.
 """
@@ -10,10 +13,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.files import work_folder
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.plans import feeds
-from smeltery.plans.warehouse import Warehouse, open_layers
-from smeltery.tables import work_folder
+from smeltery.warehouse import Warehouse, open_layers
 
 
 def refine_feed(

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize, work_folder
 from smeltery.functions.times import is_before
 from smeltery.jobs.changes.upserts import merge_stream
 from smeltery.jobs.defaults import CUTOFF
@@ -17,9 +18,9 @@ from smeltery.operators.merge_rules import KeepVersions
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_CUSTOMERS, CRM_SALES
 from smeltery.plans.layers import SILVER_LABELS, Layers
-from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import LOAD
-from smeltery.tables import KeyedTable, SnapshotTable, materialize, work_folder
+from smeltery.tables import KeyedTable, SnapshotTable
+from smeltery.warehouse import open_layers
 
 CUSTOMER_VERSIONS = KeepVersions(
     keys=[CRM_CUSTOMERS.key],

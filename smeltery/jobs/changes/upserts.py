@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import work_folder
 from smeltery.operators.merge_rules import KeepKnown, LatestWins, MergeRule, NewestVersionWins
 from smeltery.plans.feeds import CRM_CUSTOMERS, CRM_PRODUCTS, CRM_SALES
 from smeltery.plans.layers import ORDER_LINE, SILVER_LABELS
-from smeltery.plans.warehouse import open_layers
 from smeltery.streaming.flows import upsert_stream
-from smeltery.tables import KeyedTable, work_folder
+from smeltery.tables import KeyedTable
+from smeltery.warehouse import open_layers
 
 
 def merge_stream(stream: DataFrame, rule: MergeRule, root: str | None, name: str) -> DataFrame:

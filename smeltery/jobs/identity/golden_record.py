@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize, work_folder
 from smeltery.functions.cleansing import decode
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.jobs.identity.links import shared_number_links
 from smeltery.jobs.identity.matching import assign_masters
 from smeltery.plans import star
 from smeltery.plans.feeds import COUNTRIES, CRM_CUSTOMERS, OTHER
-from smeltery.plans.warehouse import open_layers
-from smeltery.tables import SnapshotTable, materialize, work_folder
+from smeltery.tables import SnapshotTable
+from smeltery.warehouse import open_layers
 
 #: Facts that do not change are decided by majority, the others by the newest account.
 BY_MAJORITY = ("first_name", "last_name", "gender", "birth_date")

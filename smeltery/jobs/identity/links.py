@@ -13,7 +13,7 @@ from smeltery.operators.joins import lookup
 from smeltery.operators.near_matches import pairs_within_one_edit
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_CUSTOMERS
-from smeltery.plans.warehouse import open_layers
+from smeltery.warehouse import open_layers
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

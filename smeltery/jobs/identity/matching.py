@@ -13,13 +13,13 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.jobs.identity.match_weights import MISSING, match_probabilities
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.near_matches import pairs_within_one_edit
 from smeltery.operators.ranking import first_per_key
 from smeltery.operators.stacking import union_all
-from smeltery.tables import materialize
 
 #: What a profile consists of.
 VALUES = ("first_name", "last_name", "birth_date", "gender", "country")

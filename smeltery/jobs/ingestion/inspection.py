@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize, work_folder
 from smeltery.functions import csv_text
 from smeltery.functions.columns import mapped
 from smeltery.functions.measures import total
@@ -13,7 +14,7 @@ from smeltery.operators.ranking import first_per_key
 from smeltery.plans.feeds import FEEDS, FEEDS_BY_NAME
 from smeltery.sources import records
 from smeltery.sources.archive import FILE, archived_data_lines, archived_headers, read_archive
-from smeltery.tables import AppendTable, materialize, work_folder
+from smeltery.tables import AppendTable
 
 
 def ingest_infer_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

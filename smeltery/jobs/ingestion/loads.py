@@ -10,16 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from smeltery.files import work_folder
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH
 from smeltery.plans import feeds
-from smeltery.plans.warehouse import Warehouse
 from smeltery.sources.archive import land_files, read_archive
-from smeltery.sources.bronze import BRONZE_LABELS
+from smeltery.sources.bronze import BRONZE_LABELS, bronze_schema
 from smeltery.sources.landing import LandingFolder
 from smeltery.streaming.ingest import ingest_files
-from smeltery.tables import AppendTable, work_folder
+from smeltery.tables import AppendTable
 from smeltery.tables.append import SEGMENT
+from smeltery.tables.base import no_rows
+from smeltery.warehouse import Warehouse
+
+# Stored with every row so that silver can rank it, but not part of these jobs' results.
+_FOR_ORDERING = ("line_no", "source_path")
 
 
 def load_feed(
@@ -34,7 +40,7 @@ def load_feed(
 
 
 def _rows(table: AppendTable) -> DataFrame:
-    return table.read().drop("line_no", "source_path")
+    return table.read().drop(*_FOR_ORDERING)
 
 
 def bronze_crm_customers(
@@ -114,4 +120,7 @@ def ingest_undeclared_feed(
     land_files(read_archive(spark, data_dir, feed_name), folder / "landing")
     table = AppendTable(folder / "inferred" / feed_name, BRONZE_LABELS)
     ingest_files(LandingFolder(folder / "landing" / feed_name), table, None, files_per_batch)
+    if not table.exists():
+        # Until a first file lands there is no schema to store.
+        return no_rows(spark, bronze_schema(StructType())).drop(*_FOR_ORDERING)
     return _rows(table)

@@ -7,16 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import work_folder
 from smeltery.functions.measures import total
 from smeltery.functions.times import is_before, utc_month
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH, CUTOFF, RUN_DATE
 from smeltery.jobs.ingestion.loads import load_feed
 from smeltery.operators.stacking import union_all
 from smeltery.plans.feeds import CRM_SALES
-from smeltery.plans.warehouse import Warehouse, open_layers
 from smeltery.sources.bronze import bronze_schema
 from smeltery.streaming.ingest import promote_column
-from smeltery.tables import AppendTable, work_folder
+from smeltery.tables import AppendTable
+from smeltery.warehouse import Warehouse, open_layers
 
 
 def ingest_promote_rescued_column(

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize, work_folder
 from smeltery.functions.times import utc_day
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.joins import lookup
@@ -14,12 +15,12 @@ from smeltery.operators.merge_rules import Accumulate
 from smeltery.operators.stacking import stack
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_FEEDS, CRM_SALES, Feed
-from smeltery.plans.warehouse import open_layers
 from smeltery.session import in_parallel
 from smeltery.streaming.flows import append_stream, append_unseen, upsert_stream
 from smeltery.streaming.stored_star import StoredCustomerDimension, StoredSalesFact
 from smeltery.streaming.totals import DailyTotals
-from smeltery.tables import AppendTable, KeyedTable, materialize, work_folder
+from smeltery.tables import AppendTable, KeyedTable
+from smeltery.warehouse import open_layers
 
 #: A backlog is taken in this many batches, so that no stream holds up the others for long.
 CATCH_UP_BATCHES = 3

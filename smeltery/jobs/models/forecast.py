@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.measures import total
 from smeltery.operators.joins import lookup
 from smeltery.plans.feeds import CRM_PRODUCTS, CRM_SALES, EARLIEST_ORDER
-from smeltery.plans.warehouse import open_layers
+from smeltery.warehouse import open_layers
 
 _MONTHS = range(1, 13)
 

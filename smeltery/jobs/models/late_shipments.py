@@ -11,12 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import Location, materialize, work_folder
 from smeltery.functions.measures import total
 from smeltery.jobs.defaults import CUTOFF
 from smeltery.operators.joins import lookup
 from smeltery.plans import star
-from smeltery.plans.warehouse import open_layers
-from smeltery.tables import AppendTable, Location, SnapshotTable, materialize, work_folder
+from smeltery.tables import AppendTable, SnapshotTable
+from smeltery.warehouse import open_layers
 
 CATEGORICAL_FEATURES = ("country", "category", "product_line", "season")
 HASHED_FEATURES = 4096
@@ -102,11 +103,11 @@ class LateShipmentModel:
 def late_shipment_model(
     spark: SparkSession, data_dir: str, root: str | None = None, train_before: date = CUTOFF
 ) -> DataFrame:
-    """Train on the orders dated before `train_before`, and score those from then on.
+    """Learn which orders ship after their due date, and give later orders their chance of it.
 
-    The model sees only what is known when an order is placed. It is stored in
-    `root/late_shipments/model`, and its mean squared error and the baseline's are added to
-    `root/late_shipments/errors`.
+    Orders dated before `train_before` train the model, and the others are scored. It sees only
+    what is known when an order is placed. It is stored in `root/late_shipments/model`, and its
+    mean squared error and the baseline's are added to `root/late_shipments/errors`.
     """
     orders = materialize(_shipped_orders(open_layers(spark, data_dir).silver))
     in_training = F.col("sales_oder_date") < train_before

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
@@ -13,9 +14,8 @@ from smeltery.operators.spreading import spread
 from smeltery.operators.stacking import union_all
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES
-from smeltery.plans.warehouse import open_layers
 from smeltery.session import in_parallel
-from smeltery.tables import materialize
+from smeltery.warehouse import open_layers
 
 #: A rule's confidence is pulled towards the item's plain popularity by this many imagined orders.
 PRIOR_ORDERS = 50

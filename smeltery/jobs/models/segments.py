@@ -12,11 +12,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize, work_folder
 from smeltery.functions.measures import is_finite
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.plans import star
-from smeltery.plans.warehouse import open_layers
-from smeltery.tables import SnapshotTable, materialize, work_folder
+from smeltery.tables import SnapshotTable
+from smeltery.warehouse import open_layers
 
 MEASURES = ("recency_days", "order_count", "sales")
 

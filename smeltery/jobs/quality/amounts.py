@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.columns import all_of, any_of
 from smeltery.functions.measures import is_finite
 from smeltery.plans.feeds import CRM_SALES, SALES_AMOUNTS, SALES_DATES
-from smeltery.plans.warehouse import open_layers
+from smeltery.warehouse import open_layers
 
 #: Half a cent: what rounding can explain between an amount and quantity times price.
 AMOUNT_TOLERANCE = 0.005

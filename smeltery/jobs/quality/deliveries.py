@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import utc_day
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import FEEDS, Feed
-from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import LOAD
+from smeltery.warehouse import open_layers
 
 #: A day is judged by the days before it: at least and at most this many.
 MIN_HISTORY_DAYS, MAX_HISTORY_DAYS = 7, 28

@@ -7,15 +7,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import work_folder
 from smeltery.functions.cleansing import date_from_code
 from smeltery.operators.expectations import Expectation, measure
 from smeltery.operators.joins import lookup
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import CRM_FEEDS, CRM_SALES, EARLIEST_ORDER
-from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import LOAD
 from smeltery.streaming.flows import upsert_stream
-from smeltery.tables import AppendTable, SnapshotTable, work_folder
+from smeltery.tables import AppendTable, SnapshotTable
+from smeltery.warehouse import open_layers
 
 #: `valid_date`, broken down by cause. A held row's reason is the first of these that it breaks.
 ORDER_DATE_RULES = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.functions.cleansing import without_prefix
 from smeltery.functions.measures import total
 from smeltery.operators.joins import lookup
@@ -19,8 +20,7 @@ from smeltery.plans.feeds import (
     ERP_PREFIX_LENGTH,
     Feed,
 )
-from smeltery.plans.warehouse import open_layers
-from smeltery.tables import materialize
+from smeltery.warehouse import open_layers
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from smeltery.functions import cleansing
 from smeltery.functions.measures import total
 from smeltery.operators.stacking import stack, union_all
 from smeltery.plans import feeds
-from smeltery.plans.warehouse import open_layers
+from smeltery.warehouse import open_layers
 
 #: Every source column. Cells carry their column's place in this list instead of two names.
 _PROFILED = [(feed, field) for feed in feeds.FEEDS for field in feed.schema]

@@ -13,8 +13,8 @@ from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.ranking import KEY_HASH, group_by_key, with_key_hash
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import CRM_SALES, FEEDS, Feed
-from smeltery.plans.warehouse import open_layers
 from smeltery.sources.bronze import LOAD
+from smeltery.warehouse import open_layers
 
 _KEY = ("table_name", "key_value")
 

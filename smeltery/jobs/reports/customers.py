@@ -15,7 +15,7 @@ from smeltery.functions.measures import total
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES
-from smeltery.plans.warehouse import open_layers
+from smeltery.warehouse import open_layers
 
 
 def customer_order_summary(

@@ -7,11 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import work_folder
 from smeltery.functions.measures import is_finite
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES
-from smeltery.plans.warehouse import open_layers
-from smeltery.tables import SnapshotTable, work_folder
+from smeltery.tables import SnapshotTable
+from smeltery.warehouse import open_layers
 
 #: 2**14 hashes per sketch: exact up to that many buyers, a standard error of 0.8% beyond.
 BUYER_SKETCH_BITS = 14

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES, SALES_DATES
-from smeltery.plans.warehouse import open_layers
+from smeltery.warehouse import open_layers
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.functions.columns import all_present
 from smeltery.functions.measures import total
 from smeltery.operators.as_of import carry_forward
@@ -12,8 +13,7 @@ from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
 from smeltery.plans import star
-from smeltery.plans.warehouse import open_layers
-from smeltery.tables import materialize
+from smeltery.warehouse import open_layers
 
 _VOLUME = ("order_count", "units", "sales")
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.operators.joins import lookup
-from smeltery.tables.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

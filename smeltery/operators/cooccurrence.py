@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import group_by_key, top_per_key
 from smeltery.operators.spreading import spread
-from smeltery.tables.scratch import materialize
 
 ITEMS_PER_TILE = 256
 

@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.functions.columns import ColumnOrName, place_in_task
-from smeltery.tables.scratch import materialize
 
 
 def number_rows(

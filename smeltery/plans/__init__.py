@@ -1 +1 @@
-"""The warehouse itself: its feeds, its layers and its star schema."""
+"""What the warehouse computes: its feeds, its layers and its star schema."""

@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from smeltery.files import Location
 from smeltery.functions.columns import ColumnOrName
 from smeltery.functions.times import is_before, today
 from smeltery.operators.merge_rules import LatestWins
@@ -15,7 +16,7 @@ from smeltery.operators.ranking import latest_per_key
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_PRODUCTS, CRM_SALES, FEEDS, PROCESSED_AT, Feed
 from smeltery.sources.bronze import BronzeSource
-from smeltery.tables import KeyedTable, Location
+from smeltery.tables import KeyedTable
 
 SILVER_LABELS = {"layer": "silver", "quality": "silver"}
 ORDER_LINE = ("sls_ord_num", "sls_prd_key")

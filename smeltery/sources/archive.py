@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import Location, materialize
 from smeltery.functions.csv_text import header_names
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import first_per_key
 from smeltery.sources.landing import LandingFolder
-from smeltery.tables import Location, materialize
 
 ARCHIVE_SCHEMA = "feed string, file_name string, line_no bigint, line_text string"
 FILE = ("feed", "file_name")

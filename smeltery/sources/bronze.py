@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from smeltery.files import Location
 from smeltery.functions.columns import ColumnOrName
 from smeltery.sources.records import RESCUED
-from smeltery.tables import AppendTable, Location
+from smeltery.tables import AppendTable
 from smeltery.tables.append import ANY_FILE_AGE
 
 #: A load is one file taken in at one time.

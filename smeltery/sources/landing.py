@@ -15,10 +15,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import Location
 from smeltery.functions.cleansing import replace_text, without_prefix
 from smeltery.functions.columns import place_in_task
 from smeltery.functions.csv_text import header_names
-from smeltery.tables import Location
 from smeltery.tables.append import ANY_FILE_AGE
 
 #: The columns that say where a line stands.

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from smeltery.tables import Batch, Location
+from smeltery.files import Location
+from smeltery.tables import Batch
 
 # PySpark sets up its callback channel on the first `foreachBatch`, and not in a thread-safe way.
 _SETTING_UP = threading.Lock()

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import Location
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge_rules import Accumulate, LatestWins
 from smeltery.plans import star
@@ -21,7 +22,7 @@ from smeltery.plans.feeds import CRM_CUSTOMERS, CRM_SALES, ERP_CUSTOMERS, ERP_LO
 from smeltery.plans.layers import Layers
 from smeltery.session import in_parallel
 from smeltery.streaming.runner import run_available
-from smeltery.tables import Batch, KeyedTable, Location
+from smeltery.tables import Batch, KeyedTable
 
 OpenStream = Callable[[Feed], DataFrame]
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import Location
 from smeltery.functions.measures import total
 from smeltery.operators.merge_rules import Accumulate
 from smeltery.plans.star import GOLD_LABELS
 from smeltery.streaming.runner import run_available
-from smeltery.tables import Batch, KeyedTable, Location
+from smeltery.tables import Batch, KeyedTable
 
 # Amounts are added as decimals, so taking one back leaves no floating-point residue. Those that
 # fit no decimal (NaN, infinite, absurdly large) are counted by value in `odd_amount` instead.

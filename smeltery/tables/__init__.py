@@ -7,17 +7,6 @@ checkpoints of Structured Streaming do.
 from smeltery.tables.append import AppendTable
 from smeltery.tables.base import Batch, Version
 from smeltery.tables.keyed import KeyedTable
-from smeltery.tables.location import Location
-from smeltery.tables.scratch import materialize, work_folder
 from smeltery.tables.snapshot import SnapshotTable
 
-__all__ = [
-    "AppendTable",
-    "Batch",
-    "KeyedTable",
-    "Location",
-    "SnapshotTable",
-    "Version",
-    "materialize",
-    "work_folder",
-]
+__all__ = ["AppendTable", "Batch", "KeyedTable", "SnapshotTable", "Version"]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from smeltery.files import Location
 from smeltery.tables.base import StoredTable, Version
-from smeltery.tables.location import Location
 
 SEGMENT = "_segment"
 

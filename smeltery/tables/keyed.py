@@ -9,12 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from smeltery.files import Location
 from smeltery.operators.changes import changes_between
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge_rules import MergeRule
 from smeltery.operators.stacking import union_all
 from smeltery.tables.base import Batch, StoredTable, Version, no_rows
-from smeltery.tables.location import Location
 
 #: Rewriting this much costs less than keeping it as a part of its own.
 SMALL_BYTES = 16 * 1024 * 1024

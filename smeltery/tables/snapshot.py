@@ -7,8 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from smeltery.files import Location
 from smeltery.tables.base import StoredTable
-from smeltery.tables.location import Location
 
 
 class SnapshotTable(StoredTable):

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.files import Location
 from smeltery.functions.times import is_before
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import FEEDS, Feed
@@ -15,7 +16,7 @@ from smeltery.sources.bronze import BronzeExports, BronzeSource, BronzeTables, b
 from smeltery.sources.landing import LandingFolder
 from smeltery.streaming.flows import recorded_counts, upsert_stream
 from smeltery.streaming.ingest import ingest_files, promote_column
-from smeltery.tables import AppendTable, KeyedTable, Location
+from smeltery.tables import AppendTable, KeyedTable
 
 
 class Warehouse(Layers):

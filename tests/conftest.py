@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from smeltery import build_session
-from smeltery.tables import Location
+from smeltery.files import Location
 from tests import hostile_data
 from tests.support import write_tables
 

@@ -154,6 +154,10 @@ def test_a_promoted_column_is_backfilled_and_then_loaded_directly(inbox, table,
     )
 
 
+def test_an_undeclared_feed_without_files_has_no_rows(spark, empty):
+    assert jobs.ingest_undeclared_feed(spark, empty).isEmpty()
+
+
 def test_an_undeclared_feed_gets_the_types_of_its_first_file(spark, tiny_data):
     rows = jobs.ingest_undeclared_feed(spark, tiny_data, feed_name="crm_products")
     assert rows.dtypes[:-3] == select(

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
+from smeltery.files.scratch import shared_folder
 from smeltery.operators.merge_rules import Accumulate, LatestWins
 from smeltery.streaming.flows import append_stream
-from smeltery.tables import AppendTable, Batch, KeyedTable, SnapshotTable, materialize
-from smeltery.tables.scratch import shared_folder
+from smeltery.tables import AppendTable, Batch, KeyedTable, SnapshotTable
 from tests.support import assert_rows, files_under, frame
 
 LATEST = LatestWins(["key"], ["step"], delete_when="value = 'gone'")
