@@ -24,7 +24,7 @@ FOLD_SHARE = 0.25
 
 
 class KeyedTable(StoredTable):
-    """A merge costs what its batch costs, not what the table does.
+    """On average, the cost of a merge follows the size of its batch and not that of the table.
 
     The batch is reduced by the table's rule and stored as a new *part*, and readers combine the
     parts by the same rule. A merge also folds in the small parts, and any part that later ones
