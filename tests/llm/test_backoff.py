@@ -19,7 +19,9 @@ def ngrams(text: str | None, order: int) -> Counter:
     return Counter(tuple(words[at : at + size]) for at, size in spans)
 
 
-def plain_score(text: str | None, counts: Counter, order: int) -> float:
+def plain_score(text: str | None, everything: Counter, order: int) -> float:
+    counts = {ngram: everything[ngram] - own for ngram, own in ngrams(text, order).items()}
+
     def score(ngram: tuple[str, ...]) -> float:
         if not ngram:
             return 1 / (counts[()] + 1)
@@ -36,11 +38,8 @@ def test_each_document_is_scored_by_all_the_others(spark, order):
     texts = [" ".join(prose(chance, chance.randrange(200), 40)) for _ in range(60)]
     texts += [texts[0].upper(), " ".join(prose(chance, 30_000)), *ODD_TEXTS]
     rows = [*enumerate(texts), (1, texts[1]), (None, "w1 w2 w3")]
-    everything = sum((ngrams(text, order) for _, text in rows), Counter())
-    expected = [
-        (doc_id, len(split(text)), plain_score(text, everything - ngrams(text, order), order))
-        for doc_id, text in rows
-    ]
+    everything = Counter(ngram for _, text in rows for ngram in ngrams(text, order).elements())
+    expected = [(n, len(split(text)), plain_score(text, everything, order)) for n, text in rows]
     scores = backoff_scores(documents(spark, rows, "shard scored counted n_words"), order=order)
     assert_rows(scores.select("doc_id", "n_words", "log10_score"), expected)
 
