@@ -28,11 +28,17 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`. Those with a null id all stay.
+    """The documents whose `doc_id` is not in `unwanted`. Those with a null id all stay."""
+    return _filter_by_id(docs, unwanted, "left_anti")
 
-    The ids are counted first. Up to `BROADCAST_IDS` of them are broadcast, so that the texts do
-    not move; more are joined through a shuffle.
-    """
-    ids = materialize(unwanted.select("doc_id").distinct())
+
+def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is in `wanted`."""
+    return _filter_by_id(docs, wanted, "left_semi")
+
+
+def _filter_by_id(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Up to `BROADCAST_IDS` ids are broadcast, so that the texts stay put; more take a shuffle."""
+    ids = materialize(others.select("doc_id").distinct())
     small = ids.count() <= BROADCAST_IDS
-    return lookup(docs, F.broadcast(ids) if small else ids, ["doc_id"], "left_anti")
+    return lookup(docs, F.broadcast(ids) if small else ids, ["doc_id"], how)

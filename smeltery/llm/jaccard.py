@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from smeltery.files import materialize
 from smeltery.llm.arrays import list_column, run_offsets, segment_sums
 from smeltery.llm.combinations import CombinationPrefixes
-from smeltery.llm.documents import id_and_text, without
+from smeltery.llm.documents import id_and_text, only, without
 from smeltery.llm.shards import TOTALS, Columns, KeySpace, Shards
 from smeltery.llm.shingles import ShingleSets, shared_counts
 from smeltery.operators.components import connected_components
@@ -37,6 +37,7 @@ from smeltery.operators.spreading import spread
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 400_000
 
+_CLASS = ("class_id", "digest")
 _SIGNED = (
     "doc_id long, n_shingles long, digest binary, text string,"
     " signatures array<struct<signature long, indexed boolean>>"
@@ -122,16 +123,11 @@ class JaccardJoin:
             "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
         )
 
-    def _representatives(self, *columns: str) -> DataFrame:
-        rows = self._candidates.select("doc_id", "digest", *columns)
-        chosen = lookup(rows, self._classes, {"doc_id": "class_id", "digest": "digest"}, "inner")
-        return chosen.withColumnRenamed("doc_id", "class_id")
-
     def _pools(self) -> DataFrame:
         """Each set's `pools`: two sets that share an indexed signature have one in common."""
-        postings = self._representatives("n_shingles", "signatures").select(
-            "set_id", "n_shingles", F.inline("signatures")
-        )
+        signed = self._candidates.withColumnRenamed("doc_id", "class_id")
+        representatives = lookup(signed, self._classes, _CLASS, "inner")
+        postings = representatives.select("set_id", "n_shingles", F.inline("signatures"))
         owners = (
             postings.groupBy("signature")
             .agg(
@@ -152,12 +148,14 @@ class JaccardJoin:
         seats = materialize(self._pools()).withColumn("pool", F.explode("pools"))
         load = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
         pools = seats.groupBy("pool").agg(F.ceil(load).alias("blocks"))
-        seats = materialize(lookup(seats, pools, ["pool"]))
+        seats = materialize(lookup(lookup(seats, pools, ["pool"]), self._classes, ["set_id"]))
+        seated = only(self._candidates, seats.selectExpr("class_id AS doc_id"))
+        texts = seated.selectExpr("doc_id AS class_id", "digest", "text")
         work = seats.agg(F.sum(F.col("n_shingles") * F.col("blocks"))).first()[0] or 0
         partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         batches = max(partitions, work // BLOCK_SHINGLES)
         tiles = (
-            lookup(seats, self._representatives("text"), ["set_id"], "inner")
+            lookup(seats, texts, _CLASS, "inner")
             .withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
             .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
             .selectExpr(
