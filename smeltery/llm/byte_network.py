@@ -96,7 +96,8 @@ class ByteNetwork:
             wanted = slice(first, first + _CHUNKS_AT_ONCE)
             responses = self._windows(chunks.read(wanted)) @ self.weights["filters"]
             log_odds[wanted] = self._judge(responses.max(axis=0))[-1]
-        return _sigmoid(segment_sums(log_odds, offsets_of(chunks.counts), np.float64) / chunks.counts)
+        sums = segment_sums(log_odds, offsets_of(chunks.counts), np.float64)
+        return _sigmoid(sums / chunks.counts)
 
     def fit(
         self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, training: Training

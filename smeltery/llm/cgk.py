@@ -206,8 +206,8 @@ def _enough_walks(items: list[np.ndarray], size: int, tolerance: Tolerance) -> l
     """Draw walks until they find the target share of items with the most edits allowed."""
     random = np.random.default_rng([tolerance.seed, size])
     trials = [items[number] for number in random.integers(len(items), size=TRIALS)]
-    originals = np.stack([words[:size] for words in trials])
-    edited = np.stack([_edit(words, tolerance.edits(len(words)), random)[:size] for words in trials])
+    originals = np.stack([item[:size] for item in trials])
+    edited = np.stack([_edit(item, tolerance.edits(len(item)), random)[:size] for item in trials])
     # Two standard errors are kept in hand, as the trials are only a sample.
     miss_rate = 1 - tolerance.target_recall
     allowed = max(0, TRIALS * miss_rate - 2 * math.sqrt(TRIALS * miss_rate * (1 - miss_rate)))

@@ -41,7 +41,8 @@ class Recipe:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not all(0 <= weight < math.inf for weight in (self.default_weight, *self.weights.values())):
+        weights = (self.default_weight, *self.weights.values())
+        if not all(0 <= weight < math.inf for weight in weights):
             raise ValueError("weights must be finite and not negative")
         if not self.levels or not all(0 < len(path) <= len(self.levels) for path in self.weights):
             raise ValueError("there must be a level, and paths must have from one to all levels")
@@ -119,7 +120,8 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         if budgets is None:
             nodes = nodes.withColumn("offered", F.lit(total))
         else:
-            nodes = lookup(nodes, budgets.select("node", "budget").toDF("parent", "offered"), ["parent"])
+            offers = budgets.selectExpr("node AS parent", "budget AS offered")
+            nodes = lookup(nodes, offers, ["parent"])
         budgets = _share_among_siblings(nodes)
     return materialize(budgets)
 

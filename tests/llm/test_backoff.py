@@ -48,7 +48,8 @@ def test_a_worked_example_with_a_corpus_of_its_own(spark):
     corpus = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "c a")])
     scores = by_id(backoff_scores(documents(spark, [(1, "A b c a z"), (2, None)]), corpus))
     product = (3 / 8) * (2 / 3) * (1 / 2) * (0.4 * 1 / 2) * (0.4**3 / 9)
-    assert list(scores[1].values()) == pytest.approx([1, 5, 2, 1, math.log10(product), product**-0.2])
+    expected = [1, 5, 2, 1, math.log10(product), product**-0.2]
+    assert list(scores[1].values()) == pytest.approx(expected)
     assert list(scores[2].values()) == [2, 0, 0, 0, 0.0, None]
     assert len(scores) == 2
 

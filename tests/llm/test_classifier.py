@@ -28,7 +28,7 @@ def random_network() -> ByteNetwork:
 @pytest.mark.parametrize("length", [0, 3, 256, 257, 496, 497, 5000])
 def test_every_filter_position_lies_in_a_chunk(length):
     chunks = Chunks.of(pa.array(["x" * length]))
-    seen = {at for start in chunks.starts for at in range(start, start + CHUNK_BYTES - FILTER_BYTES + 1)}
+    seen = {start + at for start in chunks.starts for at in range(CHUNK_BYTES - FILTER_BYTES + 1)}
     assert seen >= set(range(length - FILTER_BYTES + 1))
     assert (chunks.read(slice(None)) == ord("x")).sum(axis=1).min() == min(length, CHUNK_BYTES)
 

@@ -74,7 +74,7 @@ def test_case_punctuation_and_a_few_edits_hide_nothing(spark, block_items):
         (14, QUESTION[40:]),
         *[(None, "it is Blue whale")] * 2,
     ]
-    items = items_table(spark, [(1, QUESTION), (1, QUESTION), (None, "blue whale"), (3, None), (4, "?")])
+    items = items_table(spark, [(1, QUESTION), (None, "blue whale"), (3, None), (4, "?")] * 2)
     found = find_contamination(documents(spark, rows, "item_id"), items, block_items=block_items)
     whales = [(None, None, 2, 0, 4, 1.0)] * 2
     assert_rows(found, [(10, 1, 15, 0, 15, 1.0), (11, 1, 15, 3, 300_013, 0.8), *whales])

@@ -62,7 +62,8 @@ def test_odd_rows_and_an_empty_table(spark):
     recipe = Recipe(["source"], max_epochs=1)
     mixed = mix_sources(documents(spark, rows, "source node row epoch cutoff"), recipe)
     taken = [(3, 1), (3, 1), (4, 5), (5, 1), (None, 100_000)]
-    assert_rows(mixed.select("doc_id", "n_tokens", "epoch", "node"), [(*t, 0, "mine") for t in taken])
+    expected = [(doc_id, n_tokens, 0, "mine") for doc_id, n_tokens in taken]
+    assert_rows(mixed.select("doc_id", "n_tokens", "epoch", "node"), expected)
     assert mix_sources(documents(spark, [], "source"), recipe).isEmpty()
 
 

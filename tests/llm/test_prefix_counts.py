@@ -31,7 +31,7 @@ def count(model_file):
 def test_every_prefix_is_counted_as_if_it_were_encoded(model_file, count):
     chance, library = random.Random(0), SentencePieceProcessor(model_file=model_file)
     tokens = library.id_to_piece(list(range(len(library))))
-    awkward = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\x00", "<s>", "=", "a", "ab", "\U0001f9ea"]
+    awkward = [*" ▁\n\r\t\x00=a\U0001f9ea", "  ", " " * 17, "<s>", "ab"]
     texts = [
         "".join(chance.choices(pieces, k=chance.randrange(25)))
         for pieces in (tokens, tokens[259:700], awkward, awkward + tokens[259:300], "etaoin ")

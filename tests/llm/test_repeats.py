@@ -46,7 +46,8 @@ def assert_like_brute_force(spark, rows: list[tuple[int, str | None]], size: int
     for doc_id, text in rows:
         row = found[doc_id]
         assert row["n_words"] == len(split(text)) == len(expected[doc_id]) + row["n_removed"]
-        assert sum(span["end_word"] - span["start_word"] for span in row["repeats"]) == row["n_removed"]
+        lengths = [span["end_word"] - span["start_word"] for span in row["repeats"]]
+        assert sum(lengths) == row["n_removed"]
 
 
 @pytest.mark.parametrize("size", [1, 7, 50])

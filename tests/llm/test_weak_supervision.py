@@ -21,17 +21,19 @@ def plain_signals(text: str | None) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if split(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
+    repeated = [at for at, window in enumerate(windows) if counts[window] > 1]
+    in_ascii = split(re.sub(r"[^\0-\x7f]", "a", text))
     return (
         len(words),
         sum(map(len, words)),
         len(re.findall(r"[#*$%&|<>]", text)),
         len(lines) - len(set(lines)),
-        len({at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(3)}),
+        len({at + step for at in repeated for step in range(3)}),
         len(lines),
         len(set(words)),
         len(re.findall("[A-Z]", text)),
         len(re.findall("[.,;:!?]", text)),
-        sum(bool(re.fullmatch("[A-Za-z][a-z]*[.,;:!?]?", re.sub(r"[^\0-\x7f]", "a", word))) for word in words),
+        sum(bool(re.fullmatch("[A-Za-z][a-z]*[.,;:!?]?", word)) for word in in_ascii),
     )
 
 
@@ -62,7 +64,7 @@ def test_rules_vote_bad_first_and_abstain_on_null(spark):
 
 
 def test_a_rule_that_is_only_noise_is_outvoted(spark):
-    rules = [Rule(f"truth_{n}", f"doc_id % 5 = 0 AND doc_id % {n} > 0", "true") for n in (7, 11, 13)]
+    rules = [Rule(f"true_{n}", f"doc_id % 5 = 0 AND doc_id % {n} > 0", "true") for n in (7, 11, 13)]
     docs = documents(spark, [(doc_id, "text") for doc_id in range(1, 1000)])
     noisy = [*rules, Rule("noise", bad_if="doc_id % 2 = 0")]
     kept = judge_quality(docs, noisy, base_failure="false").where("kept").select("doc_id")
@@ -73,7 +75,7 @@ def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample_data):
     labels = by_id(spark.read.parquet(f"{sample_data}/labels.parquet"))
     verdicts = by_id(jobs.quality_rule_verdicts(spark, sample_data).where("NOT base_failed"))
     for quality, least in ((0, 0.95), (1, 0.99)):
-        ids = [doc_id for doc_id in verdicts.keys() & labels if labels[doc_id]["quality"] == quality]
+        ids = [n for n in verdicts.keys() & labels if labels[n]["quality"] == quality]
         assert np.mean([verdicts[doc_id]["kept"] == quality for doc_id in ids]) >= least
 
 
