@@ -2,58 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.files import materialize
 from smeltery.functions.times import utc_day
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import FEEDS, Feed
 from smeltery.sources.bronze import LOAD
 from smeltery.warehouse import open_layers
 
-#: A day is judged by the days before it: at least and at most this many.
+#: A day is judged by the days with loads before it: at least and at most this many.
 MIN_HISTORY_DAYS, MAX_HISTORY_DAYS = 7, 28
 
 
-def load_volume_anomalies(spark: SparkSession, data_dir: str, factor: float = 4.0) -> DataFrame:
+def load_volume_anomalies(
+    spark: SparkSession, data_dir: str, factor: float = 4.0, until: date | str | None = None
+) -> DataFrame:
     """The days on which a feed fell silent, or sent `factor` times fewer or more rows than usual.
 
-    `usual_rows` is the median of the four weeks before, so one backfill does not shift it. A feed
-    that is usually silent raises nothing. Only the load times are read, and the windows see one
-    row per day.
+    `usual_rows` is the median of the feed's last days with loads, so one backfill does not shift
+    it and it holds through an outage of any length. A feed that usually pauses between loads is
+    silent once a pause is over `factor` times the usual one. Every feed is followed up to and
+    including `until`, by default the last day on which any feed loaded. Only the load times are
+    read, and the windows see one row per day.
     """
     layers = open_layers(spark, data_dir)
     day = utc_day("ingest_datetime").alias("load_date")
-    loaded = (
+    loaded = materialize(
         stack("table_name", {feed.name: layers.bronze(feed).select(day) for feed in FEEDS})
         .groupBy("table_name", "load_date")
         .agg(F.count("*").alias("row_count"))
     )
+    last_day = F.lit(until or loaded.agg(F.max("load_date")).first()[0]).cast("date")
     in_order = Window.partitionBy("table_name").orderBy("load_date")
-    silent_days = F.zeroifnull(F.datediff(F.lead("load_date").over(in_order), "load_date") - 1)
-    every_day = (
-        loaded.withColumn("silent_days", silent_days)
-        .selectExpr("*", "explode(sequence(0, silent_days)) AS later")
-        .selectExpr(
-            "table_name",
-            "date_add(load_date, later) AS load_date",
-            "IF(later = 0, row_count, 0) AS row_count",
+
+    def usual(name: str, up_to: int) -> Column:
+        history = in_order.rowsBetween(up_to - MAX_HISTORY_DAYS + 1, up_to)
+        has_history = F.count("*").over(history) >= MIN_HISTORY_DAYS
+        return F.when(has_history, F.percentile(name, 0.5).over(history))
+
+    next_load = F.coalesce(F.lead("load_date").over(in_order), F.date_add(last_day, 1))
+    loaded = (
+        loaded.where(F.col("load_date") <= last_day)
+        .withColumn("pause", F.datediff("load_date", F.lag("load_date").over(in_order)) - 1)
+        .withColumns(
+            {
+                "usual_before": usual("row_count", -1),
+                "usual_after": usual("row_count", 0),
+                "usual_pause": usual("pause", 0),
+                "silent_days": F.datediff(next_load, "load_date") - 1,
+            }
         )
     )
-
-    rows, usual = F.col("row_count"), F.col("usual_rows")
-    before = in_order.rowsBetween(-MAX_HISTORY_DAYS, -1)
-    has_history = F.count(rows).over(before) >= MIN_HISTORY_DAYS
-    median = F.percentile(rows, 0.5).over(before)
+    rows, later = F.col("row_count"), F.col("later")
     anomaly = (
-        F.when(rows == 0, "silent")
-        .when(rows * factor < usual, "drop")
-        .when(rows > usual * factor, "spike")
+        F.when(later > 0, F.when(later > factor * F.col("usual_pause"), "silent"))
+        .when(rows * factor < F.col("usual_before"), "drop")
+        .when(rows > F.col("usual_before") * factor, "spike")
     )
     return (
-        every_day.withColumn("usual_rows", F.when(has_history, median))
+        loaded.selectExpr("*", "explode(sequence(0, silent_days)) AS later")
         .withColumn("anomaly", anomaly)
-        .where("usual_rows > 0 AND anomaly IS NOT NULL")
+        .where("anomaly IS NOT NULL")
+        .selectExpr(
+            "table_name",
+            "date_add(load_date, later) AS load_date",
+            "IF(later = 0, row_count, 0) AS row_count",
+            "IF(later = 0, usual_before, usual_after) AS usual_rows",
+            "anomaly",
+        )
     )
 
 
