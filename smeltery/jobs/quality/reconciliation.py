@@ -26,35 +26,33 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     each add up to the rows of silver.
     """
     layers = open_layers(spark, data_dir)
-    load, rank = F.struct(*LOAD).alias("load"), as_one_value(layers.sequence).alias("rank")
+    rank = as_one_value(layers.sequence).alias("rank")
 
     def keyed_rows(feed: Feed) -> DataFrame:
-        key_value = F.col(feed.key).cast("string").alias("key_value")
-        return layers.conformed(feed).select(key_value, "usable", *LOAD, load, rank)
+        key_value = F.when(F.col("usable"), F.col(feed.key).cast("string")).alias("key_value")
+        return layers.conformed(feed).select(key_value, "usable", *LOAD, rank)
 
+    # One row per key and load, so the window holds no more rows than there were loads.
     rows = stack("table_name", {feed.name: keyed_rows(feed) for feed in FEEDS})
-    loaded = rows.groupBy("table_name", *LOAD).agg(
-        F.count("*").alias("bronze_rows"), F.count_if(~F.col("usable")).alias("dropped_rows")
+    sent = group_by_key(rows, [*_KEY, "usable", *LOAD]).agg(
+        F.count("*").alias("rows"), F.max("rank").alias("rank")
     )
-    credited = (
-        group_by_key(rows.where("usable"), _KEY)
-        .agg(F.min("load").alias("first"), F.max_by("load", "rank").alias("winning"))
-        .unpivot("table_name", ["first", "winning"], "role", "load")
-        .select("table_name", "load.*", "role")
+    load, usable = F.struct(*LOAD), F.col("usable")
+    key = Window.partitionBy(KEY_HASH, *_KEY, usable)
+    roles = {
+        "wins": usable & (F.col("rank") == F.max("rank").over(key)),
+        "opens": usable & (load == F.min(load).over(key)),
+    }
+    return (
+        with_key_hash(sent, _KEY)
+        .withColumns(roles)
         .groupBy("table_name", *LOAD)
         .agg(
-            F.count_if(F.col("role") == "winning").alias("current_rows"),
-            F.count_if(F.col("role") == "first").alias("new_keys"),
-        )
-    )
-    return (
-        loaded.join(credited, ["table_name", *LOAD], "left")
-        .fillna(0)
-        .selectExpr(
-            *loaded.columns,
-            "bronze_rows - dropped_rows - current_rows AS superseded_rows",
-            "current_rows",
-            "new_keys",
+            F.sum("rows").alias("bronze_rows"),
+            total(F.when(~usable, F.col("rows"))).alias("dropped_rows"),
+            (total(F.when(usable, F.col("rows"))) - F.count_if("wins")).alias("superseded_rows"),
+            F.count_if("wins").alias("current_rows"),
+            F.count_if("opens").alias("new_keys"),
         )
     )
 
