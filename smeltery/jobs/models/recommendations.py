@@ -20,6 +20,9 @@ from smeltery.warehouse import open_layers
 #: A rule's confidence is pulled towards the item's plain popularity by this many imagined orders.
 PRIOR_ORDERS = 50
 
+#: Each list is first read to this many times the offers wanted, and then deeper by this factor.
+FIRST_DEPTH, DEEPENING = 3, 16
+
 _PLACES_PER_CHUNK = 4096
 
 
@@ -70,37 +73,60 @@ def recommend(
     """Each customer's `count` best items not in `purchases`, an item scoring by its best rule.
 
     The result is the same as if every rule had been tried. Each anchor's rules form a ranked list,
-    and an item below place `count` plus the number of items owned has `count` better ones ahead
-    of it, so only that much of each list is read.
+    of which only a short head is read. A customer reads further in a list only while its last rule
+    read would still make their top `count`.
     """
-    ranked = number_rows(materialize(rules), [F.desc("score"), "item", "anchor"], "rank")
-    listed = number_rows(ranked.drop("score"), ["anchor", "rank"], "place")
+    best_first = materialize(rules).selectExpr("anchor", "(-score AS loss, item, anchor) AS rule")
+    listed = number_rows(best_first, ["anchor", "rule"], "place")
     lists = listed.groupBy("anchor").agg(F.min("place").alias("top"), F.max("place").alias("end"))
-
-    owned = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    shoppers = customers.join(owned, "customer_id", "left").fillna({"owned": 0})
-    bought = lookup(purchases, shoppers, ["customer_id"], "inner")
-    anchors = union_all([bought.withColumnRenamed("item", "anchor"), shoppers])
-    stretches = lookup(anchors, lists, ["anchor"], "inner", nulls_match=True).withColumn(
-        "end", F.least("end", F.col("top") + F.col("owned") + (count - 1))
-    )
-
-    offers = lookup(_places_in(stretches), listed, ["place"], "inner")
-    # A purchase outranks every rule, so one aggregate both picks the best rule and spots what the
-    # customer owns.
-    new = (
-        union_all([offers, purchases.withColumn("rank", F.lit(0))])
-        .groupBy("customer_id", "item")
-        .agg(F.min("rank").alias("rank"))
-        .where("rank > 0")
-    )
-    best = top_per_key(new.drop("item"), ["customer_id"], ["rank"], count, "position")
-    return lookup(best, ranked, ["rank"], "inner").drop("rank")
-
-
-def _places_in(stretches: DataFrame) -> DataFrame:
-    """Every `place` from `top` to `end`. Chunks spread out a trade account's long stretches."""
-    starts = F.sequence("top", "end", F.lit(_PLACES_PER_CHUNK))
+    depth = FIRST_DEPTH * count
+    owned = lookup(purchases, customers, ["customer_id"], "left_semi")
+    offers, settled = _first_offers(listed, lists, owned, customers, depth), []
+    while True:
+        # A purchase outranks every rule, so one aggregate both picks the best rule and spots what
+        # the customer owns.
+        new = (
+            union_all([offers.select("customer_id", "rule.item", "rule"), owned])
+            .groupBy("customer_id", "item")
+            .agg(F.min("rule").alias("rule"), F.bool_or(F.isnull("rule")).alias("is_owned"))
+            .where("NOT is_owned")
+            .select("customer_id", "rule")
+        )
+        best = materialize(top_per_key(new, ["customer_id"], ["rule"], count, "position"))
+        bars = best.where(F.col("position") == count).selectExpr("customer_id", "rule AS bar")
+        unread = lookup(offers.where("pauses AND place < end"), bars, ["customer_id"])
+        unread = unread.where("bar IS NULL OR rule < bar").select("customer_id", "place", "end")
+        unread = materialize(unread)
+        settled.append(best.join(unread, "customer_id", "left_anti"))
+        if unread.isEmpty():
+            return union_all(settled).selectExpr(
+                "customer_id", "position", "rule.anchor", "rule.item", "0 - rule.loss AS score"
+            )
+        depth *= DEEPENING
+        owned, best = (rows.join(unread, "customer_id", "left_semi") for rows in (owned, best))
+        deeper = lookup(_next_places(unread, depth), listed.drop("anchor"), ["place"], "inner")
+        offers = union_all([deeper, best.drop("position")])
+
+
+def _first_offers(
+    listed: DataFrame, lists: DataFrame, owned: DataFrame, customers: DataFrame, depth: int
+) -> DataFrame:
+    """Each customer with the first `depth` rules of their lists; `pauses` marks the last read."""
+    heads = lookup(listed, lists, ["anchor"], nulls_match=True).where(f"place < top + {depth:d}")
+    entry = F.expr(f"struct(rule, place, end, place = top + {depth - 1:d} AS pauses)")
+    heads = materialize(heads.groupBy("anchor").agg(F.collect_list(entry).alias("head")))
+    # The list that applies to everyone is one bounded value, and so needs no join on a hot key.
+    general = customers.withColumn("head", heads.where("anchor IS NULL").select("head").scalar())
+    personal = lookup(owned, heads, {"item": "anchor"}, "inner").drop("item")
+    return general.union(personal).select("customer_id", F.inline("head"))
+
+
+def _next_places(unread: DataFrame, depth: int) -> DataFrame:
+    """The next `depth` places of each list. Chunks spread out a trade account's long stretches."""
+    stretches = unread.withColumn("stop", F.least("end", F.col("place") + depth))
+    starts = F.sequence(F.col("place") + 1, "stop", F.lit(_PLACES_PER_CHUNK))
     chunks = spread(stretches.withColumn("start", F.explode(starts)), ["customer_id", "start"])
-    places = F.sequence("start", F.least("end", F.col("start") + (_PLACES_PER_CHUNK - 1)))
-    return chunks.select("customer_id", F.explode(places).alias("place"))
+    places = F.sequence("start", F.least("stop", F.col("start") + (_PLACES_PER_CHUNK - 1)))
+    return chunks.withColumn("place", F.explode(places)).selectExpr(
+        "customer_id", "place", "end", "place = stop AS pauses"
+    )
