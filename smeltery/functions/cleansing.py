@@ -54,3 +54,8 @@ def without_prefix(text: ColumnOrName, length: int) -> Column:
 def replace_text(text: ColumnOrName, old: str, new: str = "") -> Column:
     """The text with every occurrence of `old` replaced, by default with nothing."""
     return F.replace(text, F.lit(old), F.lit(new))
+
+
+def plain_number(number: ColumnOrName) -> Column:
+    """An identifier's ASCII letters and digits, in upper case; null if it has none."""
+    return F.nullif(F.upper(F.regexp_replace(number, "[^A-Za-z0-9]", "")), F.lit(""))

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.files import materialize, work_folder
-from smeltery.functions.cleansing import decode
+from smeltery.functions.cleansing import decode, plain_number
 from smeltery.jobs.defaults import RUN_DATE
+from smeltery.jobs.identity.erp_links import link_erp_ids
 from smeltery.jobs.identity.links import shared_number_links
 from smeltery.jobs.identity.matching import assign_masters
+from smeltery.operators.joins import lookup
+from smeltery.operators.ranking import latest_per_key
+from smeltery.operators.stacking import stack
 from smeltery.plans import star
-from smeltery.plans.feeds import COUNTRIES, CRM_CUSTOMERS, OTHER
+from smeltery.plans.feeds import COUNTRIES, CRM_CUSTOMERS, ERP_CUSTOMERS, ERP_LOCATIONS, OTHER, Feed
+from smeltery.session import in_parallel
 from smeltery.tables import SnapshotTable
 from smeltery.warehouse import open_layers
 
@@ -36,12 +41,25 @@ def customer_golden_record(
 
     Which accounts are one person is learnt, without labels, from how their names, birth dates,
     genders and countries agree. `master_id` is the person's smallest customer id, and the map from
-    `customer_id` to it is stored in `root/customer_masters`.
+    `customer_id` to it is stored in `root/customer_masters`. ERP rows join a person by their id,
+    even a misspelt one, if that is probable enough; `root/erp_links` has the verdict on every id.
     """
-    layers = open_layers(spark, data_dir, run_date)
-    people = materialize(describe_people(layers.silver))
+    layers, folder = open_layers(spark, data_dir, run_date), work_folder(spark, root)
+    feeds = (CRM_CUSTOMERS, ERP_CUSTOMERS, ERP_LOCATIONS)
+    accounts, *erp = in_parallel(spark, lambda feed: materialize(layers.silver(feed)), feeds)
+    numbers = accounts.select(plain_number("cst_key").alias("number")).dropna().distinct()
+    found = in_parallel(spark, lambda rows: link_erp_ids(rows.select("cid"), numbers), erp)
+    links = stack("table_name", {feed.name: rows for feed, rows in zip(feeds[1:], found)})
+    links = SnapshotTable(folder / "erp_links").replace(links).read()
+
+    def attached(feed: Feed, rows: DataFrame) -> DataFrame:
+        likely = (F.col("table_name") == feed.name) & (F.col("probability") >= min_probability)
+        linked = lookup(rows, links.where(likely), ["cid"], "inner")
+        return latest_per_key(linked, ["number"], ["probability", *layers.sequence])
+
+    people = materialize(describe_people(accounts, *map(attached, feeds[1:], erp)))
     number_links = shared_number_links(layers.bronze(CRM_CUSTOMERS))
-    table = SnapshotTable(work_folder(spark, root) / "customer_masters", star.GOLD_LABELS)
+    table = SnapshotTable(folder / "customer_masters", star.GOLD_LABELS)
     masters = table.replace(assign_masters(people, number_links, min_probability)).read()
 
     def newest(name: str) -> Column:
@@ -60,13 +78,19 @@ def customer_golden_record(
     )
 
 
-def describe_people(silver: star.Silver) -> DataFrame:
-    """The conformed customers with tidied values, and placeholders made null."""
+def describe_people(accounts: DataFrame, profiles: DataFrame, places: DataFrame) -> DataFrame:
+    """Each account with the ERP rows of its `number`, values tidied and placeholders made null."""
 
     def tidy(name: str) -> Column:
         return F.nullif(F.trim(F.regexp_replace(name, _NOISE, " ")), F.lit(""))
 
-    tidied = star.conformed_customers(silver).withColumns(
+    rows = accounts.withColumns(
+        {"number": plain_number("cst_key"), "cst_gndr": F.nullif("cst_gndr", F.lit(OTHER))}
+    )
+    erp_gender = decode("gender", star.ERP_GENDERS).alias("erp_gender")
+    rows = lookup(rows, profiles.select("number", "birthday", erp_gender), ["number"])
+    rows = lookup(rows, places.select("number", "country"), ["number"])
+    tidied = star.project(rows, star.CUSTOMER_COLUMNS, list(star.CUSTOMER_COLUMNS)).withColumns(
         {
             "first_name": tidy("first_name"),
             "last_name": tidy("last_name"),

@@ -20,16 +20,18 @@ def match_probabilities(
     patterns: Mapping[Pattern, int],
     by_chance: Sequence[Mapping[str, float]],
     all_pairs: float,
-    iterations: int = 25,
+    tolerance: float = 1e-9,
 ) -> dict[Pattern, float]:
     """The probability that a pair showing each pattern is one person.
 
     `by_chance` gives, per field, how often two different people reach each level, and `all_pairs`
     how many pairs of records there are. How often true matches reach each level, and how many
-    there are, is learnt, starting from the guess that every candidate is one.
+    there are, is learnt, starting from the guess that every candidate is one, until no probability
+    moves by more than `tolerance`.
     """
-    probabilities = dict.fromkeys(patterns, 1.0)
-    for _ in range(iterations):
+    probabilities, moved = dict.fromkeys(patterns, 1.0), math.inf
+    while moved > tolerance:
+        before = dict(probabilities)
         matches = {pattern: patterns[pattern] * probabilities[pattern] for pattern in patterns}
         prior_odds = (sum(matches.values()) + 1) / (all_pairs + 1)
         evidence = [_evidence(matches, field, levels) for field, levels in enumerate(by_chance)]
@@ -37,6 +39,7 @@ def match_probabilities(
             factors = (evidence[field][level] for field, level in enumerate(pattern))
             odds = prior_odds * math.prod(factors)
             probabilities[pattern] = odds / (1 + odds)
+        moved = max((abs(probabilities[seen] - before[seen]) for seen in patterns), default=0)
     return probabilities
 
 
