@@ -32,6 +32,11 @@ def _update(options: Namespace) -> None:
     _warehouse(options).update(options.landing, options.files_per_batch)
 
 
+def _publish(options: Namespace) -> None:
+    """Store silver and gold as a script of plain SQL views, and print its path."""
+    print(_warehouse(options).publish_sql())
+
+
 def _refresh(options: Namespace) -> None:
     """Rebuild silver from all of bronze."""
     _warehouse(options).refresh()
@@ -55,7 +60,6 @@ def _promote(options: Namespace) -> None:
 def _purge(options: Namespace) -> None:
     """Delete a feed's bronze rows loaded before a day, and list the folders that frees."""
     warehouse, feed = _warehouse(options), FEEDS_BY_NAME[options.feed]
-    warehouse.refine(feed)
     warehouse.purge(feed, options.before)
     for path in warehouse.bronze_table(feed).unused_paths():
         print(path)
@@ -142,6 +146,7 @@ def _parser() -> ArgumentParser:
     update = add("update", _update, stored)
     update.add_argument("--landing", required=True, help="holds one folder of CSV files per feed")
     update.add_argument("--files-per-batch", type=int, default=1)
+    add("publish", _publish, stored)
     add("refresh", _refresh, stored)
     add("compact", _compact, stored).add_argument("--keep-versions", type=int, default=2)
     promote = add("promote", _promote, stored, one_feed)

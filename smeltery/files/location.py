@@ -31,6 +31,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path as Spark reports it in `_metadata.file_path`."""
@@ -57,17 +61,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._parse(self.path))
 
-    def is_file(self) -> bool:
-        return self._fs.isFile(self._parse(self.path))
-
     def make_folder(self) -> Location:
         if not self.exists():
             self._fs.mkdirs(self._parse(self.path))
         return self
 
-    def count_entries(self) -> int:
-        return len(self._entries())
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())

@@ -16,7 +16,7 @@ from smeltery.files import work_folder
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH
 from smeltery.plans import feeds
 from smeltery.sources.archive import land_files, read_archive
-from smeltery.sources.bronze import BRONZE_LABELS, bronze_schema
+from smeltery.sources.bronze import BRONZE_LABELS, FOR_ORDERING, bronze_schema
 from smeltery.sources.landing import LandingFolder
 from smeltery.streaming.ingest import ingest_files
 from smeltery.tables import AppendTable
@@ -24,9 +24,6 @@ from smeltery.tables.append import SEGMENT
 from smeltery.tables.base import no_rows
 from smeltery.warehouse import Warehouse
 
-# Stored with every row so that silver can rank it, but not part of these jobs' results.
-_FOR_ORDERING = ("line_no", "source_path")
-
 
 def load_feed(
     spark: SparkSession, data_dir: str, feed: feeds.Feed, root: str | None, files_per_batch: int
@@ -40,7 +37,7 @@ def load_feed(
 
 
 def _rows(table: AppendTable) -> DataFrame:
-    return table.read().drop(*_FOR_ORDERING)
+    return table.read().drop(*FOR_ORDERING)
 
 
 def bronze_crm_customers(
@@ -122,5 +119,5 @@ def ingest_undeclared_feed(
     ingest_files(LandingFolder(folder / "landing" / feed_name), table, None, files_per_batch)
     if not table.exists():
         # Until a first file lands there is no schema to store.
-        return no_rows(spark, bronze_schema(StructType())).drop(*_FOR_ORDERING)
+        return no_rows(spark, bronze_schema(StructType())).drop(*FOR_ORDERING)
     return _rows(table)

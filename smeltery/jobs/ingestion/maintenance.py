@@ -14,7 +14,7 @@ from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH, CUTOFF, RUN_DATE
 from smeltery.jobs.ingestion.loads import load_feed
 from smeltery.operators.stacking import union_all
 from smeltery.plans.feeds import CRM_SALES
-from smeltery.sources.bronze import bronze_schema
+from smeltery.sources.bronze import FOR_ORDERING, bronze_schema
 from smeltery.streaming.ingest import promote_column
 from smeltery.tables import AppendTable
 from smeltery.warehouse import Warehouse, open_layers
@@ -34,7 +34,7 @@ def ingest_promote_rescued_column(
     """
     table = load_feed(spark, data_dir, CRM_SALES, root, BACKLOG_FILES_PER_BATCH)
     promote_column(table, column, sql_type)
-    return table.read().drop("line_no", "ingest_datetime", "source_path")
+    return table.read().drop("ingest_datetime", *FOR_ORDERING)
 
 
 def bronze_retention_purge(

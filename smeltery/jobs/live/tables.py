@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.files import materialize, work_folder
+from smeltery.functions.columns import ColumnOrName
 from smeltery.functions.times import utc_day
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.joins import lookup
@@ -17,9 +18,11 @@ from smeltery.plans import star
 from smeltery.plans.feeds import CRM_FEEDS, CRM_SALES, Feed
 from smeltery.session import in_parallel
 from smeltery.streaming.flows import append_stream, append_unseen, upsert_stream
+from smeltery.streaming.pacing import stream_in_batches
 from smeltery.streaming.stored_star import StoredCustomerDimension, StoredSalesFact
 from smeltery.streaming.totals import DailyTotals
 from smeltery.tables import AppendTable, KeyedTable
+from smeltery.tables.append import DELIVERY
 from smeltery.warehouse import open_layers
 
 #: A backlog is taken in this many batches, so that no stream holds up the others for long.
@@ -56,9 +59,8 @@ def stream_sales_enriched(spark: SparkSession, data_dir: str, root: str | None =
         lines = lookup(lines, customers, {"sls_cust_id": "customer_id"})
         return lookup(lines, products, {"sls_prd_key": "product_key_number"})
 
-    sales = layers.cleansed_stream(CRM_SALES).select(
-        *CRM_SALES.attributes, "file_name", "line_no", "ingest_datetime"
-    )
+    sales = CRM_SALES.cleanse(layers.source.traced_stream(CRM_SALES), layers.run_date)
+    sales = _traced(sales, *CRM_SALES.attributes, "file_name", "line_no", "ingest_datetime")
     table = AppendTable(work_folder(spark, root) / "enriched_sales", star.GOLD_LABELS)
     append_stream(sales.drop("sls_ship_dt", "sls_due_dt", "sls_price"), table, enrich)
     return table.read()
@@ -73,8 +75,9 @@ def stream_daily_revenue(
     its orders to corrections is absent.
     """
     layers, folder = open_layers(spark, data_dir), work_folder(spark, root) / "daily_revenue"
-    totals = DailyTotals(layers.keyed_table(CRM_SALES, folder / "orders"), folder / "totals")
-    sales = layers.source.stream_in_batches(CRM_SALES, batches, folder / "input")
+    orders = layers.keyed_table(CRM_SALES, folder / "orders", sorted_by=CRM_SALES.keys)
+    totals = DailyTotals(orders, folder / "totals")
+    sales = stream_in_batches(layers.source, CRM_SALES, batches, folder / "input")
     not_totalled = ("sls_prd_key", "sls_cust_id", "sls_ship_dt", "sls_due_dt", "sls_price")
     totals.follow(CRM_SALES.cleanse(sales, layers.run_date).drop(*not_totalled))
     return totals.read()
@@ -95,7 +98,7 @@ def stream_dim_customers(
     layers = open_layers(spark, data_dir, run_date)
     folder = work_folder(spark, root) / "customer_dimension"
     dimension = StoredCustomerDimension(layers, folder)
-    dimension.follow(lambda feed: layers.source.stream_in_batches(feed, batches, folder / "input"))
+    dimension.follow(lambda feed: stream_in_batches(layers.source, feed, batches, folder / "input"))
     return dimension.read()
 
 
@@ -109,7 +112,7 @@ def stream_facts_late_customers(
     """
     layers, folder = open_layers(spark, data_dir), work_folder(spark, root) / "sales_fact"
     fact = StoredSalesFact(layers, folder)
-    fact.follow(lambda feed: layers.source.stream_in_batches(feed, batches, folder / "input"))
+    fact.follow(lambda feed: stream_in_batches(layers.source, feed, batches, folder / "input"))
     return fact.read()
 
 
@@ -121,7 +124,8 @@ def stream_drop_resent_rows(
     File, line and load time play no part; a correction of any other column is a new record.
     """
     records = open_layers(spark, data_dir).bronze_stream(CRM_SALES)
-    table = AppendTable(work_folder(spark, root) / "distinct_sales")
+    folder = work_folder(spark, root) / "distinct_sales"
+    table = AppendTable(folder, sorted_by=CRM_SALES.attributes)
     append_unseen(records.select(*CRM_SALES.attributes), table)
     return table.read()
 
@@ -135,7 +139,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = No
 
     def signs(feed: Feed) -> DataFrame:
         usable, passes = F.col("usable"), feed.meets_expectations
-        return feed.conform_all(layers.bronze_stream(feed), layers.run_date).select(
+        return _traced(
+            feed.conform_all(layers.source.traced_stream(feed), layers.run_date),
             utc_day("ingest_datetime").alias("load_date"),
             F.lit(1).alias("row_count"),
             (~usable).cast("int").alias("dropped_rows"),
@@ -147,3 +152,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = No
     table = KeyedTable(work_folder(spark, root) / "feed_health", _DAILY_HEALTH)
     upsert_stream(stack("table_name", {feed.name: signs(feed) for feed in CRM_FEEDS}), table)
     return table.read()
+
+
+def _traced(stream: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """These columns and any `DELIVERY`, by which rows that bronze sends again are told apart."""
+    return stream.select(*columns, *(name for name in stream.columns if name == DELIVERY))

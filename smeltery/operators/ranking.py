@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import ColumnOrName, column, quoted
+from smeltery.functions.columns import ColumnOrName, as_one_value, column, quoted
+from smeltery.operators.stacking import union_all
 
 KEY_HASH = "_key_hash"
 
@@ -57,3 +58,19 @@ def latest_per_key(
     The result is repeatable as long as rows that tie on the whole sequence are copies.
     """
     return first_per_key(rows, keys, [F.desc_nulls_last(step) for step in sequence])
+
+
+def latest_of_each(
+    tables: Sequence[tuple[DataFrame, Sequence[str]]], key: str, sequence: Sequence[ColumnOrName]
+) -> DataFrame:
+    """For each `key`, the given SQL expressions on its latest row of every table, side by side.
+
+    All tables share one shuffle, which a partial aggregate precedes.
+    """
+    names, order = [f"_table_{place}" for place in range(len(tables))], as_one_value(sequence)
+    stacked = union_all(
+        rows.select(key, F.struct(order.alias("_order"), *map(F.expr, wanted)).alias(name))
+        for name, (rows, wanted) in zip(names, tables)
+    )
+    latest = group_by_key(stacked, [key]).agg(*(F.max(name).alias(name) for name in names))
+    return latest.select(key, *(f"{name}.*" for name in names)).drop("_order")

@@ -53,18 +53,25 @@ class Feed:
     """One export of a source system.
 
     `schema` has the columns as they land and `attributes` their names in silver. Rows with a null
-    in a `required` column are dropped, and `conform` repairs the values of the rest.
+    in a `required` column are dropped, and `conform` repairs the values of the rest. Silver keeps
+    one row for each `key`, which is one column or several: the row with the greatest `sequence_by`
+    columns, and among those the last to arrive.
     """
 
     name: str
     description: str
     schema: StructType
-    key: str
+    key: str | tuple[str, ...]
     attributes: Sequence[str]
     conform: Callable[[DataFrame, date], DataFrame]
     required: Sequence[str] = ()
     expectations: Sequence[Expectation] = ()
     stamps_run_date: bool = False
+    sequence_by: Sequence[str] = ()
+
+    @property
+    def keys(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
 
     @property
     def meets_expectations(self) -> Column:
@@ -236,5 +243,6 @@ ERP_CATEGORIES = Feed(
 )
 
 CRM_FEEDS = (CRM_CUSTOMERS, CRM_PRODUCTS, CRM_SALES)
-FEEDS = (*CRM_FEEDS, ERP_CUSTOMERS, ERP_LOCATIONS, ERP_CATEGORIES)
+ERP_FEEDS = (ERP_CUSTOMERS, ERP_LOCATIONS, ERP_CATEGORIES)
+FEEDS = (*CRM_FEEDS, *ERP_FEEDS)
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}

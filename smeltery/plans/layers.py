@@ -7,9 +7,10 @@ from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.files import Location
-from smeltery.functions.columns import ColumnOrName
+from smeltery.functions.columns import ColumnOrName, quoted
 from smeltery.functions.times import is_before, today
 from smeltery.operators.merge_rules import LatestWins
 from smeltery.operators.ranking import latest_per_key
@@ -34,8 +35,10 @@ class Layers:
         source: BronzeSource,
         run_date: date | None = None,
         before: date | datetime | None = None,
+        feeds: Sequence[Feed] = FEEDS,
     ):
         self.source = source
+        self.feeds = tuple(feeds)
         self.spark = source.spark
         self.run_date = run_date or today()
         self._before = before
@@ -67,7 +70,7 @@ class Layers:
 
     def silver(self, feed: Feed) -> DataFrame:
         """The current cleansed row of each key."""
-        return latest_per_key(self.cleansed(feed), [feed.key], self.sequence)
+        return latest_per_key(self.cleansed(feed), feed.keys, [*feed.sequence_by, *self.sequence])
 
     def order_lines(self) -> DataFrame:
         """The current row of each order and product; silver keeps only one line per order."""
@@ -83,25 +86,35 @@ class Layers:
         products = self.cleansed(CRM_PRODUCTS).where("prd_sk != ''")
         return latest_per_key(products, ["prd_sk", "prd_start_dt"], self.sequence)
 
-    def keyed_table(self, feed: Feed, location: Location) -> KeyedTable:
+    def silver_order(self, feed: Feed) -> list[str]:
+        """The SQL expressions in which the stored row of a key is the greatest."""
+        return [*map(quoted, feed.sequence_by), *self.source.order, PROCESSED_AT]
+
+    def keyed_table(
+        self, feed: Feed, location: Location, sorted_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """A table that stores `silver` for the cleansed rows merged into it.
 
         If a row is sent through again, as after a rewrite of bronze, the later copy wins.
         """
-        rule = LatestWins([feed.key], [*self.sequence, PROCESSED_AT])
-        return KeyedTable(location, rule, {**SILVER_LABELS, "comment": feed.description})
+        rule = LatestWins(feed.keys, [F.expr(step) for step in self.silver_order(feed)])
+        labels = {**SILVER_LABELS, "comment": feed.description}
+        return KeyedTable(location, rule, labels, sorted_by=sorted_by)
 
     def publish(self, views: Sequence[str] = tuple(star.VIEWS)) -> None:
         """Register gold views in the session, for SQL to query by name."""
         silver = cache(self.silver)
         for name in views:
-            star.VIEWS[name](silver).createOrReplaceTempView(name)
+            star.VIEWS[name](silver, self._history()).createOrReplaceTempView(name)
 
     def publish_tables(self) -> None:
         """Register the layers under gold as well, as `bronze_<feed>` and `silver_<feed>`."""
-        for feed in FEEDS:
+        for feed in self.feeds:
             self.bronze(feed).createOrReplaceTempView(f"bronze_{feed.name}")
             self.silver(feed).createOrReplaceTempView(f"silver_{feed.name}")
 
+    def _history(self) -> star.History | None:
+        return star.History(self.cleansed, self.sequence)
+
     def _loaded_so_far(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_before("ingest_datetime", self._before)) if self._before else rows

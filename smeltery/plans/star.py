@@ -8,13 +8,15 @@ need.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.cleansing import decode
+from smeltery.functions.columns import ColumnOrName
 from smeltery.operators.joins import lookup
-from smeltery.operators.ranking import first_per_key
+from smeltery.operators.ranking import first_per_key, latest_of_each
 from smeltery.plans.feeds import (
     CRM_CUSTOMERS,
     CRM_PRODUCTS,
@@ -28,6 +30,17 @@ from smeltery.plans.feeds import (
 
 Silver = Callable[[Feed], DataFrame]
 
+
+class History(NamedTuple):
+    """Each feed's cleansed `rows` with superseded ones among them, and the `sequence` of rows.
+
+    Where silver is not stored, a view can often reduce these in fewer steps than silver takes.
+    """
+
+    rows: Silver
+    sequence: Sequence[ColumnOrName] = ("ingest_datetime",)
+
+
 GOLD_LABELS = {"layer": "gold", "quality": "gold"}
 
 # The ERP records gender as free text.
@@ -79,15 +92,27 @@ _FROM_LOCATION = {"country", "last_loaded_at"}
 _FROM_CATEGORY = {"category", "sub_category", "maintainance"}
 
 
-def dim_customers(silver: Silver, columns: Sequence[str] = tuple(CUSTOMER_COLUMNS)) -> DataFrame:
-    """One row per CRM customer, with what the ERP holds under exactly that customer number."""
-    rows = silver(CRM_CUSTOMERS)
+def dim_customers(
+    silver: Silver,
+    columns: Sequence[str] = tuple(CUSTOMER_COLUMNS),
+    history: History | None = None,
+) -> DataFrame:
+    """One row per CRM customer, with what the ERP holds under exactly that customer number.
+
+    Both ERP feeds are reduced together, so that the wide customer rows are joined only once.
+    """
+    erp, details = history or History(silver), []
     if _FROM_PROFILE.intersection(columns):
-        profiles = silver(ERP_CUSTOMERS).selectExpr(
-            "cid", "birthday", "gender AS erp_gender", "ingest_datetime AS profiled_at"
-        )
-        rows = lookup(rows, profiles, {"cst_key": "cid"})
-    rows = _with_location(rows, silver, columns)
+        profile = ["birthday", "gender AS erp_gender", "ingest_datetime AS profiled_at"]
+        details.append((erp.rows(ERP_CUSTOMERS), profile))
+    if _FROM_LOCATION.intersection(columns):
+        details.append((erp.rows(ERP_LOCATIONS), ["country", "ingest_datetime AS located_at"]))
+    rows = silver(CRM_CUSTOMERS)
+    if len(details) == 1 and not history:
+        ((table, wanted),) = details
+        rows = lookup(rows, table.selectExpr("cid", *wanted), {"cst_key": "cid"})
+    elif details:
+        rows = lookup(rows, latest_of_each(details, "cid", erp.sequence), {"cst_key": "cid"})
     return project(rows, CUSTOMER_COLUMNS | _CUSTOMER_EXTRAS, columns)
 
 
@@ -107,7 +132,9 @@ def conformed_customers(
     )
     profiles = first_per_key(aliases, ["cst_key"], ["preference", "erp_cid"])
     customers = silver(CRM_CUSTOMERS).withColumn("cst_gndr", F.nullif("cst_gndr", F.lit(OTHER)))
-    rows = _with_location(lookup(customers, profiles, ["cst_key"]), silver, columns)
+    rows = lookup(customers, profiles, ["cst_key"])
+    if "country" in columns:
+        rows = lookup(rows, silver(ERP_LOCATIONS).select("cid", "country"), {"cst_key": "cid"})
     return project(rows, CUSTOMER_COLUMNS, columns)
 
 
@@ -125,6 +152,7 @@ def facts_sales(
     columns: Sequence[str] = tuple(FACT_COLUMNS),
     customer: Sequence[str] = (),
     product: Sequence[str] = (),
+    history: History | None = None,
 ) -> DataFrame:
     """One row per order, followed by any `customer` and `product` columns of the dimensions.
 
@@ -133,7 +161,11 @@ def facts_sales(
     """
     rows = silver(CRM_SALES)
     if customer or "customer_key" in columns:
-        buyers = dim_customers(silver, ["customer_id", *customer])
+        if customer or not history:
+            buyers = dim_customers(silver, ["customer_id", *customer], history)
+        else:
+            # Which ids exist does not depend on which of their rows is the latest.
+            buyers = history.rows(CRM_CUSTOMERS).selectExpr("cst_id AS customer_id").distinct()
         rows = lookup(rows, buyers.selectExpr("*", "customer_id AS id"), {"sls_cust_id": "id"})
     if product:
         products = dim_products(silver, ["product_key_number", *product])
@@ -141,20 +173,13 @@ def facts_sales(
     return project(rows, FACT_COLUMNS | _FACT_EXTRAS, [*columns, *customer, *product])
 
 
-VIEWS = {
-    "gold_dim_customers": dim_customers,
-    "gold_dim_products": dim_products,
-    "gold_facts_sales": facts_sales,
+VIEWS: dict[str, Callable[[Silver, History | None], DataFrame]] = {
+    "gold_dim_customers": lambda silver, history: dim_customers(silver, history=history),
+    "gold_dim_products": lambda silver, _: dim_products(silver),
+    "gold_facts_sales": lambda silver, history: facts_sales(silver, history=history),
 }
 
 
 def project(rows: DataFrame, sources: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
     """The named columns, each taken from its SQL in `sources` or else as it is."""
     return rows.selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in columns))
-
-
-def _with_location(customers: DataFrame, silver: Silver, columns: Sequence[str]) -> DataFrame:
-    if not _FROM_LOCATION.intersection(columns):
-        return customers
-    places = silver(ERP_LOCATIONS).selectExpr("cid", "country", "ingest_datetime AS located_at")
-    return lookup(customers, places, {"cst_key": "cid"})

@@ -6,21 +6,23 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.files import Location, materialize
 from smeltery.functions.csv_text import header_names
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import first_per_key
+from smeltery.session import in_parallel
 from smeltery.sources.landing import LandingFolder
 
 ARCHIVE_SCHEMA = "feed string, file_name string, line_no bigint, line_text string"
 FILE = ("feed", "file_name")
 
 #: No task writes more of one file than this, so a file with most of the lines is no bottleneck.
-LINES_PER_VOLUME = 250_000
+LINES_PER_PIECE = 250_000
 
 
 def read_archive(spark: SparkSession, data_dir: str, feed_name: str | None = None) -> DataFrame:
@@ -54,53 +56,62 @@ class StagedFile:
     """A CSV file that is fully written but not yet visible in its landing folder."""
 
     name: str
-    volumes: Location
+    pieces: Location
     destination: LandingFolder
-    staging: Location
     arrived_at: float
 
     def land(self) -> None:
         """Make the file appear, whole. One that has landed before is left alone."""
-        first, *others = self.volumes.partitions().values()
-        (part,) = first.names()
-        head = self.staging.new_child("head")
-        (first / part).publish_as(head)
-        self.destination.receive(self.name, head, self.volumes if others else None, self.arrived_at)
+        folders = self.pieces.partitions().values()
+        pieces = [folder / part for folder in folders for part in folder.names()]
+        self.destination.receive(self.name, pieces, self.arrived_at)
 
 
 @contextmanager
 def staged_files(
-    archive: DataFrame, landing: Location, lines_per_volume: int = LINES_PER_VOLUME
+    archive: DataFrame, landing: Location, lines_per_piece: int = LINES_PER_PIECE
 ) -> Iterator[list[StagedFile]]:
     """Write archived lines out as CSV files and hand them over, in name order, for landing."""
-    staging = (landing / "_staging").new_child("files")
-    number = F.greatest(F.floor(F.col("line_no") / lines_per_volume), F.lit(0))
-    volume = (*FILE, "volume")
+    staging, piece = (landing / "_staging").new_child("files"), (*FILE, "piece")
     (
-        archive.withColumn("volume", F.lpad(number, 19, "0"))
-        .repartition(*volume)
-        .sortWithinPartitions(*volume, "line_no")
-        .select(*volume, "line_text")
-        .write.partitionBy(*volume)
+        _in_pieces(archive, lines_per_piece)
+        .repartition(*piece)
+        .sortWithinPartitions(*piece, "line_no")
+        .select(*piece, "line_text")
+        .write.partitionBy(*piece)
         .option("maxRecordsPerFile", 0)
         .text(staging.path, compression="none")
     )
     try:
-        found = [
-            (name, volumes, LandingFolder(landing / feed_name))
-            for feed_name, feed_folder in staging.partitions().items()
-            for name, volumes in feed_folder.partitions().items()
-        ]
+        found = []
+        for feed_name, feed_folder in staging.partitions().items():
+            destination = LandingFolder(landing / feed_name)
+            found += [(*file, destination) for file in feed_folder.partitions().items()]
         start = time.time() - len(found)
-        yield [StagedFile(*file, staging, start + place) for place, file in enumerate(found)]
+        yield [StagedFile(*file, start + place) for place, file in enumerate(found)]
     finally:
         staging.discard()
 
 
 def land_files(
-    archive: DataFrame, landing: Location, lines_per_volume: int = LINES_PER_VOLUME
+    archive: DataFrame, landing: Location, lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
-    """Restore archived lines to `landing/<feed>/<file_name>`, arriving in name order."""
-    with staged_files(archive, landing, lines_per_volume) as files:
+    """Restore archived lines to `landing/<feed>/<file_name>`; a feed's arrive in name order."""
+
+    def land_in_order(files: list[StagedFile]) -> None:
         for file in files:
             file.land()
+
+    with staged_files(archive, landing, lines_per_piece) as staged:
+        by_feed = [list(files) for _, files in groupby(staged, lambda file: file.destination)]
+        in_parallel(landing.spark, land_in_order, by_feed)
+
+
+def _in_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Every line with its `piece`, and a copy of the header for each piece after a file's first."""
+    number = F.greatest(F.floor(F.col("line_no") / lines_per_piece), F.lit(0))
+    lines = archive.withColumn("piece", F.lpad(number, 19, "0"))
+    starts = lines.groupBy(*FILE, "piece").agg(F.min("line_no").alias("start"))
+    further = starts.withColumn("line_no", F.min("start").over(Window.partitionBy(*FILE)))
+    headers = further.where("start > line_no").drop("start").join(archive, [*FILE, "line_no"])
+    return lines.unionByName(headers)

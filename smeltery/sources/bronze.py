@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -25,8 +24,8 @@ ARRIVAL = (*LOAD, "line_no")
 
 BRONZE_LABELS = {"layer": "bronze", "quality": "bronze", "source_format": "csv"}
 
-#: Small enough that a batch of pieces keeps many tasks busy.
-ROWS_PER_PIECE = 250_000
+#: Stored with every landed row so that silver can rank it, but of no interest to most readers.
+FOR_ORDERING = ("line_no", "source_path", "run_no")
 
 _LINEAGE = [
     StructField("file_name", StringType()),
@@ -46,7 +45,7 @@ class FeedLike(Protocol):
 def bronze_schema(source: StructType) -> StructType:
     """A feed's own columns followed by those that ingestion adds."""
     rescued, path = StructField(RESCUED, StringType()), StructField("source_path", StringType())
-    return StructType([*source, rescued, *_LINEAGE, path])
+    return StructType([*source, rescued, *_LINEAGE, path, StructField("run_no", LongType())])
 
 
 def source_schema(bronze: StructType) -> StructType:
@@ -57,14 +56,17 @@ def source_schema(bronze: StructType) -> StructType:
 class BronzeSource(ABC):
     """One bronze table per feed, under one folder."""
 
+    #: The SQL expressions behind `sequence`.
+    order: Sequence[str]
+
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
 
     @property
-    @abstractmethod
     def sequence(self) -> Sequence[ColumnOrName]:
         """What orders rows from earliest to latest."""
+        return [F.expr(step) for step in self.order]
 
     @abstractmethod
     def read(self, feed: FeedLike) -> DataFrame:
@@ -74,26 +76,15 @@ class BronzeSource(ABC):
     def stream(self, feed: FeedLike, files_per_batch: int | None = None) -> DataFrame:
         """The feed's rows as a stream; without a limit, one batch takes all that is waiting."""
 
-    def stream_in_batches(self, feed: FeedLike, batches: int, workspace: Location) -> DataFrame:
-        """A stream paced to deliver the present files in `batches` batches, or one more."""
-        if batches == 1:
-            return self.stream(feed)
-        source = self._in_several_files(feed, batches, workspace)
-        files = len(source.read(feed).inputFiles())
-        even_share, largest_share = math.ceil(files / batches), (files - 1) // (batches - 1)
-        return source.stream(feed, max(min(even_share, largest_share), 1))
-
-    def _in_several_files(self, feed: FeedLike, count: int, workspace: Location) -> BronzeSource:
-        """A source with the same rows for the feed, in `count` files or more where it can be."""
-        return self
+    def traced_stream(self, feed: FeedLike) -> DataFrame:
+        """`stream`, with `DELIVERY` if this source can ever send a row again."""
+        return self.stream(feed)
 
 
 class BronzeExports(BronzeSource):
     """Tables loaded elsewhere, as `<feed>.parquet` files or folders. They are only ever read."""
 
-    @property
-    def sequence(self) -> Sequence[ColumnOrName]:
-        return ARRIVAL
+    order = ARRIVAL
 
     def read(self, feed: FeedLike) -> DataFrame:
         return self.spark.read.schema(self._schema(feed)).parquet(self._table(feed).pattern)
@@ -107,18 +98,6 @@ class BronzeExports(BronzeSource):
         # A stream cannot be opened on a single file, but on a pattern that matches one.
         return reader.parquet(f"{self.folder.stream_path}/{{{feed.name}.parquet}}")
 
-    def _in_several_files(self, feed: FeedLike, count: int, workspace: Location) -> BronzeSource:
-        """Streams take whole files, so an export that is one file is cut up, once."""
-        if not self._table(feed).is_file():
-            return self
-        pieces = BronzeExports(workspace)
-        if not pieces._table(feed).exists():
-            rows, draft = self.read(feed), workspace.new_child("draft")
-            rows_per_piece = min(math.ceil(rows.count() / count), ROWS_PER_PIECE)
-            rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(draft.path)
-            draft.publish_as(pieces._table(feed))
-        return pieces
-
     def _table(self, feed: FeedLike) -> Location:
         return self.folder / f"{feed.name}.parquet"
 
@@ -130,23 +109,31 @@ class BronzeExports(BronzeSource):
 class BronzeTables(BronzeSource):
     """The append-only tables that a warehouse loads itself."""
 
-    @property
-    def sequence(self) -> Sequence[ColumnOrName]:
-        """Rows from landed files rank by file name and line, and adopted history before them all.
-
-        So neither the clock nor the order in which files were loaded can change a winner. Files of
-        one name in several subfolders rank by their paths.
-        """
-        landed = F.isnotnull("source_path")
-        adopted_at = F.when(~landed, F.col("ingest_datetime"))
-        return landed, adopted_at, "file_name", "source_path", "line_no"
+    # A later run wins. Within a run, files rank by name and path, so that neither the clock nor
+    # batching can change a winner. Adopted history has no run and ranks first, by its load times.
+    order = (
+        "run_no",
+        "IF(run_no IS NULL, ingest_datetime, NULL)",
+        "file_name",
+        "source_path",
+        "line_no",
+    )
+
+    def __init__(self, folder: Location, labels: Mapping[str, str] | None = None):
+        super().__init__(folder)
+        self._labels = {**BRONZE_LABELS, **(labels or {})}
+        self._tables: dict[str, AppendTable] = {}
 
     def table(self, feed: FeedLike) -> AppendTable:
         """The feed's stored table, which need not exist yet."""
-        return AppendTable(self.folder / feed.name, {**BRONZE_LABELS, "comment": feed.description})
+        table = AppendTable(self.folder / feed.name, {**self._labels, "comment": feed.description})
+        return self._tables.setdefault(feed.name, table)
 
     def read(self, feed: FeedLike) -> DataFrame:
         return self.table(feed).read()
 
     def stream(self, feed: FeedLike, files_per_batch: int | None = None) -> DataFrame:
         return self.table(feed).stream(files_per_batch)
+
+    def traced_stream(self, feed: FeedLike) -> DataFrame:
+        return self.table(feed).stream(traced=True)

@@ -1,19 +1,23 @@
 """Landing folders: one per feed, holding the CSV files that a source system exports.
 
-A file too long for one task to write may come in volumes: `NAME` holds the header and the first
-lines, and the files under `_volumes/NAME/`, in the order of their paths, hold the rest. The volumes
-land before `NAME` does, and readers treat them all as one file.
+An export may be written by several tasks, as pieces: `NAME`, and beside it `NAME~000001~piece.csv`
+and so on. Every piece is a plain CSV file with the header. `NAME` lands last, and a batch always
+takes all pieces together. A row's `source_path` is its piece; its `file_name` and `line_no` are
+those that it has in the export as a whole.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import cached_property
+from itertools import count, takewhile
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.files import Location
 from smeltery.functions.cleansing import replace_text, without_prefix
@@ -30,7 +34,8 @@ MAX_SPLIT_BYTES = 128 * 1024 * 1024
 #: A split is described in under a kilobyte. Only a batch of terabytes has too many to broadcast.
 MAX_BROADCAST_SPLITS = 50_000
 
-_VOLUMES = "_volumes"
+_PIECE_ENDING = "~piece.csv"
+_PIECE_SUFFIX = r"~\d+~piece\.csv$"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Spark skips or cannot open files with such names, so they land percent-encoded behind a mark.
@@ -45,31 +50,31 @@ class LandingFolder:
         self.location = location
         self._min_split_bytes = min_split_bytes
 
-    def receive(self, name: str, head: Location, rest: Location | None, arrived_at: float) -> None:
-        """Move a file in, with any folder of further volumes, unless it has landed before."""
-        if _UNREADABLE_NAME.search(name):
-            name = _ESCAPE_MARK + quote(name, safe="")
+    def receive(self, name: str, pieces: Sequence[Location], arrived_at: float) -> None:
+        """Move the pieces of a file in, unless it has landed before."""
+        if _UNREADABLE_NAME.search(name) or name.endswith(_PIECE_ENDING):
+            name = _ESCAPE_MARK + quote(name, safe="").replace("~", "%7E")
         if (self.location / name).exists():
             return
-        if rest and not self._volumes_of(name).exists():
-            rest.publish_as(self._volumes_of(name))
         # File streams take files in the order of their modification times.
-        head.set_modified(arrived_at)
-        head.publish_as(self.location / name)
+        pieces[0].set_modified(arrived_at)
+        for number, piece in reversed(list(enumerate(pieces))):
+            with suppress(FileExistsError):
+                piece.publish_as(self._piece(name, number))
 
     def new_files(self, files_per_batch: int) -> DataFrame:
         """A stream of the `name` of each file that lands, oldest first. No file is opened.
 
         A file in a subfolder is named by its path from this folder.
         """
-        depth = self.location.path.count("/") + 1
-        return (
-            self.location.spark.readStream.format("binaryFile")
-            .schema(_FILE_LISTING)
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-            .load(self.location.make_folder().pattern, recursiveFileLookup=True)
-            .select(F.split("path", "/", limit=depth + 1)[depth].alias("name"))
-        )
+        reader = self.location.spark.readStream
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return self._files(reader).select("name")
+
+    def first_file(self) -> str:
+        """The name of the oldest file that is not empty; of equally old ones, the least."""
+        files = self._files(self.location.spark.read)
+        return files.orderBy("modificationTime", "name").first()["name"]
 
     def header(self, name: str) -> list[str]:
         """The names on a file's first line."""
@@ -85,8 +90,7 @@ class LandingFolder:
 
         This changes how `spark` splits files, so that should be a stream's private session.
         """
-        paths = [self.location / name for name in names]
-        paths += [folder for folder in map(self._volumes_of, names) if folder.exists()]
+        paths = [piece for name in names for piece in self._pieces(name)]
         size, cores = sum(path.size() for path in paths), spark.sparkContext.defaultParallelism
         split_bytes = min(max(size // cores + 1, self._min_split_bytes), MAX_SPLIT_BYTES)
         lines = _read_splits(spark, paths, split_bytes)
@@ -94,7 +98,7 @@ class LandingFolder:
         if len(paths) == 1 and size <= split_bytes and names[0].lower().endswith(".csv"):
             lines = (
                 lines.withColumn("lines_before", F.lit(0))
-                .withColumn("source_path", F.lit(paths[0].uri))
+                .withColumn("export", F.lit(paths[0].uri))
                 .withColumn("header", F.lit(paths[0].read_first_line()))
                 .withColumns(self._name_and_header)
             )
@@ -102,55 +106,78 @@ class LandingFolder:
             splits = _describe_splits(lines).withColumns(self._name_and_header)
             if size // split_bytes + len(paths) <= MAX_BROADCAST_SPLITS:
                 splits = F.broadcast(splits)
-            lines = lines.join(splits, ["volume", "split_start"])
+            lines = lines.join(splits, ["source_path", "split_start"])
 
         numbered = lines.withColumn("line_no", F.expr("lines_before + place + 1"))
-        data = numbered.where("line_no > 1 AND line_text != ''")
+        data = numbered.where("split_start + place > 0 AND line_text != ''")
         # Many small files must not become as many small files of the table.
         writers = max(cores, size // split_bytes)
         return data.coalesce(writers) if len(names) > writers else data
 
     @cached_property
     def _name_and_header(self) -> dict[str, Column]:
-        """A file's name from its `source_path`, and its `header` from a line into names."""
-        name = F.url_decode(replace_text(F.substring_index("source_path", "/", -1), "+", "%2B"))
+        """A file's name from its path, `export`, and its `header` from a line into names."""
+        name = F.url_decode(replace_text(F.substring_index("export", "/", -1), "+", "%2B"))
         unescaped = F.try_url_decode(without_prefix(name, len(_ESCAPE_MARK)))
         return {
             "file_name": F.coalesce(F.when(name.startswith(_ESCAPE_MARK), unescaped), name),
             "header": header_names("header"),
         }
 
-    def _volumes_of(self, name: str) -> Location:
-        return self.location / _VOLUMES / name
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The `name` and `modificationTime` of every file, without its further pieces."""
+        depth = self.location.path.count("/") + 1
+        return (
+            reader.format("binaryFile")
+            .schema(_FILE_LISTING)
+            .options(recursiveFileLookup=True, pathGlobFilter=_not_ending_in(_PIECE_ENDING))
+            .load(self.location.make_folder().pattern)
+            .select(F.split("path", "/", limit=depth + 1)[depth].alias("name"), "modificationTime")
+        )
+
+    def _piece(self, name: str, number: int) -> Location:
+        return self.location / (f"{name}~{number:06d}{_PIECE_ENDING}" if number else name)
+
+    def _pieces(self, name: str) -> list[Location]:
+        further = (self._piece(name, number) for number in count(1))
+        return [self._piece(name, 0), *takewhile(Location.exists, further)]
+
+
+def _not_ending_in(ending: str) -> str:
+    """A wildcard pattern for all other names: those that depart from the ending or are shorter."""
+    departing = [f"*[^{ending[place]}]{ending[place + 1 :]}" for place in range(len(ending))]
+    shorter = [ending[place:] for place in range(1, len(ending))]
+    return "{" + ",".join(departing + shorter) + "}"
 
 
 def _read_splits(spark: SparkSession, paths: Sequence[Location], split_bytes: int) -> DataFrame:
-    """Every line, with its `volume`, the `split_start` there and its `place` in that split."""
+    """Every line, with its `source_path`, the `split_start` there and its `place` in that split."""
     # If opening a file counts as a full partition, each task gets exactly one split, and two
     # scans cut the files alike however many executors there are at the time.
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     spark.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     spark.conf.unset("spark.sql.files.maxPartitionNum")
-    text = spark.read.text([path.pattern for path in paths], recursiveFileLookup=True)
+    text = spark.read.text([path.pattern for path in paths])
     return text.selectExpr(
         "value AS line_text",
-        "_metadata.file_path AS volume",
+        "_metadata.file_path AS source_path",
         "_metadata.file_block_start AS split_start",
     ).withColumn("place", place_in_task())
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """For each split: its file's path and header line, and how many lines come before it."""
-    splits = lines.groupBy("volume", "split_start").agg(
-        F.regexp_replace("volume", f"/{_VOLUMES}/([^/]+)/.+", "/$1").alias("source_path"),
+    """For each split: its export's path and header line, and how many lines come before it."""
+    splits = lines.groupBy("source_path", "split_start").agg(
+        F.regexp_replace("source_path", _PIECE_SUFFIX, "").alias("export"),
         F.expr("count(*) AS line_count"),
         F.expr("get(collect_list(line_text) FILTER (WHERE place = 0), 0) AS first_line"),
     )
-    in_file = "(PARTITION BY source_path ORDER BY volume != source_path, volume, split_start)"
+    in_export = "(PARTITION BY export ORDER BY source_path, split_start)"
+    repeated_header = "int(split_start = 0 AND source_path != export)"
     return splits.selectExpr(
-        "volume",
-        "split_start",
         "source_path",
-        f"first(first_line) OVER {in_file} AS header",
-        f"sum(line_count) OVER {in_file} - line_count AS lines_before",
+        "split_start",
+        "export",
+        f"first(first_line) OVER {in_export} AS header",
+        f"sum(line_count - {repeated_header}) OVER {in_export} - line_count AS lines_before",
     )

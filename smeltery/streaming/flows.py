@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.expectations import COUNTS_TYPE, Expectation, Tally, held_back, passing
 from smeltery.operators.joins import lookup
+from smeltery.operators.pruning import may_be_among
 from smeltery.streaming.runner import run_available
 from smeltery.tables import AppendTable, Batch, KeyedTable
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+from smeltery.tables.append import DELIVERY, Transform, unchanged
 
 
 def upsert_stream(
@@ -24,7 +20,7 @@ def upsert_stream(
     table: KeyedTable,
     rules: Sequence[Expectation] = (),
     quarantine: AppendTable | None = None,
-    transform: Transform = _unchanged,
+    transform: Transform = unchanged,
 ) -> None:
     """Check each batch against `rules` and merge it into `table`.
 
@@ -43,7 +39,7 @@ def upsert_stream(
     if quarantine:
         quarantine.create(held_back(source, rules).schema)
     run_available(source, table.checkpoint("upsert"), merge)
-    table.create(transform(source).schema)
+    table.create(transform(source.drop(DELIVERY)).schema)
 
 
 def recorded_counts(table: KeyedTable) -> DataFrame:
@@ -55,7 +51,7 @@ def recorded_counts(table: KeyedTable) -> DataFrame:
     )
 
 
-def append_stream(source: DataFrame, table: AppendTable, transform: Transform = _unchanged) -> None:
+def append_stream(source: DataFrame, table: AppendTable, transform: Transform = unchanged) -> None:
     """Append each batch to `table`, after `transform`."""
     run_available(
         source,
@@ -63,20 +59,32 @@ def append_stream(source: DataFrame, table: AppendTable, transform: Transform =
         lambda rows, batch: table.append(transform(rows), batch.label),
     )
     if not table.exists():
-        table.create(transform(source).schema)
+        table.create(transform(source.drop(DELIVERY)).schema)
 
 
 def append_unseen(source: DataFrame, table: AppendTable) -> None:
     """Append each distinct row once, however long after the first a copy arrives.
 
     The table itself is the memory. Unlike `dropDuplicates` on a stream, this keeps no second copy
-    of all rows in a state store, and thins out copies before they are shuffled.
+    of all rows in a state store, and thins out copies before they are shuffled. Of a table that is
+    `sorted_by` a column, a batch reads only the pages that can hold its own values.
     """
 
     def unseen(rows: DataFrame) -> DataFrame:
-        fresh = rows.distinct()
+        fresh, stored = rows.distinct(), table.read()
+        if table.sorted_by and table.last_change:
+            stored = stored.where(may_be_among(table.sorted_by[0], rows))
         # Narrowing the table to the batch first lets a small batch pass over it without a shuffle.
-        repeats = lookup(table.read(), fresh, fresh.columns, "left_semi", nulls_match=True)
+        repeats = lookup(stored, fresh, fresh.columns, "left_semi", nulls_match=True)
         return lookup(fresh, repeats, fresh.columns, "left_anti", nulls_match=True)
 
     append_stream(source, table.create(source.schema), unseen)
+
+
+def copy_changes(source: AppendTable, received: AppendTable) -> None:
+    """Append the changes of `source` that `received` has not had yet, each of them once."""
+    since, until = received.counter("copied"), source.last_change
+    if until > since:
+        segment = F.concat(F.lit("change-"), "change_no")
+        received.append_in_segments(source.changes(since, until), segment)
+        received.record(copied=until)

@@ -29,13 +29,16 @@ def ingest_files(
 ) -> None:
     """Append the folder's files that were not loaded before, oldest first, exactly once.
 
-    The first run stores `schema`, or infers one from the first file. From then on the stored
+    The first run stores `schema`, or infers one from the oldest file. From then on the stored
     schema holds, and whatever departs from it is rescued. Every row gets its file's name and path,
-    its line number and the load time. `after_write` is called when a batch is in the table but its
-    progress is not yet recorded.
+    its line number, the load time and `run_no`. A run that was stopped keeps its number when it is
+    started again. `after_write` is called when a batch is in the table but its progress is not yet
+    recorded.
     """
     if schema:
         table.create(bronze_schema(schema))
+    run_no = table.counter("runs") + 1
+    stamps = {"ingest_datetime": F.current_timestamp(), "run_no": F.lit(run_no)}
 
     @cache
     def parser() -> records.RecordParser:
@@ -48,14 +51,17 @@ def ingest_files(
             spark = files.sparkSession
             spark.conf.set("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
             if not table.exists():
-                first_file = folder.data_lines(spark, names[:1])
-                table.create(_inferred_bronze_schema(first_file, folder.header(names[0])))
+                first = folder.first_file()
+                lines = folder.data_lines(spark, [first])
+                table.create(_inferred_bronze_schema(lines, folder.header(first)))
             rows = parser().parse(folder.data_lines(spark, names))
-            table.append(rows.withColumn("ingest_datetime", F.current_timestamp()), batch.label)
+            table.append(rows.withColumns(stamps), batch.label)
         if after_write:
             after_write(batch)
 
     run_available(folder.new_files(files_per_batch), table.checkpoint("landing"), load)
+    if table.exists() and table.last_change > table.counter("changes_in_runs"):
+        table.record(runs=run_no, changes_in_runs=table.last_change)
 
 
 def promote_column(table: AppendTable, name: str, sql_type: str = "string") -> None:

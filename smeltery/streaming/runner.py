@@ -8,22 +8,29 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.files import Location
-from smeltery.tables import Batch
+from smeltery.operators.joins import lookup
+from smeltery.operators.merge_rules import Accumulate
+from smeltery.tables import Batch, KeyedTable
+from smeltery.tables.append import DELIVERY
+
+Handler = Callable[[DataFrame, Batch], None]
 
 # PySpark sets up its callback channel on the first `foreachBatch`, and not in a thread-safe way.
 _SETTING_UP = threading.Lock()
 
 
-def run_available(
-    source: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, Batch], None]
-) -> None:
+def run_available(source: DataFrame, checkpoint: Location, handle: Handler) -> None:
     """Pass everything that arrived since the stored progress to `handle`, batch by batch.
 
     After a failure the last batch is delivered again, so `handle` must write idempotently. An
-    exception that it raises stops the stream and reaches the caller unchanged.
+    exception that it raises stops the stream and reaches the caller unchanged. If the source has
+    `DELIVERY`, rows that a rewrite sends for the second time are left out.
     """
+    if DELIVERY in source.columns:
+        handle = _each_row_once(handle, checkpoint / "deliveries")
     failures: list[Exception] = []
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -47,3 +54,19 @@ def run_available(
     finally:
         if query.isActive:
             query.stop()
+
+
+def _each_row_once(handle: Handler, folder: Location) -> Handler:
+    """Remember in which batch each append first came, and drop its rewritten rows after that."""
+    seen = KeyedTable(folder, Accumulate(["_append"], {"_first_batch": F.min}))
+
+    def handle_unseen(rows: DataFrame, batch: Batch) -> None:
+        rows = rows.withColumn("_append", F.col(DELIVERY).dropFields("rewrite"))
+        appends = rows.select("_append", F.lit(batch.number).alias("_first_batch"))
+        earlier = seen.create(appends.schema).read().where(F.col("_first_batch") < batch.number)
+        rewritten = F.col(DELIVERY)["rewrite"]
+        missed = lookup(rows.where(rewritten), earlier, ["_append"], "left_anti")
+        handle(rows.where(~rewritten).union(missed).drop(DELIVERY, "_append"), batch)
+        seen.merge(appends, batch)
+
+    return handle_unseen

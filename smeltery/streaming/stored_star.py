@@ -1,8 +1,9 @@
 """Gold tables that are stored and kept current from several streams, instead of being views.
 
-The streams of one table run side by side, each with its own progress. Each first merges its batch
-into a table of its own, then takes its turn at the gold table and reads the others' newest state.
-Whichever stream comes last therefore sees everything, however they interleave.
+The streams of one table run side by side, each with its own progress. Each takes its turn at the
+gold table and reads the others' newest state, so whichever stream comes last sees everything,
+however they interleave. Every table is stored sorted by the column that the other streams look it
+up by, and a small batch reads only the pages that hold its keys.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.files import Location
+from smeltery.functions.columns import as_one_value
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge_rules import Accumulate, LatestWins
 from smeltery.plans import star
@@ -23,24 +25,30 @@ from smeltery.plans.layers import Layers
 from smeltery.session import in_parallel
 from smeltery.streaming.runner import run_available
 from smeltery.tables import Batch, KeyedTable
+from smeltery.tables.base import no_rows
 
 OpenStream = Callable[[Feed], DataFrame]
 
-#: For a batch under this share of its table, picking out the rows that it needs from the other
-#: tables is cheaper than joining with all of them.
-SMALL_BATCH_SHARE = 0.05
-
 
 class StoredCustomerDimension:
-    """The customer dimension plus `last_loaded_at`, updated only for the customers affected."""
+    """The customer dimension plus `last_loaded_at`, updated only for the customers affected.
+
+    Each row keeps, hidden, the CRM `account` that it was made from, to be described again when the
+    ERP has news.
+    """
 
     FEEDS = (CRM_CUSTOMERS, ERP_CUSTOMERS, ERP_LOCATIONS)
 
     def __init__(self, layers: Layers, folder: Location):
         self.layers = layers
-        last_written = LatestWins(["customer_id"], ["revision"], except_columns=["revision"])
-        self.table = KeyedTable(folder / "dimension", last_written, star.GOLD_LABELS)
-        self._inputs = {feed: layers.keyed_table(feed, folder / feed.name) for feed in self.FEEDS}
+        order = ["sent_at", "revision"]
+        newest = LatestWins(["customer_id"], order, except_columns=["account", *order])
+        by_number = ["customer_number", "customer_id"]
+        self.table = KeyedTable(folder / "dimension", newest, star.GOLD_LABELS, sorted_by=by_number)
+        self._erp = {
+            feed: layers.keyed_table(feed, folder / feed.name, sorted_by=feed.keys)
+            for feed in (ERP_CUSTOMERS, ERP_LOCATIONS)
+        }
         self._turn = threading.Lock()
 
     def follow(self, open_stream: OpenStream) -> None:
@@ -48,48 +56,47 @@ class StoredCustomerDimension:
 
         def prepare(feed: Feed) -> DataFrame:
             stream = feed.cleanse(open_stream(feed), self.layers.run_date)
-            self._inputs[feed].create(stream.schema)
+            if feed is CRM_CUSTOMERS:
+                sent_at = as_one_value(self.layers.sequence).alias("sent_at")
+                return stream.select(*feed.attributes, "ingest_datetime", sent_at)
+            self._erp[feed].create(stream.schema)
             return stream
 
         def run(feed: Feed) -> None:
-            checkpoint = self.table.checkpoint(feed.name)
-            run_available(streams[feed], checkpoint, partial(self._apply, feed))
+            apply = self._publish if feed is CRM_CUSTOMERS else partial(self._update, feed)
+            run_available(streams[feed], self.table.checkpoint(feed.name), apply)
 
         spark = self.layers.spark
         streams = dict(zip(self.FEEDS, in_parallel(spark, prepare, self.FEEDS), strict=True))
-        in_parallel(spark, run, self.FEEDS)
         if not self.table.exists():
-            self.table.create(self._describe(self._inputs[CRM_CUSTOMERS].read()).schema)
+            self.table.create(self._describe(no_rows(spark, streams[CRM_CUSTOMERS].schema)).schema)
+        in_parallel(spark, run, self.FEEDS)
+        in_parallel(spark, KeyedTable.fold_due, [self.table, *self._erp.values()])
 
     def read(self) -> DataFrame:
         """One row per customer."""
         return self.table.read()
 
-    def _apply(self, feed: Feed, rows: DataFrame, batch: Batch) -> None:
-        self._inputs[feed].merge(rows, batch)
-        *earlier_bytes, new_bytes = self._inputs[feed].describe().parts.values()
-        is_small = new_bytes < SMALL_BATCH_SHARE * sum(earlier_bytes)
-
-        # A customer's own row affects them even without a number; an ERP row without one, nobody.
-        own_rows = feed is CRM_CUSTOMERS
-        link = ["cst_id", "cst_key"] if own_rows else ["cid AS cst_key"]
-        sent = rows.selectExpr(*link).distinct()
+    def _publish(self, accounts: DataFrame, batch: Batch) -> None:
         with self._turn:
-            customers = self._inputs[CRM_CUSTOMERS].read()
-            affected = lookup(customers, sent, sent.columns, "inner", nulls_match=own_rows)
-            numbers = sent.selectExpr("cst_key AS cid") if is_small else None
-            self.table.merge(self._describe(affected, numbers), batch)
-
-    def _describe(self, customers: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
-        """Dimension rows for the customers. Given their `numbers`, only those ERP rows are read."""
+            self.table.merge(self._describe(accounts), batch)
 
-        def silver(feed: Feed) -> DataFrame:
-            if feed is CRM_CUSTOMERS:
-                return customers
-            stored = self._inputs[feed]
-            return stored.read() if numbers is None else stored.read_keys(numbers)
-
-        described = star.dim_customers(silver, [*star.CUSTOMER_COLUMNS, "last_loaded_at"])
+    def _update(self, feed: Feed, rows: DataFrame, batch: Batch) -> None:
+        self._erp[feed].merge(rows, batch)
+        numbers = rows.selectExpr("cid AS customer_number")
+        with self._turn:
+            # A superseded row may be described again too. It still loses.
+            stored = self.table.read_near(numbers)
+            affected = lookup(stored, numbers.distinct(), ["customer_number"], "left_semi")
+            self.table.merge(self._describe(affected.select("account.*", "sent_at"), rows), batch)
+
+    def _describe(self, accounts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+        """Dimension rows for accounts, whose numbers are all among the `cid` of `ids` if given."""
+        ids = accounts.selectExpr("cst_key AS cid") if ids is None else ids
+        erp = star.History(lambda feed: self._erp[feed].read_near(ids), self.layers.sequence)
+        whole = accounts.withColumn("account", F.struct(*accounts.drop("sent_at").columns))
+        columns = [*star.CUSTOMER_COLUMNS, "last_loaded_at", "account", "sent_at"]
+        described = star.dim_customers(lambda _: whole, columns, history=erp)
         return described.withColumn("revision", F.lit(self.table.version))
 
 
@@ -100,9 +107,10 @@ class StoredSalesFact:
         self.layers = layers
         # Between two states of the same sales row, the one that knows the customer earlier wins.
         newest = LatestWins([CRM_SALES.key], [*layers.sequence, -F.unix_micros("known_at")])
-        self.table = KeyedTable(folder / "fact", newest, star.GOLD_LABELS)
+        by_wait = ["waits_for", CRM_SALES.key]
+        self.table = KeyedTable(folder / "fact", newest, star.GOLD_LABELS, sorted_by=by_wait)
         first_seen = Accumulate(["cst_id"], {"known_at": F.min})
-        self._customers = KeyedTable(folder / "known_customers", first_seen)
+        self._customers = KeyedTable(folder / "known_customers", first_seen, sorted_by=["cst_id"])
         self._turn = threading.Lock()
 
     def follow(self, open_stream: OpenStream) -> None:
@@ -115,12 +123,14 @@ class StoredSalesFact:
         )
         customers = customers.selectExpr("cst_id", "ingest_datetime AS known_at")
         self._customers.create(customers.schema)
-        self.table.create(self._resolve(sales).schema)
+        if not self.table.exists():
+            self.table.create(self._resolve(no_rows(spark, sales.schema)).schema)
         streams = [
             (sales, self.table.checkpoint("sales"), self._publish_orders),
             (customers, self.table.checkpoint("customers"), self._repair_orders),
         ]
         in_parallel(spark, lambda stream: run_available(*stream), streams)
+        in_parallel(spark, KeyedTable.fold_due, [self.table, self._customers])
 
     def read(self) -> DataFrame:
         """The fact's columns and `status`: `direct`, `repaired` or still `unresolved`."""
@@ -135,7 +145,9 @@ class StoredSalesFact:
         return star.project(orders, star.FACT_COLUMNS, [*star.FACT_COLUMNS, "status"])
 
     def _resolve(self, sales: DataFrame) -> DataFrame:
-        return lookup(sales, self._customers.read(), {"sls_cust_id": "cst_id"})
+        known = self._customers.read_near(sales.selectExpr("sls_cust_id AS cst_id"))
+        customers = self._customers.rule.combine(known)
+        return _with_wait(lookup(sales, customers, {"sls_cust_id": "cst_id"}))
 
     def _publish_orders(self, rows: DataFrame, batch: Batch) -> None:
         with self._turn:
@@ -143,14 +155,16 @@ class StoredSalesFact:
 
     def _repair_orders(self, rows: DataFrame, batch: Batch) -> None:
         self._customers.merge(rows, batch)
-        arrived = self._customers.rule.apply(rows).withColumnRenamed("known_at", "arrived_at")
+        arrived = self._customers.rule.apply(rows).toDF("waits_for", "arrived_at")
         with self._turn:
             # A superseded row may be repaired too. It still loses, and the scan needs no shuffle.
-            stored = self.table.read_uncombined()
-            orders = lookup(stored, arrived, {"sls_cust_id": "cst_id"}, "inner")
-            # An order that is `direct` stays so, however much earlier its customer was known.
-            waiting = orders.where(
-                "known_at IS NULL OR (known_at > ingest_datetime AND arrived_at < known_at)"
-            )
-            repaired = waiting.drop("known_at").withColumnRenamed("arrived_at", "known_at")
-            self.table.merge(repaired, batch)
+            orders = lookup(self.table.read_near(arrived), arrived, ["waits_for"], "inner")
+            improved = orders.where("known_at IS NULL OR arrived_at < known_at")
+            repaired = improved.drop("known_at").withColumnRenamed("arrived_at", "known_at")
+            self.table.merge(_with_wait(repaired), batch)
+
+
+def _with_wait(orders: DataFrame) -> DataFrame:
+    """Set `waits_for` to the customer whose rows can still change an order; null once `direct`."""
+    waits_for = F.expr("IF(known_at <= ingest_datetime, NULL, sls_cust_id)")
+    return orders.withColumn("waits_for", waits_for)

@@ -35,6 +35,8 @@ class DailyTotals:
             self.catch_up()
 
         run_available(sales, self.table.checkpoint("sales"), apply)
+        self.orders.fold_due()
+        self.catch_up()
         if not self.table.exists():
             self.table.create(_contributions(sales, 1).schema)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -11,28 +12,42 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from smeltery.files import Location
-from smeltery.tables.base import StoredTable, Version
+from smeltery.operators.stacking import stack
+from smeltery.tables.base import StoredTable, Version, no_rows
 
 SEGMENT = "_segment"
 
+#: Stored with every row, through all rewrites: the number of the change that appended it.
+APPENDED_IN = "_appended_in"
+
+#: Marks streamed rows with their `table`, the `change` that appended them, and whether they come
+#: from a `rewrite` and so may have been sent before.
+DELIVERY = "_delivery"
+
 #: A file stream forgets files a week older than its newest one, unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
+#: With this label, a table keeps the rows that it deletes, for its change feed.
+WITH_CHANGE_FEED = {"change_feed": "on"}
+
+Transform = Callable[[DataFrame], DataFrame]
+
 _REWRITE = "rewrite-"
+_CHANGES = "changes"
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class AppendTable(StoredTable):
     """Each append is a named *segment*: a folder that appears whole, by one rename.
 
     Appending under a name that was used before does nothing, which makes a replayed batch
-    harmless. Appends need no new version; only `delete` and `rewrite` commit one. The schema is
-    the one given at creation until `rewrite` widens it.
+    harmless. Appends and deletes are *changes*, numbered from 1. The schema is the one given at
+    creation until `rewrite` widens it.
     """
 
-    def __init__(self, location: Location, labels: Mapping[str, str] | None = None):
-        super().__init__(location, labels)
-        self._written_here: dict[str, Location] = {}
-
     def create(self, schema: StructType) -> AppendTable:
         """Store the schema, unless the table already has one."""
         if not self.exists():
@@ -44,53 +59,104 @@ class AppendTable(StoredTable):
         """Where a stream that writes this table keeps its progress."""
         return self.location / "_checkpoints" / stream_name
 
+    @property
+    def last_change(self) -> int:
+        """The number of the last change that readers can see whole; 0 if there is none."""
+        current = self.describe()
+        awaited = current.notes.get("awaits")
+        under_way = awaited is not None and not self._holds(awaited)
+        return current.progress.get(_CHANGES, 0) - under_way
+
     def append(self, rows: DataFrame, segment: str | None = None) -> None:
         """Add rows as one segment, by default under a new name. Columns they lack are null."""
         segment = segment or uuid.uuid4().hex
         current = self.create(rows.schema).describe()
-        if not self._holds(current, segment):
-            self._write(rows.to(current.schema), segment)
+        if not self._holds(segment):
+            self._publish(current, {segment: self._store(_numbered(rows, current), self._draft())})
 
     def append_in_segments(self, rows: DataFrame, segment: Column) -> None:
         """Add rows in one pass, as one segment per value (letters, digits and dashes)."""
         current = self.create(rows.schema).describe()
-        draft = self._draft()
-        rows = rows.to(current.schema).withColumn(SEGMENT, segment)
-        rows.write.partitionBy(SEGMENT).parquet(draft.path)
-        for name, folder in draft.partitions().items():
-            if not self._holds(current, name):
-                self._publish(folder, name)
+        rows = _numbered(rows, current).withColumn(SEGMENT, segment)
+        draft = self._store(rows, self._draft(), [SEGMENT])
+        written = draft.partitions()
+        new = {name: folder for name, folder in written.items() if not self._holds(name)}
+        if new or not written:
+            self._publish(current, new)
         draft.discard()
 
     def read(self, with_segment: bool = False) -> DataFrame:
-        """The current rows, optionally with the name of their segment in `SEGMENT`."""
+        """The current rows, optionally with `APPENDED_IN` and the name of their `SEGMENT`."""
         rows = self._open(self.spark.read, self._data.pattern)
-        return rows if with_segment else rows.drop(SEGMENT)
+        return rows if with_segment else rows.drop(APPENDED_IN, SEGMENT)
+
+    def stream(
+        self, files_per_batch: int | None = None, traced: bool = False, known_version: int = 0
+    ) -> DataFrame:
+        """New rows as they are appended. Deletes are ignored; rewritten rows are sent again.
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """New rows as they are appended. Deletes are ignored; rewritten rows are sent again."""
+        A consumer that must see each row only once asks for `traced` rows, which have `DELIVERY`.
+        One that already has all rows of `known_version` is spared the rewrites up to that.
+        """
         reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._open(reader, self._data.stream_path).drop(SEGMENT)
-
-    def delete(self, condition: Column) -> None:
-        """Remove matching rows. Only segments that also hold other rows are written again."""
-        matches = condition.eqNullSafe(True)
-        affected = self._segments_matching(matches)
+        rows = self._open(reader, self._data.stream_path)
+        if known_version:
+            rows = rows.where(~F.col(SEGMENT).isin(list(self.describe(known_version).parts)))
+        if traced:
+            delivery = F.struct(
+                F.lit(self.location.name).alias("table"),
+                F.col(APPENDED_IN).alias("change"),
+                F.col(SEGMENT).startswith(_REWRITE).alias("rewrite"),
+            )
+            rows = rows.withColumn(DELIVERY, delivery)
+        return rows.drop(APPENDED_IN, SEGMENT)
+
+    def delete(self, condition: Column, prepare: Transform = unchanged) -> None:
+        """Remove matching rows. Only segments that also hold other rows are written again.
+
+        `prepare` may add columns for the condition to use, such as those of a lookup.
+        """
+        current, matches = self.describe(), condition.eqNullSafe(True)
+        affected = self._segments_matching(matches, prepare)
         mixed = [name for name, wholly in affected.items() if not wholly]
-        if affected:
-            survivors = self._rows_of(mixed).where(~matches) if mixed else None
-            self._replace(list(affected), survivors, self.schema)
-
-    def rewrite(self, where: Column, transform: Callable[[DataFrame], DataFrame]) -> None:
+        stored, change = _stored_schema(current), _next_change(current)
+        changes: dict[str, Any] = {"progress": {**current.progress, _CHANGES: change}}
+        if self._has_change_feed(current):
+            deleted = prepare(self._rows_of(list(affected))).where(matches).to(stored)
+            folder = self._store(deleted, (self.location / "deleted").new_child("rows"))
+            changes["notes"] = {"deleted": folder.name, "change_no": change}
+        survivors = prepare(self._rows_of(mixed)).where(~matches).to(stored) if mixed else None
+        self._replace(current, list(affected), survivors, **changes)
+
+    def rewrite(self, where: Column, transform: Transform) -> None:
         """Pass the segments holding a matching row through `transform`, adopting its schema.
 
-        Rows and schema change in one step. Other segments read added columns as null.
+        Rows and schema change in one step. Other segments read added columns as null. `transform`
+        must pass on the columns that it does not know.
         """
+        current = self.describe()
         affected = list(self._segments_matching(where.eqNullSafe(True)))
         rows = transform(self._rows_of(affected))
-        self._replace(affected, rows if affected else None, rows.schema)
+        schema = rows.drop(APPENDED_IN).schema
+        self._replace(current, affected, rows if affected else None, schema=schema)
+
+    def changes(self, since: int, until: int) -> DataFrame:
+        """The rows of the changes after `since` up to `until`, with `change_type` and `change_no`.
+
+        The type is `insert` or `delete`. Only a table created `WITH_CHANGE_FEED` can tell.
+        """
+        current = self.describe()
+        if not self._has_change_feed(current):
+            raise ValueError(f"{self.location} was not created with a change feed")
+        deleted = self._deleted_since(current, since)
+        appended = self.read(with_segment=True).drop(SEGMENT).union(deleted.drop("change_no"))
+        sides = {
+            "insert": appended.withColumnRenamed(APPENDED_IN, "change_no"),
+            "delete": deleted.drop(APPENDED_IN),
+        }
+        return stack("change_type", sides).where(F.col("change_no").between(since + 1, until))
 
     def unused_paths(self, keep_versions: int = 1) -> list[str]:
         """The folders that hold only rows deleted or rewritten before the last `keep_versions`."""
@@ -100,15 +166,17 @@ class AppendTable(StoredTable):
 
     def _open(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         current, segment = self.describe(), F.col(SEGMENT)
-        rows = reader.schema(StructType([*current.schema]).add(SEGMENT, "string")).parquet(path)
+        rows = reader.schema(_stored_schema(current).add(SEGMENT, "string")).parquet(path)
         # A rewrite counts from the version that names it, and what it replaces until then.
         committed = ~segment.startswith(_REWRITE) | segment.isin(list(current.parts))
         return rows.where(committed & ~segment.isin(list(current.retired)))
 
-    def _segments_matching(self, matches: Column) -> dict[str, bool]:
+    def _segments_matching(
+        self, matches: Column, prepare: Transform = unchanged
+    ) -> dict[str, bool]:
         """For each segment with a matching row, whether all its rows match."""
         verdicts = (
-            self.read(with_segment=True)
+            prepare(self.read(with_segment=True))
             .groupBy(SEGMENT)
             .agg(F.bool_or(matches).alias("partly"), F.bool_and(matches).alias("wholly"))
         )
@@ -117,28 +185,62 @@ class AppendTable(StoredTable):
     def _rows_of(self, segments: Sequence[str]) -> DataFrame:
         return self.read(with_segment=True).where(F.col(SEGMENT).isin(segments)).drop(SEGMENT)
 
-    def _replace(self, segments: list[str], rows: DataFrame | None, schema: StructType) -> None:
-        current = self.describe()
-        parts = dict(current.parts)
+    def _deleted_since(self, current: Version, since: int) -> DataFrame:
+        notes = self.history("struct<deleted: string, change_no: int>").select("notes.*")
+        reader = self.spark.read.schema(_stored_schema(current))
+        rows = no_rows(self.spark, _stored_schema(current).add("change_no", "integer"))
+        for name, change in notes.where(F.col("change_no") > since).collect():
+            part = reader.parquet((self.location / "deleted" / name).pattern)
+            rows = rows.union(part.withColumn("change_no", F.lit(change)))
+        return rows
+
+    def _publish(self, current: Version, drafts: Mapping[str, Location]) -> None:
+        """Take the next change's number and then show its segments, so no number is used twice."""
+        progress = {**current.progress, _CHANGES: _next_change(current)}
+        self._commit(current, progress=progress, notes={"awaits": next(reversed(drafts), None)})
+        for segment, draft in drafts.items():
+            self._show(draft, segment)
+
+    def _replace(
+        self, current: Version, segments: list[str], rows: DataFrame | None, **changes: Any
+    ) -> None:
+        parts = {name: size for name, size in current.parts.items() if name not in segments}
         if rows is not None:
             name = _REWRITE + uuid.uuid4().hex
-            self._write(rows, name)
-            parts[name] = self._folder(name).size()
-        self._commit(current, schema=schema, parts=parts, retired=[*current.retired, *segments])
-        # Segments from earlier runs are only hidden; `unused_paths` reports them.
-        for name in self._written_here.keys() & segments:
-            self._written_here.pop(name).discard()
+            parts[name] = self._show(self._store(rows, self._draft()), name).size()
+        for segment in segments:
+            self._tombstone(segment).make_folder()
+        # A name needs hiding only until its folder is removed.
+        hidden = [name for name in current.retired if self._folder(name).exists()]
+        self._commit(current, parts=parts, retired=[*hidden, *segments], **changes)
+        self.vacuum()
+
+    def _show(self, draft: Location, segment: str) -> Location:
+        folder = draft.publish_as(self._folder(segment))
+        self._written_here[folder.path] = folder
+        return folder
+
+    def _holds(self, segment: str) -> bool:
+        return self._folder(segment).exists() or self._tombstone(segment).exists()
+
+    def _folder(self, segment: str) -> Location:
+        return self._data / f"{SEGMENT}={segment}"
 
-    def _write(self, rows: DataFrame, segment: str) -> None:
-        draft = self._draft()
-        rows.write.parquet(draft.path)
-        self._publish(draft, segment)
+    def _tombstone(self, segment: str) -> Location:
+        return self.location / "_retired" / segment
 
-    def _publish(self, draft: Location, segment: str) -> None:
-        self._written_here[segment] = draft.publish_as(self._folder(segment))
+    @staticmethod
+    def _has_change_feed(version: Version) -> bool:
+        return WITH_CHANGE_FEED.items() <= version.labels.items()
 
-    def _holds(self, version: Version, segment: str) -> bool:
-        return segment in version.retired or self._folder(segment).exists()
 
-    def _folder(self, segment: str) -> Location:
-        return self._data / f"{SEGMENT}={segment}"
+def _next_change(current: Version) -> int:
+    return current.progress.get(_CHANGES, 0) + 1
+
+
+def _stored_schema(current: Version) -> StructType:
+    return StructType([*current.schema]).add(APPENDED_IN, "integer")
+
+
+def _numbered(rows: DataFrame, current: Version) -> DataFrame:
+    return rows.to(current.schema).withColumn(APPENDED_IN, F.lit(_next_change(current)))

@@ -9,10 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from smeltery.files import Location
+from smeltery.files import Location, materialize
 from smeltery.operators.changes import changes_between
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge_rules import MergeRule
+from smeltery.operators.pruning import may_be_among
 from smeltery.operators.stacking import union_all
 from smeltery.tables.base import Batch, StoredTable, Version, no_rows
 
@@ -32,8 +33,8 @@ class KeyedTable(StoredTable):
     a number of times that grows only with the logarithm of the table's size.
 
     A single part is read by a plain scan, and so is a large one with small changes after it.
-    Otherwise reading takes a shuffle; `compact` ahead of heavy reading avoids that. Nothing is
-    ever deleted here: earlier versions stay readable until someone removes `unused_paths`.
+    Otherwise reading takes a shuffle; `compact` ahead of heavy reading avoids that. Earlier
+    versions stay readable until their `unused_paths` are removed.
     """
 
     def __init__(
@@ -42,8 +43,9 @@ class KeyedTable(StoredTable):
         rule: MergeRule,
         labels: Mapping[str, str] | None = None,
         small_bytes: int | None = None,
+        sorted_by: Sequence[str] = (),
     ):
-        super().__init__(location, {**(labels or {}), "keys": ", ".join(rule.keys)})
+        super().__init__(location, {**(labels or {}), "keys": ", ".join(rule.keys)}, sorted_by)
         self.rule = rule
         self._small_bytes = SMALL_BYTES if small_bytes is None else small_bytes
         self._generation = 0
@@ -102,6 +104,19 @@ class KeyedTable(StoredTable):
             return base.number
         return self._commit(base, parts=self._write_part(base, self._combined(base)))
 
+    def fold_due(self) -> None:
+        """Do now the folding that the next merge would, so that a backlog pays for its own."""
+        base = self._latest()
+        if len(due := self._parts_to_fold(base.parts)) > 1:
+            kept = {name: size for name, size in base.parts.items() if name not in due}
+            state = self.rule.combine(self._scan(base, due))
+            self._commit(base, parts=kept | self._write_part(base, state))
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Make these rows, one for each key, the whole table. Streams keep their progress."""
+        base = self._latest()
+        return self._commit(base, parts=self._write_part(base, self.rule.prepare(rows)))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
         return self.rule.present(self._combined(self.describe(version)))
@@ -109,23 +124,32 @@ class KeyedTable(StoredTable):
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys. If Spark knows those to be few, this only scans."""
         current = self.describe()
-        return self._rows(current, current.parts, keys)
+        return self._presented(self._state_of(current, current.parts, keys), len(current.parts))
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """Stored state that includes all rows whose first `sorted_by` value is in `wanted`.
 
-    def read_uncombined(self) -> DataFrame:
-        """A plain scan of the stored state, with superseded rows that were not yet folded away."""
+        This is a plain scan, so it may hold other rows, and superseded ones not yet folded away.
+        """
         current = self.describe()
-        return self._scan(current, current.parts)
+        return self._scan_near(current, current.parts, wanted)
 
     def turnover(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows of two versions, narrowed to the keys that were written in between.
 
         Version 0 is the empty table. Keys that were written without a change are in both results.
+        The parts that both versions have are read only once, and only for those keys.
         """
         new = self.describe(until)
         old_parts = self.describe(since).parts if since else {}
-        added = [name for name in new.parts if name not in old_parts]
-        written = self._scan(new, added) if len(added) < len(new.parts) else None
-        return self._rows(new, old_parts, written), self._rows(new, new.parts, written)
+        common = [name for name in new.parts if name in old_parts]
+        dropped = self._scan(new, [name for name in old_parts if name not in common])
+        added = self._scan(new, [name for name in new.parts if name not in common])
+        shared = [materialize(self._state_of(new, common, added))] if common else []
+        return (
+            self._presented(union_all([*shared, dropped]), len(old_parts)),
+            self._presented(union_all([*shared, added]), len(new.parts)),
+        )
 
     def changes(
         self, since: int, until: int | None = None, columns: Sequence[str] | None = None
@@ -134,7 +158,6 @@ class KeyedTable(StoredTable):
         return changes_between(*self.turnover(since, until), self.rule.keys, columns)
 
     def _base(self) -> Version:
-        """The version that the next merge builds on."""
         latest = self._latest()
         if latest.generation >= self._generation:
             return latest
@@ -158,11 +181,18 @@ class KeyedTable(StoredTable):
         changed = self.rule.combine(union_all([self._matching(bulk, recent, "left_semi"), recent]))
         return union_all([self._matching(bulk, recent, "left_anti"), changed])
 
-    def _rows(self, version: Version, parts: Collection[str], keys: DataFrame | None) -> DataFrame:
-        state = self._scan(version, parts)
-        if keys is not None:
-            state = self._matching(state, keys, "left_semi")
-        return self.rule.present(self.rule.combine(state) if len(parts) > 1 else state)
+    def _presented(self, state: DataFrame, part_count: int) -> DataFrame:
+        return self.rule.present(self.rule.combine(state) if part_count > 1 else state)
+
+    def _state_of(self, version: Version, parts: Collection[str], keys: DataFrame) -> DataFrame:
+        state = self._scan_near(version, parts, keys.select(*self.rule.keys))
+        return self._matching(state, keys, "left_semi")
+
+    def _scan_near(self, version: Version, parts: Collection[str], wanted: DataFrame) -> DataFrame:
+        state, size = self._scan(version, parts), sum(version.parts[name] for name in parts)
+        if self.sorted_by and self.sorted_by[0] in wanted.columns and size > self._small_bytes:
+            return state.where(may_be_among(self.sorted_by[0], wanted))
+        return state
 
     def _matching(self, state: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return lookup(state, others.select(*self.rule.keys), self.rule.keys, how, nulls_match=True)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.files import Location
-from smeltery.functions.times import is_before
-from smeltery.operators.stacking import stack
+from smeltery.files import Location, materialize
+from smeltery.functions.times import is_before, utc_month
+from smeltery.operators.joins import lookup
+from smeltery.operators.stacking import stack, union_all
+from smeltery.plans import view_sql
 from smeltery.plans.feeds import FEEDS, Feed
 from smeltery.plans.layers import Layers
 from smeltery.session import in_parallel
@@ -17,6 +21,8 @@ from smeltery.sources.landing import LandingFolder
 from smeltery.streaming.flows import recorded_counts, upsert_stream
 from smeltery.streaming.ingest import ingest_files, promote_column
 from smeltery.tables import AppendTable, KeyedTable
+from smeltery.tables.append import Transform, unchanged
+from smeltery.tables.base import StoredTable
 
 
 class Warehouse(Layers):
@@ -24,6 +30,7 @@ class Warehouse(Layers):
 
     Every run can be stopped and started again; each file and row takes effect once. With
     `bronze`, silver is built from tables that are loaded elsewhere instead of from `root/bronze`.
+    `feeds` are those that the runs cover; a further one needs only its `Feed` declaration.
     """
 
     def __init__(
@@ -32,10 +39,12 @@ class Warehouse(Layers):
         root: str | Location,
         run_date: date | None = None,
         bronze: BronzeSource | None = None,
+        feeds: Sequence[Feed] = FEEDS,
     ):
         self.root = Location(spark, root)
         self._own_bronze = BronzeTables(self.root / "bronze")
-        super().__init__(bronze or self._own_bronze, run_date)
+        self._silver: dict[str, KeyedTable] = {}
+        super().__init__(bronze or self._own_bronze, run_date, feeds=feeds)
 
     def update(self, landing: str | Location, files_per_batch: int = 1) -> None:
         """The scheduled run: load `landing/<feed>`, upsert what is new, publish gold.
@@ -49,7 +58,7 @@ class Warehouse(Layers):
             self.ingest(feed, landing, files_per_batch)
             self.refine(feed)
 
-        in_parallel(self.spark, advance, FEEDS)
+        in_parallel(self.spark, advance, self.feeds)
         self.publish()
 
     def refresh(self) -> None:
@@ -61,7 +70,7 @@ class Warehouse(Layers):
         def rebuild(feed: Feed) -> None:
             self._upsert(feed, self.silver_table(feed).anew())
 
-        in_parallel(self.spark, rebuild, FEEDS)
+        in_parallel(self.spark, rebuild, self.feeds)
         self.publish()
 
     def adopt(self, history: BronzeSource) -> None:
@@ -69,14 +78,18 @@ class Warehouse(Layers):
 
         def take_over(feed: Feed) -> None:
             table = self.bronze_table(feed).create(bronze_schema(feed.schema))
-            table.append(history.read(feed), "adopted")
+            if not table.counter("adopted"):
+                # With a segment per month, deleting a period rewrites two months at most.
+                month = F.concat(F.lit("adopted-"), utc_month("ingest_datetime"))
+                table.append_in_segments(history.read(feed), month)
+                table.record(adopted=1)
             self.refine(feed)
 
-        in_parallel(self.spark, take_over, FEEDS)
+        in_parallel(self.spark, take_over, self.feeds)
 
     def compact(self) -> None:
         """Fold each silver table into one part, so that the gold views read it by a plain scan."""
-        in_parallel(self.spark, lambda feed: self.silver_table(feed).compact(), FEEDS)
+        in_parallel(self.spark, lambda feed: self.silver_table(feed).compact(), self.feeds)
 
     def ingest(self, feed: Feed, landing: str | Location, files_per_batch: int = 1) -> None:
         """Append the new CSV files of `landing/<feed>` to the feed's bronze table."""
@@ -94,9 +107,41 @@ class Warehouse(Layers):
     def purge(self, feed: Feed, before: date | datetime) -> None:
         """Delete the feed's bronze rows loaded before a time. Silver keeps what it has of them.
 
-        Rows that were never refined are lost, and a later `refresh` sees only what is left.
+        Silver is brought up to date first. A later `refresh` sees only what is left.
         """
-        self.bronze_table(feed).delete(is_before("ingest_datetime", before))
+        self._delete_bronze(feed, is_before("ingest_datetime", before))
+
+    def withdraw(self, feed: Feed, condition: Column, prepare: Transform = unchanged) -> None:
+        """Take matching rows out of bronze and silver, as if they had never arrived.
+
+        A key that loses its silver row gets its best remaining bronze row, if any; only those keys
+        are ranked again. The condition, on what `prepare` makes of the rows, must hold for a silver
+        row exactly if it did for its bronze row. After a stop, the same call finishes the work.
+        """
+        self._delete_bronze(feed, condition, prepare)
+        table, matches = self.silver_table(feed), condition.eqNullSafe(True)
+        rows = prepare(table.read())
+        lost = materialize(rows.where(matches).select(*feed.keys))
+        if not lost.isEmpty():
+            remaining = lookup(self.cleansed(feed), lost, feed.keys, "left_semi", nulls_match=True)
+            parts = [rows.where(~matches), table.rule.apply(remaining)]
+            table.overwrite(union_all(part.to(table.schema) for part in parts))
+
+    def publish_sql(self) -> Location:
+        """Store a script that defines `silver_<feed>` and the gold views as they are now.
+
+        It is the next numbered file in `root/sql`, and any Spark session can run it. It stays
+        valid until the folders that it names are removed as `unused_paths`.
+        """
+        silver = {
+            f"silver_{feed.name}": view_sql.silver_query(
+                feed, self.silver_table(feed), self.silver_order(feed)
+            )
+            for feed in self.feeds
+        }
+        folder, draft = self.root / "sql", (self.root / "_drafts").new_child("views")
+        draft.write_text(view_sql.script(silver | view_sql.gold_queries()))
+        return draft.publish_as(folder / f"{len(folder.names()) + 1:09d}.sql")
 
     def bronze_table(self, feed: Feed) -> AppendTable:
         """The table `root/bronze/<feed>`."""
@@ -104,14 +149,16 @@ class Warehouse(Layers):
 
     def silver_table(self, feed: Feed) -> KeyedTable:
         """The table `root/silver/<feed>`, with its earlier versions and its change feed."""
-        return self.keyed_table(feed, self.root / "silver" / feed.name)
+        if feed.name not in self._silver:
+            self._silver[feed.name] = self.keyed_table(feed, self.root / "silver" / feed.name)
+        return self._silver[feed.name]
 
     def silver(self, feed: Feed) -> DataFrame:
         return self.silver_table(feed).read()
 
     def expectation_log(self) -> DataFrame:
         """The recorded counts of every rule, per feed (`dataset`) and merged batch."""
-        tables = {feed.name: self.silver_table(feed) for feed in FEEDS}
+        tables = {feed.name: self.silver_table(feed) for feed in self.feeds}
         logs = {name: recorded_counts(table) for name, table in tables.items() if table.exists()}
         if not logs:
             raise FileNotFoundError(f"no silver table under {self.root}")
@@ -119,12 +166,34 @@ class Warehouse(Layers):
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders that only older versions of the tables need. None is removed here."""
-        tables = [*map(self.bronze_table, FEEDS), *map(self.silver_table, FEEDS)]
-        stored = [table for table in tables if table.exists()]
-        return [path for table in stored for path in table.unused_paths(keep_versions)]
+        return [path for table in self._tables() for path in table.unused_paths(keep_versions)]
+
+    def vacuum(self, keep_versions: int = 1) -> list[str]:
+        """Remove those `unused_paths` that this object wrote, and return those of earlier runs."""
+        return [path for table in self._tables() for path in table.vacuum(keep_versions)]
+
+    def _tables(self) -> list[StoredTable]:
+        tables = [*map(self.bronze_table, self.feeds), *map(self.silver_table, self.feeds)]
+        return [table for table in tables if table.exists()]
+
+    def _history(self) -> None:
+        """Gold reads the stored silver tables, and never bronze."""
+
+    def _delete_bronze(self, feed: Feed, condition: Column, prepare: Transform = unchanged) -> None:
+        """Delete under an up-to-date silver table, which then need not read the survivors again."""
+        self.refine(feed)
+        bronze = self.bronze_table(feed)
+        rewrites = bronze.describe().parts
+        bronze.delete(condition, prepare)
+        if bronze.describe().parts.keys() - rewrites:
+            self.silver_table(feed).record(bronze_version=bronze.version)
 
     def _upsert(self, feed: Feed, table: KeyedTable) -> None:
-        upsert_stream(self.cleansed_stream(feed), table, feed.expectations)
+        if known := table.counter("bronze_version"):
+            stream = self.bronze_table(feed).stream(known_version=known)
+        else:
+            stream = self.bronze_stream(feed)
+        upsert_stream(feed.cleanse(stream, self.run_date), table, feed.expectations)
 
 
 def open_layers(spark: SparkSession, path: str, run_date: date | None = None) -> Layers:
