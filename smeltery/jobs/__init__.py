@@ -6,6 +6,7 @@ stored warehouse. Jobs that store something take a `root`: with one, they carry
 earlier runs left there; without, they start afresh under `spark.checkpoint.dir`.
 """
 
+from smeltery.jobs.building.extensions import warehouse_add_feed, warehouse_publish_for_sql
 from smeltery.jobs.building.gold import (
     customer_surrogate_keys,
     dim_customers_conformed,
@@ -14,6 +15,7 @@ from smeltery.jobs.building.gold import (
     gold_facts_sales,
     sales_wide_export,
 )
+from smeltery.jobs.building.removals import warehouse_erase_customers, warehouse_withdraw_loads
 from smeltery.jobs.building.runs import (
     warehouse_first_load,
     warehouse_full_refresh,
@@ -37,6 +39,7 @@ from smeltery.jobs.changes.history import (
     product_version_ranges,
     silver_sales_as_of,
 )
+from smeltery.jobs.changes.table_feeds import change_feed_bronze, change_feed_erp
 from smeltery.jobs.changes.upserts import (
     upsert_customers_keep_known,
     upsert_order_lines,
@@ -118,8 +121,10 @@ __all__ = [
     "bronze_erp_locations",
     "bronze_retention_purge",
     "category_demand_forecast",
+    "change_feed_bronze",
     "change_feed_customers",
     "change_feed_dim_products",
+    "change_feed_erp",
     "change_feed_sales",
     "crm_erp_key_match",
     "customer_cohort_retention",
@@ -182,8 +187,12 @@ __all__ = [
     "upsert_products_by_start_date",
     "upsert_products_with_deletes",
     "upsert_tie_conflicts",
+    "warehouse_add_feed",
+    "warehouse_erase_customers",
     "warehouse_first_load",
     "warehouse_full_refresh",
     "warehouse_incremental_update",
+    "warehouse_publish_for_sql",
     "warehouse_restart_after_stop",
+    "warehouse_withdraw_loads",
 ]
