@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.support import archived, at, load
 
@@ -89,6 +89,14 @@ POOLS = {
         "maintenance": [None, "Yes", "yes", "No"],
     },
 }
+EVENT_POOLS = {
+    "event_id": [-LONG_MAX, 1],
+    "ts": [None, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 10, 2, 30, 0, 1)],
+    "user_id": [None, *range(25)],
+    "event_type": [None, "", " ", "view", " View ", "\tview", "a\r\nb", 'é,"'],
+    "value": [None, 0.1, 1.0, 1e-300, 1.5e22, math.nan, -math.inf],
+    "props": [None, "", '""', ' {"k": "a,\\b\\"} ', "line\nbreak", "#", "😀"],
+}
 ROWS_PER_LOAD = {"crm_sales": 60, "crm_customers": 16, "erp_categories": 2}
 
 CORRUPT_TEXTS = [
@@ -103,6 +111,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     made = {feed: _bronze(chance, feed) for feed in POOLS}
     made["landing_lines"] = [line for feed in POOLS for line in _files(chance, feed)]
+    made["events"] = [
+        {column: chance.choice(pool) for column, pool in EVENT_POOLS.items()} for _ in range(600)
+    ]
     for rows in made.values():
         chance.shuffle(rows)
     return made

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,10 @@ LAYOUTS = {feed.name: pa.schema([*to_arrow_schema(feed.schema), *_LINEAGE]) for
 LAYOUTS["landing_lines"] = pa.schema(
     {"file_name": pa.string(), "feed": pa.string(), "line_no": pa.int64(), "line_text": pa.string()}
 )
+LAYOUTS["events"] = pa.schema(
+    {"event_id": pa.int64(), "ts": pa.timestamp("us"), "user_id": pa.int64()}
+    | {"event_type": pa.string(), "value": pa.float64(), "props": pa.string()}
+)
 
 
 def at(month: int, day: int = 1, hour: int = 0, microsecond: int = 0) -> datetime:
@@ -36,6 +41,16 @@ def at(month: int, day: int = 1, hour: int = 0, microsecond: int = 0) -> datetim
     return datetime(2025, month, day, hour, microsecond=microsecond, tzinfo=UTC)
 
 
+def customer(number: int | None, key: str | None = None, **columns) -> dict:
+    """A CRM customer row that cleansing keeps if it has a number."""
+    return {"cst_id": number, "cst_key": key, "cst_create_date": date(2025, 1, 1), **columns}
+
+
+def order(number: str | None, day_code: int | None = 20250101, **columns) -> dict:
+    """A sales row that cleansing keeps if it has a day code."""
+    return {"sls_ord_num": number, "sls_order_dt": day_code, **columns}
+
+
 def load(rows: Iterable[Mapping], loaded_at: datetime, file_name: str = "export.csv") -> list[dict]:
     """Bronze rows as one file loaded at one time. Columns that a row leaves out are null."""
     lineage = {"file_name": file_name, "ingest_datetime": loaded_at}
@@ -140,6 +155,34 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def event_log(spark: SparkSession, folder: Path):
+    """Write Spark's event log to a new folder for the length of a `with` block."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+
+
+def rows_read(folder: Path) -> int:
+    """How many rows the tasks in an `event_log` read from files."""
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def _order(row: tuple) -> tuple:
     exact = [_text(value) for value in row if not isinstance(value, float)]
     return (*exact, *(f"{value + 0:.7g}" for value in row if isinstance(value, float)))

@@ -51,9 +51,9 @@ def test_each_run_loads_only_the_files_that_are_new(inbox, table, ingest, tmp_pa
     assert_rows(
         table.read().drop("ingest_datetime"),
         [
-            (1, "x", None, "b.csv", 2, f"file:{inbox}/b.csv"),
-            (1, "x", None, "b.csv", 4, f"file:{inbox}/b.csv"),
-            (2, "y", '{"shop":"web"}', "a.csv", 2, f"file:{inbox}/a.csv"),
+            (1, "x", None, "b.csv", 2, f"file:{inbox}/b.csv", 1),
+            (1, "x", None, "b.csv", 4, f"file:{inbox}/b.csv", 1),
+            (2, "y", '{"shop":"web"}', "a.csv", 2, f"file:{inbox}/a.csv", 2),
         ],
     )
 
@@ -83,11 +83,11 @@ def test_a_batch_replayed_after_a_crash_doubles_nothing(inbox, table, ingest):
 
     ingest(after_write=crash_once)
     assert seen == [0, 1, 1, 2]
-    assert_rows(table.read().select("id"), [(0,), (1,), (2,)])
+    assert_rows(table.read().select("id", "run_no"), [(0, 1), (1, 1), (2, 1)])
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 3])
-def test_files_cut_into_volumes_and_splits_keep_their_lines_and_numbers(
+def test_files_cut_into_pieces_and_splits_keep_their_lines_and_numbers(
     spark, folder, table, ingest, files_per_batch
 ):
     lengths = {"long.csv": 3000, "_odd: 100%+é.csv": 1500, "short.csv": 2}
@@ -98,11 +98,43 @@ def test_files_cut_into_volumes_and_splits_keep_their_lines_and_numbers(
         for n in range(length, 0, -1)
     ]
     for _ in range(2):
-        land_files(frame(spark, ARCHIVE_SCHEMA, lines), folder / "landing", lines_per_volume=250)
+        land_files(frame(spark, ARCHIVE_SCHEMA, lines), folder / "landing", lines_per_piece=250)
     ingest(min_split_bytes=1000, files_per_batch=files_per_batch)
     assert_rows(table.read().select("id", "file_name", "line_no"), rows)
 
 
+def test_every_piece_is_a_plain_csv_file_and_loads_from_a_subfolder(spark, folder, table, ingest):
+    lines = [("2026", "a.csv", n, str(n) if n > 1 else "id") for n in range(1, 300_001)]
+    land_files(frame(spark, ARCHIVE_SCHEMA, lines), folder / "landing" / "feed")
+    plain = spark.read.csv(f"{folder}/landing/feed/2026", header=True)
+    assert_rows(plain.selectExpr("count(DISTINCT int(id))", "count(*)"), [(299_999, 299_999)])
+
+    ingest()
+    rows = table.read(with_segment=True).where("id = line_no AND file_name = 'a.csv'")
+    pieces = rows.selectExpr(f"int(right({SEGMENT}, 9))", "substring_index(source_path, '/', -2)")
+    assert_rows(
+        pieces.toDF("batch", "piece").groupBy("batch", "piece").count(),
+        [(0, "2026/a.csv", 249_998), (0, "2026/a.csv~000001~piece.csv", 50_001)],
+    )
+
+
+def test_names_that_only_resemble_those_of_pieces_are_files(spark, folder, table, ingest):
+    names = ["piece.csv", "a.csv", "a.csv~000001~piece.csv", "v"]
+    lines = [("feed", name, n, text) for name in names for n, text in ((1, "id"), (2, "7"))]
+    land_files(frame(spark, ARCHIVE_SCHEMA, lines), folder / "landing")
+    ingest(files_per_batch=9)
+    assert_rows(table.read().select("file_name", "line_no"), [(name, 2) for name in names])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_the_oldest_file_decides_an_inferred_schema(inbox, table, ingest, files_per_batch):
+    write_csv(inbox, "empty.csv")
+    write_csv(inbox, "b.csv", "id,v", "1,2")
+    write_csv(inbox, "a.csv", "id,w", "one,2.5")
+    ingest(layout=None, files_per_batch=files_per_batch)
+    assert table.read().dtypes[:2] == [("id", "int"), ("v", "int")]
+
+
 def test_one_long_file_is_read_by_many_tasks(spark, inbox, table, ingest):
     write_csv(inbox, "long.csv", "id", *map(str, range(2, 5000)))
     ingest(min_split_bytes=1000)
@@ -128,7 +160,7 @@ def test_an_inferred_schema_is_stored_and_later_files_are_held_to_it(inbox, tabl
     ingest(layout=None)
     assert table.read().dtypes[:2] == [("unit.price", "double"), ("id", "int")]
     assert_rows(
-        table.read().drop("line_no", "ingest_datetime", "source_path"),
+        table.read().drop("line_no", "ingest_datetime", "source_path", "run_no"),
         [
             (2.5, 1, '{"file_name":"theirs","_own":"z"}', "1.csv"),
             (3.0, None, '{"id":"two"}', "2.csv"),
@@ -144,10 +176,10 @@ def test_a_promoted_column_is_backfilled_and_then_loaded_directly(inbox, table,
     promote_column(table, "shop")
     version = table.version
     promote_column(table, "SHOP")
+    assert table.version == version
     write_csv(inbox, "3.csv", "shop,id", "phone,4")
     ingest()
 
-    assert table.version == version
     assert_rows(
         table.read().select("id", "shop", "_rescued_data"),
         [(1, None, None), (2, "web", None), (3, None, '{"more":"m"}'), (4, "phone", None)],

@@ -12,13 +12,16 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from smeltery import jobs
+from smeltery import jobs, open_layers
+from smeltery.files import materialize
 from smeltery.jobs.models.late_shipments import LateShipmentModel
-from smeltery.jobs.models.recommendations import recommend
+from smeltery.jobs.models.recommendations import learn_rules, recommend
 from smeltery.jobs.models.segments import SegmentModel
+from smeltery.plans.feeds import CRM_SALES
 from smeltery.tables import AppendTable, SnapshotTable
-from tests.support import assert_rows, at, frame, load, select, tuples, write_tables
+from tests.support import assert_rows, at, customer, frame, load, select, tuples, write_tables
 
 CREATED = {"cst_create_date": date(2025, 1, 1)}
 
@@ -156,6 +159,23 @@ class TestRecommendations:
         offers = jobs.product_recommendations(spark, data_dir, count=1).where("customer_id >= 400")
         assert_rows(offers.select("customer_id", "product_key"), [*held_out.items(), (420, "bell")])
 
+    def test_held_out_purchases_are_offered_more_often_than_by_popularity(self, spark, sample_data):
+        layers = open_layers(spark, sample_data)
+        lines = layers.cleansed(CRM_SALES).select("sls_ord_num", "sls_cust_id", "sls_prd_key")
+        lines = lines.toDF("basket", "customer_id", "item").dropna()
+        hidden = F.xxhash64("customer_id", "item") % 5 == 0
+        contents = materialize(lines.where(~hidden).drop("customer_id").distinct())
+        purchases = materialize(lines.where(~hidden).drop("basket").distinct())
+        held_out = materialize(lines.where(hidden).drop("basket").distinct())
+        rules = learn_rules(contents, contents.select("item").distinct(), min_orders=3)
+        hits, popular_hits = (
+            recommend(known, purchases, held_out.select("customer_id").distinct(), count=5)
+            .join(held_out, ["customer_id", "item"])
+            .count()
+            for known in (rules, rules.where("anchor IS NULL"))
+        )
+        assert hits > 1.1 * popular_hits and hits > 0.1 * held_out.count()
+
     def test_offers_are_on_sale_and_new_to_the_customer(self, spark, data_dir):
         ((on_sale, customers, bought),) = select(
             data_dir,
@@ -216,6 +236,27 @@ class TestGoldenRecord:
         moved = records.where("country = 'Spain'").select("member_count")
         assert_rows(moved, [(2,)] * 30)
 
+    def test_erp_rows_attach_by_padded_lower_case_and_misspelt_ids(self, spark, tmp_path, folder):
+        # All odd numbers are free, so being one digit away from a free number proves nothing.
+        sound = {f"CU{n}": f"CU{n}" for n in range(1000, 1200, 2)}
+        untidy = {" CU1001 ": "CU1001", "erxcu1003": "CU1003"}
+        misspelt = {"CV1005": "CU1005", "CUU1007": "CU1007"}
+        ids = sound | untidy | misspelt | {"CU1209": None, "nobody": None}
+        born = {cid: date(1950, 1, 1) + timedelta(place) for place, cid in enumerate(ids)}
+        data_dir = write_tables(
+            tmp_path / "data",
+            crm_customers=load([customer(n, f"CU{n}") for n in range(1000, 1200)], at(1)),
+            erp_customers=load([{"cid": cid, "bdate": born[cid]} for cid in ids], at(1)),
+        )
+        records = jobs.customer_golden_record(spark, data_dir, folder.path)
+        assert_rows(
+            records.select("customer_number", "birth_date").dropna(),
+            [(number, born[cid]) for cid, number in ids.items() if number],
+        )
+        left_out = SnapshotTable(folder / "erp_links").read().where("probability < 0.9")
+        reasons = dict(tuples(left_out.select("cid", "kind")))
+        assert reasons == {"CU1209": "misspelt", "nobody": "unmatched"}
+
     def test_every_customer_belongs_to_exactly_one_master(self, spark, data_dir, folder):
         records = jobs.customer_golden_record(spark, data_dir, folder.path)
         masters = SnapshotTable(folder / "customer_masters").read()

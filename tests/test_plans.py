@@ -55,7 +55,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
 
 
 @pytest.mark.parametrize("name", ["gold_dim_customers", "dim_customers_conformed"])
-def test_a_hot_customer_number_is_split_in_both_erp_lookups(spark, tmp_path, name):
+def test_a_hot_customer_number_is_split_in_every_erp_lookup(spark, tmp_path, name):
     numbers = [f"CU{n}" if n % 3 else "CU0" for n in range(30_000)]
     customers = [
         {"cst_id": n, "cst_key": number, "cst_lastname": uuid4().hex, "cst_create_date": date.min}
@@ -66,7 +66,14 @@ def test_a_hot_customer_number_is_split_in_both_erp_lookups(spark, tmp_path, nam
         tmp_path, crm_customers=load(customers, at(1)), erp_customers=erp, erp_locations=erp
     )
     with settings(spark, AS_IF_LARGE):
-        assert final_plan(getattr(jobs, name)(spark, data_dir)).count("skew=true") == 2
+        plan = final_plan(getattr(jobs, name)(spark, data_dir))
+    assert plan.count("skew=true") == plan.count("SortMergeJoin") > 0
+
+
+def test_the_customer_dimension_takes_four_shuffles_and_reconciliation_one_scan(spark, tiny_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(jobs.gold_dim_customers(spark, tiny_data)).count("Exchange") == 4
+    assert final_plan(jobs.load_reconciliation(spark, tiny_data)).count("FileScan") == len(FEEDS)
 
 
 def test_batches_of_a_stream_split_hot_keys_too(spark, folder):
@@ -96,7 +103,7 @@ def test_the_fact_reads_only_the_tables_and_columns_that_a_query_needs(spark, ti
     lineage = {"file_name", "line_no", "ingest_datetime"}
     assert [set(re.findall(r"(\w+):", scan)) for scan in re.findall("struct<(.*)>", plan)] == [
         {"sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales", *lineage},
-        {"cst_id", "cst_create_date", *lineage},
+        {"cst_id", "cst_create_date"},
     ]
     assert "Not(EqualTo(sls_ord_num,none))" in plan
 

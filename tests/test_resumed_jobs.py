@@ -7,6 +7,7 @@ from datetime import date
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import FEEDS, jobs
@@ -17,8 +18,12 @@ from tests.support import (
     assert_rows,
     assert_table,
     at,
+    customer,
+    event_log,
     files_under,
     load,
+    order,
+    rows_read,
     stated,
     write_tables,
 )
@@ -44,14 +49,6 @@ class Crash(Exception):
     pass
 
 
-def customer(number: int, key: str | None = None) -> dict:
-    return {"cst_id": number, "cst_key": key, "cst_create_date": date(2025, 1, 1)}
-
-
-def order(number: str, day_code: int = 20250101, **columns) -> dict:
-    return {"sls_ord_num": number, "sls_order_dt": day_code, **columns}
-
-
 @pytest.mark.parametrize("name", RESUMING_JOBS)
 def test_deliveries_in_any_order_add_up_to_one_load(spark, tmp_path, name):
     tables, job, root = hostile_data.tables(seed=2), getattr(jobs, name), tmp_path / "root"
@@ -149,6 +146,45 @@ def test_a_single_export_file_is_taken_in_several_batches(spark, tiny_data, tmp_
     assert [len(list(stream.glob("commits/[0-9]*"))) for stream in streams] == [3, 3]
 
 
+def test_a_folder_with_one_part_is_taken_in_several_batches_too(spark, hostile, tmp_path):
+    jobs.stream_dim_customers(spark, hostile, str(tmp_path))
+    streams = list((tmp_path / "customer_dimension" / "dimension" / "_checkpoints").iterdir())
+    assert [len(list(stream.glob("commits/[0-9]*"))) for stream in streams] == [3, 3, 3]
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("stream_daily_revenue", {}),
+        ("stream_drop_resent_rows", {}),
+        ("stream_dim_customers", {"batches": 1}),
+        ("stream_facts_late_customers", {"batches": 1}),
+    ],
+)
+def test_a_small_batch_reads_a_small_share_of_a_large_table(
+    spark, tmp_path, monkeypatch, name, options
+):
+    monkeypatch.setattr(keyed, "SMALL_BYTES", 0)
+    size = 100_000
+
+    def run(month: int, numbers: range) -> DataFrame:
+        orders = [order(f"O{n}", sls_cust_id=n, sls_quantity=month) for n in numbers]
+        places = [{"cid": f"CU{n}", "cntry": str(month)} for n in numbers]
+        data_dir = write_tables(
+            tmp_path / "data",
+            crm_sales=load(orders, at(month)),
+            crm_customers=load([customer(n, f"CU{n}") for n in numbers], at(month, 2)),
+            erp_locations=load(places, at(month)),
+        )
+        return getattr(jobs, name)(spark, data_dir, str(tmp_path / "root"), **options)
+
+    run(1, range(size))
+    with event_log(spark, tmp_path / "log"):
+        rows = run(2, range(0, size, size // 5))
+    assert 0 < rows_read(tmp_path / "log") < size / 8
+    assert_table(rows, stated(str(tmp_path / "data"), name))
+
+
 def test_enriched_lines_keep_the_labels_of_the_run_that_appended_them(spark, tmp_path):
     for month, customers in ((1, []), (2, [customer(7)])):
         data_dir = write_tables(

@@ -10,11 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.files import materialize
+from smeltery.files import Location, materialize
 from smeltery.files.scratch import shared_folder
+from smeltery.operators import pruning
 from smeltery.operators.merge_rules import Accumulate, LatestWins
-from smeltery.streaming.flows import append_stream
+from smeltery.streaming.flows import append_stream, copy_changes
 from smeltery.tables import AppendTable, Batch, KeyedTable, SnapshotTable
+from smeltery.tables.append import WITH_CHANGE_FEED
 from tests.support import assert_rows, files_under, frame
 
 LATEST = LatestWins(["key"], ["step"], delete_when="value = 'gone'")
@@ -63,6 +65,17 @@ class TestKeyedTable:
         assert_rows(table.read(then).where("step > 0"), first)
         assert len(table.describe().parts) == 1
 
+    @pytest.mark.parametrize("listed_keys", [0, 9])
+    def test_a_sorted_table_finds_keys_by_name_or_by_range(
+        self, spark, folder, monkeypatch, listed_keys
+    ):
+        monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", listed_keys)
+        table = KeyedTable(folder, LATEST, small_bytes=0, sorted_by=["key"])
+        table.merge(bulk(spark, 0, 5000).union(updates(spark, (None, 0, "x"))))
+        for keys in ([], [None], [None, "17", "4999"]):
+            wanted = frame(spark, "key string", zip(keys))
+            assert_rows(table.read_keys(wanted).select("key"), zip(keys))
+
     def test_small_merges_leave_the_bulk_of_the_table_alone(self, spark, folder):
         table = KeyedTable(folder, LATEST, small_bytes=20_000)
         table.merge(bulk(spark, 0, 20_000))
@@ -162,6 +175,42 @@ class TestAppendTable:
         append_stream(source.stream(), copy)
         assert_rows(copy.read().select("key"), [("a",), ("b",)])
 
+    def test_a_deleted_name_is_forgotten_once_its_folder_is_gone(self, spark, folder):
+        table = AppendTable(folder)
+        for key in "abc":
+            table.append(updates(spark, (key, 1, "x")), key)
+            table.delete(F.col("key") == key)
+        assert table.describe().retired == ["c"]
+
+    def test_a_late_reader_of_the_change_feed_gets_deleted_rows_both_ways(self, spark, folder):
+        table, received = AppendTable(folder / "t", WITH_CHANGE_FEED), AppendTable(folder / "r")
+        table.append(updates(spark, ("a", 1, "x"), ("b", 2, "y")))
+        table.delete(F.col("key") == "a")
+        copy_changes(table, received)
+        table.append(updates(spark, ("c", 3, "z")))
+        for _ in range(2):
+            copy_changes(table, received)
+        inserts = [("a", 1, "x", 1), ("b", 2, "y", 1), ("c", 3, "z", 3)]
+        expected = [("delete", "a", 1, "x", 2), *(("insert", *row) for row in inserts)]
+        assert_rows(received.read(), expected)
+        with pytest.raises(ValueError, match="change feed"):
+            received.changes(0, 1)
+
+    def test_an_append_looks_up_no_more_paths_as_versions_pile_up(self, spark, folder, monkeypatch):
+        table, lookups, exists = AppendTable(folder), [], Location.exists
+        table.create(updates(spark).schema)
+        monkeypatch.setattr(Location, "names", None)
+        monkeypatch.setattr(Location, "exists", lambda path: lookups.append(path) or exists(path))
+        counts = []
+        for _ in range(2):
+            for number in range(20):
+                table.record(filler=number)
+            lookups.clear()
+            table.append(updates(spark))
+            counts.append(len(lookups))
+        assert counts[0] == counts[1] < 8
+        assert AppendTable(folder).version == 43
+
 
 @pytest.mark.parametrize(
     ("table_type", "arguments", "write"),

@@ -9,11 +9,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery import FEEDS, Warehouse, jobs
 from smeltery.cli import main
+from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES, ERP_CUSTOMERS
-from tests.support import assert_rows, files_under, write_csv
+from smeltery.tables import keyed
+from tests.support import assert_rows, assert_table, files_under, write_csv
 
 RUN_DATE = date(2026, 2, 1)
 SALES_HEADER = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_sales"
@@ -134,6 +137,52 @@ def test_files_in_dated_subfolders_rank_by_their_paths(spark, tmp_path, files_pe
     assert_rows(orders, [("O1", 2.0, "sales.csv"), ("O2", 3.0, "sales.csv")])
 
 
+def test_a_later_run_wins_whatever_its_files_are_called(spark, tmp_path):
+    inbox, warehouse = tmp_path / "landing" / "crm_sales", Warehouse(spark, str(tmp_path / "root"))
+    for files in ({"sales_9.csv": 1, "sales_8.csv": 5}, {"sales_10.csv": 99}):
+        for name, amount in files.items():
+            write_csv(inbox, name, SALES_HEADER, f"O1,P1,1,20260101,{amount}")
+        warehouse.ingest(CRM_SALES, str(inbox.parent))
+        warehouse.refine(CRM_SALES)
+        assert warehouse.silver(CRM_SALES).first().sls_sales == files[max(files)]
+
+
+def test_rewrites_of_bronze_double_nothing_downstream(spark, warehouse, tmp_path):
+    def consume(root: str) -> tuple[int, int]:
+        arguments = (spark, warehouse.root.path, str(tmp_path / root))
+        health = jobs.stream_feed_health(*arguments).where("table_name = 'crm_sales'")
+        lines = jobs.stream_sales_enriched(*arguments)
+        return lines.count(), health.agg(F.sum("row_count")).first()[0]
+
+    wider = {"crm_sales": [f"{SALES_HEADER},sls_till", "O4,P1,2,1,25,7", "O5,P1,2,1,25,8"]}
+    warehouse.ingest(CRM_SALES, deliver(tmp_path / "landing", "2.csv", wider))
+    assert consume("early") == (5, 5)
+    warehouse.ingest(CRM_SALES, deliver(tmp_path / "landing", "3.csv", wider))
+    warehouse.promote(CRM_SALES, "sls_till")
+    warehouse.bronze_table(CRM_SALES).delete(F.col("sls_ord_num") == "O1")
+    assert consume("early") == (7, 7)
+    assert consume("late") == (6, 6)
+
+
+def test_a_purge_frees_the_files_that_the_same_run_wrote(warehouse, tmp_path):
+    warehouse.purge(CRM_SALES, date(9999, 1, 1))
+    assert not files_under(tmp_path / "root" / "bronze" / "crm_sales")
+
+
+def test_stored_sql_shows_a_new_session_what_the_library_sees(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_BYTES", 0)
+    warehouse = Warehouse(spark, str(tmp_path / "a root"), RUN_DATE)
+    for name, delivery in (("1.csv", FIRST_DELIVERY), ("2.csv", SECOND_DELIVERY)):
+        warehouse.update(deliver(tmp_path / "landing", name, delivery))
+        reader = spark.newSession()
+        for statement in warehouse.publish_sql().read_text().split(";")[:-1]:
+            reader.sql(statement)
+        for view in star.VIEWS:
+            assert_table(reader.table(view), spark.table(view).toArrow())
+    orders = reader.sql("SELECT sls_ord_num, sls_sales, file_name FROM silver_crm_sales")
+    assert_rows(orders, [("O1", None, "2.csv"), ("O2", 20.0, "1.csv"), ("O3", 30.0, "1.csv")])
+
+
 def test_a_mistyped_landing_folder_is_an_error_and_not_an_empty_run(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no landing folder"):
         Warehouse(spark, str(tmp_path / "root")).update(str(tmp_path / "lading"))
