@@ -20,13 +20,16 @@ CHUNK_BYTES = 256
 OVERLAP_BYTES = 16
 FILTER_BYTES = 4
 EMBEDDING_SIZE = 8
-FILTERS = 32
+FILTERS = 64
 HIDDEN_UNITS = 32
 
 #: Fills the chunk of a shorter text. UTF-8 never has this byte.
 PADDING = 0xFF
 
-_CHUNKS_AT_ONCE = 256
+_CHUNKS_AT_ONCE = 64
+
+#: A factor on each filter's output, by which training drops some.
+Gains = np.ndarray | int
 
 
 @dataclass(frozen=True)
@@ -58,12 +61,18 @@ class Chunks:
 
 @dataclass(frozen=True)
 class Training:
-    """Settings for Adam. Each step takes `batch_chunks` random chunks of `batch_texts` texts."""
+    """Settings for Adam. Each step takes `batch_chunks` random chunks of `batch_texts` texts.
+
+    It also silences the share `dropout` of the filters. Without that, a network with few examples
+    settles on one sign of a fault and ignores the others.
+    """
 
     steps: int = 400
     batch_texts: int = 32
     batch_chunks: int = 2
     learning_rate: float = 0.01
+    weight_decay: float = 0.001
+    dropout: float = 0.5
     seed: int = 0
 
 
@@ -78,7 +87,8 @@ class ByteNetwork:
 
         inputs = FILTER_BYTES * EMBEDDING_SIZE
         self.weights = {
-            "embedding": draw(256, EMBEDDING_SIZE, 0.5),
+            # All bytes start equally strong. A weak one would never win a maximum, and never learn.
+            "embedding": np.sign(draw(256, EMBEDDING_SIZE, 1)) / 2 + draw(256, EMBEDDING_SIZE, 0.1),
             "filters": draw(inputs, FILTERS, inputs**-0.5),
             # About minus the maximum over a chunk, so that the pooled responses start near 0.
             "filter_bias": np.full(FILTERS, -1, np.float32),
@@ -116,14 +126,17 @@ class ByteNetwork:
             places = random.integers(counts[texts], size=(training.batch_chunks, len(texts))).T
             batch = chunks[offsets[texts, None] + places]
             rate = training.learning_rate * min(1, 2 * (1 - step / (training.steps + 1)))
-            for name, slope in self.gradients(batch, labels[texts], weights[texts]).items():
+            gains = (random.random(FILTERS) >= training.dropout) / np.float32(1 - training.dropout)
+            for name, slope in self.gradients(batch, labels[texts], weights[texts], gains).items():
+                if not name.endswith("bias"):
+                    self.weights[name] *= 1 - training.weight_decay
                 mean[name] += 0.1 * (slope - mean[name])
                 square[name] += 0.01 * (slope**2 - square[name])
                 spread = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8
                 self.weights[name] -= rate * mean[name] / (1 - 0.9**step) / spread
 
     def gradients(
-        self, batch: np.ndarray, labels: np.ndarray, weights: np.ndarray
+        self, batch: np.ndarray, labels: np.ndarray, weights: np.ndarray, gains: Gains = 1
     ) -> dict[str, np.ndarray]:
         """The gradient of the weighted mean log loss, for bytes by text, chunk and position."""
         texts, per_text, _ = batch.shape
@@ -131,12 +144,13 @@ class ByteNetwork:
         windows = self._windows(chunks)
         responses = windows @ self.weights["filters"]
         strongest, rows = responses.argmax(axis=0), np.arange(len(chunks))[:, None]
-        pooled, hidden, log_odds = self._judge(responses[strongest, rows, np.arange(FILTERS)])
+        maxima = responses[strongest, rows, np.arange(FILTERS)]
+        pooled, hidden, log_odds = self._judge(maxima, gains)
 
         errors = (_sigmoid(log_odds.reshape(texts, per_text).mean(axis=1)) - labels) * weights
         at_output = np.repeat(errors, per_text).astype(hidden.dtype) / len(chunks)
         at_hidden = at_output[:, None] * self.weights["output"] * (hidden > 0)
-        at_pooled = at_hidden @ self.weights["hidden"].T
+        at_pooled = at_hidden @ self.weights["hidden"].T * gains
 
         # Only the window that gave a filter its maximum has any part in the result.
         at_windows = at_pooled[:, :, None] * self.weights["filters"].T
@@ -158,8 +172,9 @@ class ByteNetwork:
         windows = sliding_window_view(embedded, FILTER_BYTES * EMBEDDING_SIZE, axis=1)
         return windows[:, ::EMBEDDING_SIZE].swapaxes(0, 1)
 
-    def _judge(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pooled = maxima + self.weights["filter_bias"]
+    def _judge(self, maxima: np.ndarray, gains: Gains = 1) -> tuple[np.ndarray, ...]:
+        """From each chunk's strongest responses: its pooled and hidden layers, and its log-odds."""
+        pooled = (maxima + self.weights["filter_bias"]) * gains
         hidden = np.maximum(pooled @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
         return pooled, hidden, hidden @ self.weights["output"] + self.weights["output_bias"]
 
