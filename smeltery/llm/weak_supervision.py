@@ -40,7 +40,8 @@ class Rule:
         return F.when(F.expr(self.bad_if), BAD).when(F.expr(self.good_if), GOOD).otherwise(ABSTAIN)
 
 
-#: Rules on the columns of `text_signals`.
+#: Rules on the columns of `text_signals`. Most only ever object: votes for the mere absence of a
+#: fault move together, and the model would take their agreement for accuracy.
 PROSE_RULES = (
     Rule("plain_words", "n_plain_words < 0.7 * n_words", "n_plain_words > 0.9 * n_words"),
     Rule("symbols", bad_if="n_symbols > 0.1 * n_words"),
@@ -49,17 +50,9 @@ PROSE_RULES = (
         "n_capitals > 0.3 * word_chars",
         "n_capitals > 0.005 * word_chars AND n_capitals < 0.06 * word_chars",
     ),
-    Rule(
-        "punctuation",
-        "n_punctuation < 0.03 * n_words OR n_punctuation > 0.6 * n_words",
-        "n_punctuation > 0.1 * n_words AND n_punctuation < 0.35 * n_words",
-    ),
-    Rule(
-        "word_length",
-        "word_chars < 3 * n_words OR word_chars > 10 * n_words",
-        "word_chars > 4 * n_words AND word_chars < 7 * n_words",
-    ),
-    Rule("vocabulary", "n_distinct_words < 0.2 * n_words", "n_distinct_words > 0.55 * n_words"),
+    Rule("punctuation", bad_if="n_punctuation < 0.03 * n_words OR n_punctuation > 0.6 * n_words"),
+    Rule("word_length", bad_if="word_chars < 3 * n_words OR word_chars > 10 * n_words"),
+    Rule("vocabulary", bad_if="n_distinct_words < 0.2 * n_words"),
     Rule("repeated_phrases", bad_if="n_repeat_words > 0.3 * n_words"),
     Rule("repeated_lines", bad_if="n_dup_lines > 0.3 * n_lines"),
 )
