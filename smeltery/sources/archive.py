@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.files import Location, materialize
@@ -34,12 +34,8 @@ def read_archive(spark: SparkSession, data_dir: str, feed_name: str | None = Non
 
 def archived_headers(archive: DataFrame) -> DataFrame:
     """One row per archived file: its `header` names and the `header_line` they stand on."""
-    # No header stands later than this line, usually the first, so only a few texts are sorted.
-    latest_start = archive.groupBy(*FILE).agg(F.min("line_no").alias("start")).agg(F.max("start"))
-    early_lines = archive.where(F.col("line_no") <= latest_start.scalar())
-    first_lines = first_per_key(early_lines, FILE, ["line_no"])
     return materialize(
-        first_lines.select(
+        _first_lines(archive).select(
             *FILE, F.col("line_no").alias("header_line"), header_names("line_text").alias("header")
         )
     )
@@ -111,7 +107,15 @@ def _in_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
     """Every line with its `piece`, and a copy of the header for each piece after a file's first."""
     number = F.greatest(F.floor(F.col("line_no") / lines_per_piece), F.lit(0))
     lines = archive.withColumn("piece", F.lpad(number, 19, "0"))
+    if archive.where(F.col("line_no") >= lines_per_piece).isEmpty():
+        return lines
     starts = lines.groupBy(*FILE, "piece").agg(F.min("line_no").alias("start"))
-    further = starts.withColumn("line_no", F.min("start").over(Window.partitionBy(*FILE)))
-    headers = further.where("start > line_no").drop("start").join(archive, [*FILE, "line_no"])
-    return lines.unionByName(headers)
+    headers = lookup(starts, _first_lines(archive), FILE, "inner").where("start > line_no")
+    return lines.unionByName(headers.drop("start"))
+
+
+def _first_lines(archive: DataFrame) -> DataFrame:
+    # No header stands later than this line, usually the first, so only a few texts are sorted.
+    latest_start = archive.groupBy(*FILE).agg(F.min("line_no").alias("start")).agg(F.max("start"))
+    early_lines = archive.where(F.col("line_no") <= latest_start.scalar())
+    return first_per_key(early_lines, FILE, ["line_no"])
