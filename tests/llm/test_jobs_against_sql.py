@@ -10,7 +10,7 @@ from smeltery.llm.plain_sql import statement
 from tests.support import assert_table
 
 
-@pytest.mark.parametrize("name", ["repeated_passages", "near_duplicate_groups"])
+@pytest.mark.parametrize("name", ["repeated_passages", "near_duplicate_groups", "trigram_scores"])
 def test_job_gives_the_stated_rows(spark, sample_data, name):
     database = duckdb.connect()
     database.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
