@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import column
+
 SIDES = ("chosen", "rejected")
 
 
@@ -71,7 +73,7 @@ def format_preferences(
     counted = F.transform(F.array(cleaned), _with_shared_count)
     example = F.transform(counted, lambda pair: _render(pair, template, trained_roles))
     names = pairs.select(F.inline(example)).columns
-    others = [pairs[place] for place, name in enumerate(pairs.columns) if name.lower() not in names]
+    others = [column(name) for name in pairs.columns if name.lower() not in names]
     usable = (F.size("chosen_loss_spans") > 0) & (F.size("rejected_loss_spans") > 0)
     return pairs.select(*others, F.inline(example)).withColumn("usable", usable)
 
