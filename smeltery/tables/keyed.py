@@ -105,10 +105,11 @@ class KeyedTable(StoredTable):
         return self._commit(base, parts=self._write_part(base, self._combined(base)))
 
     def fold_due(self) -> None:
-        """Do now the folding that the next merge would, so that a backlog pays for its own."""
+        """Do now a large fold that the next merge would do, so that a backlog pays for its own."""
         base = self._latest()
-        if len(due := self._parts_to_fold(base.parts)) > 1:
-            kept = {name: size for name, size in base.parts.items() if name not in due}
+        due = self._parts_to_fold(base.parts)
+        kept = {name: size for name, size in base.parts.items() if name not in due}
+        if len(due) > 1 and sum(map(base.parts.get, due)) > FOLD_SHARE * sum(kept.values()):
             state = self.rule.combine(self._scan(base, due))
             self._commit(base, parts=kept | self._write_part(base, state))
 

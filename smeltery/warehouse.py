@@ -82,8 +82,8 @@ class Warehouse(Layers):
                 # With a segment per month, deleting a period rewrites two months at most.
                 month = F.concat(F.lit("adopted-"), utc_month("ingest_datetime"))
                 table.append_in_segments(history.read(feed), month)
+                self.refine(feed)
                 table.record(adopted=1)
-            self.refine(feed)
 
         in_parallel(self.spark, take_over, self.feeds)
 

@@ -144,6 +144,7 @@ def test_withdrawn_loads_give_way_to_what_they_had_overwritten(spark, tmp_path):
     assert Warehouse(spark, str(root)).bronze(CRM_SALES).count() == 3
 
 
+@pytest.mark.filterwarnings("error:erased rows may remain")
 def test_an_erased_customer_is_in_no_stored_file(spark, tmp_path):
     accounts = [customer(1, "CU-secret"), customer(1, "SHARED"), customer(None, " cusecret")]
     orders = [order("a", 20210131, sls_cust_id=1), order("b", 20210201, sls_cust_id=2)]
