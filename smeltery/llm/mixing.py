@@ -19,8 +19,9 @@ from smeltery.functions.columns import all_of, column
 from smeltery.llm.words import WORD
 from smeltery.operators.joins import lookup
 
-# An epoch's order is cut into 2 to this power stretches, and only one of them is ever sorted.
-_STRETCH_BITS = 12
+# An epoch's order is cut into stretches by this many leading bits of its keys, coarsely and then
+# finely. Only one fine stretch of each leaf is ever sorted.
+_STRETCH_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -157,14 +158,13 @@ def _with_cutoffs(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     leaves = budgets.selectExpr(
         "node", "CAST(budget DIV tokens AS INT) AS full_epochs", "budget % tokens AS room"
     )
-    placed = (
-        lookup(sizes, leaves.where("room > 0"), ["node"], "inner")
-        .withColumn("place", _place(F.col("full_epochs"), seed))
-        .withColumn("stretch", F.shiftright("place.key", 64 - _STRETCH_BITS))
-    )
-    last_stretches = _first_overflow(placed, "stretch")
-    candidates = lookup(placed.drop("room"), last_stretches, ["node", "stretch"], "inner")
-    cutoffs = _first_overflow(candidates, "place").selectExpr("node", "place AS cutoff")
+    rows = lookup(sizes, leaves.where("room > 0"), ["node"], "inner")
+    rows = rows.withColumn("place", _place(F.col("full_epochs"), seed))
+    for bits in _STRETCH_BITS:
+        rows = rows.withColumn("stretch", F.shiftright("place.key", 64 - bits))
+        last = _first_overflow(rows, "stretch")
+        rows = materialize(lookup(rows.drop("room"), last, ["node", "stretch"], "inner"))
+    cutoffs = _first_overflow(rows, "place").selectExpr("node", "place AS cutoff")
     return lookup(leaves.drop("room"), cutoffs, ["node"])
 
 

@@ -36,7 +36,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
 
 
 def test_each_leaf_takes_the_longest_prefix_of_its_epochs(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_STRETCH_BITS", 3)
+    monkeypatch.setattr(mixing, "_STRETCH_BITS", (2, 4))
     chance = random.Random(0)
     rows = [(n, chance.choice(["hot"] * 8 + ["a", None]), chance.randrange(40)) for n in range(900)]
     docs = frame(spark, "doc_id long, source string, size int", rows)
