@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.files import materialize
@@ -37,7 +37,6 @@ from smeltery.operators.spreading import spread
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 400_000
 
-_CLASS = ("class_id", "digest")
 _SIGNED = (
     "doc_id long, n_shingles long, digest binary, text string,"
     " signatures array<struct<signature long, indexed boolean>>"
@@ -76,12 +75,9 @@ class JaccardJoin:
         self._verifier = _Verifier(shingle_words, exact)
         self._signed = materialize(shards.apply(signer.sign, _SIGNED, frequencies))
         self._candidates = self._signed.where("digest IS NOT NULL")
+        classes = self._candidates.groupBy("digest")
         self._classes = materialize(
-            self._candidates.groupBy("digest").agg(
-                F.min("doc_id").alias("class_id"), F.count("*").alias("copies")
-            )
-            # A number for each distinct set, as rows with one id may have different texts.
-            .withColumn("set_id", F.monotonically_increasing_id())
+            classes.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
         )
 
     def members(self) -> DataFrame:
@@ -93,8 +89,7 @@ class JaccardJoin:
         alone = narrow.where("digest IS NULL").withColumns(
             {"class_id": F.col("doc_id"), "copies": F.lit(1)}
         )
-        classes = self._classes.drop("set_id")
-        in_classes = lookup(narrow.where("digest IS NOT NULL"), classes, ["digest"])
+        in_classes = lookup(narrow.where("digest IS NOT NULL"), self._classes, ["digest"])
         return in_classes.unionByName(alone).drop("digest")
 
     def pairs(self) -> DataFrame:
@@ -112,7 +107,7 @@ class JaccardJoin:
         found = materialize(self._verify(self._verifier.summaries, schema))
         links = found.groupBy("digest").agg(F.sum("links").alias("links"))
         rows = self._signed.select("doc_id", "n_shingles", "digest")
-        classes = lookup(self._classes.drop("set_id"), links, ["digest"])
+        classes = lookup(self._classes, links, ["digest"])
         linked = materialize(lookup(rows.where("digest IS NOT NULL"), classes, ["digest"]))
         edges = found.select("class_id", "reaches").union(linked.select("doc_id", "class_id"))
         everyone = linked.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
@@ -125,9 +120,8 @@ class JaccardJoin:
 
     def _pools(self) -> DataFrame:
         """Each set's `pools`: two sets that share an indexed signature have one in common."""
-        signed = self._candidates.withColumnRenamed("doc_id", "class_id")
-        representatives = lookup(signed, self._classes, _CLASS, "inner")
-        postings = representatives.select("set_id", "n_shingles", F.inline("signatures"))
+        representatives = only(self._candidates, self._classes.selectExpr("class_id AS doc_id"))
+        postings = representatives.select(_set_id(), "n_shingles", F.inline("signatures"))
         owners = (
             postings.groupBy("signature")
             .agg(
@@ -148,14 +142,15 @@ class JaccardJoin:
         seats = materialize(self._pools()).withColumn("pool", F.explode("pools"))
         load = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
         pools = seats.groupBy("pool").agg(F.ceil(load).alias("blocks"))
-        seats = materialize(lookup(lookup(seats, pools, ["pool"]), self._classes, ["set_id"]))
+        classes = self._classes.select(_set_id(), "*")
+        seats = materialize(lookup(lookup(seats, pools, ["pool"]), classes, ["set_id"]))
         seated = only(self._candidates, seats.selectExpr("class_id AS doc_id"))
         texts = seated.selectExpr("doc_id AS class_id", "digest", "text")
         work = seats.agg(F.sum(F.col("n_shingles") * F.col("blocks"))).first()[0] or 0
         partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         batches = max(partitions, work // BLOCK_SHINGLES)
         tiles = (
-            lookup(seats, texts, _CLASS, "inner")
+            lookup(seats, texts, ["class_id", "digest"], "inner")
             .withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
             .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
             .selectExpr(
@@ -270,6 +265,11 @@ class _Verifier:
             yield _Links(first + left[one], first + right[other], jaccard)
 
 
+def _set_id() -> Column:
+    """A short name for a set. Its `class_id` is none, as rows with one id may differ in text."""
+    return F.xxhash64("digest").alias("set_id")
+
+
 def _in_tile_order(rows: pa.Table) -> pa.Table:
     """Rows sorted by tile and id, with each set once even if its representative is repeated."""
     keys = ["pool", "tile", "class_id", "set_id"]
