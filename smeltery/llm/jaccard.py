@@ -170,8 +170,18 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep the document with the smallest id of each group of `JaccardJoin(docs, **options)`."""
-    return without(docs, JaccardJoin(docs, **options).groups().where("component_id < doc_id"))
+    """Keep the document with the smallest id of each group of `JaccardJoin(docs, **options)`.
+
+    Of rows with the same id and text, one stays. Rows without words or without an id all do.
+    """
+    groups = JaccardJoin(docs, **options).groups()
+    linked = groups.where("component_id < doc_id OR n_links > 0")
+    linked = materialize(linked.groupBy("doc_id", "component_id").count())
+    repeated = linked.where("component_id = doc_id AND count > 1")
+    others = without(docs, linked.where("component_id < doc_id OR count > 1"))
+    if repeated.isEmpty():
+        return others
+    return others.union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 @dataclass(frozen=True)
