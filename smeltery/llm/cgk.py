@@ -25,6 +25,7 @@ SIZE_RATIO = 1.25
 KEYS_PER_WALK = 16
 TRIALS = 400
 
+_HOPELESS_WALKS = 1000
 _WORDS_AT_ONCE = 1 << 17
 
 
@@ -213,6 +214,8 @@ def _enough_walks(items: list[np.ndarray], size: int, tolerance: Tolerance) -> l
     allowed = max(0, TRIALS * miss_rate - 2 * math.sqrt(TRIALS * miss_rate * (1 - miss_rate)))
     walks = []
     while len(edited) > allowed:
+        if len(walks) == _HOPELESS_WALKS:
+            raise ValueError(f"{tolerance} is out of reach at {size} words; take fewer samples")
         walks.append(Walk.draw(random, size, tolerance.samples))
         missed = (walks[-1].keys(originals) != walks[-1].keys(edited)).all(axis=0)
         originals, edited = originals[missed], edited[missed]

@@ -22,7 +22,7 @@ from smeltery.llm.cgk import ItemIndex, Tolerance
 from smeltery.llm.documents import id_and_text, valid_text, without
 from smeltery.llm.words import Texts, Words, in_slices, raw_bytes
 
-#: One index holds about this many items or bytes of them at most, which makes some 100 MB.
+#: One index holds about this many items or bytes of them at most, which takes under 100 MB.
 BLOCK_ITEMS = 10_000
 BLOCK_BYTES = 8 << 20
 

@@ -62,6 +62,15 @@ def test_recall_reaches_its_target_and_every_match_is_true(share_of_edits):
         assert row == item and (edits, end) == plain_alignment(items[item], texts[row])
 
 
+def test_items_of_any_length_are_indexed_but_an_impossible_recall_is_refused():
+    items = [" ".join(f"w{size}x{place}" for place in range(size)) for size in range(1, 13)]
+    words = plain_words(pa.array(items))
+    found = ItemIndex(words, Tolerance()).matches(words)
+    assert sorted(match[:2] for match in found) == [(row, row) for row in range(12)]
+    with pytest.raises(ValueError, match="out of reach"):
+        ItemIndex(words, Tolerance(samples=20))
+
+
 @pytest.mark.parametrize("block_items", [1000, 2])
 def test_case_punctuation_and_a_few_edits_hide_nothing(spark, block_items):
     long_text = " ".join(prose(random.Random(0), 300_000))
