@@ -22,6 +22,9 @@ from smeltery.llm.documents import id_and_text
 from smeltery.llm.shards import TOTALS, Columns, KeySpace, Shards
 from smeltery.llm.words import Words
 
+# Short n-grams repeat a lot, so larger shards send fewer keys for their size.
+_SHARD_BYTES = 6 << 20
+
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double"
 
 
@@ -51,7 +54,7 @@ def backoff_scores(
     rows = _in_role(docs, scored=True, counted=corpus is None)
     if corpus is not None:
         rows = rows.unionByName(_in_role(corpus, scored=False, counted=True))
-    shards = Shards(rows)
+    shards = Shards(rows, _SHARD_BYTES)
     model = _Backoff(shards.key_space(spare_bits, keys_per_word=order), order, penalty)
     counts = shards.ask(model.count_ngrams, model.space, TOTALS)
     per_word = F.try_divide("log10_score", "n_words")

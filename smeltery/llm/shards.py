@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 from smeltery.llm.arrays import run_offsets
 from smeltery.llm.packing import pack, unpack
 
-SHARD_BYTES = 6 << 20
+#: A task needs some twenty times this much memory for the arrays of one shard.
+SHARD_BYTES = 3 << 20
 
 #: A part is meant to get up to 2 to this power keys.
 PART_SIZE_BITS = 21
@@ -80,10 +81,10 @@ TOTALS = Aggregate(_sum_counts, takes=("key", "count"), gives=("total",))
 class Shards:
     """Rows with a `doc_id` and a `text`, dealt into shards. Their size is measured at once."""
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
         self._bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self._at_least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(self._at_least, math.ceil(self._bytes / SHARD_BYTES))
+        count = max(self._at_least, math.ceil(self._bytes / shard_bytes))
         self._rows = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
 
     def key_space(self, spare_bits: int, keys_per_word: int = 1) -> KeySpace:
