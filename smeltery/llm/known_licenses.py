@@ -1,6 +1,6 @@
-"""Short licences and common one-line notices, under their SPDX identifiers.
+"""Common licences, file headers and one-line notices, under their SPDX identifiers.
 
-Long licences such as the GPL are not bundled; `licenses.read_license_folder` reads them from files.
+Short texts are given in full, and long ones such as the GPL by their digests.
 """
 
 from __future__ import annotations
@@ -69,6 +69,40 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
+
+_APACHE_HEADER = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License.
+"""
+
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
 #: The standard wording of each licence, without title and copyright line.
 LICENSE_TEXTS = {
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
@@ -76,6 +110,40 @@ LICENSE_TEXTS = {
     "BSD-3-Clause": _BSD_GRANT + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
     "ISC": _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,
     "MIT": _MIT,
+    "Zlib": _ZLIB,
+}
+
+#: The headers that licences ask to have put at the top of a file.
+LICENSE_HEADERS = {"Apache-2.0": _APACHE_HEADER, "MPL-2.0": _MPL_HEADER}
+
+#: The `licenses.canonical_digest` of each long licence as published. One that has an appendix is
+#: also listed without it, ending after and before the words "END OF TERMS AND CONDITIONS".
+LONG_LICENSE_DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1": "Apache-2.0",
+    "5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a": "Artistic-1.0-Perl",
+    "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3",
+    "8d7b6513ec44fe18503ceaeebd256daabb73f38e97cbff7b4820175996051597": "GPL-1.0",
+    "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911": "GPL-1.0",
+    "ac75feb5a9de76b37b1837142552adec4ab94813e23b2356424b64fadd4e548d": "GPL-1.0",
+    "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367": "GPL-2.0",
+    "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370": "GPL-2.0",
+    "61c7594478130a1142eb250d89fafcca97fdbdfd932a922a1164815dcea8d299": "GPL-2.0",
+    "0ca57fe0f42f95e1d5143885176889b56e96db8ca78848c56662fe47b6955654": "GPL-3.0",
+    "38ff74dacee7987c69acbd87ef82c7854215b42f41453abbf31a150025907a3b": "GPL-3.0",
+    "af03cab50f9ca77b9b8f3c832f12bf0abb7392d961bbe0504e7e0289f2ae4bb1": "GPL-3.0",
+    "e43923c76919f9b75b46bcc51c06a20dee05448dcf544403007b9fcfb282e09f": "LGPL-2.0",
+    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0",
+    "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48": "LGPL-2.0",
+    "4e1e3e9cd73c69530de9be8b40e9c7cd22f65a2c41687179891e336be3b83495": "LGPL-2.1",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1",
+    "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7": "MPL-1.1",
+    "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d": "MPL-2.0",
 }
 
 #: What titles and notices call each licence, besides its identifier.
@@ -96,6 +164,7 @@ LICENSE_NAMES = {
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
     "MIT": ("MIT License", "MIT License (MIT)"),
     "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
+    "Zlib": ("zlib License",),
 }
 
 #: A notice is a subject, a verb and a licence's name, with or without an article.
@@ -109,6 +178,7 @@ RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
 def known_wordings() -> list[tuple[str, str]]:
     """Every bundled way to state a licence, as its identifier and a text."""
     wordings = [(RIGHTS_RESERVED, "All rights reserved."), *LICENSE_TEXTS.items()]
+    wordings += LICENSE_HEADERS.items()
     for identifier, names in LICENSE_NAMES.items():
         wordings.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         notices = product(NOTICE_SUBJECTS, NOTICE_VERBS, _ARTICLES, (identifier, *names))

@@ -1,19 +1,21 @@
 """Recognising licences by the digest of their canonical form, in Spark expressions alone.
 
-The canonical form follows the SPDX matching guidelines. Any change of wording beyond them gives
-another digest, so a licence with an added or altered clause is never taken for the original.
+The canonical form follows the SPDX matching guidelines, which also leave the holder's name open in
+a few places. Any change of wording beyond them gives another digest, so a licence with an added or
+altered clause is not taken for the original.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.files import Location, materialize
 from smeltery.llm.documents import id_and_text
-from smeltery.llm.known_licenses import known_wordings
+from smeltery.llm.known_licenses import LONG_LICENSE_DIGESTS, known_wordings
 from smeltery.operators.joins import lookup
 
 #: Spellings that mean the same in a licence, as they read without spaces and punctuation.
@@ -53,12 +55,33 @@ _COPYRIGHT_LINE = (
 )
 _LIST_MARKER = r"(?m)^[^\p{L}\p{N}\n]*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 
+# Where permissive licences name their holder, as they read without spaces and punctuation, and what
+# is left of each place. Only a text that disclaims liability is searched for them.
+_DISCLAIMER = "beliableforany"
+_NAME = ".{1,100}?"
+_NAMED_PLACES = {
+    f"neitherthenames?of{_NAME}maybeusedtoendorse": "nonamemaybeusedtoendorse",
+    f"thenames?of{_NAME}maynotbeusedtoendorse": "nonamemaybeusedtoendorse",
+    f"isprovidedby{_NAME}asisandanyexpress(?:ed)?": "isprovidedasisandanyexpress",
+    f"asisand{_NAME}disclaims?allwarranties": "asisanddisclaimsallwarranties",
+    f"innoeventshall{_NAME}{_DISCLAIMER}": f"innoeventshall{_DISCLAIMER}",
+}
+
 
 def bundled_licenses(spark: SparkSession) -> DataFrame:
     """The wordings of `known_licenses`, as `license` and `text`."""
-    wordings = json.dumps([{"license": name, "text": text} for name, text in known_wordings()])
-    layout = "array<struct<license: string, text: string>>"
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(wordings), layout)))
+    return _constant_table(spark, "text", known_wordings())
+
+
+def bundled_digests(spark: SparkSession) -> DataFrame:
+    """All that `known_licenses` knows, long licences included, as `license` and `digest`."""
+    long = ((name, digest) for digest, name in LONG_LICENSE_DIGESTS.items())
+    return license_digests(bundled_licenses(spark)).union(_constant_table(spark, "digest", long))
+
+
+def license_digests(wordings: DataFrame) -> DataFrame:
+    """Rows of `license` and `text` as `license` and `digest`, to store or add to bundled ones."""
+    return wordings.select("license", canonical_digest(F.col("text")).alias("digest"))
 
 
 def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +94,8 @@ def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_digest(text: Column) -> Column:
     """The SHA-256 of a text's letters and digits, in lower case and with one spelling of each word.
 
-    Copyright lines and list markers do not count. Null if nothing is left.
+    Copyright lines and list markers do not count, nor do up to 100 letters where a BSD, ISC or MIT
+    text names its holder. Null if nothing is left.
     """
     return _digest(_canonical_lines(text))
 
@@ -79,8 +103,8 @@ def canonical_digest(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Join each whole text, and each whole line, with the digests of `known` licence wordings.
 
-    `known` has a `license` and a `text`, and defaults to the bundled ones. Spark broadcasts the
-    digests if they are few. Returns `doc_id` and
+    `known` has a `license` and either its `text` or its `digest`, and defaults to the bundled
+    ones. Spark broadcasts the digests if they are few. Returns `doc_id` and
 
     - `digest`: the `canonical_digest` of the whole text;
     - `license`: the licence that the whole text is, else null;
@@ -90,8 +114,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     the same digest give one row. Of licences with the same wording, the first by name is reported.
     Other columns are ignored.
     """
-    known = bundled_licenses(docs.sparkSession) if known is None else known
-    digests = known.groupBy(canonical_digest(F.col("text")).alias("unit_digest"))
+    known = bundled_digests(docs.sparkSession) if known is None else known
+    digests = license_digests(known) if "text" in known.columns else known
+    digests = digests.groupBy(F.col("digest").alias("unit_digest"))
     digests = materialize(digests.agg(F.min("license").alias("found")))
 
     # The whole text is unit 0. Exploding the canonical text first has it computed only once.
@@ -116,6 +141,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _constant_table(spark: SparkSession, value: str, rows: Iterable[tuple[str, str]]) -> DataFrame:
+    """Pairs as the columns `license` and `value`, in a plan that starts no Python worker."""
+    records = json.dumps([{"license": name, value: content} for name, content in rows])
+    layout = f"array<struct<license: string, {value}: string>>"
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), layout)))
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits of each line that counts."""
     text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
@@ -125,6 +157,13 @@ def _canonical_lines(text: Column) -> Column:
 
 def _digest(lines: Column) -> Column:
     text = F.replace(lines, F.lit("\n"), F.lit(""))
+    text = F.when(text.contains(_DISCLAIMER), _without_names(text)).otherwise(text)
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return F.when(lines.rlike(r"[^\n]"), F.sha2(text, 256))
+
+
+def _without_names(text: Column) -> Column:
+    for named, unnamed in _NAMED_PLACES.items():
+        text = F.regexp_replace(text, named, unnamed)
+    return text

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from smeltery.llm.known_licenses import LICENSE_TEXTS, RIGHTS_RESERVED
+from smeltery.llm.known_licenses import LICENSE_HEADERS, LICENSE_TEXTS, RIGHTS_RESERVED
 from smeltery.llm.licenses import (
-    bundled_licenses,
-    canonical_digest,
+    bundled_digests,
+    license_digests,
     read_license_folder,
     scan_licenses,
 )
@@ -18,6 +20,16 @@ from tests.support import assert_rows
 
 MIT, BSD = LICENSE_TEXTS["MIT"], LICENSE_TEXTS["BSD-3-Clause"]
 
+# Where Debian and its derivatives keep the published texts, and the licence that each file is.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_NAMES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3")},
+    **{name: name for name in ("LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+
 
 def assert_licenses(spark, cases: list[tuple[str, str | None]]) -> None:
     found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
@@ -48,6 +60,44 @@ def test_any_other_change_of_wording_is_no_match(spark):
     assert_licenses(spark, [(text, None) for text in changed])
 
 
+def test_a_holder_may_be_named_within_the_text_but_a_clause_may_not_hide_there(spark):
+    flat = " ".join(BSD.replace("1.", "").replace("2.", "").replace("3.", "").split())
+    named = flat.replace("the copyright holder nor", "Acme Ltd. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "ACME")
+    named = named.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "ACME")
+    endorsement = "Neither the name of Acme Ltd. nor the names of its contributors may"
+    clause = "ACME, TO WHICH EVERY USER OWES A YEARLY FEE AND A REPORT ON ALL COPIES MADE, " * 2
+    assert_licenses(
+        spark,
+        [
+            (named, "BSD-3-Clause"),
+            (named.replace(endorsement, "The name of Ann Other may not"), "BSD-3-Clause"),
+            (LICENSE_TEXTS["ISC"].replace("THE AUTHOR", "ANN OTHER"), "ISC"),
+            (MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "ANN OTHER"), "MIT"),
+            (named.replace(endorsement, "The name of Ann Other may"), None),
+            (named.replace("SHALL ACME", f"SHALL {clause}"), None),
+        ],
+    )
+
+
+def test_a_file_header_is_recognised_inside_a_comment(spark):
+    headers = [(f"Copyright 2031 Acme{text}", name) for name, text in LICENSE_HEADERS.items()]
+    assert_licenses(spark, [(textwrap.indent(text, "// "), name) for text, name in headers])
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no published licence texts")
+def test_the_digests_of_long_licences_are_those_of_the_published_texts(spark):
+    cases = []
+    for file, name in PUBLISHED_NAMES.items():
+        text = (PUBLISHED / file).read_text()
+        terms, end, _ = text.rpartition("END OF TERMS AND CONDITIONS")
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2031 Ann Other")
+        variants = [text, textwrap.indent(filled_in.upper(), "# "), terms, terms + end]
+        cases += [(variant, name) for variant in variants if variant]
+        cases.append((f"{text}\nNot for resale.", None))
+    assert_licenses(spark, cases)
+
+
 def test_notices_count_only_as_whole_lines(spark):
     lines = ["# SPDX-License-Identifier: MIT", "prose", "Licenced under CC BY-NC 4.0."] * 2
     rows = [(1, "\n".join(lines)), (2, "Not licensed under MIT."), (3, "x\nAll Rights Reserved")]
@@ -66,8 +116,15 @@ def test_licences_can_come_from_a_folder(spark, tmp_path):
     assert "Python" not in plan_of(found)
 
 
+def test_own_digests_can_be_added_to_the_bundled_ones(spark):
+    own = documents(spark, [(1, "Do as you like.")]).withColumn("license", F.lit("House"))
+    known = bundled_digests(spark).union(license_digests(own))
+    found = scan_licenses(documents(spark, [(1, "DO AS YOU LIKE"), (2, MIT)]), known)
+    assert_rows(found.select("doc_id", "license"), [(1, "House"), (2, "MIT")])
+
+
 def test_no_two_bundled_licences_share_a_digest(spark):
-    digests = bundled_licenses(spark).groupBy(canonical_digest(F.col("text")))
+    digests = bundled_digests(spark).groupBy("digest")
     assert digests.agg(F.count_distinct("license").alias("names")).where("names > 1").isEmpty()
 
 
