@@ -91,7 +91,7 @@ class _Backoff:
     def score(self, docs: pa.Table, joined: Columns) -> pa.Table:
         """Give each word the score of its longest known n-gram, and sum per document."""
         words, counted = self._read(docs)
-        totals = joined["total"].view(np.int64)
+        totals = joined["count"].view(np.int64)
         exploded = [self._explode(words, size) for size in range(1, self.order + 1)]
         sent, _ = np.unique(np.concatenate([keys for _, keys in exploded]), return_counts=True)
 

@@ -79,6 +79,9 @@ class JaccardJoin:
         self._classes = materialize(
             classes.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
         )
+        if shards.has_hot_row:
+            # Representatives are picked by id, which would send all its repeats to one tile.
+            self._candidates = materialize(self._candidates.dropDuplicates(["doc_id", "digest"]))
 
     def members(self) -> DataFrame:
         """Every row's `doc_id` and `n_shingles`, and the class of rows with the same set.
@@ -201,7 +204,7 @@ class _Signer:
         """Every row's size and, if it can have a partner, its digest, text and signatures."""
         sets = ShingleSets.of(docs["text"], self.shingle_words)
         _, entries = np.unique(self.space.keys(sets.tokens), return_inverse=True)
-        frequencies = counted["total"].view(np.int64)[entries]
+        frequencies = counted["count"].view(np.int64)[entries]
         unshared = segment_sums(frequencies == 1, sets.offsets)
         hopeful = (sets.sizes > 0) & (unshared <= self.prefixes.may_lack(sets.sizes))
         hopeful &= docs["doc_id"].is_valid().to_numpy()

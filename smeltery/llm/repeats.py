@@ -87,7 +87,7 @@ class _Search:
         return {"key": distinct, "count": counts, "is_anchor": is_anchor}
 
     def extend_hits(self, docs: pa.Table, hit_anchors: Columns) -> Columns:
-        """The distinct passages around hits, each with the shard's first document to have it."""
+        """The distinct passages around hits: who has each first, and whether another has again."""
         words = Words.of(docs["text"])
         starts, keys = _windows(docs, words, self.block, self.anchor_space)
         hits = starts[find(keys, hit_anchors["key"]) >= 0]
@@ -101,11 +101,10 @@ class _Search:
         keys = self.passage_space.keys(words.window_hashes(grown, self.min_words))
         checks = words.window_hashes(grown, self.min_words, variant=1) >> (64 - _CHECK_BITS)
         ids = _ids(docs)[words.rows[grown]]
-        order, runs = _group_passages(keys, checks)
-        first = np.minimum.reduceat(ids[order], runs[:-1])
-        again = np.maximum.reduceat(ids[order], runs[:-1]) > first
-        once = order[runs[:-1]]
-        return {"key": keys[once], "check": checks[once], "first": first, "again": again}
+        passages = {"key": keys, "check": checks, "first": ids, "again": np.zeros_like(ids)}
+        distinct, into = _REPEATED_PASSAGES.fold(passages)
+        distinct["again"][into[ids > distinct["first"][into]]] = 1
+        return distinct
 
     def cut(self, docs: pa.Table, repeated: Columns) -> pa.Table:
         """Chain the passages that an earlier document has into repeats, and remove those."""
@@ -148,11 +147,6 @@ def _windows(
     return starts, space.keys(words.window_hashes(starts, size))
 
 
-def _group_passages(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((checks, keys))
-    return order, run_offsets(keys[order], checks[order])
-
-
 def _without_words(words: Words, lefts: np.ndarray, rights: np.ndarray) -> pa.Array:
     """The texts without the bytes from each left word up to its right word or the text's end."""
     rows = words.rows[lefts]
@@ -165,26 +159,23 @@ def _without_words(words: Words, lefts: np.ndarray, rights: np.ndarray) -> pa.Ar
     return from_bytes(words.data[kept], words.text_offsets - removed, pa.string())
 
 
-def _hit_anchors(sent: Columns) -> Columns:
+def _hit_anchors(windows: Columns, overall: Columns) -> Columns:
     """The anchors that some window other than the block itself equals."""
-    entries = find(sent["key"], sent["key"][sent["is_anchor"] > 0])
-    probes = np.flatnonzero(entries >= 0)
-    occurrences = np.bincount(entries[probes], sent["count"][probes])
-    hits = probes[occurrences[entries[probes]] > 1]
-    return {"shard": sent["shard"][hits], "key": sent["key"][hits]}
+    hits = (overall["is_anchor"] > 0) & (overall["count"] > 1)
+    return {name: windows[name][hits] for name in ("shard", "key")}
 
 
-def _repeated_passages(sent: Columns) -> Columns:
+def _repeated_passages(passages: Columns, overall: Columns) -> Columns:
     """Each passage's first document, for the shards in which a later one has it."""
-    own_first = sent["first"].view(np.int64)
-    order, runs = _group_passages(sent["key"], sent["check"])
-    first = np.empty_like(own_first)
-    first[order] = np.repeat(np.minimum.reduceat(own_first[order], runs[:-1]), np.diff(runs))
-    repeated = (own_first > first) | (sent["again"] > 0)
-    return {name: sent[name][repeated] for name in ("shard", "key")} | {"first": first[repeated]}
+    repeated = (passages["first"].view(np.int64) > overall["first"]) | (passages["again"] > 0)
+    found = passages | {"first": overall["first"]}
+    return {name: found[name][repeated] for name in ("shard", "key", "first")}
 
 
-_HIT_ANCHORS = Aggregate(_hit_anchors, takes=("key", "count", "is_anchor"), gives=("key",))
+_HIT_ANCHORS = Aggregate({"count": np.add, "is_anchor": np.maximum}, _hit_anchors, gives=("key",))
 _REPEATED_PASSAGES = Aggregate(
-    _repeated_passages, takes=("key", "check", "first", "again"), gives=("key", "first")
+    {"first": np.minimum, "again": np.maximum},
+    _repeated_passages,
+    gives=("key", "first"),
+    by=("key", "check"),
 )

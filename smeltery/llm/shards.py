@@ -9,31 +9,40 @@ One Spark row per position would shuffle many times the size of the text. Instea
 4. The shard meets its results in a cogroup, which reuses the shuffle of step 1.
 
 Shards and parts grow in number with the corpus, not in size. A key leaves a shard once however
-often it occurs there, so frequent phrases and large groups of copies make no hot partition. Every
-step depends only on the set of rows that it gets, so Spark can redo any of them.
+often it occurs there, so frequent phrases and large groups of copies make no hot partition. Where
+even one entry from every shard is too much for a part, groups of shards first fold theirs in
+*relays*. Every step depends only on the set of rows that it gets, so Spark can redo any of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.llm.arrays import run_offsets
+from smeltery.files import materialize
+from smeltery.llm.arrays import run_offsets, segment_numbers
 from smeltery.llm.packing import pack, unpack
+from smeltery.operators.joins import lookup
 
 #: A task needs some twenty times this much memory for the arrays of one shard.
 SHARD_BYTES = 3 << 20
 
+#: Bounds a shard of very short or empty texts.
+SHARD_ROWS = 50_000
+
 #: A part is meant to get up to 2 to this power keys.
 PART_SIZE_BITS = 21
 
+#: The most shards that one task hears from. A part that more send keys to is served by relays.
+MAX_SENDERS = 1 << 22
+
 #: Only for sizing: the bytes that a word and its space take.
 _BYTES_PER_WORD = 6
 
@@ -57,35 +66,78 @@ class KeySpace:
 
 @dataclass(frozen=True)
 class Aggregate:
-    """What a part computes: `function` gets `shard` and the columns in `takes`, for every key sent.
+    """What a part makes of the entries that shards send it.
 
-    It returns `shard` and the columns in `gives`, for all or some of those rows, in their order.
+    Entries that agree in the columns `by` are folded into one, each other column by its one of
+    `reducers`, as signed integers. `answer` gets the entries with their `shard`, and beside each
+    its folded values. It returns `shard` and the columns in `gives`, for all or some of the
+    entries, in their order.
     """
 
-    function: Callable[[Columns], Columns]
-    takes: Sequence[str]
+    reducers: Mapping[str, np.ufunc]
+    answer: Callable[[Columns, Columns], Columns]
     gives: Sequence[str]
+    by: Sequence[str] = ("key",)
+
+    @property
+    def takes(self) -> Sequence[str]:
+        return (*self.by, *self.reducers)
+
+    def fold(self, entries: Columns) -> tuple[Columns, np.ndarray]:
+        """The folded entries in key order, and which of them each given entry went into."""
+        order = np.lexsort([entries[name] for name in reversed(self.by)])
+        runs = run_offsets(*(entries[name][order] for name in self.by))
+        folded = {name: entries[name][order[runs[:-1]]] for name in self.by}
+        for name, reducer in self.reducers.items():
+            folded[name] = reducer.reduceat(entries[name].view(np.int64)[order], runs[:-1])
+        into = np.empty_like(order)
+        into[order] = segment_numbers(np.diff(runs))
+        return folded, into
+
+    def reply(self, sent: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
+        """Answer the rows sent to a part, or to a relay that has its folded values `from_above`."""
+        entries = _unpacked(sent)
+        folded, into = self.fold(entries)
+        overall = folded if from_above is None else _unpacked(from_above)
+        beside = {name: overall[name].view(np.int64)[into] for name in self.reducers}
+        answers = self.answer(entries, beside)
+        return _packed(answers["shard"], sent["part"][0].as_py(), answers, self.gives)
+
+    def for_relays(self) -> Aggregate:
+        """The same folding, answered with the folded values themselves."""
+        return replace(self, answer=_with_folded_values, gives=tuple(self.reducers))
 
 
-def _sum_counts(sent: Columns) -> Columns:
-    _, entry = np.unique(sent["key"], return_inverse=True)
-    table = np.zeros(len(entry), np.uint64)
-    np.add.at(table, entry, sent["count"])
-    return {"shard": sent["shard"], "total": table[entry]}
+def _with_folded_values(entries: Columns, folded: Columns) -> Columns:
+    return {"shard": entries["shard"]} | folded
 
 
-#: Builds the part's piece of the count table and joins it back: one `total` for each key sent.
-TOTALS = Aggregate(_sum_counts, takes=("key", "count"), gives=("total",))
+#: Builds the part's piece of the count table and joins it back: the whole `count` of each key sent.
+TOTALS = Aggregate({"count": np.add}, _with_folded_values, gives=("count",))
 
 
 class Shards:
-    """Rows with a `doc_id` and a `text`, dealt into shards. Their size is measured at once."""
+    """Rows with a `doc_id` and a `text`, dealt into shards. Their size is measured at once.
+
+    Rows are dealt by a hash of id and text. If one row is repeated more often than a shard holds,
+    `has_hot_row` is set, and the rows are dealt by their place in the input instead. They are then
+    stored first, so that a task that is run again cannot deal them differently.
+    """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        self._bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        identity = F.xxhash64("doc_id", "text")
+        equal_rows = docs.groupBy(identity).agg(
+            F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
+        )
+        hot = F.expr(f"rows > {SHARD_ROWS} OR bytes - bytes / rows > {shard_bytes}")
+        sizes = equal_rows.agg(F.sum("rows"), F.sum("bytes"), F.bool_or(hot)).first()
+        rows, self._bytes, self.has_hot_row = sizes[0] or 0, sizes[1] or 0, bool(sizes[2])
+
         self._at_least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(self._at_least, math.ceil(self._bytes / shard_bytes))
-        self._rows = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+        self._count = math.ceil(max(self._at_least, self._bytes / shard_bytes, rows / SHARD_ROWS))
+        lot = F.xxhash64(F.monotonically_increasing_id()) if self.has_hot_row else identity
+        dealt = docs.withColumn("shard", F.pmod(lot, F.lit(self._count)))
+        self._rows = materialize(dealt) if self.has_hot_row else dealt
 
     def key_space(self, spare_bits: int, keys_per_word: int = 1) -> KeySpace:
         """Keys so wide that about one in 2 to the `spare_bits` equals another by accident."""
@@ -107,16 +159,10 @@ class Shards:
 
         def send(docs: pa.Table, *results: Columns) -> pa.Table:
             columns = keys_of(docs, *results)
-            shard = np.broadcast_to(docs["shard"][0].as_py(), len(columns["key"]))
-            return _packed(shard, space.parts(columns["key"]), columns, aggregate.takes)
+            parts = space.parts(columns["key"])
+            return _packed(docs["shard"][0].as_py(), parts, columns, aggregate.takes)
 
-        def reply(rows: pa.Table) -> pa.Table:
-            columns = aggregate.function(_unpacked(rows))
-            part = np.broadcast_to(rows["part"][0].as_py(), len(columns["shard"]))
-            return _packed(columns["shard"], part, columns, aggregate.gives)
-
-        sent = self.apply(send, _layout(aggregate.takes), given)
-        return sent.groupBy("part").applyInArrow(reply, _layout(aggregate.gives))
+        return _replies(self.apply(send, _layout(aggregate.takes), given), self._count, aggregate)
 
     def apply(
         self,
@@ -139,13 +185,50 @@ class Shards:
         return shards.cogroup(given.groupBy("shard")).applyInArrow(with_results, schema)
 
 
+def _replies(sent: DataFrame, senders: int, aggregate: Aggregate) -> DataFrame:
+    """Answer the rows of so many shards, with at most `MAX_SENDERS` of them in any group."""
+
+    def reply(rows: pa.Table) -> pa.Table:
+        return aggregate.reply(rows)
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("part").applyInArrow(reply, _layout(aggregate.gives))
+
+    if senders <= MAX_SENDERS:
+        return directly(sent)
+    sent = materialize(sent)
+    hot_parts = materialize(sent.groupBy("part").count().where(F.col("count") > MAX_SENDERS))
+    usual, hot = (lookup(sent, hot_parts, ["part"], how) for how in ("left_anti", "left_semi"))
+    return directly(usual).union(_through_relays(hot, math.ceil(senders / MAX_SENDERS), aggregate))
+
+
+def _through_relays(sent: DataFrame, count: int, aggregate: Aggregate) -> DataFrame:
+    """Each relay folds the entries of its shards, asks as if it were one, and then answers them."""
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        folded, _ = aggregate.fold(_unpacked(rows.drop_columns("relay")))
+        return _packed(rows["relay"][0].as_py(), rows["part"][0].as_py(), folded, aggregate.takes)
+
+    def pass_back(rows: pa.Table, from_above: pa.Table) -> pa.Table:
+        return aggregate.reply(rows.drop_columns("relay"), from_above)
+
+    def relays() -> GroupedData:
+        rows = sent.withColumn("relay", F.col("shard") % count)
+        return rows.toDF(*rows.columns).groupBy("part", "relay")
+
+    passed_on = relays().applyInArrow(pass_on, _layout(aggregate.takes))
+    from_above = _replies(passed_on, count, aggregate.for_relays()).groupBy("part", "shard")
+    return relays().cogroup(from_above).applyInArrow(pass_back, _layout(aggregate.gives))
+
+
 def _layout(names: Sequence[str]) -> str:
     return ", ".join(["shard long", "part long", *(f"`{name}` binary" for name in names)])
 
 
 def _packed(
-    shard: np.ndarray, part: np.ndarray, columns: Columns, names: Sequence[str]
+    shard: np.ndarray | int, part: np.ndarray | int, columns: Columns, names: Sequence[str]
 ) -> pa.Table:
+    shard, part = (np.broadcast_to(place, len(columns[names[0]])) for place in (shard, part))
     offsets = run_offsets(shard, part)
     address = {"shard": shard[offsets[:-1]], "part": part[offsets[:-1]].astype(np.int64)}
     return pa.table(address | {name: pack(columns[name], offsets, name == "key") for name in names})
