@@ -56,6 +56,9 @@ def find_contamination(
     blocks = max(1, math.ceil(count / block_items), math.ceil((size or 0) / BLOCK_BYTES))
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = (_search(docs, items.where(block_of == block), tolerance) for block in range(blocks))
+    if blocks > 1:
+        # Finishing each block before the next is indexed keeps just one index in memory.
+        found = map(materialize, found)
     similarity = 1 - F.col("edit_distance") / F.col("item_words")
     return reduce(DataFrame.union, found).withColumn("similarity", similarity)
 
