@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import quoted
+from smeltery.functions.columns import column, quoted
 
 
 def lookup(
@@ -17,6 +17,7 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
+    pass_filters: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key, adding the table's other columns.
 
@@ -27,6 +28,9 @@ def lookup(
     but only in a join that has its shuffles to itself. It declines if the join shares its
     partitioning with an aggregate, a window or another join on the same key. Joining on private
     copies of the keys rules that out.
+
+    The copies also hide that a filter on one side's key holds for the other. With `pass_filters`
+    the keys themselves are compared too, so that such a filter reaches the scans of both.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
     equals, matches, copies = "<=>" if nulls_match else "=", [], []
@@ -36,6 +40,11 @@ def lookup(
         table = table.withColumn(their_copy, _private_copy(theirs))
         matches.append(f"{our_copy} {equals} {their_copy}")
         copies += [our_copy, their_copy]
+        if pass_filters:
+            their_own = f"_their_own_key_{place}"
+            table = table.withColumn(their_own, column(theirs))
+            matches.append(f"{quoted(ours)} {equals} {their_own}")
+            copies.append(their_own)
     return rows.join(table.drop(*pairs.values()), F.expr(" AND ".join(matches)), how).drop(*copies)
 
 

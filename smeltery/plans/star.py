@@ -99,7 +99,8 @@ def dim_customers(
 ) -> DataFrame:
     """One row per CRM customer, with what the ERP holds under exactly that customer number.
 
-    Both ERP feeds are reduced together, so that the wide customer rows are joined only once.
+    Both ERP feeds are reduced together, so that the wide customer rows are joined only once. A
+    filter on `customer_number` is applied to them as they are read.
     """
     erp, details = history or History(silver), []
     if _FROM_PROFILE.intersection(columns):
@@ -107,12 +108,12 @@ def dim_customers(
         details.append((erp.rows(ERP_CUSTOMERS), profile))
     if _FROM_LOCATION.intersection(columns):
         details.append((erp.rows(ERP_LOCATIONS), ["country", "ingest_datetime AS located_at"]))
-    rows = silver(CRM_CUSTOMERS)
+    rows, number = silver(CRM_CUSTOMERS), {"cst_key": "cid"}
     if len(details) == 1 and not history:
         ((table, wanted),) = details
-        rows = lookup(rows, table.selectExpr("cid", *wanted), {"cst_key": "cid"})
+        rows = lookup(rows, table.selectExpr("cid", *wanted), number, pass_filters=True)
     elif details:
-        rows = lookup(rows, latest_of_each(details, "cid", erp.sequence), {"cst_key": "cid"})
+        rows = lookup(rows, latest_of_each(details, "cid", erp.sequence), number, pass_filters=True)
     return project(rows, CUSTOMER_COLUMNS | _CUSTOMER_EXTRAS, columns)
 
 

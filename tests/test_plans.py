@@ -76,6 +76,14 @@ def test_the_customer_dimension_takes_four_shuffles_and_reconciliation_one_scan(
     assert final_plan(jobs.load_reconciliation(spark, tiny_data)).count("FileScan") == len(FEEDS)
 
 
+def test_a_filter_on_the_customer_number_reaches_both_erp_scans(spark, tiny_data):
+    one = jobs.gold_dim_customers(spark, tiny_data).where("customer_number = 'CU7'")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = one._jdf.queryExecution().executedPlan().toString()
+    filtered = re.findall(r"FileScan.*DataFilters: [^\]]*= CU7.*/(\w+)\.parquet", plan)
+    assert sorted(filtered) == ["erp_customers", "erp_locations"]
+
+
 def test_batches_of_a_stream_split_hot_keys_too(spark, folder):
     source, plans = AppendTable(folder / "source"), []
     source.append(with_hot_key(spark))
