@@ -8,12 +8,13 @@ schema is kept as JSON in `_rescued_data`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.files import work_folder
 from smeltery.jobs.defaults import BACKLOG_FILES_PER_BATCH
+from smeltery.operators.numbering import running_totals
 from smeltery.plans import feeds
 from smeltery.sources.archive import land_files, read_archive
 from smeltery.sources.bronze import BRONZE_LABELS, FOR_ORDERING, bronze_schema
@@ -91,14 +92,8 @@ def ingest_one_file_per_batch(
     """
     table = load_feed(spark, data_dir, feeds.CRM_SALES, root, files_per_batch=1)
     batches = table.read(with_segment=True).groupBy(SEGMENT, "file_name").count()
-    # The window sees one row per batch, not the loaded rows.
-    in_commit_order = Window.orderBy(SEGMENT)
-    return batches.select(
-        F.row_number().over(in_commit_order).cast("bigint").alias("batch_no"),
-        "file_name",
-        F.col("count").alias("rows_loaded"),
-        F.sum("count").over(in_commit_order).alias("rows_so_far"),
-    )
+    log = running_totals(batches, [SEGMENT], {"batch_no": F.lit(1), "rows_so_far": F.col("count")})
+    return log.selectExpr("batch_no", "file_name", "count AS rows_loaded", "rows_so_far")
 
 
 def ingest_undeclared_feed(

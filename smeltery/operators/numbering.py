@@ -1,34 +1,57 @@
-"""Gapless row numbers without sending all rows to one task."""
+"""Gapless row numbers and running totals without sending all rows to one task.
+
+Rows are range-sorted and stored with their place in their range. The boundaries come from a sample,
+so storing is what keeps a recomputation from numbering differently. Only one row of sums per
+shuffle partition is collected.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.files import materialize
 from smeltery.functions.columns import ColumnOrName, place_in_task
+from smeltery.functions.measures import total
 
 
 def number_rows(
     rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1
 ) -> DataFrame:
-    """Add consecutive numbers from `start`, in the given order.
-
-    Rows are range-sorted and stored with their place in their range. The boundaries come from a
-    sample, so storing is what keeps a recomputation from numbering differently. Only one count
-    per shuffle partition is collected.
-    """
-    placed = materialize(
-        rows.orderBy(*order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_place": place_in_task()}
-        )
-    )
-    sizes = dict(placed.groupBy("_range").count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = F.lit(np.fromiter(accumulate(in_order, initial=start), np.int64))
-    number = F.get(firsts, "_range") + F.col("_place")
-    return placed.withColumn(name, number).drop("_range", "_place")
+    """Add consecutive numbers from `start`, in the given order."""
+    placed = _in_ranges(rows, order_by)
+    (before,) = _sums_of_earlier_ranges(placed, [F.lit(1)])
+    return placed.withColumn(name, before + F.col("_place") + start).drop("_range", "_place")
+
+
+def running_totals(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each integer amount over all rows up to and including this one; null is 0."""
+    placed = _in_ranges(rows, order_by)
+    so_far = Window.partitionBy("_range").orderBy("_place")
+    earlier = _sums_of_earlier_ranges(placed, list(amounts.values()))
+    totals = {
+        name: before + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
+        for (name, amount), before in zip(amounts.items(), earlier)
+    }
+    return placed.withColumns(totals).drop("_range", "_place")
+
+
+def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    places = {"_range": F.spark_partition_id(), "_place": place_in_task()}
+    return materialize(rows.orderBy(*order_by).withColumns(places))
+
+
+def _sums_of_earlier_ranges(placed: DataFrame, amounts: Sequence[Column]) -> list[Column]:
+    sums = {row[0]: row[1:] for row in placed.groupBy("_range").agg(*map(total, amounts)).collect()}
+
+    def before(place: int) -> Column:
+        in_order = (sums[n][place] if n in sums else 0 for n in range(max(sums, default=0)))
+        return F.get(F.lit(np.fromiter(accumulate(in_order, initial=0), np.int64)), "_range")
+
+    return [before(place) for place in range(len(amounts))]

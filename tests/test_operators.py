@@ -14,7 +14,7 @@ from smeltery.operators.components import connected_components
 from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.joins import lookup
 from smeltery.operators.near_matches import pairs_within_one_edit
-from smeltery.operators.numbering import number_rows
+from smeltery.operators.numbering import number_rows, running_totals
 from smeltery.session import in_parallel
 from tests.support import assert_rows, frame, settings
 
@@ -62,6 +62,14 @@ def test_row_numbers_have_no_gaps_across_partitions(spark, count):
     assert_rows(numbered, [(n, 2**40 + count - 1 - n) for n in range(count)])
 
 
+@pytest.mark.parametrize("count", [0, 3, 1000])
+def test_running_totals_carry_over_from_partition_to_partition(spark, count):
+    amounts = {"rows": F.lit(1), "odd": F.expr("IF(id % 2 = 1, id, NULL)")}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = running_totals(spark.range(count).repartition(5), ["id"], amounts)
+    assert_rows(totals, [(n, n + 1, ((n + 1) // 2) ** 2) for n in range(count)])
+
+
 def test_components_join_up_long_chains_stars_and_cycles(spark):
     chance = random.Random(2)
     chain = chance.sample(range(1000, 1200), 200)
