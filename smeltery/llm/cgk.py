@@ -5,6 +5,9 @@ current word at every step and moving on if a coin for that step and word says s
 an edit has put out of step soon fall back into it, so a small edit distance becomes a small
 Hamming distance. As in Zhang and Zhang's EmbedJoin (KDD 2017), a few sampled steps then make a hash
 key, and the keys of several walks are repeated until they reach the wanted recall.
+
+A run of dropped or added words puts two walks too far out of step to meet again. So an item is
+indexed both by one long window and by a few short ones, some of which lie beside such runs.
 """
 
 from __future__ import annotations
@@ -21,20 +24,34 @@ from smeltery.llm.words import Words
 #: Items share a window size if they are less than this many times as long as it.
 SIZE_RATIO = 1.25
 
-#: The keys taken from each walk, and the edited items on which the recall is measured.
+#: The keys taken from each walk, and the edited items on which each recall is measured.
 KEYS_PER_WALK = 16
 TRIALS = 400
 
+#: The short windows of an item, which are spread evenly from its first word to its last.
+SHORT_WINDOWS = 4
+
 _HOPELESS_WALKS = 1000
 _WORDS_AT_ONCE = 1 << 17
 
+# Fills a window beyond the ends of its text. It is not 0, at which a walk would stop.
+_NO_WORD = np.uint64(0x9E3779B97F4A7C15)
+
+#: A way to edit an item: in at most so many runs, each of one of these kinds.
+Damage = tuple[float, tuple[int, ...]]
+
+_KINDS = _DELETE, _REPLACE, _INSERT = 0, 1, 2
+_SCATTERED = [(math.inf, _KINDS)]
+_IN_RUNS = [(runs, (kind,)) for runs in (1, 2, 3, math.inf) for kind in _KINDS]
+
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a match, and how surely it is to be found.
 
     An item of n words may differ by `edit_rate` times n edits, rounded down. At that distance a
-    match is found with at least `target_recall`; nearer ones more often, and exact ones always.
+    match is found with at least `target_recall`, whether the edits are scattered or come in runs;
+    nearer ones more often. Exact ones, and those whose edits form a single run, are always found.
     More `samples` in a key give fewer false candidates, but need more walks.
     """
 
@@ -84,20 +101,51 @@ class Walk:
 
 
 class WindowTable:
-    """The hash tables for items of about one size."""
+    """The hash tables for `count` windows of `size` words from each of some items.
 
-    def __init__(self, items: dict[int, np.ndarray], tolerance: Tolerance):
-        self.size = min(map(len, items.values()))
-        self.edits = tolerance.edits(max(map(len, items.values())))
-        self.walks = _enough_walks(list(items.values()), self.size, tolerance)
-        windows = np.stack([words[: self.size] for words in items.values()])
+    Only windows in which at most `edits` words are foreign to an item are paired with it.
+    """
+
+    def __init__(
+        self,
+        items: dict[int, np.ndarray],
+        tolerance: Tolerance,
+        damages: Sequence[Damage],
+        size: int,
+        count: int,
+        edits: int,
+    ):
+        self.size, self.count, self.edits = size, count, edits
+        self.walks = _enough_walks(list(items.values()), self, tolerance, damages)
+        windows = np.concatenate([self.windows(words) for words in items.values()])
         keys = np.stack([walk.keys(windows) for walk in self.walks]).reshape(len(self.walks), -1)
         order = np.argsort(keys, axis=1)
         self._keys = np.take_along_axis(keys, order, axis=1)
-        self._items = np.array(list(items), np.int32)[order % len(items)]
+        self._items = np.array(list(items), np.int32).repeat(count)[order % len(windows)]
+        self._words = np.unique(np.concatenate([words + item for item, words in items.items()]))
+
+    @classmethod
+    def long_and_short(
+        cls, items: dict[int, np.ndarray], tolerance: Tolerance
+    ) -> Iterator[WindowTable]:
+        """The two tables for items of about one size."""
+        lengths = set(map(len, items.values()))
+        edits = tolerance.edits(max(lengths))
+        yield cls(items, tolerance, _SCATTERED, min(lengths), 1, edits)
+        if edits:
+            # The first or the last short window has at most half the edits, and none of a lone run.
+            size = min(length - tolerance.edits(length) + 1 for length in lengths) // 2
+            yield cls(items, tolerance, _IN_RUNS, size, SHORT_WINDOWS, edits // 2)
+
+    def starts(self, n_words: int) -> np.ndarray:
+        """Where the windows of an item begin."""
+        return np.arange(self.count) * (n_words - self.size) // max(self.count - 1, 1)
+
+    def windows(self, words: np.ndarray) -> np.ndarray:
+        return words[self.starts(len(words))[:, None] + np.arange(self.size)]
 
     def candidates(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a window and an item that share a key."""
+        """The distinct pairs of a window and an item that share a key and enough words."""
         pairs = []
         for walk, keys, items in zip(self.walks, self._keys, self._items):
             probes = walk.keys(windows).ravel()
@@ -107,7 +155,11 @@ class WindowTable:
             found = items[ranges(firsts[hits], counts)]
             pairs.append(np.repeat(hits % len(windows), counts) << 32 | found)
         distinct = np.unique(np.concatenate(pairs))
-        return distinct >> 32, distinct & 0xFFFFFFFF
+        hits, found = distinct >> 32, distinct & 0xFFFFFFFF
+        asked = windows[hits] + found.astype(np.uint64)[:, None]
+        foreign = (find(asked.ravel(), self._words) < 0).reshape(asked.shape)
+        close = foreign.sum(axis=1) <= self.edits
+        return hits[close], found[close]
 
 
 class ItemIndex:
@@ -123,7 +175,8 @@ class ItemIndex:
             chosen = waiting & (items.counts < SIZE_RATIO * items.counts[waiting].min())
             members = {int(item): self._items[item] for item in np.flatnonzero(chosen)}
             used = np.isin(self._vocabulary, items.hashes[chosen[items.rows]])
-            self._tables.append((WindowTable(members, tolerance), np.append(used, False)))
+            for table in WindowTable.long_and_short(members, tolerance):
+                self._tables.append((table, np.append(used, False)))
             waiting &= ~chosen
 
     def matches(self, words: Words) -> list[tuple[int, int, int, int, int]]:
@@ -132,7 +185,7 @@ class ItemIndex:
         for row, item, stretch in set(self._candidates(words)):
             wanted = self._items[item]
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            first = max(stretch - 1, 0) * len(wanted)
+            first = max(stretch - 2, 0) * len(wanted)
             around = text[first : (stretch + 3) * len(wanted)]
             edits, end = best_alignment(wanted.tolist(), around.tolist())
             if edits <= self._tolerance.edits(len(wanted)):
@@ -145,25 +198,26 @@ class ItemIndex:
         for table, used in self._tables:
             # Each word that none of the items has takes an edit, so most windows need no walk.
             foreign = offsets_of(~used[entries])
-            starts = np.flatnonzero(foreign[table.size :] - foreign[: -table.size] <= table.edits)
-            starts = _with_text_ends(words, starts, foreign, table)
+            rows, starts = _possible_windows(words, foreign, table)
             step = max(1, _WORDS_AT_ONCE // table.size)
             for first in range(0, len(starts), step):
-                yield from self._probe(words, starts[first : first + step], table)
+                some = slice(first, first + step)
+                yield from self._probe(words, rows[some], starts[some], table)
 
     def _probe(
-        self, words: Words, starts: np.ndarray, table: WindowTable
+        self, words: Words, rows: np.ndarray, starts: np.ndarray, table: WindowTable
     ) -> Iterator[tuple[int, int, int]]:
         at = starts[:, None] + np.arange(table.size)
-        inside = at < words.offsets[words.rows[starts] + 1, None]
-        windows = words.hashes.take(at, mode="clip") * inside
+        inside = (at >= words.offsets[rows, None]) & (at < words.offsets[rows + 1, None])
+        windows = np.where(inside, words.hashes.take(at, mode="clip"), _NO_WORD)
         # Equal windows, as in a text that says one word over and over, take one walk together.
         sums = windows @ table.walks[0].coins[: table.size]
         order = np.argsort(sums)
         _, firsts, copies = np.unique(sums[order], return_index=True, return_counts=True)
         hits, items = table.candidates(windows[order[firsts]])
-        found = starts[order[ranges(firsts[hits], copies[hits])]]
-        columns = (words.rows[found], np.repeat(items, copies[hits]), words.places(found))
+        found = order[ranges(firsts[hits], copies[hits])]
+        places = np.maximum(starts[found] - words.offsets[rows[found]], 0)
+        columns = (rows[found], np.repeat(items, copies[hits]), places)
         for row, item, place in zip(*(values.tolist() for values in columns)):
             yield row, item, place // len(self._items[item])
 
@@ -190,47 +244,71 @@ def best_alignment(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _with_text_ends(
-    words: Words, starts: np.ndarray, foreign: np.ndarray, table: WindowTable
-) -> np.ndarray:
-    """Keep the windows within one text, and add those that a text's end cuts a few words short."""
+def _possible_windows(
+    words: Words, foreign: np.ndarray, table: WindowTable
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and start of each window with few foreign words, also where it overhangs an end."""
+    starts = np.flatnonzero(foreign[table.size :] - foreign[: -table.size] <= table.edits)
     whole = starts[starts + table.size <= words.offsets[words.rows[starts] + 1]]
-    ends = words.offsets[1:, None]
-    missing = np.arange(1, min(table.edits, table.size - 1) + 1)
-    short = ends - table.size + missing
-    possible = short >= words.offsets[:-1, None]
-    possible &= foreign[ends] - foreign[np.maximum(short, 0)] + missing <= table.edits
-    return np.concatenate([whole, short[possible]])
-
-
-def _enough_walks(items: list[np.ndarray], size: int, tolerance: Tolerance) -> list[Walk]:
-    """Draw walks until they find the target share of items with the most edits allowed."""
-    random = np.random.default_rng([tolerance.seed, size])
-    trials = [items[number] for number in random.integers(len(items), size=TRIALS)]
-    originals = np.stack([item[:size] for item in trials])
-    edited = np.stack([_edit(item, tolerance.edits(len(item)), random)[:size] for item in trials])
+    rows = np.flatnonzero(words.counts >= table.size - table.edits)
+    begins, ends = words.offsets[rows, None], words.offsets[rows + 1, None]
+    missing = np.arange(1, table.edits + 1)
+    short = np.hstack([begins - missing, ends - table.size + missing])
+    first, last = np.maximum(short, begins), np.minimum(short + table.size, ends)
+    possible = foreign[last] - foreign[first] + table.size - (last - first) <= table.edits
+    rows = np.concatenate([words.rows[whole], rows.repeat(possible.sum(axis=1))])
+    return rows, np.concatenate([whole, short[possible]])
+
+
+def _enough_walks(
+    items: list[np.ndarray], table: WindowTable, tolerance: Tolerance, damages: Sequence[Damage]
+) -> list[Walk]:
+    """Draw walks until, for each damage, they find the target share of the most edited items."""
+    random = np.random.default_rng([tolerance.seed, table.size])
     # Two standard errors are kept in hand, as the trials are only a sample.
     miss_rate = 1 - tolerance.target_recall
     allowed = max(0, TRIALS * miss_rate - 2 * math.sqrt(TRIALS * miss_rate * (1 - miss_rate)))
-    walks = []
-    while len(edited) > allowed:
-        if len(walks) == _HOPELESS_WALKS:
-            raise ValueError(f"{tolerance} is out of reach at {size} words; take fewer samples")
-        walks.append(Walk.draw(random, size, tolerance.samples))
-        missed = (walks[-1].keys(originals) != walks[-1].keys(edited)).all(axis=0)
-        originals, edited = originals[missed], edited[missed]
+    walks: list[Walk] = []
+    for damage in damages:
+        trials = [items[number] for number in random.integers(len(items), size=TRIALS)]
+        originals = np.concatenate([table.windows(item) for item in trials])
+        edited = np.concatenate(
+            [_edit(item, tolerance.edits(len(item)), damage, table, random) for item in trials]
+        )
+        new = edited == 0
+        edited[new] = _odd_numbers(random, new.sum())
+        waiting = np.flatnonzero(new.sum(axis=1) <= table.edits)
+        missed, taken = np.ones(TRIALS, bool), 0
+        while missed.sum() > allowed:
+            if taken == _HOPELESS_WALKS:
+                raise ValueError(
+                    f"{tolerance} is out of reach at {table.size} words; take fewer samples"
+                )
+            if taken == len(walks):
+                walks.append(Walk.draw(random, table.size, tolerance.samples))
+            equal = walks[taken].keys(originals[waiting]) == walks[taken].keys(edited[waiting])
+            missed[waiting[equal.any(axis=0)] // table.count] = False
+            waiting, taken = waiting[missed[waiting // table.count]], taken + 1
     return walks
 
 
-def _edit(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The words with random ones deleted, replaced or joined by another, in a longer text."""
-    places, kinds = random.choice(len(words), edits, replace=False), random.integers(3, size=edits)
-    copies = np.ones(len(words), np.int64)
-    copies[places] = kinds
-    edited = np.repeat(words, copies)
-    new = offsets_of(copies)[places[kinds > 0]]
-    edited[new] = _odd_numbers(random, len(new))
-    return np.concatenate([edited, _odd_numbers(random, edits)])
+def _edit(
+    words: np.ndarray, edits: int, damage: Damage, table: WindowTable, random: np.random.Generator
+) -> np.ndarray:
+    """What random edits make of an item's windows within a longer text, with 0 for a new word."""
+    most_runs, choices = damage
+    runs = min(most_runs, edits)
+    run_of = np.arange(edits) * runs // max(edits, 1)
+    places = np.sort(random.integers(len(words) - edits + 1, size=runs))[run_of] + np.arange(edits)
+    kinds = random.choice(choices, runs)[run_of]
+    added_before = places[np.searchsorted(run_of, run_of)][kinds == _INSERT]
+    copies = 1 + np.bincount(added_before, minlength=len(words))
+    copies[places[kinds == _DELETE]] = 0
+    moved_to = np.cumsum(copies) - (copies > 0)
+    edited = np.zeros(len(words) + edits, np.uint64)
+    edited[moved_to[copies > 0]] = words[copies > 0]
+    edited[moved_to[places[kinds == _REPLACE]]] = 0
+    return edited[moved_to[table.starts(len(words))][:, None] + np.arange(table.size)]
 
 
 def _odd_numbers(random: np.random.Generator, shape: int | tuple[int, ...]) -> np.ndarray:

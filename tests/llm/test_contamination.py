@@ -62,6 +62,44 @@ def test_recall_reaches_its_target_and_every_match_is_true(share_of_edits):
         assert row == item and (edits, end) == plain_alignment(items[item], texts[row])
 
 
+def with_runs(chance: random.Random, words: list[str], edits: int, runs: int, kind: str) -> list:
+    """The words after so many edits of one kind, in so many runs."""
+    words, runs = list(words), min(runs, edits)
+    for run in range(runs):
+        length = (edits + run) // runs
+        new = [f"new{chance.randrange(10**9)}" for _ in range(length * (kind != "delete"))]
+        gone = length * (kind != "insert")
+        place = chance.randrange(len(words) - gone + 1)
+        words[place : place + gone] = new
+    return words
+
+
+@pytest.mark.parametrize("runs", [1, 2, 4])
+@pytest.mark.parametrize("kind", ["delete", "insert", "replace"])
+def test_runs_of_edits_reach_the_recall_and_a_single_run_hides_nothing(kind, runs):
+    chance, tolerance = random.Random(2), Tolerance()
+    items = [prose(chance, chance.randrange(15, 120)) for _ in range(200)]
+    texts = [
+        prose(chance, chance.choice([0, 150]))
+        + with_runs(chance, item, tolerance.edits(len(item)), runs, kind)
+        + prose(chance, chance.choice([0, 30]))
+        for item in items
+    ]
+    index = ItemIndex(plain_words(pa.array(map(" ".join, items))), tolerance)
+    matches = index.matches(plain_words(pa.array(map(" ".join, texts))))
+    assert len(matches) >= len(items) * (tolerance.target_recall if runs > 1 else 1)
+    for row, item, _, edits, end in matches:
+        assert row == item and (edits, end) == best_alignment(items[item], texts[row])
+
+
+def test_an_item_is_found_where_either_end_of_a_text_cuts_it_short():
+    item = [f"w{place}" for place in range(100)]
+    texts = [item[20:], item[:80], [], item[21:], item[:79], item[79:]]
+    index = ItemIndex(plain_words(pa.array([" ".join(item)])), Tolerance())
+    matches = index.matches(plain_words(pa.array(map(" ".join, texts))))
+    assert sorted(matches) == [(0, 0, 100, 20, 80), (1, 0, 100, 20, 80)]
+
+
 def test_items_of_any_length_are_indexed_but_an_impossible_recall_is_refused():
     items = [" ".join(f"w{size}x{place}" for place in range(size)) for size in range(1, 13)]
     words = plain_words(pa.array(items))
