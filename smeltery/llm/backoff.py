@@ -34,7 +34,6 @@ def backoff_scores(
     *,
     order: int = 3,
     penalty: float = 0.4,
-    spare_bits: int = 20,
 ) -> DataFrame:
     """Score each document by the n-gram counts of `corpus`, or else of all other documents.
 
@@ -46,8 +45,8 @@ def backoff_scores(
 
     Returns `doc_id`, `n_words`, `n_backed_off`, `n_unknown`, `log10_score` and `perplexity` for
     every row. A null or empty text has score 0 and no perplexity. Repeated rows count as each
-    other's copies, ids may be null, and other columns are ignored. N-grams are compared by hash:
-    about one in 2 to the `spare_bits` gets another's count added to its own.
+    other's copies, ids may be null, and other columns are ignored. N-grams are compared by their
+    whole 64-bit hashes, whatever the size of the input and the number of partitions.
     """
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("order must be at least 1, and penalty above 0 and at most 1")
@@ -55,7 +54,7 @@ def backoff_scores(
     if corpus is not None:
         rows = rows.unionByName(_in_role(corpus, scored=False, counted=True))
     shards = Shards(rows, _SHARD_BYTES)
-    model = _Backoff(shards.key_space(spare_bits, keys_per_word=order), order, penalty)
+    model = _Backoff(shards.key_space(64, keys_per_word=order), order, penalty)
     counts = shards.ask(model.count_ngrams, model.space, TOTALS)
     per_word = F.try_divide("log10_score", "n_words")
     return shards.apply(model.score, _SCORES, counts).withColumn("perplexity", 10.0**-per_word)

@@ -6,9 +6,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from smeltery.llm.backoff import backoff_scores
+from smeltery.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, by_id, documents, plan_of, prose, split
 from tests.support import assert_rows
 
@@ -54,6 +56,16 @@ def test_a_worked_example_with_a_corpus_of_its_own(spark):
     assert len(scores) == 2
 
 
+def test_words_whose_hashes_begin_alike_keep_their_own_counts(spark):
+    texts = ["w2564018", "w14617847"]
+    words = Words.of(pa.array(texts))
+    first, second = words.window_hashes(words.window_starts(1), 1)
+    assert 0 < first ^ second < 1 << 17
+    scores = backoff_scores(documents(spark, enumerate(texts)))
+    expected = [(doc_id, 1, math.log10(0.4 / 2)) for doc_id in range(2)]
+    assert_rows(scores.select("doc_id", "n_unknown", "log10_score"), expected)
+
+
 def test_an_empty_table_gives_no_scores(spark):
     assert backoff_scores(documents(spark, [])).isEmpty()
 
