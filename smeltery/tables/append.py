@@ -125,7 +125,8 @@ class AppendTable(StoredTable):
         changes: dict[str, Any] = {"progress": {**current.progress, _CHANGES: change}}
         if self._has_change_feed(current):
             deleted = prepare(self._rows_of(list(affected))).where(matches).to(stored)
-            folder = self._store(deleted, (self.location / "deleted").new_child("rows"))
+            partition = self.location / "deleted" / f"change_no={change}"
+            folder = self._store(deleted, partition.new_child(f"{SEGMENT}=rows"))
             changes["notes"] = {"deleted": folder.name, "change_no": change}
         survivors = prepare(self._rows_of(mixed)).where(~matches).to(stored) if mixed else None
         self._replace(current, list(affected), survivors, **changes)
@@ -186,13 +187,17 @@ class AppendTable(StoredTable):
         return self.read(with_segment=True).where(F.col(SEGMENT).isin(segments)).drop(SEGMENT)
 
     def _deleted_since(self, current: Version, since: int) -> DataFrame:
-        notes = self.history("struct<deleted: string, change_no: int>").select("notes.*")
-        reader = self.spark.read.schema(_stored_schema(current))
-        rows = no_rows(self.spark, _stored_schema(current).add("change_no", "integer"))
-        for name, change in notes.where(F.col("change_no") > since).collect():
-            part = reader.parquet((self.location / "deleted" / name).pattern)
-            rows = rows.union(part.withColumn("change_no", F.lit(change)))
-        return rows
+        folder = self.location / "deleted"
+        schema = _stored_schema(current).add("change_no", "integer")
+        if not folder.exists():
+            return no_rows(self.spark, schema)
+        if any(name.startswith("rows-") for name in folder.names()):
+            raise ValueError(f"{folder} is not partitioned by change_no; load the table again")
+        rows = self.spark.read.schema(schema.add(SEGMENT, "string")).parquet(folder.pattern)
+        # A delete that failed before its commit leaves a folder that no version names.
+        named = self.history("struct<deleted: string>").select("notes.deleted").dropna()
+        committed = F.concat(F.lit(f"{SEGMENT}="), rows[SEGMENT]) == named["deleted"]
+        return rows.where(rows["change_no"] > since).join(named, committed, "semi").drop(SEGMENT)
 
     def _publish(self, current: Version, drafts: Mapping[str, Location]) -> None:
         """Take the next change's number and then show its segments, so no number is used twice."""

@@ -196,6 +196,22 @@ class TestAppendTable:
         with pytest.raises(ValueError, match="change feed"):
             received.changes(0, 1)
 
+    def test_the_feed_reads_committed_deletes_with_a_plan_of_one_size(
+        self, spark, folder, monkeypatch
+    ):
+        table, scans = AppendTable(folder, WITH_CHANGE_FEED), []
+        table.append(updates(spark, ("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x")))
+        with monkeypatch.context() as broken, pytest.raises(TypeError):
+            broken.setattr(table, "_replace", None)
+            table.delete(F.col("key") == "c")
+        for key in "ab":
+            table.delete(F.col("key") == key)
+            plan = table.changes(0, 3)._jdf.queryExecution().optimizedPlan()
+            scans.append(plan.collectLeaves().size())
+        assert scans[0] == scans[1]
+        found = table.changes(1, 3).select("change_type", "key", "change_no")
+        assert_rows(found, [("delete", "a", 2), ("delete", "b", 3)])
+
     def test_an_append_looks_up_no_more_paths_as_versions_pile_up(self, spark, folder, monkeypatch):
         table, lookups, exists = AppendTable(folder), [], Location.exists
         table.create(updates(spark).schema)
