@@ -12,27 +12,33 @@ from smeltery.operators.ranking import first_per_key
 from smeltery.operators.stacking import union_all
 from smeltery.plans.feeds import ERP_PREFIX_LENGTH
 
+#: A gap hides this many characters, so the alphabet bounds how many numbers can share one.
+_GAP_WIDTH = 2
+
+#: For each length and place, the numbers' gaps are summed up as the used ones of so many slots.
+_SLOTS = 256
+
 
 def link_erp_ids(ids: DataFrame, numbers: DataFrame) -> DataFrame:
     """Each ERP id (`cid`) with its likeliest `number`, the `probability` of that, and a `kind`.
 
     `numbers` are the CRM's, in plain form. An id that equals one in plain form, whole (`same`) or
     without a prefix (`prefixed`), is certain. Any other is compared with the numbers that no id has
-    claimed, and is `misspelt` if one edit leads to some; otherwise it is `unmatched`.
+    claimed, and is `misspelt` if one edit leads to some; otherwise it is `unmatched`. Both tables
+    hold each value once.
 
     Numbers lie close together, so one edit often leads to a stranger. How often is learnt from the
     certain ids, for which every such neighbour is one. A misspelling is as probable as its kind of
     edit is more frequent among the uncertain ids, divided among rival ids and numbers.
     """
-    whole = plain_number("cid")
-    forms = F.posexplode(F.array(whole, without_prefix(whole, ERP_PREFIX_LENGTH)))
-    spellings = ids.select("cid", forms.alias("form", "number")).where("number != ''")
-    equal = lookup(spellings, numbers, ["number"], "left_semi")
-    certain = materialize(first_per_key(equal, ["cid"], ["form"]))
-    vacant = numbers.join(certain, "number", "left_anti")
-    statuses = lookup(ids, certain.select("cid", "form"), ["cid"])
-    statuses = materialize(statuses.selectExpr("cid", "form IS NOT NULL AS certain"))
-    near = materialize(lookup(_neighbours(spellings, vacant), statuses, ["cid"]))
+    claims = lookup(_spellings(ids), numbers.withColumn("certain", F.lit(True)), ["number"])
+    claims = claims.where("certain OR form = 0").fillna({"certain": False})
+    statuses = materialize(first_per_key(claims, ["cid"], [F.desc("certain"), "form"]))
+    certain = statuses.where("certain")
+    vacant = materialize(numbers.join(certain, "number", "left_anti"))
+    near = _neighbours(_spellings(statuses.select("cid", "certain")), vacant)
+    # Of a certain id, only the kinds of edit that lead to a stranger matter.
+    near = materialize(near.withColumn("number", F.expr("IF(certain, NULL, number)")).distinct())
 
     sizes = dict(statuses.groupBy("certain").count().collect())
     by_chance = F.count_if("certain") / max(sizes.get(True, 0), 1) * sizes.get(False, 0)
@@ -48,17 +54,32 @@ def link_erp_ids(ids: DataFrame, numbers: DataFrame) -> DataFrame:
     )
     likeliest = first_per_key(scored, ["cid"], [F.desc("probability"), "number"])
     exact_kind = "IF(form = 0, 'same', 'prefixed') AS kind"
+    uncertain = statuses.where("NOT certain").select("cid")
     links = [
         certain.selectExpr("cid", "number", "1D AS probability", exact_kind),
-        likeliest.withColumn("kind", F.lit("misspelt")),
+        lookup(uncertain, likeliest.withColumn("kind", F.lit("misspelt")), ["cid"]),
     ]
-    return lookup(ids, union_all(links), ["cid"]).fillna({"probability": 0.0, "kind": "unmatched"})
+    return union_all(links).fillna({"probability": 0.0, "kind": "unmatched"})
+
+
+def _spellings(ids: DataFrame) -> DataFrame:
+    """Each id with its plain `number`, whole (`form` 0) and without a prefix (1)."""
+    whole = plain_number("cid")
+    forms = F.posexplode(F.array(whole, without_prefix(whole, ERP_PREFIX_LENGTH)))
+    return ids.select("*", forms.alias("form", "number")).where("form = 0 OR number != ''")
 
 
 def _neighbours(spellings: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Each `cid` with the numbers one `edit` away: `length`, `digit` for digit, or `other`."""
-    ours = spellings.select("cid", F.col("number").alias("written"), _gaps())
-    pairs = ours.join(numbers.select("number", _gaps()), "gap")
+    """Each `cid` with the numbers one `edit` away: `length`, `digit` for digit, or `other`.
+
+    A pair may come more than once. A gap whose slot no number uses can match none, and is dropped
+    before the shuffle.
+    """
+    theirs = _gaps(numbers, "other_length", "length(number)")
+    slots = materialize(theirs.select("slot").distinct())
+    ours = lookup(_gaps(spellings, "length(number)", "other_length"), slots, ["slot"], "left_semi")
+    ours = ours.selectExpr("cid", "certain", "number AS written", "gap")
+    pairs = ours.join(theirs.select("number", "gap"), "gap")
     shapes = (F.regexp_replace(name, "[0-9]", "0") for name in ("written", "number"))
     edit = (
         F.when(F.length("written") != F.length("number"), "length")
@@ -66,10 +87,22 @@ def _neighbours(spellings: DataFrame, numbers: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     confirmed = pairs.where("levenshtein(written, number, 1) = 1")
-    return confirmed.select("cid", "number", edit.alias("edit")).distinct()
+    return confirmed.select("cid", "certain", "number", edit.alias("edit"))
 
 
-def _gaps() -> Column:
-    """One row for each character of `number` and each place between two: a hash of the rest."""
-    rest = "xxhash64(left(number, int(at DIV 2)), '?', substr(number, int((at + 3) DIV 2)))"
-    return F.expr(f"explode(transform(sequence(0, 2 * length(number)), at -> {rest})) AS gap")
+def _gaps(rows: DataFrame, id_length: str, number_length: str) -> DataFrame:
+    """One row for each place where an edit could lie in `number`, with a hash of the rest.
+
+    Places are counted in the longer of the two texts, for each `other_length` that one edit leads
+    to. The tail is taken from the end, so that both texts line up on either side of the gap.
+    """
+    lengths = "explode(sequence(length(number) - 1, length(number) + 1)) AS other_length"
+    width = "greatest(length(number), other_length)"
+    place = f"{id_length}, {number_length}, at"
+    rest = f"left(number, at), right(number, {width} - at - {_GAP_WIDTH})"
+    return (
+        rows.selectExpr("*", lengths)
+        .selectExpr("*", f"explode(sequence(0, {width} - 1, {_GAP_WIDTH})) AS at")
+        .selectExpr("*", f"xxhash64({place}, {rest}) AS gap")
+        .selectExpr(*rows.columns, "gap", f"xxhash64({place}, pmod(gap, {_SLOTS})) AS slot")
+    )

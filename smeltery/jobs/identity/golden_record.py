@@ -48,6 +48,7 @@ def customer_golden_record(
     feeds = (CRM_CUSTOMERS, ERP_CUSTOMERS, ERP_LOCATIONS)
     accounts, *erp = in_parallel(spark, lambda feed: materialize(layers.silver(feed)), feeds)
     numbers = accounts.select(plain_number("cst_key").alias("number")).dropna().distinct()
+    numbers = materialize(numbers)
     found = in_parallel(spark, lambda rows: link_erp_ids(rows.select("cid"), numbers), erp)
     links = stack("table_name", {feed.name: rows for feed, rows in zip(feeds[1:], found)})
     links = SnapshotTable(folder / "erp_links").replace(links).read()

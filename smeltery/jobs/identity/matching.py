@@ -39,9 +39,13 @@ def assign_masters(people: DataFrame, number_links: DataFrame, min_probability:
     """
     texts = ("first_name", "last_name", "country")
     people = people.withColumns({name: F.lower(name) for name in texts})
+    people = people.withColumn("name", F.concat("first_name", F.lit(" "), "last_name"))
     profiles = materialize(_profiles(people))
-    members = lookup(people, profiles.select("id", *VALUES), VALUES, nulls_match=True)
-    members = materialize(members.select("customer_id", "id"))
+    # A profile without copies has the id of its only member, so only the others are looked up.
+    copied = materialize(profiles.where("copies > 1").select("id", *VALUES))
+    members = lookup(people, copied, VALUES, nulls_match=True)
+    profile_id = "IF(name IS NULL, NULL, coalesce(id, customer_id)) AS id"
+    members = materialize(members.selectExpr("customer_id", profile_id))
 
     compared = materialize(_compare(_candidates(profiles, members, number_links), profiles))
     likely = F.col("pattern").isin(_likely_patterns(compared, profiles, min_probability))
@@ -63,19 +67,19 @@ def _profiles(people: DataFrame) -> DataFrame:
     One without a birth date joins its namesakes if they agree on theirs. If they do not, it could
     be any of them and gets no block.
     """
-    full_name = F.concat("first_name", F.lit(" "), "last_name")
-    named = people.withColumn("name", full_name).where("name IS NOT NULL")
+    named = people.where("name IS NOT NULL")
     profiles = named.groupBy("name", *VALUES).agg(
         F.min("customer_id").alias("id"), F.count("*").alias("copies")
     )
     namesakes = named.groupBy("name").agg(
         F.min("birth_date").alias("oldest"), F.max("birth_date").alias("youngest")
     )
-    born = F.coalesce(F.coalesce("birth_date", "oldest").cast("string"), F.lit("unknown"))
-    placeable = F.isnotnull("birth_date") | F.equal_null("oldest", "youngest")
-    return lookup(profiles, namesakes, ["name"]).select(
-        *profiles.columns, F.when(placeable, born).alias("block")
+    born = F.coalesce(F.col("oldest").cast("string"), F.lit("unknown"))
+    undated = lookup(profiles.where("birth_date IS NULL"), namesakes, ["name"]).select(
+        *profiles.columns, F.when(F.equal_null("oldest", "youngest"), born).alias("block")
     )
+    dated = profiles.where("birth_date IS NOT NULL").selectExpr("*", "string(birth_date) AS block")
+    return union_all([dated, undated])
 
 
 def _candidates(profiles: DataFrame, members: DataFrame, number_links: DataFrame) -> DataFrame:

@@ -176,11 +176,21 @@ def event_log(spark: SparkSession, folder: Path):
         logger.stop()
 
 
+def task_metrics(folder: Path) -> list[dict]:
+    """What each task in an `event_log` measured."""
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def rows_read(folder: Path) -> int:
     """How many rows the tasks in an `event_log` read from files."""
-    events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(folder))
+
+
+def shuffled(folder: Path, unit: str) -> int:
+    """How many `Records` or `Bytes` the tasks in an `event_log` wrote to shuffles."""
+    written = (task["Shuffle Write Metrics"] for task in task_metrics(folder))
+    return sum(metrics[f"Shuffle {unit} Written"] for metrics in written)
 
 
 def _order(row: tuple) -> tuple:
