@@ -10,7 +10,7 @@ from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
 from smeltery.operators.ranking import top_per_key
-from smeltery.operators.spreading import spread
+from smeltery.operators.spreading import spread, spread_by_count
 from smeltery.operators.stacking import union_all
 from smeltery.plans import star
 from smeltery.plans.feeds import CRM_SALES
@@ -23,8 +23,15 @@ PRIOR_ORDERS = 50
 #: Each list is first read to this many times the offers wanted, and then deeper by this factor.
 FIRST_DEPTH, DEEPENING = 3, 16
 
+#: The offers to a customer with more purchases than this are weighed by many tasks.
+LARGE_ACCOUNT = 4096
+
 _PLACES_PER_CHUNK = 4096
 
+# Rules rank from 1. A purchase outranks them all, so one aggregate both picks an item's best rule
+# and spots what the customer owns.
+_OWNED = "0L AS rank"
+
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, count: int = 5, min_orders: int = 3
@@ -74,51 +81,82 @@ def recommend(
 
     The result is the same as if every rule had been tried. Each anchor's rules form a ranked list,
     of which only a short head is read. A customer reads further in a list only while its last rule
-    read would still make their top `count`.
+    read would still make their top `count`. Until the end, rules and items go by their numbers.
     """
-    best_first = materialize(rules).selectExpr("anchor", "(-score AS loss, item, anchor) AS rule")
-    listed = number_rows(best_first, ["anchor", "rule"], "place")
-    lists = listed.groupBy("anchor").agg(F.min("place").alias("top"), F.max("place").alias("end"))
-    depth = FIRST_DEPTH * count
-    owned = lookup(purchases, customers, ["customer_id"], "left_semi")
-    offers, settled = _first_offers(listed, lists, owned, customers, depth), []
+    ranked = number_rows(materialize(rules), [-F.col("score"), "item", "anchor"], "rank")
+    items = materialize(ranked.groupBy("item").agg(F.min("rank").alias("item_no")))
+    entries = lookup(ranked, items, ["item"]).select("anchor", "item_no", "rank")
+    listed = number_rows(entries, ["anchor", "rank"], "place")
+    depth, settled = FIRST_DEPTH * count, []
+    heads = _heads(listed, depth)
+    best = _first_offers(heads, items, purchases, customers, count)
+    pauses = _readers(heads.where("place < end").drop("head"), purchases, customers)
+    pauses = lookup(pauses, customers, ["customer_id"], "left_semi")
     while True:
-        # A purchase outranks every rule, so one aggregate both picks the best rule and spots what
-        # the customer owns.
-        new = (
-            union_all([offers.select("customer_id", "rule.item", "rule"), owned])
-            .groupBy("customer_id", "item")
-            .agg(F.min("rule").alias("rule"), F.bool_or(F.isnull("rule")).alias("is_owned"))
-            .where("NOT is_owned")
-            .select("customer_id", "rule")
-        )
-        best = materialize(top_per_key(new, ["customer_id"], ["rule"], count, "position"))
-        bars = best.where(F.col("position") == count).selectExpr("customer_id", "rule AS bar")
-        unread = lookup(offers.where("pauses AND place < end"), bars, ["customer_id"])
-        unread = unread.where("bar IS NULL OR rule < bar").select("customer_id", "place", "end")
-        unread = materialize(unread)
+        best = materialize(best)
+        bars = best.where(F.col("position") == count).selectExpr("customer_id", "rank AS bar")
+        unread = lookup(pauses, bars, ["customer_id"]).where("bar IS NULL OR rank < bar")
+        unread = materialize(unread.select("customer_id", "place", "end"))
         settled.append(best.join(unread, "customer_id", "left_anti"))
         if unread.isEmpty():
-            return union_all(settled).selectExpr(
-                "customer_id", "position", "rule.anchor", "rule.item", "0 - rule.loss AS score"
-            )
+            offers = lookup(union_all(settled), ranked, ["rank"])
+            return offers.select("customer_id", "position", "anchor", "item", "score")
         depth *= DEEPENING
-        owned, best = (rows.join(unread, "customer_id", "left_semi") for rows in (owned, best))
+        owned, best = (rows.join(unread, "customer_id", "left_semi") for rows in (purchases, best))
+        owned = lookup(owned, items, ["item"], "inner").selectExpr("customer_id", "item_no", _OWNED)
         deeper = lookup(_next_places(unread, depth), listed.drop("anchor"), ["place"], "inner")
-        offers = union_all([deeper, best.drop("position")])
+        pauses = deeper.where("pauses AND place < end")
+        best = _best_new(union_all([deeper, best.drop("position"), owned]), count)
+
+
+def _heads(listed: DataFrame, depth: int) -> DataFrame:
+    """Each list's first `depth` rules, the `rank` and `place` of the last, and the list's `end`."""
+    lists = listed.groupBy("anchor").agg(F.min("place").alias("top"), F.max("place").alias("end"))
+    first = lookup(listed, lists, ["anchor"], nulls_match=True).where(f"place < top + {depth:d}")
+    head = F.collect_list(F.struct("item_no", "rank")).alias("head")
+    last = (F.max(name).alias(name) for name in ("rank", "place", "end"))
+    return materialize(first.groupBy("anchor").agg(head, *last))
+
+
+def _readers(lists: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each `customer_id` with the other columns of every row of `lists` whose `anchor` applies."""
+    lists = materialize(lists.select("anchor", F.struct(*lists.columns[1:]).alias("list")))
+    # The list that applies to everyone is one bounded value, and so needs no join on a hot key.
+    general = customers.withColumn("list", lists.where("anchor IS NULL").select("list").scalar())
+    personal = lookup(purchases, lists, {"item": "anchor"}, "inner").drop("item")
+    return general.union(personal).where("list IS NOT NULL").select("customer_id", "list.*")
 
 
 def _first_offers(
-    listed: DataFrame, lists: DataFrame, owned: DataFrame, customers: DataFrame, depth: int
+    heads: DataFrame, items: DataFrame, purchases: DataFrame, customers: DataFrame, count: int
 ) -> DataFrame:
-    """Each customer with the first `depth` rules of their lists; `pauses` marks the last read."""
-    heads = lookup(listed, lists, ["anchor"], nulls_match=True).where(f"place < top + {depth:d}")
-    entry = F.expr(f"struct(rule, place, end, place = top + {depth - 1:d} AS pauses)")
-    heads = materialize(heads.groupBy("anchor").agg(F.collect_list(entry).alias("head")))
-    # The list that applies to everyone is one bounded value, and so needs no join on a hot key.
-    general = customers.withColumn("head", heads.where("anchor IS NULL").select("head").scalar())
-    personal = lookup(owned, heads, {"item": "anchor"}, "inner").drop("item")
-    return general.union(personal).select("customer_id", F.inline("head"))
+    """Each customer's best offers among the heads of their lists.
+
+    Heads travel whole to the customer's task and are unpacked there, so that only a large
+    account's candidates are shuffled one by one.
+    """
+    own = items.dropna().selectExpr("item AS anchor", f"array(struct(item_no, {_OWNED})) AS head")
+    heads = heads.select("anchor", "head").union(own).groupBy("anchor")
+    heads = heads.agg(F.flatten(F.collect_list("head")).alias("head"))
+    sizes = purchases.groupBy("customer_id").count()
+    large = materialize(sizes.where(F.col("count") > LARGE_ACCOUNT).select("customer_id"))
+
+    def readers(how: str) -> DataFrame:
+        chosen = (lookup(rows, large, ["customer_id"], how) for rows in (purchases, customers))
+        return _readers(heads, *chosen)
+
+    row_count = purchases.count() + customers.count()
+    groups = [spread_by_count(readers("left_anti"), ["customer_id"], row_count)]
+    if not large.isEmpty():
+        groups.append(readers("left_semi"))
+    best = (_best_new(rows.select("customer_id", F.inline("head")), count) for rows in groups)
+    return lookup(union_all(best), customers, ["customer_id"], "left_semi", nulls_match=True)
+
+
+def _best_new(offers: DataFrame, count: int) -> DataFrame:
+    """Each customer's `count` best items that they do not own, with their `position`."""
+    new = offers.groupBy("customer_id", "item_no").agg(F.min("rank").alias("rank"))
+    return top_per_key(new.where("rank > 0"), ["customer_id"], ["rank"], count, "position")
 
 
 def _next_places(unread: DataFrame, depth: int) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Distributing rows that are few now but are about to multiply."""
+"""Distributing rows whose shuffled size understates the work or memory that they take."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+#: A task can group or sort this many rows of a few hundred bytes in about 100 MB.
+ROWS_PER_TASK = 250_000
+
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Hash rows over all shuffle partitions.
@@ -14,3 +18,13 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     from merging the partitions into one task.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def spread_by_count(rows: DataFrame, by: Sequence[str], row_count: int) -> DataFrame:
+    """Hash up to `row_count` rows over enough tasks that each gets `ROWS_PER_TASK` or fewer.
+
+    Adaptive execution goes by compressed size, and never uses more than the session's shuffle
+    partitions, so it can hand a task far more rows than fit its memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *by)
