@@ -11,8 +11,10 @@ from smeltery.functions.columns import as_one_value
 from smeltery.functions.measures import total
 from smeltery.jobs.defaults import RUN_DATE
 from smeltery.operators.ranking import KEY_HASH, group_by_key, with_key_hash
+from smeltery.operators.spreading import spread_by_count
 from smeltery.operators.stacking import stack
 from smeltery.plans.feeds import CRM_SALES, FEEDS, Feed
+from smeltery.session import in_parallel
 from smeltery.sources.bronze import LOAD
 from smeltery.warehouse import open_layers
 
@@ -63,24 +65,28 @@ def upsert_tie_conflicts(
     """Master-data keys that one load sent with different values, so only line order decides.
 
     Rows that differ only in what cleansing removes do not conflict. `decides_silver` marks
-    conflicts in a key's last load.
+    conflicts in a key's last load. Nearly every row is a group of its own, so the number of tasks
+    follows the number of rows.
     """
     layers = open_layers(spark, data_dir, run_date)
+    feeds = [feed for feed in FEEDS if feed is not CRM_SALES]
+    sizes = in_parallel(spark, lambda feed: layers.bronze(feed).count(), feeds)
 
-    def variants(feed: Feed) -> DataFrame:
-        counted = layers.cleansed(feed).groupBy(*feed.attributes, *LOAD).count()
+    def variants(feed: Feed, size: int) -> DataFrame:
+        variant = [*feed.attributes, *LOAD]
+        counted = spread_by_count(layers.cleansed(feed), variant, size).groupBy(*variant).count()
         return counted.select(F.col(feed.key).cast("string").alias("key_value"), *LOAD, "count")
 
-    master_data = {feed.name: variants(feed) for feed in FEEDS if feed is not CRM_SALES}
+    master_data = {feed.name: variants(feed, size) for feed, size in zip(feeds, sizes)}
     per_load = (
-        stack("table_name", master_data)
+        spread_by_count(stack("table_name", master_data), [*_KEY, *LOAD], sum(sizes))
         .groupBy(*_KEY, *LOAD)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
     )
     # By now a key has at most one row per load.
     last_load_first = Window.partitionBy(KEY_HASH, *_KEY).orderBy(*map(F.desc, LOAD))
     return (
-        with_key_hash(per_load, _KEY)
+        with_key_hash(spread_by_count(per_load, _KEY, sum(sizes)), _KEY)
         .select(*per_load.columns, (F.rank().over(last_load_first) == 1).alias("decides_silver"))
         .where("variants > 1")
     )
