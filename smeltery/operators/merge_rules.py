@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import ColumnOrName, as_one_value, column
-from smeltery.operators.ranking import KEY_HASH, group_by_key, latest_per_key
+from smeltery.operators.ranking import KEY_HASH, group_by_key, latest_in_key_order, latest_per_key
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,7 +56,7 @@ class LatestWins(MergeRule):
     except_columns: Sequence[str] = ()
 
     def combine(self, state: DataFrame) -> DataFrame:
-        return latest_per_key(state, self.keys, self.sequence)
+        return latest_in_key_order(state, self.keys, self.sequence)
 
     def present(self, state: DataFrame) -> DataFrame:
         if self.delete_when:

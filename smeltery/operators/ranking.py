@@ -60,6 +60,18 @@ def latest_per_key(
     return first_per_key(rows, keys, [F.desc_nulls_last(step) for step in sequence])
 
 
+def latest_in_key_order(
+    rows: DataFrame, keys: Sequence[str], sequence: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The rows of `latest_per_key`, sorted within each task by the keys and not by `KEY_HASH`.
+
+    This is for wide rows that are stored. It shuffles no hash, and as neighbouring keys tend to
+    share dates and loads, the shuffle, the files and later shuffles of those all compress better.
+    """
+    window = Window.partitionBy(*map(column, keys)).orderBy(*map(F.desc_nulls_last, sequence))
+    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+
+
 def latest_of_each(
     tables: Sequence[tuple[DataFrame, Sequence[str]]], key: str, sequence: Sequence[ColumnOrName]
 ) -> DataFrame:
