@@ -44,7 +44,9 @@ class StoredCustomerDimension:
         order = ["sent_at", "revision"]
         newest = LatestWins(["customer_id"], order, except_columns=["account", *order])
         by_number = ["customer_number", "customer_id"]
-        self.table = KeyedTable(folder / "dimension", newest, star.GOLD_LABELS, sorted_by=by_number)
+        self.table = KeyedTable(
+            folder / "dimension", newest, star.GOLD_LABELS, sorted_by=by_number, defer_folds=True
+        )
         self._erp = {
             feed: layers.keyed_table(feed, folder / feed.name, sorted_by=feed.keys)
             for feed in (ERP_CUSTOMERS, ERP_LOCATIONS)
@@ -108,7 +110,9 @@ class StoredSalesFact:
         # Between two states of the same sales row, the one that knows the customer earlier wins.
         newest = LatestWins([CRM_SALES.key], [*layers.sequence, -F.unix_micros("known_at")])
         by_wait = ["waits_for", CRM_SALES.key]
-        self.table = KeyedTable(folder / "fact", newest, star.GOLD_LABELS, sorted_by=by_wait)
+        self.table = KeyedTable(
+            folder / "fact", newest, star.GOLD_LABELS, sorted_by=by_wait, defer_folds=True
+        )
         first_seen = Accumulate(["cst_id"], {"known_at": F.min})
         self._customers = KeyedTable(folder / "known_customers", first_seen, sorted_by=["cst_id"])
         self._turn = threading.Lock()

@@ -30,7 +30,9 @@ class KeyedTable(StoredTable):
     The batch is reduced by the table's rule and stored as a new *part*, and readers combine the
     parts by the same rule. A merge also folds in the small parts, and any part that later ones
     have grown to `FOLD_SHARE` of. So a table has few parts, and over its life a row is rewritten
-    a number of times that grows only with the logarithm of the table's size.
+    a number of times that grows only with the logarithm of the table's size. With
+    `defer_folds`, a merge leaves large folds to `fold_due`, which the writer calls after its last
+    batch; a backlog is then rewritten once and not with every batch.
 
     A single part is read by a plain scan, and so is a large one with small changes after it.
     Otherwise reading takes a shuffle; `compact` ahead of heavy reading avoids that. Earlier
@@ -44,10 +46,12 @@ class KeyedTable(StoredTable):
         labels: Mapping[str, str] | None = None,
         small_bytes: int | None = None,
         sorted_by: Sequence[str] = (),
+        defer_folds: bool = False,
     ):
         super().__init__(location, {**(labels or {}), "keys": ", ".join(rule.keys)}, sorted_by)
         self.rule = rule
         self._small_bytes = SMALL_BYTES if small_bytes is None else small_bytes
+        self._defer_folds = defer_folds
         self._generation = 0
 
     def anew(self) -> KeyedTable:
@@ -89,6 +93,8 @@ class KeyedTable(StoredTable):
             raise ValueError(f"{self.location} is keyed on {base.labels['keys']}; rebuild it anew")
 
         folded = self._parts_to_fold(base.parts)
+        if self._defer_folds and _is_large_fold(base.parts, folded):
+            folded = [name for name in folded if base.parts[name] <= self._small_bytes]
         state = self.rule.combine(union_all([self.rule.prepare(rows), self._scan(base, folded)]))
         kept = {name: size for name, size in base.parts.items() if name not in folded}
         parts = kept | self._write_part(base, state)
@@ -105,11 +111,11 @@ class KeyedTable(StoredTable):
         return self._commit(base, parts=self._write_part(base, self._combined(base)))
 
     def fold_due(self) -> None:
-        """Do now a large fold that the next merge would do, so that a backlog pays for its own."""
+        """Do now a fold that was deferred or is large, so that a backlog pays for its own."""
         base = self._latest()
         due = self._parts_to_fold(base.parts)
         kept = {name: size for name, size in base.parts.items() if name not in due}
-        if len(due) > 1 and sum(map(base.parts.get, due)) > FOLD_SHARE * sum(kept.values()):
+        if len(due) > 1 and _is_large_fold(base.parts, due):
             state = self.rule.combine(self._scan(base, due))
             self._commit(base, parts=kept | self._write_part(base, state))
 
@@ -203,3 +209,8 @@ class KeyedTable(StoredTable):
             return no_rows(self.spark, version.schema)
         folders = [(self._data / name).pattern for name in parts]
         return self.spark.read.schema(version.schema).parquet(*folders)
+
+
+def _is_large_fold(parts: Mapping[str, int], due: Collection[str]) -> bool:
+    folded = sum(parts[name] for name in due)
+    return folded > FOLD_SHARE * (sum(parts.values()) - folded)
