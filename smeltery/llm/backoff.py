@@ -53,7 +53,7 @@ def backoff_scores(
     rows = _in_role(docs, scored=True, counted=corpus is None)
     if corpus is not None:
         rows = rows.unionByName(_in_role(corpus, scored=False, counted=True))
-    shards = Shards(rows, _SHARD_BYTES)
+    shards = Shards(rows, _SHARD_BYTES, compress=True)
     model = _Backoff(shards.key_space(64, keys_per_word=order), order, penalty)
     counts = shards.ask(model.count_ngrams, model.space, TOTALS)
     per_word = F.try_divide("log10_score", "n_words")

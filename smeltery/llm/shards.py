@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.files import materialize
+from smeltery.llm import compression, packing
 from smeltery.llm.arrays import run_offsets, segment_numbers
-from smeltery.llm.packing import pack, unpack
 from smeltery.operators.joins import lookup
 
 #: A task needs some twenty times this much memory for the arrays of one shard.
@@ -71,13 +71,14 @@ class Aggregate:
     Entries that agree in the columns `by` are folded into one, each other column by its one of
     `reducers`, as signed integers. `answer` gets the entries with their `shard`, and beside each
     its folded values. It returns `shard` and the columns in `gives`, for all or some of the
-    entries, in their order.
+    entries, in their order. `compress` is that of the `Shards` that ask.
     """
 
     reducers: Mapping[str, np.ufunc]
     answer: Callable[[Columns, Columns], Columns]
     gives: Sequence[str]
     by: Sequence[str] = ("key",)
+    compress: bool = False
 
     @property
     def takes(self) -> Sequence[str]:
@@ -96,12 +97,13 @@ class Aggregate:
 
     def reply(self, sent: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
         """Answer the rows sent to a part, or to a relay that has its folded values `from_above`."""
-        entries = _unpacked(sent)
+        entries = _unpacked(sent, self.compress)
         folded, into = self.fold(entries)
-        overall = folded if from_above is None else _unpacked(from_above)
+        overall = folded if from_above is None else _unpacked(from_above, self.compress)
         beside = {name: overall[name].view(np.int64)[into] for name in self.reducers}
         answers = self.answer(entries, beside)
-        return _packed(answers["shard"], sent["part"][0].as_py(), answers, self.gives)
+        part = sent["part"][0].as_py()
+        return _packed(answers["shard"], part, answers, self.gives, self.compress)
 
     def for_relays(self) -> Aggregate:
         """The same folding, answered with the folded values themselves."""
@@ -122,9 +124,11 @@ class Shards:
     Rows are dealt by a hash of id and text. If one row is repeated more often than a shard holds,
     `has_hot_row` is set, and the rows are dealt by their place in the input instead. They are then
     stored first, so that a task that is run again cannot deal them differently.
+
+    With `compress`, texts, keys and results are all compressed before they are shuffled.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, compress: bool = False):
         identity = F.xxhash64("doc_id", "text")
         equal_rows = docs.groupBy(identity).agg(
             F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
@@ -138,6 +142,10 @@ class Shards:
         lot = F.xxhash64(F.monotonically_increasing_id()) if self.has_hot_row else identity
         dealt = docs.withColumn("shard", F.pmod(lot, F.lit(self._count)))
         self._rows = materialize(dealt) if self.has_hot_row else dealt
+        self._compress = compress
+        if compress:
+            compressed = F.arrow_udf(compression.compress_texts, "binary")
+            self._rows = self._rows.withColumn("text", compressed("text"))
 
     def key_space(self, spare_bits: int, keys_per_word: int = 1) -> KeySpace:
         """Keys so wide that about one in 2 to the `spare_bits` equals another by accident."""
@@ -156,11 +164,12 @@ class Shards:
 
         `keys_of` is called like the function of `apply`.
         """
+        aggregate = replace(aggregate, compress=self._compress)
 
         def send(docs: pa.Table, *results: Columns) -> pa.Table:
             columns = keys_of(docs, *results)
-            parts = space.parts(columns["key"])
-            return _packed(docs["shard"][0].as_py(), parts, columns, aggregate.takes)
+            shard, parts = docs["shard"][0].as_py(), space.parts(columns["key"])
+            return _packed(shard, parts, columns, aggregate.takes, aggregate.compress)
 
         return _replies(self.apply(send, _layout(aggregate.takes), given), self._count, aggregate)
 
@@ -171,12 +180,19 @@ class Shards:
         given: DataFrame | None = None,
     ) -> DataFrame:
         """Call `function` with each shard's rows and, if `given`, its results in key order."""
+        compress = self._compress
+
+        def plain(docs: pa.Table) -> pa.Table:
+            if not compress:
+                return docs
+            texts = compression.restore_texts(docs["text"])
+            return docs.set_column(docs.column_names.index("text"), "text", texts)
 
         def alone(docs: pa.Table) -> pa.Table:
-            return function(docs)
+            return function(plain(docs))
 
         def with_results(docs: pa.Table, results: pa.Table) -> pa.Table:
-            return function(docs, _unpacked(results.sort_by("part")))
+            return function(plain(docs), _unpacked(results.sort_by("part"), compress))
 
         # Renaming gives the columns new identities, without which Spark sees an ambiguous join.
         shards = self._rows.toDF(*self._rows.columns).groupBy("shard")
@@ -206,8 +222,9 @@ def _through_relays(sent: DataFrame, count: int, aggregate: Aggregate) -> DataFr
     """Each relay folds the entries of its shards, asks as if it were one, and then answers them."""
 
     def pass_on(rows: pa.Table) -> pa.Table:
-        folded, _ = aggregate.fold(_unpacked(rows.drop_columns("relay")))
-        return _packed(rows["relay"][0].as_py(), rows["part"][0].as_py(), folded, aggregate.takes)
+        folded, _ = aggregate.fold(_unpacked(rows.drop_columns("relay"), aggregate.compress))
+        relay, part = rows["relay"][0].as_py(), rows["part"][0].as_py()
+        return _packed(relay, part, folded, aggregate.takes, aggregate.compress)
 
     def pass_back(rows: pa.Table, from_above: pa.Table) -> pa.Table:
         return aggregate.reply(rows.drop_columns("relay"), from_above)
@@ -226,15 +243,21 @@ def _layout(names: Sequence[str]) -> str:
 
 
 def _packed(
-    shard: np.ndarray | int, part: np.ndarray | int, columns: Columns, names: Sequence[str]
+    shard: np.ndarray | int,
+    part: np.ndarray | int,
+    columns: Columns,
+    names: Sequence[str],
+    compress: bool,
 ) -> pa.Table:
+    pack = compression.pack if compress else packing.pack
     shard, part = (np.broadcast_to(place, len(columns[names[0]])) for place in (shard, part))
     offsets = run_offsets(shard, part)
     address = {"shard": shard[offsets[:-1]], "part": part[offsets[:-1]].astype(np.int64)}
     return pa.table(address | {name: pack(columns[name], offsets, name == "key") for name in names})
 
 
-def _unpacked(rows: pa.Table) -> Columns:
+def _unpacked(rows: pa.Table, compress: bool) -> Columns:
+    unpack = compression.unpack if compress else packing.unpack
     columns = {}
     for name in rows.column_names[2:]:
         columns[name], offsets = unpack(rows[name], name == "key")

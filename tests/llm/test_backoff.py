@@ -12,7 +12,7 @@ import pytest
 from smeltery.llm.backoff import backoff_scores
 from smeltery.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, by_id, documents, plan_of, prose, split
-from tests.support import assert_rows
+from tests.support import assert_rows, event_log, shuffled
 
 
 def ngrams(text: str | None, order: int) -> Counter:
@@ -66,6 +66,15 @@ def test_words_whose_hashes_begin_alike_keep_their_own_counts(spark):
     assert_rows(scores.select("doc_id", "n_unknown", "log10_score"), expected)
 
 
+def test_texts_and_ngrams_are_shuffled_compressed(spark, tmp_path):
+    chance = random.Random(4)
+    texts = [" ".join(prose(chance, 5000)) for _ in range(80)]
+    with event_log(spark, tmp_path / "log"):
+        scores = backoff_scores(documents(spark, enumerate(texts)))
+        assert_rows(scores.select("n_words"), [(5000,)] * 80)
+    assert shuffled(tmp_path / "log", "Bytes") < 15 * 80 * 5000
+
+
 def test_an_empty_table_gives_no_scores(spark):
     assert backoff_scores(documents(spark, [])).isEmpty()
 
